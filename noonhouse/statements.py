@@ -1,0 +1,11 @@
+"""The SQL statements that say what the queries return, for checking them with another engine."""
+
+import inspect
+from collections.abc import Callable
+from importlib import resources
+
+
+def statement_of(query: Callable) -> str:
+    """DuckDB SQL over views named after the feeds, from the file beside the query's code."""
+    package = inspect.getmodule(query).__package__
+    return resources.files(package).joinpath(f"{query.__name__}.sql").read_text(encoding="utf-8")
