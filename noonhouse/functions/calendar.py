@@ -17,6 +17,7 @@ FIRST_RUN = datetime(2015, 3, 12, 12)
 OPEN_END = datetime(9999, 12, 31)
 
 _HALF_A_DAY = "INTERVAL 12 HOURS"
+_EPOCH = datetime(1970, 1, 1)
 
 
 def moment(value: datetime) -> Column:
@@ -59,3 +60,13 @@ def date_key(timestamp: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Exact seconds from start to end, to the microsecond; negative if the end comes first."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+
+
+def as_instant(timestamp: Column | str) -> Column:
+    """A wall-clock value read as UTC, for watermarks, which accept only instants."""
+    return F.timestamp_seconds(seconds_between(moment(_EPOCH), timestamp))
+
+
+def as_wall_clock(instant: Column | str) -> Column:
+    """The inverse of ``as_instant``."""
+    return moment(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

@@ -5,7 +5,6 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from noonhouse.functions import as_column
 from noonhouse.functions.calendar import moment

@@ -59,6 +59,7 @@ def _overlaps_of_reversed(periods: DataFrame, key: str) -> DataFrame:
         key, "struct(*) AS inside", f"explode(sequence(0, {_WIDEST_LEVEL})) AS level"
     ).withColumn("cell", cell("inside.ended_at"))
     length = seconds_between("started_at", "ended_at")
+    cells = F.sequence(cell("around.started_at"), cell("around.ended_at"))
     outer = (
         periods.where("started_at < ended_at")
         .select(
@@ -66,7 +67,7 @@ def _overlaps_of_reversed(periods: DataFrame, key: str) -> DataFrame:
             F.struct("*").alias("around"),
             F.ceil(F.log(16.0, length + 1)).cast("int").alias("level"),
         )
-        .withColumn("cell", F.explode(F.sequence(cell("around.started_at"), cell("around.ended_at"))))
+        .withColumn("cell", F.explode(cells))
     )
     pairs = lookup(outer, inner, [key, "level", "cell"], "inner").where(
         "around.started_at < inside.ended_at AND around.ended_at > inside.started_at"

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noonhouse.operators.ordered import last_known, scan
+from noonhouse.sources.scratch import written
+
+FEW_VERSIONS = 32
 
 Keys = str | Sequence[str]
 
@@ -71,17 +74,51 @@ def in_id_range(rows: DataFrame, column: str) -> Column:
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, on: str, at: str, row_id: str, valid_from: str
+    rows: DataFrame,
+    versions: DataFrame,
+    on: str,
+    at: str,
+    row_id: str,
+    few_versions: int = FEW_VERSIONS,
 ) -> DataFrame:
     """Give each row the other columns of its key's last version from at or before ``at``.
 
-    ``versions`` has one row per non-null key and ``valid_from``. A range join would compare each
-    row with every version of its key; here both are put in one order and the version in force
-    is carried forward, which is linear even for a key with most rows and most versions.
+    ``versions`` has one row per non-null key and ``changed_at``. A row is compared with each
+    version of its key only if there are ``few_versions`` at most. The rows and versions of busier
+    keys are put in one order and the version in force is carried forward, which stays linear for
+    a key with most rows and most versions.
     """
-    attributes = [name for name in versions.columns if name not in (on, valid_from)]
-    changes = versions.select(on, F.col(valid_from).alias(at), F.struct(*attributes).alias("_new"))
+    attributes = [name for name in versions.columns if name not in (on, "changed_at")]
+    versions = written(versions.select(on, "changed_at", F.struct(*attributes).alias("_values")))
+    busy_keys = written(versions.groupBy(on).count().where(f"count > {few_versions}"))
+    if busy_keys.isEmpty():
+        joined = _join_periods(rows, versions, on, at)
+    else:
+        quiet = [lookup(side, busy_keys, on, "left_anti") for side in (rows, versions)]
+        busy = [lookup(side, busy_keys, on, "left_semi") for side in (rows, versions)]
+        joined = _join_periods(*quiet, on, at).unionByName(_carry_forward(*busy, on, at, row_id))
+    return joined.select(*rows.columns, "_in_force.*")
+
+
+def _join_periods(rows: DataFrame, versions: DataFrame, on: str, at: str) -> DataFrame:
+    in_order = f"OVER (PARTITION BY {on} ORDER BY changed_at)"
+    periods = versions.selectExpr(
+        "*", f"lead(changed_at) {in_order} AS _until", f"row_number() {in_order} = 1 AS _first"
+    )
+    # The first period also takes the rows from before it, so that every row keeps one partner.
+    elsewhere = f"{at} >= _until OR {at} < changed_at AND NOT _first"
+    return (
+        lookup(rows, periods, on)
+        .where(f"({elsewhere}) IS NOT TRUE")
+        .selectExpr(*rows.columns, f"if({at} >= changed_at, _values, NULL) AS _in_force")
+    )
+
+
+def _carry_forward(
+    rows: DataFrame, versions: DataFrame, on: str, at: str, row_id: str
+) -> DataFrame:
+    changes = versions.withColumnRenamed("changed_at", at)
     timeline = rows.unionByName(changes, allowMissingColumns=True)
     # A version has no row_id, and nulls sort first, so it precedes the rows of its own instant.
-    filled = scan(timeline, [on], [at, row_id], _in_force=last_known("_new"))
-    return filled.where("_new IS NULL").select(*rows.columns, "_in_force.*")
+    filled = scan(timeline, [on], [at, row_id], _in_force=last_known("_values"))
+    return filled.where("_values IS NULL").select(*rows.columns, "_in_force")

@@ -128,7 +128,8 @@ class Sliced:
     def scan(self, **measures: Measure) -> Self:
         """Add one column per measure."""
         window = Window.partitionBy(*self.group_by, "_slice").orderBy(*self.order_by)
-        rows = self.sliced_rows.withColumns(
+        # Left to hashing, several slices of one group could meet in a task again.
+        rows = self.sliced_rows.repartitionById(max(self.slice_count, 1), "_slice").withColumns(
             {name: measure.within(window) for name, measure in measures.items()}
         )
         if self.slice_count > 1:

@@ -75,42 +75,39 @@ def as_fact_rows(sales: DataFrame, load_run: Column) -> DataFrame:
 
 
 def deciding_corrections(corrections: DataFrame) -> DataFrame:
-    """The latest correction of each line."""
-    return latest_per_key(corrections, ["line_id"], CORRECTION_ORDER, ["voided", *CORRECTED_VALUES])
+    """The latest correction of each line, with the amounts that it gives the line."""
+    values = ["voided", *CORRECTED_VALUES]
+    return with_measures(latest_per_key(corrections, ["line_id"], CORRECTION_ORDER, values))
 
 
-def apply_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Put each sale under its latest correction; ``voided`` tells which ones are cancelled.
+def apply_corrections(fact: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Put fact rows, which have a ``voided`` flag here, under their latest corrections.
 
-    Sales may carry ``issued_at``, ``correction_id`` and ``voided`` from an earlier merge, and
-    then only a later correction changes them. Values are replaced whole, nulls included.
+    A row competes as the correction that is in force for it, so only a later one changes it.
+    Values are replaced whole, nulls included.
     """
-    uncorrected = {
-        "issued_at": "CAST(NULL AS timestamp_ntz)",
-        "correction_id": "CAST(NULL AS bigint)",
-        "voided": "false",
-    }
-    sales = sales.withColumns(
-        {name: F.expr(value) for name, value in uncorrected.items() if name not in sales.columns}
-    )
-    fields = [*CORRECTION_ORDER, "voided", *CORRECTED_VALUES]
-    deciding = deciding_corrections(corrections).select("line_id", F.struct(*fields).alias("new"))
-    # Structs compare field by field and nulls come first, so the greater one is the later.
-    merged = lookup(sales, deciding, "line_id").withColumn(
-        "new", F.greatest("new", F.struct(*fields))
-    )
-    return with_measures(merged.drop(*fields).select("*", "new.*").drop("new"))
+    fields = ["line_id", *CORRECTION_ORDER, "voided", *CORRECTED_VALUES]
+    deciding = deciding_corrections(corrections.select(*fields).union(fact.select(*fields)))
+    return fact.drop(*deciding.drop("line_id").columns).join(deciding, "line_id")
 
 
-def reconcile(source: DataFrame, fact: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The groups in which source and fact differ in rows or net amount, with both figures."""
-    both = source.selectExpr(*by, "net_amount", "true AS in_source").unionByName(
-        fact.selectExpr(*by, "net_amount", "false AS in_source")
-    )
-    figures = both.groupBy(*by).agg(
+def differing_groups(sides: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups in which source and fact differ in rows or net amount, with both figures.
+
+    A row counts for the source if ``in_source``, with ``source_net``, and likewise for the fact.
+    """
+    figures = sides.groupBy(*by).agg(
         F.expr("count_if(in_source) AS source_rows"),
-        F.expr("count_if(NOT in_source) AS fact_rows"),
-        total(F.expr("if(in_source, net_amount, NULL)")).alias("source_net"),
-        total(F.expr("if(in_source, NULL, net_amount)")).alias("fact_net"),
+        F.expr("count_if(in_fact) AS fact_rows"),
+        total(F.expr("if(in_source, source_net, NULL)")).alias("source_net"),
+        total(F.expr("if(in_fact, fact_net, NULL)")).alias("fact_net"),
     )
     return figures.where("source_rows <> fact_rows OR source_net <> fact_net")
+
+
+def reconcile(source: DataFrame, fact: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The groups in which two tables of sales differ. Only partial sums are shuffled."""
+    sides = source.selectExpr(*by, "true AS in_source", "net_amount AS source_net").unionByName(
+        fact.selectExpr(*by, "true AS in_fact", "net_amount AS fact_net"), allowMissingColumns=True
+    )
+    return differing_groups(sides, by)

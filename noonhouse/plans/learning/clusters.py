@@ -73,9 +73,7 @@ def fit_clusters(clients: DataFrame) -> list[Axis]:
     Cells are laid out by their values and figures are cut to nine digits, so the model does not
     depend on how the clients were partitioned or in which order they were summed.
     """
-    spreads = clients.selectExpr(
-        *(f"array(avg({name}), stddev_pop({name}) * sign(max({name}) - min({name})))" for name in FEATURES)
-    )
+    spreads = clients.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in FEATURES))
     axes = [Axis(name, *map(_steady, spread)) for name, spread in zip(FEATURES, spreads.first())]
     cell = ", ".join(f"rint({axis.scaled} / {CELL_WIDTH}D) * {CELL_WIDTH}D" for axis in axes)
     cells = checkpointed(clients.groupBy(F.expr(f"array({cell}) AS cell")).count())

@@ -89,7 +89,7 @@ def _weigh_down_unusual(fitted: DataFrame) -> DataFrame:
 def forecast_daily_orders(
     spark: SparkSession, source_dir: str, first_day: date = date(2016, 6, 1), days: int = 28
 ) -> DataFrame:
-    """Forecast each channel's orders from ``first_day`` on, beside the weekday mean and the truth."""
+    """Each channel's forecast from ``first_day`` on, beside the weekday mean and the truth."""
     series = daily_orders(ORDER_HEADERS.read(spark, source_dir), first_day, days)
     return (
         fit_forecast(series)

@@ -50,10 +50,10 @@ def recommend(
     """
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
     both_lists = f"explode(array(product_type, '{_ALL_TYPES}')) AS list"
-    listed = catalogue.join(buyers, "product_id").selectExpr("*", "-buyers AS best_first", both_lists)
+    sold = catalogue.join(buyers, "product_id")
     places = written(
         scan(
-            listed,
+            sold.selectExpr("*", "-buyers AS best_first", both_lists),
             ["list"],
             ["best_first", "product_id"],
             place=position(),

@@ -1,6 +1,7 @@
 -- Orders whose lines and payment do not agree.
 WITH lines AS (
-    SELECT DISTINCT *, quantity::DECIMAL(20, 0) * unit_price * (1 - coalesce(discount_rate, 0)) AS net
+    SELECT DISTINCT *,
+        quantity::DECIMAL(20, 0) * unit_price * (1 - coalesce(discount_rate, 0)) AS net
     FROM order_lines
 ), totals AS (
     SELECT order_id, amount_paid, count(line_id) AS line_count,

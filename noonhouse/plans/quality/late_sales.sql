@@ -1,6 +1,7 @@
 -- Sales that are loaded after the run they belong to.
 WITH lines AS (
-    SELECT DISTINCT *, quantity::DECIMAL(20, 0) * unit_price * (1 - coalesce(discount_rate, 0)) AS net
+    SELECT DISTINCT *,
+        quantity::DECIMAL(20, 0) * unit_price * (1 - coalesce(discount_rate, 0)) AS net
     FROM order_lines
 ), sales AS (
     SELECT l.*, h.client_id, h.ordered_at, h.store_code, h.received_at AS header_received_at,

@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import FIRST_RUN, moment, noon_of, run_after, run_date_after
+from noonhouse.functions.codes import decode_date
 from noonhouse.functions.measures import AMOUNT, total
+from noonhouse.operators.joins import lookup
 from noonhouse.operators.ordered import previous, running_sum, scan
-from noonhouse.operators.sales import apply_corrections, reconcile
+from noonhouse.operators.sales import deciding_corrections, differing_groups, reconcile
 from noonhouse.plans.inputs import read_sales
+from noonhouse.plans.refresh.daily import refreshed_until
+from noonhouse.plans.refresh.star import FACT_SALES
 from noonhouse.sources.feeds import LINE_CORRECTIONS, ORDER_HEADERS
+from noonhouse.sources.warehouse import Release
+
+RECONCILED_BY = ("sale_date", "store_code")
 
 # A store's volume is compared with the same weekday in this many earlier weeks, and raises an
 # alert when it is off by more than this factor.
@@ -56,15 +63,38 @@ def late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _corrected_source(spark: SparkSession, source_dir: str, run_ts: datetime) -> DataFrame:
+    """The sales ordered before a run, with ``in_source`` and ``source_net`` after corrections."""
+    corrections = deciding_corrections(LINE_CORRECTIONS.read(spark, source_dir))
+    corrections = corrections.selectExpr("line_id", "voided", "net_amount AS corrected_net")
+    due = read_sales(spark, source_dir).where(F.col("ordered_at") < moment(run_ts))
+    return lookup(due, corrections, "line_id").selectExpr(
+        "*",
+        "date(ordered_at) AS sale_date",
+        "voided IS NOT TRUE AS in_source",
+        "if(voided IS NULL, net_amount, corrected_net) AS source_net",
+    )
+
+
 def reconcile_source_and_fact(
     spark: SparkSession, source_dir: str, run_ts: datetime = datetime(2016, 7, 1, 12)
 ) -> DataFrame:
-    """Days and stores for which what a run has loaded differs from the corrected source."""
-    run = moment(run_ts)
-    due = read_sales(spark, source_dir).where(F.col("ordered_at") < run)
-    due = due.withColumn("sale_date", F.col("ordered_at").cast("date"))
-    source = apply_corrections(due, LINE_CORRECTIONS.read(spark, source_dir)).where("NOT voided")
-    return reconcile(source, due.where(F.col("ready_at") < run), ["sale_date", "store_code"])
+    """Days and stores for which what a run loads differs from the corrected source.
+
+    The differences are the sales that were still under way and the corrections to be merged.
+    """
+    sides = _corrected_source(spark, source_dir, run_ts).withColumns(
+        {"in_fact": F.col("ready_at") < moment(run_ts), "fact_net": F.col("net_amount")}
+    )
+    return differing_groups(sides, RECONCILED_BY)
+
+
+def reconcile_stored_fact(release: Release, source_dir: str) -> DataFrame:
+    """The same comparison against the fact as it is stored; empty once that is up to date."""
+    run_ts = refreshed_until(release)
+    source = _corrected_source(release.spark, source_dir, run_ts).where("in_source")
+    fact = release.read(FACT_SALES).withColumn("sale_date", decode_date("date_key"))
+    return reconcile(source.withColumn("net_amount", F.col("source_net")), fact, RECONCILED_BY)
 
 
 def load_volume_alerts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noonhouse.functions.calendar import FIRST_RUN
 from noonhouse.operators.changes import RECORD_ORDER
-from noonhouse.operators.increments import LoadWindow, advance_window
+from noonhouse.operators.increments import LoadWindow, advance_window, last_run
 from noonhouse.operators.sales import with_member_ids
 from noonhouse.plans.refresh.dimensions import refresh_clients, refresh_products
 from noonhouse.plans.refresh.sales import refresh_sales
 from noonhouse.plans.refresh.star import DIM_CLIENT, DIM_PRODUCT, FACT_SALES, STEP_LOG, StepCounts
-from noonhouse.sources.warehouse import Draft, Warehouse
+from noonhouse.sources.warehouse import Draft, Release, Warehouse
 
 # The first run, one that catches up after a long gap, and an ordinary day.
 DEFAULT_RUNS = (FIRST_RUN, datetime(2016, 6, 30, 12), datetime(2016, 7, 1, 12))
@@ -81,6 +81,14 @@ def run_refresh(
     return warehouse.read(STEP_LOG).where(f"attempt = {attempt}")
 
 
+def refreshed_until(release: Release) -> datetime:
+    """The last run whose sales are in a release."""
+    run_ts = last_run(release.progress, SALES.name)
+    if run_ts is None:
+        raise ValueError(f"no sales have been loaded into {release.warehouse.root} yet")
+    return run_ts
+
+
 def _after_runs(
     spark: SparkSession,
     source_dir: str,

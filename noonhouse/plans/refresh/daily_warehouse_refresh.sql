@@ -2,7 +2,8 @@
 WITH runs AS (
     SELECT unnest(['2015-03-12 12:00', '2016-06-30 12:00', '2016-07-01 12:00'])::TIMESTAMP AS run_ts
 ), lines AS (
-    SELECT DISTINCT *, quantity::DECIMAL(20, 0) * unit_price * (1 - coalesce(discount_rate, 0)) AS net
+    SELECT DISTINCT *,
+        quantity::DECIMAL(20, 0) * unit_price * (1 - coalesce(discount_rate, 0)) AS net
     FROM order_lines
 ), sales AS (
     SELECT l.*, h.client_id, h.ordered_at, h.store_code, h.received_at AS header_received_at,

@@ -65,9 +65,10 @@ def read_arrivals(source_dir: str, window: LoadWindow, held: DataFrame) -> Arriv
 
 def refresh_sales(draft: Draft, source_dir: str, window: LoadWindow) -> StepCounts:
     """Extend the draft's fact up to the end of the window, keyed to the draft's dimensions."""
-    lines, headers = read_arrivals(source_dir, window, draft.read(HELD_LINES))
-    arrivals = Arrivals(lookup(lines, _loaded_in(draft, window), "line_id", "left_anti"), headers)
-    sales = with_dimension_keys(arrivals.sales(), draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT))
+    arrivals = read_arrivals(source_dir, window, draft.read(HELD_LINES))
+    unloaded = lookup(arrivals.lines, _loaded_in(draft, window), "line_id", "left_anti")
+    sales = arrivals._replace(lines=unloaded).sales()
+    sales = with_dimension_keys(sales, draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT))
     added, rows_held = side_by_side(
         draft.spark,
         lambda: draft.append(FACT_SALES, as_fact_rows(sales, moment(window.until)), gather=False),

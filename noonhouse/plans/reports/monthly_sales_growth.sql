@@ -1,6 +1,7 @@
 -- Monthly net sales per store against the year before.
 WITH lines AS (
-    SELECT DISTINCT *, quantity::DECIMAL(20, 0) * unit_price * (1 - coalesce(discount_rate, 0)) AS net
+    SELECT DISTINCT *,
+        quantity::DECIMAL(20, 0) * unit_price * (1 - coalesce(discount_rate, 0)) AS net
     FROM order_lines
 ), sales AS (
     SELECT l.*, h.client_id, h.ordered_at, h.store_code

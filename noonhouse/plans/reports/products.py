@@ -56,9 +56,7 @@ def list_price_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = ORDER_LINES.read(spark, source_dir)
     lines = lines.select("line_id", "product_id", "entered_at", "quantity", "unit_price").dropna()
     prices = versions_of(PRODUCT_RECORDS.read(spark, source_dir), "product_id", "retail_price")
-    priced = as_of_join(
-        distinct_lines(lines), prices, "product_id", "entered_at", "line_id", "changed_at"
-    )
+    priced = as_of_join(distinct_lines(lines), prices, "product_id", "entered_at", "line_id")
     return priced.groupBy("product_id").agg(
         F.expr("count(*) AS line_count"),
         F.expr("count_if(retail_price IS NULL) AS unpriced_lines"),

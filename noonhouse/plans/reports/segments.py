@@ -78,7 +78,7 @@ def sales_by_segment_at_sale_time(spark: SparkSession, source_dir: str) -> DataF
     headers = ORDER_HEADERS.read(spark, source_dir).select("order_id", "client_id", "ordered_at")
     versions = versions_of(CLIENT_RECORDS.read(spark, source_dir), "client_id", "segment")
     versions = versions.select("client_id", "changed_at", folded("segment").alias("segment_then"))
-    orders = as_of_join(headers, versions, "client_id", "ordered_at", "order_id", "changed_at")
+    orders = as_of_join(headers, versions, "client_id", "ordered_at", "order_id")
     orders = with_labels(orders, read_clients(spark, source_dir, "segment"), "client_id")
     return (
         orders.join(totals, "order_id")

@@ -13,6 +13,7 @@ from noonhouse.plans.refresh.star import FACT_SALES, FACT_SALES_BY_MONTH, VOIDED
 from noonhouse.plans.upkeep.backfill import unkeyed_fact
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import LINE_CORRECTIONS
+from noonhouse.sources.scratch import checkpointed, written
 from noonhouse.sources.warehouse import Table, Warehouse
 
 UNMATCHED_CORRECTIONS = Table("unmatched_corrections", LINE_CORRECTIONS.columns)
@@ -40,12 +41,14 @@ def merge_corrections(warehouse: Warehouse, batch: DataFrame) -> None:
             lambda: take_out_named(VOIDED_SALES, voided=True),
         )
         sales = live.unionByName(cancelled)
-        corrected = apply_corrections(sales, corrections)
-        unmatched = lookup(corrections, sales, "line_id", "left_anti").distinct()
+        named = where_exists(sales, corrections, "line_id")
+        corrected = written(apply_corrections(checkpointed(named), corrections))
+        merged = sales.join(corrected, "line_id", "left_anti").unionByName(corrected)
+        unmatched = lookup(corrections, corrected, "line_id", "left_anti").distinct()
         side_by_side(
             spark,
-            lambda: draft.append(FACT_SALES_BY_MONTH, corrected.where("NOT voided")),
-            lambda: draft.append(VOIDED_SALES, corrected.where("voided")),
+            lambda: draft.append(FACT_SALES_BY_MONTH, merged.where("NOT voided")),
+            lambda: draft.append(VOIDED_SALES, merged.where("voided")),
             lambda: draft.replace(UNMATCHED_CORRECTIONS, unmatched),
         )
 

@@ -38,8 +38,10 @@ def repair_unknown_keys(warehouse: Warehouse, clients: DataFrame, products: Data
             found = with_key(repaired.withColumnRenamed(key, "old"), members, f"{name}_id", key)
             repaired = found.withColumn(key, F.expr(f"if(old = {UNKNOWN_KEY}, {key}, old)"))
             repaired = repaired.drop("old")
+        # The fully keyed rows go from file to file; only the others are shuffled.
+        repaired = repaired.hint("rebalance", "load_date")
         rows = before.where(f"NOT ({_HAS_UNKNOWN_KEY})").unionByName(repaired)
-        after = draft.append(FACT_SALES_BY_MONTH, rows)
+        after = draft.append(FACT_SALES_BY_MONTH, rows, gather=False)
         require_same_rows(before, after, ["line_id", "quantity", "net_amount"])
 
     was_unknown = before.where(_HAS_UNKNOWN_KEY).selectExpr(

@@ -10,7 +10,7 @@ from noonhouse.functions.measures import total
 from noonhouse.operators.joins import where_not_exists
 from noonhouse.operators.sales import distinct_lines, join_headers
 from noonhouse.plans.inputs import read_lines
-from noonhouse.plans.refresh.star import FACT_SALES
+from noonhouse.plans.refresh.star import FACT_SALES, VOIDED_SALES
 from noonhouse.plans.upkeep.backfill import unkeyed_fact
 from noonhouse.sources.feeds import LINE_CORRECTIONS, ORDER_HEADERS, ORDER_LINES
 from noonhouse.sources.warehouse import Warehouse
@@ -26,12 +26,14 @@ def reload_days(warehouse: Warehouse, fact: DataFrame, first_day: date, last_day
     """Make the stored sales due on the given days equal those of ``fact``, in one release.
 
     A day for which ``fact`` has nothing ends up empty. Folders without a sale of these days
-    keep their files; in the others, the remaining days are copied as they are.
+    keep their files; in the others, the remaining days are copied as they are. Sales that a
+    merged correction has cancelled stay cancelled.
     """
     in_range = _in_days("date(due_run)", first_day, last_day)
     with warehouse.draft() as draft:
         touched = draft.take_out(FACT_SALES, lambda stored: stored.where(in_range))
         reloaded = fact.where(in_range).selectExpr(*FACT_SALES.columns)
+        reloaded = reloaded.join(draft.read(VOIDED_SALES), "line_id", "left_anti")
         draft.append(FACT_SALES_BY_DUE_MONTH, touched.where(~in_range).unionByName(reloaded))
 
 

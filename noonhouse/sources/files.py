@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._file_system = self._new_path(self.root).getFileSystem(settings)
 
@@ -20,7 +24,9 @@ class Folder:
         path = self._path(folder)
         if not self._file_system.exists(path):
             return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(path))
+        # Fetching "{path,path,...}" as one string saves several calls into the JVM per entry.
+        listing = self._as_text(self._paths_of(self._file_system.listStatus(path)))
+        names = re.findall(f"/{re.escape(folder)}/([^/,]+)[,}}]", listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make(self, folder: str) -> None:
