@@ -59,11 +59,9 @@ def require_same_rows(before: DataFrame, after: DataFrame, columns: Sequence[str
 
     Compares the row counts and the sums of a 64-bit hash per row, which needs no shuffle of rows.
     """
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        row_hash = f"CAST(xxhash64({', '.join(columns)}) AS decimal(20,0))"
-        return rows.selectExpr(f"{sign} AS sign", f"{row_hash} AS row_hash")
-
-    balance = signed(before, -1).unionByName(signed(after, 1))
+    # The hash function skips nulls, so their places are hashed too.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    row_hash = f"CAST(xxhash64({values}) AS decimal(20,0)) AS row_hash"
+    balance = before.selectExpr("-1 AS sign", row_hash).union(after.selectExpr("1", row_hash))
     rows, hashes = balance.selectExpr("sum(sign)", "sum(sign * row_hash)").first()
     enforce({"rows_lost_or_gained": abs(rows or 0), "content_changed": int(bool(hashes))})

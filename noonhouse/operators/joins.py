@@ -33,7 +33,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     on one more column, derived from the key, keeps the shuffles apart and changes no match.
     """
     keys = _names(on)
-    route = F.expr(f"hash({', '.join(keys)}) & 1")
+    # Equal values hash differently in different types, so both sides use that of the rows.
+    route = F.expr(f"hash(try_cast({keys[0]} AS {dict(rows.dtypes)[keys[0]]})) & 1")
     routed_rows, routed_table = rows.withColumn("_route", route), table.withColumn("_route", route)
     return routed_rows.join(routed_table, [*keys, "_route"], how).drop("_route")
 

@@ -92,7 +92,9 @@ def fit_clusters(clients: DataFrame) -> list[Axis]:
 
 
 def _fit(points: DataFrame, seed: int) -> KMeansModel:
-    return KMeans(k=CLUSTERS, weightCol="count", seed=seed, maxIter=50, tol=0.005).fit(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=CLUSTERS, weightCol="count", seed=seed, maxIter=50, tol=0.005, solver="row")
+    return k_means.fit(points)
 
 
 def _steady(value: float | None) -> float:

@@ -1,6 +1,8 @@
 """Comparing a query's result with its SQL statement, run by DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,3 +50,11 @@ def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
     for row, expected_row in zip(found, expected):
         assert all(map(_same, row, expected_row)), f"{row} instead of {expected_row}"
     assert len(found) == len(expected)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
