@@ -50,9 +50,12 @@ def where_not_exists(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
 
 
 def absent_rows(target: DataFrame, incoming: DataFrame, on: Keys) -> DataFrame:
-    """One incoming row for each key that ``target``, whose keys are unique, does not have."""
+    """One incoming row for each key that ``target``, whose keys are unique, does not have.
+
+    No key is hot once repeats are dropped, so this join does share the shuffle of that step.
+    """
     keys = _names(on)
-    return lookup(incoming.dropDuplicates(keys), target.select(*keys), keys, "left_anti")
+    return incoming.dropDuplicates(keys).join(target, keys, "left_anti")
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, on: Keys) -> DataFrame:
@@ -64,14 +67,22 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, on: Keys) -> DataFr
     return target.unionByName(absent_rows(target, incoming.dropna(subset=_names(on)), on))
 
 
-def in_id_range(rows: DataFrame, column: str) -> Column:
-    """A filter for a large table: is an integer id between the least and greatest in ``rows``?
+def id_ranges(rows: DataFrame, *columns: str) -> dict[str, Column]:
+    """Filters for a large table: is an integer id between the least and greatest in ``rows``?
 
     The bounds are literals, so Parquet skips row groups by their statistics. Where ids rise with
     time, an increment then meets only the recent end of the table.
     """
-    least, greatest = rows.selectExpr(f"min({column})", f"max({column})").first()
-    return F.expr("false" if least is None else f"{column} BETWEEN {least}L AND {greatest}L")
+    bounds = rows.selectExpr(*(f"array(min({name}), max({name}))" for name in columns)).first()
+    return {
+        name: F.expr("false" if least is None else f"{name} BETWEEN {least}L AND {greatest}L")
+        for name, (least, greatest) in zip(columns, bounds)
+    }
+
+
+def in_id_range(rows: DataFrame, column: str) -> Column:
+    """``id_ranges`` for a single column."""
+    return id_ranges(rows, column)[column]
 
 
 def as_of_join(

@@ -148,15 +148,13 @@ class Sliced:
     def _inherited(self, measures: dict[str, Measure]) -> DataFrame:
         """What the first and last group of each slice inherit: at most two rows per slice."""
         piece, order = self._piece(), F.struct(*self.order_by)
-        edges = (
-            self.sliced_rows.groupBy("_slice")
-            .agg(F.array(F.min(piece), F.max(piece)).alias("ends"))
-            .selectExpr("explode(array_distinct(ends)) AS _piece")
-        )
-        summaries = (
-            self.sliced_rows.join(F.broadcast(edges), piece == F.col("_piece"), "left_semi")
-            .groupBy(*self.group_by, "_slice")
-            .agg(*(measure.summary(order).alias(name) for name, measure in measures.items()))
+        rows = self.sliced_rows
+        if self.group_by:
+            ends = rows.groupBy("_slice").agg(F.array(F.min(piece), F.max(piece)).alias("ends"))
+            edges = ends.selectExpr("explode(array_distinct(ends)) AS _piece")
+            rows = rows.join(F.broadcast(edges), piece == F.col("_piece"), "left_semi")
+        summaries = rows.groupBy(*self.group_by, "_slice").agg(
+            *(measure.summary(order).alias(name) for name, measure in measures.items())
         )
         slices = Window.partitionBy(*self.group_by).orderBy("_slice")
         values = [measure.across(name, slices).alias(name) for name, measure in measures.items()]

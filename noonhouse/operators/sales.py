@@ -48,10 +48,22 @@ def join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return with_measures(sales).withColumn("ready_at", ready_at)
 
 
-def with_dimension_keys(sales: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``client_key`` and ``product_key``; the source's ids stay beside them."""
-    by_client = with_key(sales, clients, "client_id", "client_key")
-    return with_key(by_client, products, "product_id", "product_key")
+def keyed_sales(
+    lines: DataFrame, headers: DataFrame, clients: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Sales with ``client_key`` and ``product_key``; the source's ids stay beside them.
+
+    Each side is keyed before the join, while its rows are fewer or narrower.
+    """
+    return join_headers(
+        with_key(lines, products, "product_id", "product_key"),
+        with_key(headers, clients, "client_id", "client_key"),
+    )
+
+
+def without_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each line that has no header, once. Copies are dropped from these few, not from all lines."""
+    return distinct_lines(lookup(lines, headers, "order_id", "left_anti"))
 
 
 def with_member_ids(fact: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from noonhouse.functions.calendar import moment
 from noonhouse.functions.codes import OPEN_END_CODE, decode_date, decode_time
 from noonhouse.operators.joins import lookup
+from noonhouse.session import shuffle_partitions
 from noonhouse.sources.feeds import JOB_DEFINITIONS, JOB_SCHEDULES, STEP_OUTCOMES
 
 # Frequency codes: a schedule that counts in days, and that fires once on each of its days.
@@ -53,8 +54,7 @@ def due_runs(schedules: DataFrame, until: Column, since: Column | None = None) -
         "end_date IS NOT NULL AND from_day IS NOT NULL AND first_step <= last_step AS is_due",
     )
     # A schedule becomes hundreds of rows, so the size of its file says little about the work.
-    tasks = int(schedules.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = spans.repartition(tasks, "schedule_id").selectExpr(
+    steps = spans.repartition(shuffle_partitions(spans.sparkSession), "schedule_id").selectExpr(
         "*", "explode(if(is_due, sequence(first_step, last_step), NULL)) AS step"
     )
     return steps.selectExpr(

@@ -17,6 +17,7 @@ from noonhouse.operators.changes import current_state
 from noonhouse.operators.joins import lookup, union_all
 from noonhouse.operators.ordered import group_sum, position, scan
 from noonhouse.operators.sales import join_headers
+from noonhouse.session import shuffle_partitions
 from noonhouse.sources.feeds import ORDER_HEADERS, ORDER_LINES, PRODUCT_RECORDS
 from noonhouse.sources.scratch import written
 
@@ -105,7 +106,7 @@ def _places_to_try(tastes: DataFrame, top: int) -> DataFrame:
     """
     size = _PLACES_PER_TASK
     parts = tastes.selectExpr("*", f"explode(sequence(1, bought + {top}, {size})) AS start")
-    tasks = int(tastes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(tastes.sparkSession)
     return parts.repartition(tasks, "client_id", "start").selectExpr(
         *tastes.columns,
         f"explode(sequence(start, least(start + {size - 1}, bought + {top}))) AS place",

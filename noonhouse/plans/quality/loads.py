@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from noonhouse.functions.calendar import FIRST_RUN, moment, noon_of, run_after, run_date_after
 from noonhouse.functions.codes import decode_date
 from noonhouse.functions.measures import AMOUNT, total
-from noonhouse.operators.joins import lookup
 from noonhouse.operators.ordered import previous, running_sum, scan
-from noonhouse.operators.sales import deciding_corrections, differing_groups, reconcile
-from noonhouse.plans.inputs import read_sales
+from noonhouse.operators.sales import (
+    deciding_corrections,
+    differing_groups,
+    join_headers,
+    reconcile,
+)
+from noonhouse.plans.inputs import read_lines, read_sales
 from noonhouse.plans.refresh.daily import refreshed_until
 from noonhouse.plans.refresh.star import FACT_SALES
 from noonhouse.sources.feeds import LINE_CORRECTIONS, ORDER_HEADERS
@@ -67,8 +71,10 @@ def _corrected_source(spark: SparkSession, source_dir: str, run_ts: datetime) ->
     """The sales ordered before a run, with ``in_source`` and ``source_net`` after corrections."""
     corrections = deciding_corrections(LINE_CORRECTIONS.read(spark, source_dir))
     corrections = corrections.selectExpr("line_id", "voided", "net_amount AS corrected_net")
-    due = read_sales(spark, source_dir).where(F.col("ordered_at") < moment(run_ts))
-    return lookup(due, corrections, "line_id").selectExpr(
+    # Lines are still partitioned by line_id from dropping their copies.
+    lines = read_lines(spark, source_dir).join(corrections, "line_id", "left")
+    due = ORDER_HEADERS.read(spark, source_dir).where(F.col("ordered_at") < moment(run_ts))
+    return join_headers(lines, due).selectExpr(
         "*",
         "date(ordered_at) AS sale_date",
         "voided IS NOT TRUE AS in_source",

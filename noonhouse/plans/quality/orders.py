@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from noonhouse.functions.identifiers import binary_to_uuid, uuid_to_binary
 from noonhouse.functions.measures import AMOUNT, net_amount
-from noonhouse.operators.joins import lookup, union_all, where_not_exists
+from noonhouse.operators.joins import union_all, where_not_exists
 from noonhouse.operators.ordered import group_size, position, scan
-from noonhouse.operators.sales import distinct_lines
+from noonhouse.operators.sales import distinct_lines, without_header
 from noonhouse.plans.inputs import read_lines
 from noonhouse.sources.feeds import (
     CLIENT_RECORDS,
@@ -70,12 +70,10 @@ def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     headers, lines = ORDER_HEADERS.read(spark, source_dir), ORDER_LINES.read(spark, source_dir)
     no_client = where_not_exists(headers, CLIENT_RECORDS.read(spark, source_dir), "client_id")
     no_product = where_not_exists(lines, PRODUCT_RECORDS.read(spark, source_dir), "product_id")
-    no_header = lookup(lines, headers, "order_id", "left_anti")
-    # Copies are removed from the few orphans, not from all lines.
     orphans = [
         no_client.selectExpr("'client'", "client_id", "received_at"),
         distinct_lines(no_product).selectExpr("'product'", "product_id", "received_at"),
-        distinct_lines(no_header).selectExpr("'header'", "order_id", "received_at"),
+        without_header(lines, headers).selectExpr("'header'", "order_id", "received_at"),
     ]
     return (
         union_all(rows.toDF("missing_kind", "missing_id", "received_at") for rows in orphans)

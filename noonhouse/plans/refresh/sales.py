@@ -4,8 +4,6 @@ A run reads only the lines received in its window and those that earlier runs ha
 A late sale is therefore loaded like any other, under the date of the first run that can.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +11,8 @@ from noonhouse.functions.calendar import moment
 from noonhouse.operators.dimensions import UNKNOWN_KEY
 from noonhouse.operators.gates import require_unique
 from noonhouse.operators.increments import LoadWindow
-from noonhouse.operators.joins import in_id_range, lookup
-from noonhouse.operators.sales import (
-    as_fact_rows,
-    distinct_lines,
-    join_headers,
-    with_dimension_keys,
-)
+from noonhouse.operators.joins import absent_rows, id_ranges, in_id_range
+from noonhouse.operators.sales import as_fact_rows, keyed_sales, without_header
 from noonhouse.plans.refresh.star import (
     DIM_CLIENT,
     DIM_PRODUCT,
@@ -33,23 +26,10 @@ from noonhouse.sources.feeds import ORDER_HEADERS, ORDER_LINES
 from noonhouse.sources.warehouse import Draft
 
 
-class Arrivals(NamedTuple):
-    """The lines that a run has to decide on, copies included, and the headers they can meet."""
-
-    lines: DataFrame
-    headers: DataFrame
-
-    def sales(self) -> DataFrame:
-        """The lines that can be loaded now."""
-        return join_headers(distinct_lines(self.lines), self.headers)
-
-    def held(self) -> DataFrame:
-        """The lines that have to wait for a later run."""
-        return distinct_lines(lookup(self.lines, self.headers, "order_id", "left_anti"))
-
-
-def read_arrivals(source_dir: str, window: LoadWindow, held: DataFrame) -> Arrivals:
-    """The window's lines plus the held ones, with the headers that are due and received.
+def read_arrivals(
+    source_dir: str, window: LoadWindow, held: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The window's lines plus the held ones, and the headers that are due and received.
 
     A held line can only match a header that became ready in this window, and a new line only
     one in the id range of the new lines. Other headers are dropped before the shuffle.
@@ -59,20 +39,22 @@ def read_arrivals(source_dir: str, window: LoadWindow, held: DataFrame) -> Arriv
     ready_at = F.greatest("ordered_at", "received_at")
     headers = ORDER_HEADERS.read(spark, source_dir).where(ready_at < moment(window.until))
     if window.since:
-        headers = headers.where(window.covers(ready_at) | in_id_range(lines, "order_id"))
-    return Arrivals(lines.unionByName(held), headers)
+        ranges = id_ranges(lines, "line_id", "order_id")
+        # This removes no line, but unlike the time window it lets the scan skip row groups.
+        lines = lines.where(ranges["line_id"])
+        headers = headers.where(window.covers(ready_at) | ranges["order_id"])
+    return lines.unionByName(held), headers
 
 
 def refresh_sales(draft: Draft, source_dir: str, window: LoadWindow) -> StepCounts:
     """Extend the draft's fact up to the end of the window, keyed to the draft's dimensions."""
-    arrivals = read_arrivals(source_dir, window, draft.read(HELD_LINES))
-    unloaded = lookup(arrivals.lines, _loaded_in(draft, window), "line_id", "left_anti")
-    sales = arrivals._replace(lines=unloaded).sales()
-    sales = with_dimension_keys(sales, draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT))
+    lines, headers = read_arrivals(source_dir, window, draft.read(HELD_LINES))
+    unloaded = absent_rows(_loaded_in(draft, window), lines, "line_id")
+    sales = keyed_sales(unloaded, headers, draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT))
     added, rows_held = side_by_side(
         draft.spark,
         lambda: draft.append(FACT_SALES, as_fact_rows(sales, moment(window.until)), gather=False),
-        lambda: draft.replace(HELD_LINES, arrivals.held()).count(),
+        lambda: draft.replace(HELD_LINES, without_header(lines, headers)).count(),
     )
     fact = draft.read(FACT_SALES)
     unknown = f"count_if({UNKNOWN_KEY} IN (client_key, product_key))"

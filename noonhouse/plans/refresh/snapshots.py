@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from noonhouse.functions.calendar import date_key
 from noonhouse.functions.measures import total
 from noonhouse.functions.text import clean_label, clean_name
-from noonhouse.operators.dimensions import assign_keys, with_unknown_member
+from noonhouse.operators.dimensions import assign_keys, with_key, with_unknown_member
 from noonhouse.operators.joins import lookup
-from noonhouse.operators.sales import with_dimension_keys
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import CUSTOMER, LINEITEM, NATION, ORDERS, PART, REGION
 from noonhouse.sources.warehouse import Draft, Table, Warehouse
@@ -77,7 +76,9 @@ def _products(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def _sales(
+    spark: SparkSession, source_dir: str, clients: DataFrame, products: DataFrame
+) -> DataFrame:
     orders = ORDERS.read(spark, source_dir).select(
         F.col("o_orderkey").alias("order_id"),
         F.col("o_custkey").alias("client_id"),
@@ -91,6 +92,8 @@ def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
         "l_extendedprice AS gross_amount",
         "l_extendedprice * (1 - coalesce(l_discount, 0)) AS net_amount",
     )
+    orders = with_key(orders, clients, "client_id", "client_key")
+    lines = with_key(lines, products, "product_id", "product_key")
     return lookup(lines, orders, "order_id", "inner")
 
 
@@ -109,7 +112,7 @@ def load_snapshots(warehouse: Warehouse, source_dir: str) -> None:
             lambda: _write_dimension(draft, SNAPSHOT_CLIENTS, clients, "client"),
             lambda: _write_dimension(draft, SNAPSHOT_PRODUCTS, products, "product"),
         )
-        draft.replace(SNAPSHOT_SALES, with_dimension_keys(_sales(spark, source_dir), *dimensions))
+        draft.replace(SNAPSHOT_SALES, _sales(spark, source_dir, *dimensions))
 
 
 def load_star_from_snapshots(

@@ -65,7 +65,6 @@ FACT_SALES = Table(
     },
     partition="load_date",
 )
-FACT_SALES_BY_MONTH = FACT_SALES.by_month("load_month", "load_date")
 # Cancelled sales leave the fact but are kept, because a later amendment brings them back.
 VOIDED_SALES = Table("voided_sales", FACT_SALES.columns)
 

@@ -10,10 +10,12 @@ from noonhouse.functions.calendar import month_of
 from noonhouse.functions.measures import total
 from noonhouse.operators.gates import require_same_rows
 from noonhouse.plans.inputs import read_sales
-from noonhouse.plans.refresh.star import FACT_SALES, FACT_SALES_BY_MONTH
+from noonhouse.plans.refresh.star import FACT_SALES
 from noonhouse.plans.upkeep.backfill import unkeyed_fact
+from noonhouse.plans.upkeep.layout import BY_LOAD_MONTH
+from noonhouse.session import shuffle_partitions
 from noonhouse.sources.scratch import checkpointed
-from noonhouse.sources.warehouse import Warehouse
+from noonhouse.sources.warehouse import Warehouse, partition_of
 
 ROWS_PER_FILE = 10_000_000
 
@@ -43,14 +45,14 @@ def compact_fact(
     """
 
     def is_due(folder: str) -> bool:
-        _, daily, load_date = folder.partition("/load_date=")
-        return bool(daily) and load_date < before.isoformat()
+        column, day = partition_of(folder)
+        return column == FACT_SALES.partition and day < before.isoformat()
 
     with warehouse.draft() as draft:
         daily_rows = draft.take_out_folders(FACT_SALES, is_due)
         inventory = checkpointed(file_inventory(daily_rows))
         arranged = _one_task_per_file(daily_rows, inventory, rows_per_file)
-        monthly_rows = draft.append(FACT_SALES_BY_MONTH, arranged, gather=False)
+        monthly_rows = draft.append(BY_LOAD_MONTH, arranged, gather=False)
         require_same_rows(daily_rows, monthly_rows, list(FACT_SALES.columns))
     return inventory
 
@@ -76,8 +78,11 @@ def compact_fact_files(
 ) -> DataFrame:
     """Store all sales by load date, compact them, and report each month's content and files."""
     warehouse = Warehouse(spark, warehouse_dir)
+    fact = unkeyed_fact(read_sales(spark, source_dir))
+    # Hundreds of days are written at once: each task gets a few of them, or part of a large one.
+    by_day = fact.repartitionByRange(shuffle_partitions(spark), "load_date", "line_id")
     with warehouse.draft() as draft:
-        draft.replace(FACT_SALES, unkeyed_fact(read_sales(spark, source_dir)))
+        draft.replace(FACT_SALES, by_day, gather=False)
     before = compact_fact(warehouse).selectExpr("load_month", "files AS files_before")
     after = file_inventory(warehouse.read(FACT_SALES)).withColumnRenamed("files", "files_after")
     return after.join(before, "load_month").select(

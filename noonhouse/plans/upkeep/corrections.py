@@ -9,8 +9,9 @@ from noonhouse.functions.calendar import moment
 from noonhouse.operators.joins import lookup, where_exists
 from noonhouse.operators.sales import apply_corrections
 from noonhouse.plans.inputs import read_sales
-from noonhouse.plans.refresh.star import FACT_SALES, FACT_SALES_BY_MONTH, VOIDED_SALES
+from noonhouse.plans.refresh.star import FACT_SALES, VOIDED_SALES
 from noonhouse.plans.upkeep.backfill import unkeyed_fact
+from noonhouse.plans.upkeep.layout import BY_LOAD_MONTH, put_back
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import LINE_CORRECTIONS
 from noonhouse.sources.scratch import checkpointed, written
@@ -47,7 +48,7 @@ def merge_corrections(warehouse: Warehouse, batch: DataFrame) -> None:
         unmatched = lookup(corrections, corrected, "line_id", "left_anti").distinct()
         side_by_side(
             spark,
-            lambda: draft.append(FACT_SALES_BY_MONTH, merged.where("NOT voided")),
+            lambda: put_back(draft, merged.where("NOT voided")),
             lambda: draft.append(VOIDED_SALES, merged.where("voided")),
             lambda: draft.replace(UNMATCHED_CORRECTIONS, unmatched),
         )
@@ -62,7 +63,7 @@ def merge_line_corrections(
     """Store all sales, merge the corrections in two batches, and return the remaining lines."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.draft() as draft:
-        draft.replace(FACT_SALES_BY_MONTH, unkeyed_fact(read_sales(spark, source_dir)))
+        draft.replace(BY_LOAD_MONTH, unkeyed_fact(read_sales(spark, source_dir)))
     corrections = LINE_CORRECTIONS.read(spark, source_dir)
     early = F.col("received_at") < moment(first_cutoff)
     merge_corrections(warehouse, corrections.where(early))

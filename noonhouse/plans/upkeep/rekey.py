@@ -8,8 +8,9 @@ from noonhouse.operators.dimensions import UNKNOWN_KEY, with_key
 from noonhouse.operators.gates import require_same_rows
 from noonhouse.operators.joins import lookup, union_all
 from noonhouse.plans.inputs import read_sales
-from noonhouse.plans.refresh.star import FACT_SALES, FACT_SALES_BY_MONTH
+from noonhouse.plans.refresh.star import FACT_SALES
 from noonhouse.plans.upkeep.backfill import enrol_members, keyed_as_loaded, unkeyed_fact
+from noonhouse.plans.upkeep.layout import BY_LOAD_MONTH, put_back
 from noonhouse.sources.warehouse import Warehouse
 
 _HAS_UNKNOWN_KEY = f"client_key = {UNKNOWN_KEY} OR product_key = {UNKNOWN_KEY}"
@@ -41,7 +42,7 @@ def repair_unknown_keys(warehouse: Warehouse, clients: DataFrame, products: Data
         # The fully keyed rows go from file to file; only the others are shuffled.
         repaired = repaired.hint("rebalance", "load_date")
         rows = before.where(f"NOT ({_HAS_UNKNOWN_KEY})").unionByName(repaired)
-        after = draft.append(FACT_SALES_BY_MONTH, rows, gather=False)
+        after = put_back(draft, rows, gather=False)
         require_same_rows(before, after, ["line_id", "quantity", "net_amount"])
 
     was_unknown = before.where(_HAS_UNKNOWN_KEY).selectExpr(
@@ -70,7 +71,7 @@ def rekey_unknown_sales(
         fact = unkeyed_fact(read_sales(spark, source_dir), FIRST_RUN)
         fact = keyed_as_loaded(fact, clients, "client_id", "client_key")
         fact = keyed_as_loaded(fact, products, "product_id", "product_key")
-        draft.replace(FACT_SALES_BY_MONTH, fact)
+        draft.replace(BY_LOAD_MONTH, fact)
     repairs = repair_unknown_keys(warehouse, clients, products)
     members = union_all(
         table.toDF("member_key", "member_id", "member_run").withColumn("dimension", F.lit(name))

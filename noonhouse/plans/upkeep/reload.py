@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import moment
 from noonhouse.functions.measures import total
-from noonhouse.operators.joins import where_not_exists
+from noonhouse.operators.joins import absent_rows
 from noonhouse.operators.sales import distinct_lines, join_headers
-from noonhouse.plans.inputs import read_lines
 from noonhouse.plans.refresh.star import FACT_SALES, VOIDED_SALES
 from noonhouse.plans.upkeep.backfill import unkeyed_fact
+from noonhouse.plans.upkeep.layout import BY_DUE_MONTH, put_back
 from noonhouse.sources.feeds import LINE_CORRECTIONS, ORDER_HEADERS, ORDER_LINES
 from noonhouse.sources.warehouse import Warehouse
 
-FACT_SALES_BY_DUE_MONTH = FACT_SALES.by_month("due_month", "due_run")
-
 
 def _in_days(day: str, first_day: date, last_day: date) -> Column:
     return F.expr(f"{day} >= DATE '{first_day}' AND {day} <= DATE '{last_day}'")
@@ -34,7 +32,7 @@ def reload_days(warehouse: Warehouse, fact: DataFrame, first_day: date, last_day
         touched = draft.take_out(FACT_SALES, lambda stored: stored.where(in_range))
         reloaded = fact.where(in_range).selectExpr(*FACT_SALES.columns)
         reloaded = reloaded.join(draft.read(VOIDED_SALES), "line_id", "left_anti")
-        draft.append(FACT_SALES_BY_DUE_MONTH, touched.where(~in_range).unionByName(reloaded))
+        put_back(draft, touched.where(~in_range).unionByName(reloaded))
 
 
 def reload_fact_days(
@@ -50,15 +48,15 @@ def reload_fact_days(
     Returns every day's stored rows before and after.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    headers = ORDER_HEADERS.read(spark, source_dir)
+    lines, headers = ORDER_LINES.read(spark, source_dir), ORDER_HEADERS.read(spark, source_dir)
     early = F.col("received_at") < moment(first_cutoff)
-    early_lines = distinct_lines(ORDER_LINES.read(spark, source_dir).where(early))
+    early_lines = distinct_lines(lines.where(early))
     with warehouse.draft() as draft:
         first_load = unkeyed_fact(join_headers(early_lines, headers.where(early)))
-        before = draft.replace(FACT_SALES_BY_DUE_MONTH, first_load)
+        before = draft.replace(BY_DUE_MONTH, first_load)
 
     voids = LINE_CORRECTIONS.read(spark, source_dir).where("voided")
-    live_lines = where_not_exists(read_lines(spark, source_dir), voids, "line_id")
+    live_lines = absent_rows(voids.select("line_id").distinct(), lines, "line_id")
     current = unkeyed_fact(join_headers(live_lines, headers))
     reload_days(warehouse, current, first_day, last_day)
     reload_days(warehouse, current, first_day, last_day)

@@ -10,6 +10,7 @@ from noonhouse.functions.calendar import moment, month_of
 from noonhouse.functions.measures import AMOUNT, total
 from noonhouse.operators.increments import advance_window, last_run
 from noonhouse.operators.joins import in_id_range
+from noonhouse.operators.sales import distinct_lines, join_headers, without_header
 from noonhouse.plans.refresh.daily import DEFAULT_RUNS
 from noonhouse.plans.refresh.sales import read_arrivals
 from noonhouse.session import side_by_side
@@ -43,11 +44,11 @@ def update_monthly_summary(warehouse: Warehouse, source_dir: str, run_ts: dateti
     if last_run(draft.progress, MONTHLY_SUMMARY.name) == run_ts:
         return
     window = advance_window(draft.progress, MONTHLY_SUMMARY.name, run_ts)
-    arrivals = read_arrivals(source_dir, window, draft.read(UNCOUNTED_LINES))
+    lines, headers = read_arrivals(source_dir, window, draft.read(UNCOUNTED_LINES))
     side_by_side(
         warehouse.spark,
-        lambda: _add_sales(draft, arrivals.sales(), run_ts),
-        lambda: draft.replace(UNCOUNTED_LINES, arrivals.held()),
+        lambda: _add_sales(draft, join_headers(distinct_lines(lines), headers), run_ts),
+        lambda: draft.replace(UNCOUNTED_LINES, without_header(lines, headers)),
     )
     draft.publish()
 

@@ -1,12 +1,15 @@
 """Session defaults, and a way to overlap independent Spark actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     # Hot join keys are split by adaptive execution; see operators.joins.
     "spark.sql.adaptive.enabled": "true",
@@ -31,6 +34,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions, for a shuffle that must not be merged by its input size."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def using_shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Set the session's shuffle partitions for a block, unless ``count`` is None."""
+    if count is None:
+        yield
+        return
+    before = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once and return their results in order.
 

@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +50,19 @@ class Table(Schema):
         return Table(self.name, self.columns, partition, f"trunc(date({column}), 'month')")
 
 
+class Partition(NamedTuple):
+    """The partition column of a folder and its value as text; both empty if it has none."""
+
+    column: str
+    value: str
+
+
+def partition_of(folder: str) -> Partition:
+    """The partition in a folder's name."""
+    column, _, value = folder.partition("/")[2].partition("=")
+    return Partition(column, value)
+
+
 class Warehouse:
     """A folder of tables and their releases; without ``root``, a new one in scratch space."""
 
@@ -90,8 +103,7 @@ class Warehouse:
         if listed != folders:
             layouts = defaultdict(list)
             for folder in folders:
-                partition = folder.partition("/")[2].partition("=")[0]
-                layouts[partition].append(folder)
+                layouts[partition_of(folder).column].append(folder)
             scans = [self._scan_layout(table, *layout) for layout in layouts.items()]
             rows = reduce(DataFrame.unionByName, scans) if scans else self._no_rows(table)
             self._last_scans[table.name] = (folders, rows)
@@ -172,10 +184,10 @@ class Draft(Release):
         self._add(table, folders)
         return self.warehouse.scan(table, folders).drop(_FOLDER)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
         """Make the rows the whole table and return them as read back."""
         self.folders[table.name] = []
-        return self.append(table, rows)
+        return self.append(table, rows, gather)
 
     def log(self, table: Table, entries: Iterable[Mapping[str, Any]]) -> None:
         """Add a few entries to a table of JSON lines, which takes no Spark job."""
@@ -197,8 +209,8 @@ class Draft(Release):
     def take_out_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
         """Unlist the partitions into which some new rows fall, and return their stored rows."""
         values = rows.selectExpr(f"string({table.partition_value or table.partition})").distinct()
-        touched = {f"{table.partition}={value}" for (value,) in values.collect()}
-        return self.take_out_folders(table, lambda folder: folder.partition("/")[2] in touched)
+        touched = {Partition(table.partition, value) for (value,) in values.collect()}
+        return self.take_out_folders(table, lambda folder: partition_of(folder) in touched)
 
     def take_out_folders(self, table: Table, chosen: Callable[[str], bool]) -> DataFrame:
         """Unlist folders by name and return their rows."""

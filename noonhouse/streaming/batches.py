@@ -4,43 +4,59 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from noonhouse.operators.joins import in_id_range, lookup
+from noonhouse.operators.joins import absent_rows, in_id_range
+from noonhouse.session import using_shuffle_partitions
 from noonhouse.sources.warehouse import Draft, Warehouse
 
 Merge = Callable[[Draft, DataFrame], None]
 
 
 def process_available(
-    stream: DataFrame, warehouse: Warehouse, name: str, merge: Merge, output_mode: str = "append"
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    merge: Merge,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Merge every batch that is available now into the warehouse, one release each, and stop.
 
     Spark offers a batch again if it stopped between publishing and noting its own progress. The
     batch's number is therefore part of its release, and a batch that is published is skipped.
+
+    A stateful stream commits files for each of its ``state_partitions`` in every batch. Their
+    number is fixed at its first start, by default at the session's shuffle partitions.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Numbers start again when a stream gets a new checkpoint, and so does the query id.
+        # Numbers start again when a stream gets a new checkpoint, and with it a new query id.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         draft = warehouse.draft()
-        if draft.progress.get(name) != [query_id, batch_id]:
-            merge(draft, batch)
-            draft.progress[name] = [query_id, batch_id]
-            draft.publish()
-        else:
+        expected = draft.progress.get(name, {}).get(query_id, 0)
+        if batch_id > expected:
+            raise RuntimeError(f"{name} has lost batch {expected} to a roll-back of the warehouse")
+        if batch_id < expected:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
+            return
+        merge(draft, batch)
+        draft.progress[name] = {query_id: batch_id + 1}
+        draft.publish()
 
-    query = stream.writeStream.foreachBatch(publish).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(publish).trigger(availableNow=True)
     checkpoint = f"{warehouse.root}/_streams/{name}"
-    query.start(outputMode=output_mode, checkpointLocation=checkpoint).awaitTermination()
+    with using_shuffle_partitions(stream.sparkSession, state_partitions):
+        query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
+    query.awaitTermination()
 
 
-def unseen_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The lines of a batch that are not stored yet.
+def unseen_lines(
+    batch: DataFrame, stored: DataFrame, waiting: DataFrame | None = None
+) -> DataFrame:
+    """Each line of a batch that is not stored yet, and each that is ``waiting`` to be, once.
 
     The output itself is the memory of what was seen. Unlike streaming state it needs no
     watermark to stay affordable, so a copy is recognised however late, and no line is dropped.
     """
-    nearby = stored.where(in_id_range(lines, "line_id"))
-    return lookup(lines, nearby, "line_id", "left_anti")
+    lines = batch if waiting is None else batch.unionByName(waiting)
+    return absent_rows(stored.where(in_id_range(batch, "line_id")), lines, "line_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from noonhouse.functions.calendar import as_instant, as_wall_clock
 from noonhouse.functions.measures import AMOUNT, net_amount, total
 from noonhouse.sources.feeds import ORDER_LINES
-from noonhouse.sources.warehouse import Table, Warehouse
+from noonhouse.sources.warehouse import Draft, Table, Warehouse
 from noonhouse.streaming.batches import process_available
 from noonhouse.streaming.replay import replay
 
@@ -23,7 +23,12 @@ CLOSED_RUNS = Table(
 )
 
 
-def close_runs(warehouse: Warehouse, landing_dir: str, disorder: str = "1 hour") -> None:
+def close_runs(
+    warehouse: Warehouse,
+    landing_dir: str,
+    disorder: str = "1 hour",
+    state_partitions: int | None = None,
+) -> None:
     """Append the totals of the lines received for each run that the feed has moved past.
 
     Files must land in the order of ``received_at``, give or take ``disorder``. The watermark then
@@ -45,9 +50,11 @@ def close_runs(warehouse: Warehouse, landing_dir: str, disorder: str = "1 hour")
         )
         .withColumn("run_ts", as_wall_clock("window.end"))
     )
-    process_available(
-        totals, warehouse, "closed_runs", lambda draft, batch: draft.append(CLOSED_RUNS, batch)
-    )
+
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        draft.append(CLOSED_RUNS, batch)
+
+    process_available(totals, warehouse, "closed_runs", merge, "append", state_partitions)
 
 
 def stream_closed_run_deliveries(
@@ -55,5 +62,6 @@ def stream_closed_run_deliveries(
 ) -> DataFrame:
     """Replay the order lines through the closing job and return the totals of the closed runs."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay(spark, source_dir, [ORDER_LINES], partial(close_runs, warehouse))
+    job = partial(close_runs, warehouse, state_partitions=spark.sparkContext.defaultParallelism)
+    replay(spark, source_dir, [ORDER_LINES], job)
     return warehouse.read(CLOSED_RUNS)

@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import run_after
 from noonhouse.operators.joins import union_all
-from noonhouse.operators.sales import (
-    as_fact_rows,
-    distinct_lines,
-    with_dimension_keys,
-    with_member_ids,
-)
-from noonhouse.plans.refresh.sales import Arrivals
+from noonhouse.operators.sales import as_fact_rows, keyed_sales, with_member_ids, without_header
 from noonhouse.plans.refresh.star import FACT_SALES
 from noonhouse.plans.upkeep.backfill import enrol_members
 from noonhouse.session import side_by_side
@@ -45,13 +39,14 @@ def load_line_files(
     """
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        lines = unseen_lines(batch, draft.read(STREAMED_SALES))
-        arrivals = Arrivals(lines.unionByName(draft.read(LINES_WITHOUT_HEADER)), headers)
-        sales = with_dimension_keys(arrivals.sales(), clients, products)
+        quarantined = draft.read(LINES_WITHOUT_HEADER)
+        lines = unseen_lines(batch, draft.read(STREAMED_SALES), waiting=quarantined)
+        sales = keyed_sales(lines, headers, clients, products)
+        orphans = without_header(batch.unionByName(quarantined), headers)
         side_by_side(
             draft.spark,
             lambda: draft.append(STREAMED_SALES, as_fact_rows(sales, run_after("ready_at"))),
-            lambda: draft.replace(LINES_WITHOUT_HEADER, arrivals.held()),
+            lambda: draft.replace(LINES_WITHOUT_HEADER, orphans),
         )
 
     stream = ORDER_LINES.stream(warehouse.spark, landing_dir)
@@ -89,7 +84,7 @@ def route_line_files(
 
     def store(draft: Draft, table: Table, lines: DataFrame) -> None:
         # Copies are equal rows and take the same route, so one output is enough to check.
-        draft.append(table, distinct_lines(unseen_lines(lines, draft.read(table))))
+        draft.append(table, unseen_lines(lines, draft.read(table)))
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         side_by_side(

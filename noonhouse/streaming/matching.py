@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import moment
 from noonhouse.operators.joins import lookup
-from noonhouse.operators.sales import distinct_lines
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import ORDER_HEADERS, ORDER_LINES
 from noonhouse.sources.scratch import checkpointed
@@ -55,7 +54,7 @@ def _match_batch(draft: Draft, batch: DataFrame, limit: Column) -> None:
     line_clock, header_clock = _advance_clocks(draft, batch)
     new_lines = batch.where("line_at IS NOT NULL").select(*_LINE)
     new_headers = batch.where("header_at IS NOT NULL").select(*_HEADER)
-    lines = unseen_lines(new_lines, decided_lines(draft)).unionByName(draft.read(WAITING_LINES))
+    lines = unseen_lines(new_lines, decided_lines(draft), waiting=draft.read(WAITING_LINES))
     headers = new_headers.unionByName(draft.read(WAITING_HEADERS)).distinct()
 
     line_at, header_at = F.col("line_at"), F.col("header_at")
@@ -64,7 +63,7 @@ def _match_batch(draft: Draft, batch: DataFrame, limit: Column) -> None:
         .when(header_at.isNotNull() | (header_clock - line_at > limit), UNMATCHED_LINES.name)
         .otherwise(WAITING_LINES.name)
     )
-    joined = checkpointed(lookup(distinct_lines(lines), headers, "order_id"))
+    joined = checkpointed(lookup(lines, headers, "order_id"))
     side_by_side(
         draft.spark,
         lambda: draft.append(MATCHED_LINES, joined.where(destination == MATCHED_LINES.name)),

@@ -46,11 +46,11 @@ RUN_STATUS = Table(
 )
 
 
-def count_order_files(warehouse: Warehouse, landing_dir: str) -> None:
+def count_order_files(warehouse: Warehouse, landing_dir: str, state_partitions: int = 8) -> None:
     """Add the new header files to each store's totals for its noon-to-noon windows.
 
     There is no watermark, because an order counts however late it comes. The state is one small
-    row per store and day, whatever the number of orders.
+    row per store and day, whatever the number of orders, so a few partitions hold it.
     """
     totals = (
         ORDER_HEADERS.stream(warehouse.spark, landing_dir)
@@ -69,7 +69,7 @@ def count_order_files(warehouse: Warehouse, landing_dir: str) -> None:
         unchanged = stored.join(updated, ["run_ts", "store_code"], "left_anti")
         draft.append(WINDOW_TOTALS, unchanged.unionByName(updated))
 
-    process_available(totals, warehouse, "run_windows", merge, output_mode="update")
+    process_available(totals, warehouse, "run_windows", merge, "update", state_partitions)
 
 
 def stream_run_window_counts(

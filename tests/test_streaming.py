@@ -94,6 +94,13 @@ def test_a_batch_counts_once_wherever_the_job_stops(warehouse, land, monkeypatch
     assert warehouse.release().number == 2
 
 
+def test_a_stream_refuses_to_skip_a_batch_that_was_rolled_back(warehouse, land):
+    route_line_files(warehouse, land(ORDER_LINES, line(1, 1, "2016-01-01")))
+    warehouse.roll_back(0)
+    with pytest.raises(StreamingQueryException, match="lost batch 0"):
+        route_line_files(warehouse, land(ORDER_LINES, line(2, 1, "2016-01-01")))
+
+
 def test_an_old_record_in_a_later_batch_overwrites_nothing(warehouse, land):
     nameless = record(9, "2016-01-01")
     newer = record(2, "2016-01-02", client_id=5, segment="new")

@@ -2,14 +2,16 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from noonhouse.plans.inputs import read_sales
-from noonhouse.plans.refresh.star import FACT_SALES, FACT_SALES_BY_MONTH, VOIDED_SALES
+from noonhouse.plans.refresh.star import FACT_SALES, VOIDED_SALES
 from noonhouse.plans.upkeep.backfill import unkeyed_fact
 from noonhouse.plans.upkeep.compaction import compact_fact, compact_fact_files, file_inventory
 from noonhouse.plans.upkeep.corrections import UNMATCHED_CORRECTIONS, merge_corrections
+from noonhouse.plans.upkeep.layout import BY_LOAD_MONTH
 from noonhouse.plans.upkeep.rekey import repair_unknown_keys
 from noonhouse.plans.upkeep.reload import reload_days
 from noonhouse.plans.upkeep.summary import MONTHLY_SUMMARY, update_monthly_summary
@@ -30,7 +32,7 @@ def fact(spark, feeds):
     return unkeyed_fact(read_sales(spark, source))
 
 
-def store(warehouse, fact, table=FACT_SALES_BY_MONTH) -> None:
+def store(warehouse, fact, table=BY_LOAD_MONTH) -> None:
     with warehouse.draft() as draft:
         draft.append(table, fact)
 
@@ -100,6 +102,16 @@ def test_a_reload_replaces_and_clears_exactly_its_days(warehouse, fact):
     assert files_of(warehouse, "2016-01-01") == january
 
 
+def test_rewritten_rows_return_to_their_daily_or_monthly_folders(warehouse, fact):
+    store(warehouse, fact.where("line_id = 1"))
+    store(warehouse, fact.where("line_id > 1"), FACT_SALES)
+    before = set(warehouse.read(FACT_SALES).inputFiles())
+    reload_days(warehouse, fact, date(2016, 1, 1), date(2016, 2, 11))
+    after = set(warehouse.read(FACT_SALES).inputFiles())
+    assert len(before & after) == 1
+    assert {Path(file).parent.name for file in after} == {Path(file).parent.name for file in before}
+
+
 def test_compaction_bounds_file_sizes_and_leaves_recent_days(spark, warehouse, feeds):
     days = [f"2016-01-{day:02}" for day in range(1, 11)] + ["2016-02-01", "2016-02-02"]
     source = feeds(
