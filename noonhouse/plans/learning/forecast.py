@@ -31,6 +31,7 @@ def daily_orders(headers: DataFrame, first_day: date, days: int) -> DataFrame:
         F.expr(f"datediff(ordered_at, DATE '{first_day}') AS day"),
     )
     counts = orders.where(f"day < {days}").groupBy("channel", "day").count()
+    # A channel's map has at most one entry per calendar day.
     return (
         counts.groupBy("channel")
         .agg(F.expr("map_from_entries(collect_list((day, count))) AS counts"))

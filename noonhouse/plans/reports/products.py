@@ -71,13 +71,15 @@ def products_bought_together(
 ) -> DataFrame:
     """Pairs of products that are in at least ``min_orders`` orders, with support and lift."""
     lines = ORDER_LINES.read(spark, source_dir)
-    contents = lines.selectExpr("order_id AS basket", "product_id AS item").dropna()
-    contents = written(contents.distinct())
+    items = lines.selectExpr("order_id AS basket", "product_id AS item").dropna()
+    # A product with too few lines cannot be in a frequent pair, so it is never paired.
+    rare = items.groupBy("item").count().where(f"count < {min_orders}")
+    contents = written(lookup(items, rare, "item", "left_anti").distinct())
     pairs = frequent_pairs(contents, min_orders)
     support = contents.groupBy("item").count()
     for side in "ab":
         pairs = lookup(pairs, support.toDF(f"item_{side}", f"orders_{side}"), f"item_{side}")
-    all_orders = contents.selectExpr("count(DISTINCT basket)").scalar()
+    all_orders = items.selectExpr("count(DISTINCT basket)").scalar()
     return pairs.withColumn("all_orders", all_orders).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",

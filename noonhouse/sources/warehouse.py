@@ -24,6 +24,8 @@ from noonhouse.sources.scratch import new_folder
 
 MAX_ROWS_PER_FILE = 20_000_000
 
+# Enough that two days or months rarely share a bucket; Spark merges and splits them by size.
+_GATHER_BUCKETS = 1024
 _RELEASES = "_releases"
 _FOLDER = "_folder"
 
@@ -173,7 +175,7 @@ class Draft(Release):
             columns.append(f"{table.partition_value} AS {table.partition}")
         rows = rows.selectExpr(*columns)
         if table.partition and gather:
-            rows = rows.hint("rebalance", table.partition)
+            rows = rows.hint("rebalance", _GATHER_BUCKETS, table.partition)
         rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(
             f"{self.warehouse.root}/{table.name}/{write}", partitionBy=table.partition
         )
