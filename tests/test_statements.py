@@ -23,7 +23,7 @@ def comparisons(request):
     cases = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
-        if "comparisons" in item.fixturenames
+        if item.function is test_query_matches_its_statement
     ]
     pool = ThreadPoolExecutor(5)
     yield {
