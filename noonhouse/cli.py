@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noonhouse.catalog import find_query
 from noonhouse.plans.quality.loads import reconcile_stored_fact
-from noonhouse.plans.refresh.daily import RefreshFailed, run_refresh
+from noonhouse.plans.refresh.daily import BACKFILL_STEPS, STEPS, RefreshFailed, run_refresh
 from noonhouse.plans.refresh.star import STEP_LOG
 from noonhouse.plans.reports.segments import GROUPS, labelled_fact, segment_totals
 from noonhouse.plans.upkeep.routine import run_upkeep
@@ -25,7 +25,8 @@ def latest_noon(now: datetime) -> datetime:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """update clients, products and sales, in that order"""
     run_ts = options.run_ts or latest_noon(datetime.now())
-    log = run_refresh(spark, options.source, options.warehouse, run_ts, rescan=options.rescan)
+    steps = BACKFILL_STEPS if options.backfill else STEPS
+    log = run_refresh(spark, options.source, options.warehouse, run_ts, steps, options.rescan)
     return log.orderBy("step_id")
 
 
@@ -70,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add(_refresh, "source", "warehouse")
     refresh.add_argument("--run-ts", type=datetime.fromisoformat, help="default: the latest noon")
     refresh.add_argument("--rescan", action="store_true", help="read the feeds from their start")
+    refresh.add_argument("--backfill", action="store_true", help="store a history day by day")
     add(_upkeep, "source", "warehouse")
     query = add(_query, "source")
     query.add_argument("name", type=find_query)

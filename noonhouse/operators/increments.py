@@ -1,7 +1,7 @@
 """Which rows a run has to read."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,11 @@ class LoadWindow:
     since: datetime | None
     until: datetime
 
+    @property
+    def days(self) -> tuple[date, date]:
+        """The first and last day that the window touches."""
+        return (self.since or datetime.min).date(), self.until.date()
+
     def covers(self, timestamp: Column | str) -> Column:
         """Whether a timestamp lies in the window."""
         timestamp = as_column(timestamp)
@@ -29,7 +34,7 @@ class LoadWindow:
         If the feed is kept in ``received_date=`` folders, the other days are not opened.
         """
         if "received_date" in rows.columns:
-            first, last = (self.since or datetime.min).date(), self.until.date()
+            first, last = self.days
             days = f"received_date BETWEEN DATE '{first}' AND DATE '{last}'"
             rows = rows.where(days).drop("received_date")
         return rows.where(self.covers("received_at"))

@@ -7,6 +7,7 @@ again, and every step can be repeated without effect.
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,7 @@ CLIENTS = Step(1, "clients", refresh_clients)
 PRODUCTS = Step(2, "products", refresh_products)
 SALES = Step(3, "sales", refresh_sales)
 STEPS = (CLIENTS, PRODUCTS, SALES)
+BACKFILL_STEPS = (CLIENTS, PRODUCTS, SALES._replace(work=partial(refresh_sales, backfill=True)))
 
 
 class RefreshFailed(RuntimeError):

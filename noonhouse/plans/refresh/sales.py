@@ -7,7 +7,7 @@ A late sale is therefore loaded like any other, under the date of the first run
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noonhouse.functions.calendar import moment
+from noonhouse.functions.calendar import moment, run_after
 from noonhouse.operators.dimensions import UNKNOWN_KEY
 from noonhouse.operators.gates import require_unique
 from noonhouse.operators.increments import LoadWindow
@@ -46,14 +46,22 @@ def read_arrivals(
     return lines.unionByName(held), headers
 
 
-def refresh_sales(draft: Draft, source_dir: str, window: LoadWindow) -> StepCounts:
-    """Extend the draft's fact up to the end of the window, keyed to the draft's dimensions."""
+def refresh_sales(
+    draft: Draft, source_dir: str, window: LoadWindow, backfill: bool = False
+) -> StepCounts:
+    """Extend the draft's fact up to the end of the window, keyed to the draft's dimensions.
+
+    With ``backfill``, each sale goes under the daily run that would have loaded it. Use it for a
+    long history, which would otherwise be one huge folder for every later repair to rewrite.
+    """
     lines, headers = read_arrivals(source_dir, window, draft.read(HELD_LINES))
     unloaded = absent_rows(_loaded_in(draft, window), lines, "line_id")
     sales = keyed_sales(unloaded, headers, draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT))
+    run = moment(window.until)
+    rows = as_fact_rows(sales, F.least(run_after("ready_at"), run) if backfill else run)
     added, rows_held = side_by_side(
         draft.spark,
-        lambda: draft.append(FACT_SALES, as_fact_rows(sales, moment(window.until)), gather=False),
+        lambda: draft.append(FACT_SALES, rows, gather=backfill),
         lambda: draft.replace(HELD_LINES, without_header(lines, headers)).count(),
     )
     fact = draft.read(FACT_SALES)

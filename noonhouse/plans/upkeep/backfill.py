@@ -1,4 +1,4 @@
-"""Loading a long history in one pass, as if the refresh had run every day."""
+"""Rebuilding members and fact in one pass, as they would be had the refresh run every day."""
 
 from datetime import datetime
 

@@ -36,36 +36,46 @@ def file_inventory(fact: DataFrame) -> DataFrame:
 
 
 def compact_fact(
-    warehouse: Warehouse, before: date = date.max, rows_per_file: int = ROWS_PER_FILE
+    warehouse: Warehouse,
+    since: date = date.min,
+    before: date = date.max,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Replace the daily folders of load dates before ``before`` by monthly ones.
+    """Replace the daily folders from ``since`` up to ``before`` by monthly ones.
 
-    The new files are checked against the old ones and then take their place in one release.
-    Months that were compacted earlier are not read. Returns the inventory of the replaced files.
+    A month is left by day unless that at least halves its files. The new files are checked against
+    the old ones and then take their place in one release. Returns the lines and files that each
+    month had in daily folders.
     """
 
-    def is_due(folder: str) -> bool:
+    def month_in_range(folder: str) -> date | None:
         column, day = partition_of(folder)
-        return column == FACT_SALES.partition and day < before.isoformat()
+        if column == FACT_SALES.partition and since <= date.fromisoformat(day) < before:
+            return date.fromisoformat(day).replace(day=1)
+        return None
 
-    with warehouse.draft() as draft:
-        daily_rows = draft.take_out_folders(FACT_SALES, is_due)
-        inventory = checkpointed(file_inventory(daily_rows))
-        arranged = _one_task_per_file(daily_rows, inventory, rows_per_file)
-        monthly_rows = draft.append(BY_LOAD_MONTH, arranged, gather=False)
-        require_same_rows(daily_rows, monthly_rows, list(FACT_SALES.columns))
+    draft = warehouse.draft()
+    candidates = warehouse.scan(FACT_SALES, draft.folders_of(FACT_SALES, month_in_range))
+    inventory = checkpointed(file_inventory(candidates).select("load_month", "line_count", "files"))
+    file_counts = {
+        month: needed
+        for month, line_count, files in inventory.collect()
+        if 2 * (needed := ceil(line_count / rows_per_file)) <= files
+    }
+    if file_counts:
+        daily = draft.take_out_folders(FACT_SALES, lambda name: month_in_range(name) in file_counts)
+        monthly = draft.append(BY_LOAD_MONTH, _one_task_per_file(daily, file_counts), gather=False)
+        require_same_rows(daily, monthly, list(FACT_SALES.columns))
+        draft.publish()
     return inventory
 
 
-def _one_task_per_file(rows: DataFrame, inventory: DataFrame, rows_per_file: int) -> DataFrame:
+def _one_task_per_file(rows: DataFrame, file_counts: dict[date, int]) -> DataFrame:
     """Spread each month evenly over as many tasks as it needs files."""
     shares, files = [], 0
-    for month in inventory.collect():
-        needed = min(month.files, ceil(month.line_count / rows_per_file))
-        shares.append(f"DATE '{month.load_month}', struct({files} AS first, {needed} AS count)")
-        files += needed
-    if not files:
-        return rows
+    for month, count in file_counts.items():
+        shares.append(f"DATE '{month}', struct({files} AS first, {count} AS count)")
+        files += count
     load_month = month_of("load_date")
     share = F.expr(f"map({', '.join(shares)})")[load_month]
     file_no = share["first"] + F.pmod(F.hash("line_id"), share["count"])

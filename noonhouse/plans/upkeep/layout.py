@@ -15,7 +15,7 @@ BY_DUE_MONTH = FACT_SALES.by_month("due_month", "due_run")
 def put_back(draft: Draft, rows: DataFrame, gather: bool = True) -> DataFrame:
     """Append rows by day from the earliest day that is not compacted, and by month before it."""
     previous = draft.warehouse.release(draft.number - 1)
-    partitions = [partition_of(folder) for folder in previous.folders.get(FACT_SALES.name, [])]
+    partitions = [partition_of(folder) for folder in previous.folders_of(FACT_SALES)]
     days = [value for column, value in partitions if column == FACT_SALES.partition]
     history = BY_DUE_MONTH if BY_DUE_MONTH.partition in dict(partitions) else BY_LOAD_MONTH
     if len(days) == len(partitions):

@@ -21,14 +21,15 @@ def run_upkeep(warehouse: Warehouse, source_dir: str) -> None:
 
     Every part is a release of its own and can be repeated, so a stopped upkeep is just run again.
     """
-    run_ts = refreshed_until(warehouse.release())
-    window = advance_window(warehouse.release().progress, "corrections", run_ts)
-    corrections = window.received(LINE_CORRECTIONS.read(warehouse.spark, source_dir))
-    merge_corrections(warehouse, corrections)
+    release = warehouse.release()
+    window = advance_window(release.progress, "upkeep", refreshed_until(release))
+    merge_corrections(warehouse, window.received(LINE_CORRECTIONS.read(release.spark, source_dir)))
+    repair_unknown_keys(warehouse, release.read(DIM_CLIENT), release.read(DIM_PRODUCT))
+    since, before = (day.replace(day=1) for day in window.days)
+    if since < before:
+        compact_fact(warehouse, since, before)
     with warehouse.draft() as draft:
-        advance_window(draft.progress, "corrections", run_ts)
-    repair_unknown_keys(warehouse, draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT))
-    compact_fact(warehouse, before=run_ts.date().replace(day=1))
+        advance_window(draft.progress, "upkeep", window.until)
 
 
 def sales_from_maintained_star(

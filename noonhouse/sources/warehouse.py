@@ -140,13 +140,17 @@ class Release:
         """The session that reads and writes the tables."""
         return self.warehouse.spark
 
+    def folders_of(self, table: Table, chosen: Callable[[str], Any] | None = None) -> list[str]:
+        """The names of a table's folders, or of the chosen ones."""
+        return list(filter(chosen, self.folders.get(table.name, [])))
+
     def has(self, table: Table) -> bool:
         """Whether anything has been written to a table."""
-        return bool(self.folders.get(table.name))
+        return bool(self.folders_of(table))
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema; empty if it has not been written yet."""
-        return self.warehouse.scan(table, self.folders.get(table.name, [])).drop(_FOLDER)
+        return self.warehouse.scan(table, self.folders_of(table)).drop(_FOLDER)
 
 
 class Draft(Release):
@@ -204,7 +208,7 @@ class Draft(Release):
         This is how rows are updated or deleted: append what should stay of the result. All
         other folders are carried over unread. Only folder names are collected.
         """
-        rows = self.warehouse.scan(table, self.folders.get(table.name, []))
+        rows = self.warehouse.scan(table, self.folders_of(table))
         touched = {folder for (folder,) in select(rows).select(_FOLDER).distinct().collect()}
         return self.take_out_folders(table, lambda folder: folder in touched)
 
@@ -216,9 +220,9 @@ class Draft(Release):
 
     def take_out_folders(self, table: Table, chosen: Callable[[str], bool]) -> DataFrame:
         """Unlist folders by name and return their rows."""
-        listed = self.folders.get(table.name, [])
-        self.folders[table.name] = [folder for folder in listed if not chosen(folder)]
-        return self.warehouse.scan(table, list(filter(chosen, listed))).drop(_FOLDER)
+        taken = self.folders_of(table, chosen)
+        self.folders[table.name] = self.folders_of(table, lambda folder: not chosen(folder))
+        return self.warehouse.scan(table, taken).drop(_FOLDER)
 
     def publish(self) -> None:
         """Make every change of this draft visible at once."""
@@ -231,7 +235,7 @@ class Draft(Release):
             raise PublishConflict(f"release {self.number} has been published already") from error
 
     def _add(self, table: Table, folders: list[str]) -> None:
-        self.folders[table.name] = self.folders.get(table.name, []) + folders
+        self.folders[table.name] = self.folders_of(table) + folders
 
 
 def _new_write() -> str:

@@ -8,7 +8,7 @@ import pytest
 from noonhouse.operators.gates import GateClosed
 from noonhouse.operators.increments import LoadWindow, advance_window
 from noonhouse.plans.members.history import CLIENT_HISTORY, refresh_client_history
-from noonhouse.plans.refresh.daily import CLIENTS, SALES, RefreshFailed, run_refresh
+from noonhouse.plans.refresh.daily import BACKFILL_STEPS, CLIENTS, SALES, RefreshFailed, run_refresh
 from noonhouse.plans.refresh.star import (
     CLIENT_QUARANTINE,
     DIM_CLIENT,
@@ -161,6 +161,18 @@ def test_late_sales_load_under_the_run_that_completes_them(warehouse, feeds, ref
     assert first_files < set(warehouse.read(FACT_SALES).inputFiles())
 
 
+def test_a_backfill_stores_history_by_day_and_daily_runs_go_on_from_it(warehouse, feeds, refresh):
+    times = ["2016-01-01", "2016-01-05 12:00", "2016-02-01 13:00", "2016-02-01 15:00"]
+    feeds(
+        order_headers=[header(n, when) for n, when in enumerate(times)],
+        order_lines=[line(n, n, when) for n, when in enumerate(times)],
+    )
+    refresh(at("2016-02-01 14:00"), BACKFILL_STEPS)
+    refresh(TUESDAY, [SALES])
+    runs = [at("2016-01-01 12:00"), at("2016-01-06 12:00"), at("2016-02-01 14:00"), TUESDAY]
+    assert rows_of(warehouse.read(FACT_SALES), "line_id", "load_run") == list(enumerate(runs))
+
+
 def test_a_rescan_finds_back_dated_lines_without_doubling_others(warehouse, feeds, refresh):
     feeds(order_headers=[header(1, "2016-02-01")], order_lines=[line(1, 1, "2016-02-01")])
     refresh(MONDAY, [SALES])

@@ -112,7 +112,7 @@ def test_rewritten_rows_return_to_their_daily_or_monthly_folders(warehouse, fact
     assert {Path(file).parent.name for file in after} == {Path(file).parent.name for file in before}
 
 
-def test_compaction_bounds_file_sizes_and_leaves_recent_days(spark, warehouse, feeds):
+def test_compaction_bounds_files_and_leaves_full_ones_and_recent_days(spark, warehouse, feeds):
     days = [f"2016-01-{day:02}" for day in range(1, 11)] + ["2016-02-01", "2016-02-02"]
     source = feeds(
         order_headers=[header(n, day) for n, day in enumerate(days)],
@@ -120,6 +120,8 @@ def test_compaction_bounds_file_sizes_and_leaves_recent_days(spark, warehouse, f
     )
     store(warehouse, unkeyed_fact(read_sales(spark, source)), FACT_SALES)
     before = warehouse.read(FACT_SALES)
+    compact_fact(warehouse, rows_per_file=10)
+    assert sorted(warehouse.read(FACT_SALES).inputFiles()) == sorted(before.inputFiles())
     compact_fact(warehouse, before=date(2016, 2, 1), rows_per_file=40)
     after = warehouse.read(FACT_SALES)
     assert rows_of(file_inventory(after), "load_month", "load_dates", "files") == [
