@@ -10,6 +10,9 @@ from noonhouse.operators.ordered import last_known, scan
 from noonhouse.sources.scratch import written
 
 FEW_VERSIONS = 32
+# A key is hot if a sample of this share has this many of its rows: about 10,000 rows in all.
+SAMPLE_SHARE = 0.001
+HOT_SAMPLE_ROWS = 10
 
 Keys = str | Sequence[str]
 
@@ -49,6 +52,20 @@ def where_not_exists(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, others.select(*_names(on)).distinct(), on, "left_anti")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, on: Keys) -> list[DataFrame]:
+    """The rows whose key is not among some unique ``keys``, and those whose key is."""
+    return [lookup(rows, keys, on, how) for how in ("left_anti", "left_semi")]
+
+
+def sample_hot_keys(rows: DataFrame, on: Keys) -> DataFrame:
+    """The keys with many rows, found without shuffling the table.
+
+    The answer comes from a sample. Use it to choose a method for a key, never to change a result.
+    """
+    counts = rows.sample(SAMPLE_SHARE, seed=0).groupBy(*_names(on)).count()
+    return written(counts.where(f"count >= {HOT_SAMPLE_ROWS}").drop("count"))
+
+
 def absent_rows(target: DataFrame, incoming: DataFrame, on: Keys) -> DataFrame:
     """One incoming row for each key that ``target``, whose keys are unique, does not have.
 
@@ -106,8 +123,7 @@ def as_of_join(
     if busy_keys.isEmpty():
         joined = _join_periods(rows, versions, on, at)
     else:
-        quiet = [lookup(side, busy_keys, on, "left_anti") for side in (rows, versions)]
-        busy = [lookup(side, busy_keys, on, "left_semi") for side in (rows, versions)]
+        quiet, busy = zip(*(split_by_keys(side, busy_keys, on) for side in (rows, versions)))
         joined = _join_periods(*quiet, on, at).unionByName(_carry_forward(*busy, on, at, row_id))
     return joined.select(*rows.columns, "_in_force.*")
 

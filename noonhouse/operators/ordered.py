@@ -127,11 +127,9 @@ class Sliced:
 
     def scan(self, **measures: Measure) -> Self:
         """Add one column per measure."""
-        window = Window.partitionBy(*self.group_by, "_slice").orderBy(*self.order_by)
         # Left to hashing, several slices of one group could meet in a task again.
-        rows = self.sliced_rows.repartitionById(max(self.slice_count, 1), "_slice").withColumns(
-            {name: measure.within(window) for name, measure in measures.items()}
-        )
+        rows = self.sliced_rows.repartitionById(max(self.slice_count, 1), "_slice")
+        rows = scan_small_groups(rows, [*self.group_by, "_slice"], self.order_by, **measures)
         if self.slice_count > 1:
             inherited = F.broadcast(self._inherited(measures))
             merged = {
@@ -168,6 +166,14 @@ def scan(
     return Sliced.of(rows, group_by, order_by).scan(**measures).rows
 
 
+def scan_small_groups(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """The same columns as ``scan`` from a plain window, for groups that each fit in a task."""
+    window = Window.partitionBy(*group_by).orderBy(*order_by)
+    return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
+
+
 def value_ranks(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
     """Each distinct value of a group with the places that it takes in ascending order.
 

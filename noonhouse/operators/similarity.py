@@ -9,7 +9,7 @@ texts without the segment, until the comparisons are few for the size of each bu
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noonhouse.operators.joins import lookup, union_all
+from noonhouse.operators.joins import lookup, split_by_keys, union_all
 from noonhouse.sources.scratch import checkpointed, written
 
 # A bucket is cut again while it would cost more than this many comparisons per text in it.
@@ -86,8 +86,9 @@ def near_texts(
         )
         if crowded.isEmpty():
             return _compare(union_all([*settled, entries]), max_edits)
-        settled.append(lookup(entries, crowded, "bucket", "left_anti"))
-        entries = checkpointed(lookup(entries, crowded, "bucket", "left_semi").distinct())
+        calm, entries = split_by_keys(entries, crowded, "bucket")
+        settled.append(calm)
+        entries = checkpointed(entries.distinct())
 
 
 def _cut_segments(entries: DataFrame, max_edits: int) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from noonhouse.functions.identifiers import binary_to_uuid, uuid_to_binary
 from noonhouse.functions.measures import AMOUNT, net_amount
-from noonhouse.operators.joins import union_all, where_not_exists
-from noonhouse.operators.ordered import group_size, position, scan
+from noonhouse.operators.joins import sample_hot_keys, split_by_keys, union_all, where_not_exists
+from noonhouse.operators.ordered import group_size, position, scan, scan_small_groups
 from noonhouse.operators.sales import distinct_lines, without_header
 from noonhouse.plans.inputs import read_lines
 from noonhouse.sources.feeds import (
@@ -53,16 +53,22 @@ def check_order_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def number_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Number the lines that share an order and a line number, in the order they were entered."""
-    columns = ["line_id", "order_id", "line_number"]
-    numbered = scan(
-        read_lines(spark, source_dir).select(*columns, "entered_at"),
-        ["order_id", "line_number"],
-        ["entered_at", "line_id"],
-        line_seq=position(),
-        sharing_lines=group_size(),
+    """Number the lines that share an order and a line number, in the order they were entered.
+
+    For all but hot pairs, one shuffle serves both to drop copies and to number.
+    """
+    pair, order = ["order_id", "line_number"], ["entered_at", "line_id"]
+    measures = {"line_seq": position(), "sharing_lines": group_size()}
+    lines = ORDER_LINES.read(spark, source_dir).select(*pair, *order)
+    hot_pairs = sample_hot_keys(lines, pair)
+    parts = []
+    if not hot_pairs.isEmpty():
+        lines, hot_lines = split_by_keys(lines, hot_pairs, pair)
+        parts.append(scan(hot_lines.distinct(), pair, order, **measures))
+    parts.append(scan_small_groups(lines.repartition(*pair).distinct(), pair, order, **measures))
+    return union_all(parts).selectExpr(
+        "line_id", *pair, "int(line_seq) AS line_seq", "sharing_lines"
     )
-    return numbered.selectExpr(*columns, "int(line_seq) AS line_seq", "sharing_lines")
 
 
 def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
