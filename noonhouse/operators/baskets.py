@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonhouse.operators.joins import lookup
+from noonhouse.session import shuffle_partitions
 from noonhouse.sources.scratch import written
 
 # A basket of up to this many items is held in one array; larger ones never are.
@@ -67,6 +68,8 @@ def _pairs_in_tiles(contents: DataFrame, tile_size: int) -> DataFrame:
     second = contents.selectExpr(
         "basket", "item AS item_b", f"pmod(xxhash64(item), {tiles}) AS tile"
     )
+    # The join's output is far larger than its input, so its tasks must not be merged by size.
+    first = first.repartition(shuffle_partitions(contents.sparkSession), "basket", "tile")
     pairs = first.join(second.hint("merge"), ["basket", "tile"])
     return pairs.where("item_a < item_b").select("item_a", "item_b")
 

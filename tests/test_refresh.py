@@ -18,6 +18,8 @@ from noonhouse.plans.refresh.star import (
     STEP_LOG,
 )
 from noonhouse.sources.feeds import ORDER_LINES
+from noonhouse.sources.warehouse import Warehouse
+from tests.awkward import BOUNDARIES
 from tests.builders import at, deliver, header, line, record
 from tests.compare import rows_of
 
@@ -72,6 +74,18 @@ def test_sales_are_keyed_in_the_same_run_and_repeating_it_changes_nothing(
         assert rows_of(warehouse.read(table)) == rows_of(first.read(table))
 
 
+def test_many_runs_end_with_the_same_warehouse_as_one(spark, awkward_dir):
+    often, once = Warehouse(spark), Warehouse(spark)
+    runs = [BOUNDARIES[place] for place in (1, 4, 5, 11)]
+    for run_ts in runs:
+        run_refresh(spark, awkward_dir, often.root, run_ts)
+    run_refresh(spark, awkward_dir, once.root, runs[-1])
+    of_the_run = ("client_key", "product_key", "load_run", "load_date")
+    for table in (DIM_CLIENT, DIM_PRODUCT, FACT_SALES, CLIENT_QUARANTINE, HELD_LINES):
+        first, second = (warehouse.read(table).drop(*of_the_run) for warehouse in (often, once))
+        assert rows_of(first) == rows_of(second) != []
+
+
 def test_a_failed_step_keeps_earlier_steps_and_skips_later_ones(
     warehouse, feeds, refresh, tmp_path
 ):
