@@ -88,7 +88,7 @@ def near_texts(
             return _compare(union_all([*settled, entries]), max_edits)
         calm, entries = split_by_keys(entries, crowded, "bucket")
         settled.append(calm)
-        entries = checkpointed(entries.distinct())
+        entries = _without_common_ends(checkpointed(entries.distinct()))
 
 
 def _cut_segments(entries: DataFrame, max_edits: int) -> DataFrame:
@@ -118,6 +118,30 @@ def _cut_segments(entries: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Remove the start and end that all of a bucket's entries share, which changes no distance.
+
+    What the least and the greatest text have in common at their start, all between them have.
+    """
+
+    def shared_start(text: str) -> str:
+        pairs = f"split(min({text}), ''), split(max({text}), '')"
+        agreement = f"array_append(zip_with({pairs}, (a, b) -> a <=> b), false)"
+        return f"least(int(array_position({agreement}, false)) - 1, min(length(rest)))"
+
+    ends = entries.groupBy("bucket").agg(
+        F.expr(f"{shared_start('rest')} AS head"),
+        F.expr(f"{shared_start('reverse(rest)')} AS tail"),
+        F.expr("min(length(rest)) AS shortest"),
+    )
+    ends = ends.selectExpr("bucket", "head", "least(head + tail, shortest) AS common")
+    shortened = {
+        "rest": F.expr("substring(rest, head + 1, length(rest) - common)"),
+        "width": F.expr("width - common"),
+    }
+    return lookup(entries, ends, "bucket").withColumns(shortened).drop("head", "common")
+
+
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     """Measure the distance between the whole texts that meet in a bucket."""
     longer = entries.where("longer").selectExpr("bucket", "block", "text AS text_a")

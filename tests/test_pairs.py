@@ -38,6 +38,7 @@ def test_near_texts_are_complete_however_often_buckets_are_cut(spark, max_edits,
     draw = random.Random(max_edits)
     words = {"".join(draw.choices("aé😀", k=draw.randrange(7))) for _ in range(150)}
     words |= {f"CLIENT#{number:03}" for number in range(0, 200, 3)}
+    words |= {f"THE OLD {word} AND SONS" for word in sorted(words)[::4]}
     texts = frame(spark, "block string, text string", [("x", word) for word in words])
     found = rows_of(near_texts(texts, max_edits, comparisons), "text_a", "text_b", "distance")
     expected = all_similar([(word, "x", word) for word in words], max_edits)
