@@ -74,21 +74,21 @@ def number_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The clients, products and headers that sales name but no feed has; null ids count too."""
     headers, lines = ORDER_HEADERS.read(spark, source_dir), ORDER_LINES.read(spark, source_dir)
-    no_client = where_not_exists(headers, CLIENT_RECORDS.read(spark, source_dir), "client_id")
     no_product = where_not_exists(lines, PRODUCT_RECORDS.read(spark, source_dir), "product_id")
-    orphans = [
-        no_client.selectExpr("'client'", "client_id", "received_at"),
-        distinct_lines(no_product).selectExpr("'product'", "product_id", "received_at"),
-        without_header(lines, headers).selectExpr("'header'", "order_id", "received_at"),
-    ]
-    return (
-        union_all(rows.toDF("missing_kind", "missing_id", "received_at") for rows in orphans)
-        .groupBy("missing_kind", "missing_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
+    # Headers have no copies, so they can be counted per client before the join.
+    known = CLIENT_RECORDS.read(spark, source_dir).selectExpr("client_id AS missing_id").distinct()
+    clients = _referrers(headers, "client", "client_id").join(known, "missing_id", "left_anti")
+    products = _referrers(distinct_lines(no_product), "product", "product_id")
+    orders = _referrers(without_header(lines, headers), "header", "order_id")
+    return union_all([orders, products, clients])
+
+
+def _referrers(rows: DataFrame, kind: str, column: str) -> DataFrame:
+    named = rows.selectExpr(f"'{kind}' AS missing_kind", f"{column} AS missing_id", "received_at")
+    return named.groupBy("missing_kind", "missing_id").agg(
+        F.count("*").alias("row_count"),
+        F.min("received_at").alias("first_seen"),
+        F.max("received_at").alias("last_seen"),
     )
 
 

@@ -13,7 +13,6 @@ from noonhouse.functions.calendar import (
     seconds_between,
 )
 from noonhouse.functions.measures import MONEY, total
-from noonhouse.operators.joins import where_exists, where_not_exists
 from noonhouse.operators.ordered import value_ranks
 from noonhouse.plans.inputs import read_clients
 from noonhouse.sources.feeds import ORDER_HEADERS
@@ -100,12 +99,13 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def lapsed_clients(
     spark: SparkSession, source_dir: str, since: datetime = datetime(2016, 1, 1)
 ) -> DataFrame:
-    """Known clients who ordered before a moment and never since."""
-    orders = _client_orders(spark, source_dir)
-    recent = F.col("ordered_at") >= moment(since)
+    """Known clients who ordered before a moment and never since.
+
+    A client's last order settles both conditions, so one existence test on it is enough.
+    """
+    former_buyers = buying_habits(spark, source_dir).where(F.col("last_order") < moment(since))
     clients = read_clients(spark, source_dir, "client_name")
-    former_buyers = where_exists(clients, orders.where(~recent), "client_id")
-    return where_not_exists(former_buyers, orders.where(recent), "client_id")
+    return clients.join(former_buyers, "client_id", "left_semi")
 
 
 def approx_distinct_buyers(
