@@ -3,7 +3,7 @@
 import argparse
 import sys
 from collections.abc import Sequence
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from noonhouse.plans.quality.loads import reconcile_stored_fact
 from noonhouse.plans.refresh.daily import BACKFILL_STEPS, STEPS, RefreshFailed, run_refresh
 from noonhouse.plans.refresh.star import STEP_LOG
 from noonhouse.plans.reports.segments import GROUPS, labelled_fact, segment_totals
-from noonhouse.plans.upkeep.routine import run_upkeep
+from noonhouse.plans.upkeep.routine import reload_from_source, run_upkeep
 from noonhouse.session import build_session
 from noonhouse.sources.warehouse import Warehouse
 
@@ -35,6 +35,17 @@ def _upkeep(spark: SparkSession, options: argparse.Namespace) -> None:
     run_upkeep(Warehouse(spark, options.warehouse), options.source)
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """replace the sales due on a range of days from the source"""
+    reload_from_source(Warehouse(spark, options.warehouse), options.source, *options.days)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """print the folders that recent releases no longer need"""
+    for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep):
+        print(folder)
+
+
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """list the days and stores in which the stored fact differs from the source"""
     return reconcile_stored_fact(Warehouse(spark, options.warehouse).release(), options.source)
@@ -73,6 +84,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--rescan", action="store_true", help="read the feeds from their start")
     refresh.add_argument("--backfill", action="store_true", help="store a history day by day")
     add(_upkeep, "source", "warehouse")
+    add(_reload, "source", "warehouse").add_argument(
+        "--days", nargs=2, type=date.fromisoformat, required=True, metavar=("FIRST", "LAST")
+    )
+    add(_unused, "warehouse").add_argument("--keep", type=int, default=50, help="releases to keep")
     query = add(_query, "source")
     query.add_argument("name", type=find_query)
     reconcile = add(_reconcile, "source", "warehouse")

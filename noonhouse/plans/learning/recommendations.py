@@ -80,7 +80,7 @@ def recommend(
     )
     # A purchase joins as a candidate without appeal, and so rules its product out.
     new_to_client = (
-        candidates.unionByName(purchases.select("client_id", "product_id"), True)
+        candidates.unionByName(purchases.selectExpr("client_id", "product_id", "NULL AS appeal"))
         .groupBy("client_id", "product_id")
         .agg(F.expr("if(count(appeal) = count(*), max(appeal), NULL) AS appeal"))
         .where("appeal IS NOT NULL")

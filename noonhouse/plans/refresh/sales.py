@@ -4,7 +4,7 @@ A run reads only the lines received in its window and those that earlier runs ha
 A late sale is therefore loaded like any other, under the date of the first run that can.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import moment, run_after
@@ -27,14 +27,13 @@ from noonhouse.sources.warehouse import Draft
 
 
 def read_arrivals(
-    source_dir: str, window: LoadWindow, held: DataFrame
+    spark: SparkSession, source_dir: str, window: LoadWindow, held: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The window's lines plus the held ones, and the headers that are due and received.
 
     A held line can only match a header that became ready in this window, and a new line only
     one in the id range of the new lines. Other headers are dropped before the shuffle.
     """
-    spark = held.sparkSession
     lines = window.received(ORDER_LINES.read(spark, source_dir))
     ready_at = F.greatest("ordered_at", "received_at")
     headers = ORDER_HEADERS.read(spark, source_dir).where(ready_at < moment(window.until))
@@ -43,7 +42,7 @@ def read_arrivals(
         # This removes no line, but unlike the time window it lets the scan skip row groups.
         lines = lines.where(ranges["line_id"])
         headers = headers.where(window.covers(ready_at) | ranges["order_id"])
-    return lines.unionByName(held), headers
+    return (lines if held is None else lines.unionByName(held)), headers
 
 
 def refresh_sales(
@@ -54,7 +53,7 @@ def refresh_sales(
     With ``backfill``, each sale goes under the daily run that would have loaded it. Use it for a
     long history, which would otherwise be one huge folder for every later repair to rewrite.
     """
-    lines, headers = read_arrivals(source_dir, window, draft.read(HELD_LINES))
+    lines, headers = read_arrivals(draft.spark, source_dir, window, draft.read(HELD_LINES))
     unloaded = absent_rows(_loaded_in(draft, window), lines, "line_id")
     sales = keyed_sales(unloaded, headers, draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT))
     run = moment(window.until)

@@ -16,8 +16,9 @@ from noonhouse.sources.feeds import LINE_CORRECTIONS, ORDER_HEADERS, ORDER_LINES
 from noonhouse.sources.warehouse import Warehouse
 
 
-def _in_days(day: str, first_day: date, last_day: date) -> Column:
-    return F.expr(f"{day} >= DATE '{first_day}' AND {day} <= DATE '{last_day}'")
+def due_between(first_day: date, last_day: date, due: str = "due_run") -> Column:
+    """Whether a sale's due run is on one of the days, both ends included."""
+    return F.expr(f"date({due}) >= DATE '{first_day}' AND date({due}) <= DATE '{last_day}'")
 
 
 def reload_days(warehouse: Warehouse, fact: DataFrame, first_day: date, last_day: date) -> None:
@@ -27,7 +28,7 @@ def reload_days(warehouse: Warehouse, fact: DataFrame, first_day: date, last_day
     keep their files; in the others, the remaining days are copied as they are. Sales that a
     merged correction has cancelled stay cancelled.
     """
-    in_range = _in_days("date(due_run)", first_day, last_day)
+    in_range = due_between(first_day, last_day)
     with warehouse.draft() as draft:
         touched = draft.take_out(FACT_SALES, lambda stored: stored.where(in_range))
         reloaded = fact.where(in_range).selectExpr(*FACT_SALES.columns)
@@ -65,7 +66,7 @@ def reload_fact_days(
         warehouse.read(FACT_SALES).selectExpr("date(due_run)", "true", "net_amount")
     )
     return states.groupBy("run_date").agg(
-        _in_days("run_date", first_day, last_day).alias("reloaded"),
+        due_between(first_day, last_day, "run_date").alias("reloaded"),
         F.expr("count_if(NOT now) AS rows_before"),
         F.expr("count_if(now) AS rows_after"),
         total(F.expr("if(now, net_amount, NULL)")).alias("net_after"),

@@ -1,18 +1,24 @@
-"""The upkeep that follows a refresh: corrections, key repairs and compaction."""
+"""The upkeep that follows a refresh: corrections, key repairs, compaction and reloads."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from noonhouse.operators.increments import advance_window
+from noonhouse.functions.calendar import moment, run_after
+from noonhouse.operators.increments import LoadWindow, advance_window, last_run
+from noonhouse.operators.sales import apply_corrections, as_fact_rows, distinct_lines, keyed_sales
 from noonhouse.plans.refresh.daily import refreshed_until, run_refresh
-from noonhouse.plans.refresh.star import DIM_CLIENT, DIM_PRODUCT
+from noonhouse.plans.refresh.sales import read_arrivals
+from noonhouse.plans.refresh.star import DIM_CLIENT, DIM_PRODUCT, FACT_SALES
 from noonhouse.plans.reports.segments import labelled_fact, segment_totals
 from noonhouse.plans.upkeep.compaction import compact_fact
 from noonhouse.plans.upkeep.corrections import merge_corrections
 from noonhouse.plans.upkeep.rekey import repair_unknown_keys
+from noonhouse.plans.upkeep.reload import due_between, reload_days
 from noonhouse.sources.feeds import LINE_CORRECTIONS
+from noonhouse.sources.scratch import written
 from noonhouse.sources.warehouse import Warehouse
 
 
@@ -32,6 +38,26 @@ def run_upkeep(warehouse: Warehouse, source_dir: str) -> None:
         advance_window(draft.progress, "upkeep", window.until)
 
 
+def reload_from_source(
+    warehouse: Warehouse, source_dir: str, first_day: date, last_day: date
+) -> None:
+    """Load some due days afresh after their source was repaired.
+
+    The new rows are keyed to today's dimensions and carry the corrections that upkeep has merged.
+    """
+    spark, release = warehouse.spark, warehouse.release()
+    seen = LoadWindow(None, refreshed_until(release))
+    lines, headers = read_arrivals(spark, source_dir, seen)
+    dimensions = release.read(DIM_CLIENT), release.read(DIM_PRODUCT)
+    load_run = F.least(run_after("ready_at"), moment(seen.until))
+    fact = as_fact_rows(keyed_sales(distinct_lines(lines), headers, *dimensions), load_run)
+    fact = written(fact.where(due_between(first_day, last_day)).select(*FACT_SALES.columns))
+    merged = LoadWindow(None, last_run(release.progress, "upkeep") or datetime.min)
+    corrections = merged.received(LINE_CORRECTIONS.read(spark, source_dir))
+    corrected = apply_corrections(fact.withColumn("voided", F.lit(False)), corrections)
+    reload_days(warehouse, corrected.where("NOT voided"), first_day, last_day)
+
+
 def sales_from_maintained_star(
     spark: SparkSession,
     source_dir: str,

@@ -44,7 +44,7 @@ def update_monthly_summary(warehouse: Warehouse, source_dir: str, run_ts: dateti
     if last_run(draft.progress, MONTHLY_SUMMARY.name) == run_ts:
         return
     window = advance_window(draft.progress, MONTHLY_SUMMARY.name, run_ts)
-    lines, headers = read_arrivals(source_dir, window, draft.read(UNCOUNTED_LINES))
+    lines, headers = read_arrivals(draft.spark, source_dir, window, draft.read(UNCOUNTED_LINES))
     side_by_side(
         warehouse.spark,
         lambda: _add_sales(draft, join_headers(distinct_lines(lines), headers), run_ts),

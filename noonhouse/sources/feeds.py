@@ -32,7 +32,8 @@ class Feed(Schema):
 
     def stream(self, spark: SparkSession, landing_dir: str) -> DataFrame:
         """The rows of files as they land anywhere below ``<landing_dir>/<name>``."""
-        reader = spark.readStream.schema(self.ddl)
+        # By default Spark ignores a file that was written a week before the newest it has seen.
+        reader = spark.readStream.schema(self.ddl).option("maxFileAge", "36500d")
         return reader.parquet(f"{landing_dir}/{self.name}", recursiveFileLookup=True)
 
 

@@ -96,6 +96,27 @@ class Warehouse:
         earlier = self.release(number)
         Draft(self, self.release().number + 1, earlier.folders, earlier.progress).publish()
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The paths of writes that none of the last ``keep`` releases needs, for you to expire.
+
+        A running load's unpublished writes are among them, so ask while none is running.
+        """
+        if keep < 1:
+            raise ValueError("the visible release must be kept")
+        last = self.release().number
+        needed = {
+            (table, folder.partition("/")[0])
+            for number in range(max(last - keep, 0) + 1, last + 1)
+            for table, folders in self.release(number).folders.items()
+            for folder in folders
+        }
+        return [
+            f"{self.root}/{table}/{write}"
+            for table in sorted(self.release().folders)
+            for write in self.files.names(table)
+            if write.startswith("write=") and (table, write) not in needed
+        ]
+
     def scan(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in some folders of a table, each with the name of its folder.
 

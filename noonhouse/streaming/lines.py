@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import run_after
-from noonhouse.operators.joins import union_all
+from noonhouse.operators.joins import in_id_range, union_all, where_exists
 from noonhouse.operators.sales import as_fact_rows, keyed_sales, with_member_ids, without_header
 from noonhouse.plans.refresh.star import FACT_SALES
 from noonhouse.plans.upkeep.backfill import enrol_members
@@ -41,8 +41,12 @@ def load_line_files(
     def merge(draft: Draft, batch: DataFrame) -> None:
         quarantined = draft.read(LINES_WITHOUT_HEADER)
         lines = unseen_lines(batch, draft.read(STREAMED_SALES), waiting=quarantined)
-        sales = keyed_sales(lines, headers, clients, products)
-        orphans = without_header(batch.unionByName(quarantined), headers)
+        # Only the headers that these lines can match are keyed and joined.
+        near = in_id_range(batch, "order_id")
+        awaited = where_exists(headers.where(~near), quarantined, "order_id")
+        candidates = headers.where(near).unionByName(awaited)
+        sales = keyed_sales(lines, candidates, clients, products)
+        orphans = without_header(batch.unionByName(quarantined), candidates)
         side_by_side(
             draft.spark,
             lambda: draft.append(STREAMED_SALES, as_fact_rows(sales, run_after("ready_at"))),

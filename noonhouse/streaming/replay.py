@@ -26,7 +26,8 @@ def replay(
     """Land the feeds in consecutive periods of ``arrival``, and run the job after each.
 
     The job is given the landing folder. It stops after every delivery and has to resume from
-    what it stored, exactly as it will between days.
+    what it stored, exactly as it will between days. To the job these are new files, so replay
+    only into tables that do not hold the rows yet.
     """
     tables = {feed.name: feed.read(spark, source_dir) for feed in feeds}
     arrivals = union_all(rows.select(arrival) for rows in tables.values())

@@ -12,7 +12,7 @@ def test_the_default_run_is_the_latest_noon():
     assert latest_noon(at("2016-02-02 12:00")) == at("2016-02-02 12:00")
 
 
-def test_upkeep_removes_what_reconciling_finds(spark, warehouse, feeds, capsys):
+def test_upkeep_and_reloads_remove_what_reconciling_finds(spark, warehouse, feeds, capsys):
     day = "2016-02-01"
     source = feeds(
         client_records=[record(1, day, client_id=7, segment="trade")],
@@ -33,6 +33,13 @@ def test_upkeep_removes_what_reconciling_finds(spark, warehouse, feeds, capsys):
     report = printed("report")
     assert "TRADE" in report and "31.0000" in report
 
+    feeds(order_lines=[line(3, 1, day)])
+    assert day in printed("reconcile", "--source", source)
+    printed("reload", "--source", source, "--days", day, day)
+    report = printed("report")
+    assert "TRADE" in report and "41.0000" in report
+    assert "/fact_sales/write=" in printed("unused", "--keep", "1")
+
 
 def test_a_failed_refresh_has_exit_status_one(warehouse, tmp_path, capsys):
     assert main(["refresh", "--source", f"{tmp_path}/missing", "--warehouse", warehouse.root]) == 1

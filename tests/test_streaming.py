@@ -1,5 +1,6 @@
 """Streams across stops: repeats in later batches, replayed batches and rows that wait."""
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -74,6 +75,15 @@ def test_a_copy_is_recognised_and_an_old_line_kept_however_late_they_come(wareho
     assert rows_of(warehouse.read(ROUTES["late"]), "line_id") == [(6,)]
 
 
+def test_a_file_that_was_written_long_before_it_landed_is_read(warehouse, land, tmp_path):
+    route_line_files(warehouse, land(ORDER_LINES, line(1, 1, "2016-01-01")))
+    landing = land(ORDER_LINES, line(2, 1, "2016-01-01"))
+    for file in tmp_path.glob("landing/order_lines/*.parquet"):
+        os.utime(file, (10**9, 10**9))
+    route_line_files(warehouse, landing)
+    assert rows_of(warehouse.read(ROUTES["accepted"]), "line_id") == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_batch_counts_once_wherever_the_job_stops(warehouse, land, monkeypatch, published):
     publish = Draft.publish

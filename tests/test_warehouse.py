@@ -83,6 +83,22 @@ def test_an_update_rewrites_only_the_folders_that_it_touches(spark, warehouse):
     assert {Path(file).parent.name for file in kept} == {"day=2016-01-02", "month=2015-11-01"}
 
 
+def test_unused_folders_are_replaced_or_abandoned_writes(spark, warehouse):
+    def write(draft) -> str:
+        draft.replace(LEFT, spark.range(1))
+        return f"{warehouse.root}/{LEFT.name}/{draft.folders_of(LEFT)[0]}"
+
+    published = []
+    for _ in range(3):
+        with warehouse.draft() as draft:
+            published.append(write(draft))
+    abandoned = write(warehouse.draft())
+    assert warehouse.unused_folders(keep=9) == [abandoned]
+    assert warehouse.unused_folders(keep=2) == sorted([published[0], abandoned])
+    with pytest.raises(ValueError):
+        warehouse.unused_folders(keep=0)
+
+
 def test_the_folder_may_have_an_unusual_name(spark, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/my sales, été/env=test/")
     with warehouse.draft() as draft:
