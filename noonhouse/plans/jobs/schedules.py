@@ -28,11 +28,11 @@ def decode_schedules(schedules: DataFrame) -> DataFrame:
     return schedules.withColumns(decoded).withColumn("bad_codes", bad_codes)
 
 
-def due_runs(schedules: DataFrame, until: Column, since: Column | None = None) -> DataFrame:
-    """The moments from ``since`` through ``until`` at which enabled daily schedules are due.
+def _due_steps(schedules: DataFrame, since: Column, until: Column) -> DataFrame:
+    """Whether each enabled daily schedule ``is_due`` at all from ``since`` through ``until``.
 
-    The first and last run in the range are calculated, so a schedule that started long ago or
-    never ends costs only its runs in the range. ``run_no`` counts from the schedule's start.
+    ``first_step`` and ``last_step`` count the intervals from its start to its first and last run
+    in that range, so it costs nothing that a schedule started long ago or never ends.
     """
     daily = decode_schedules(
         schedules.where(
@@ -40,8 +40,7 @@ def due_runs(schedules: DataFrame, until: Column, since: Column | None = None) -
             " AND freq_interval >= 1"
         )
     )
-    bounds = {"until": until, "since": moment(datetime.min) if since is None else since}
-    spans = daily.withColumns(bounds).selectExpr(
+    return daily.withColumns({"since": since, "until": until}).selectExpr(
         "schedule_id",
         "job_id",
         "start_date",
@@ -53,15 +52,24 @@ def due_runs(schedules: DataFrame, until: Column, since: Column | None = None) -
         "int(floor(try_divide(to_day, freq_interval))) AS last_step",
         "end_date IS NOT NULL AND from_day IS NOT NULL AND first_step <= last_step AS is_due",
     )
+
+
+def _moment_of(step: str) -> Column:
+    return F.expr(f"CAST(start_date + {step} * freq_interval AS timestamp_ntz) + start_time")
+
+
+def due_runs(schedules: DataFrame, since: Column, until: Column) -> DataFrame:
+    """The moments from ``since`` through ``until`` at which enabled daily schedules are due.
+
+    ``run_no`` counts from the schedule's start.
+    """
+    spans = _due_steps(schedules, since, until)
     # A schedule becomes hundreds of rows, so the size of its file says little about the work.
     steps = spans.repartition(shuffle_partitions(spans.sparkSession), "schedule_id").selectExpr(
         "*", "explode(if(is_due, sequence(first_step, last_step), NULL)) AS step"
     )
-    return steps.selectExpr(
-        "schedule_id",
-        "job_id",
-        "CAST(date_add(start_date, step * freq_interval) AS timestamp_ntz) + start_time AS run_ts",
-        "step + 1 AS run_no",
+    return steps.select(
+        "schedule_id", "job_id", _moment_of("step").alias("run_ts"), F.expr("step + 1 AS run_no")
     )
 
 
@@ -81,7 +89,22 @@ def run_calendar(
     spark: SparkSession, source_dir: str, horizon: datetime = datetime(2016, 7, 2)
 ) -> DataFrame:
     """Every moment strictly before a horizon at which a daily schedule is due."""
-    return due_runs(JOB_SCHEDULES.read(spark, source_dir), moment(horizon - datetime.resolution))
+    since, until = moment(datetime.min), moment(horizon - datetime.resolution)
+    return due_runs(JOB_SCHEDULES.read(spark, source_dir), since, until)
+
+
+def next_due_runs(
+    spark: SparkSession, source_dir: str, since: datetime = datetime(2016, 7, 2)
+) -> DataFrame:
+    """When each enabled job is next due; null for those that no daily schedule will start again."""
+    schedules = JOB_SCHEDULES.read(spark, source_dir)
+    upcoming = (
+        _due_steps(schedules, moment(since), moment(datetime.max))
+        .groupBy("job_id")
+        .agg(F.min(F.when(F.col("is_due"), _moment_of("first_step"))).alias("next_run"))
+    )
+    jobs = JOB_DEFINITIONS.read(spark, source_dir).where("enabled = 1")
+    return jobs.join(upcoming, "job_id", "left").select("job_id", "next_run")
 
 
 def missed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,7 +113,7 @@ def missed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     enabled_jobs = JOB_DEFINITIONS.read(spark, source_dir).where("enabled = 1")
     schedules = lookup(JOB_SCHEDULES.read(spark, source_dir), enabled_jobs, "job_id", "left_semi")
     span = logged.selectExpr("struct(min(run_ts) AS since, max(run_ts) AS until)").scalar()
-    due = due_runs(schedules.withColumn("log", span), F.col("log.until"), F.col("log.since"))
+    due = due_runs(schedules.withColumn("log", span), F.col("log.since"), F.col("log.until"))
     return (
         due.selectExpr("job_id", "run_ts", "true AS is_due")
         .unionByName(logged.selectExpr("*", "false AS is_due"))

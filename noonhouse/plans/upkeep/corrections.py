@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import moment
-from noonhouse.operators.joins import lookup, where_exists
+from noonhouse.operators.joins import in_id_range, lookup
 from noonhouse.operators.sales import apply_corrections
 from noonhouse.plans.inputs import read_sales
 from noonhouse.plans.refresh.star import FACT_SALES, VOIDED_SALES
@@ -31,10 +31,14 @@ def merge_corrections(warehouse: Warehouse, batch: DataFrame) -> None:
     with warehouse.draft() as draft:
         waiting = draft.read(UNMATCHED_CORRECTIONS)
         corrections = waiting.unionByName(batch.select(*waiting.columns))
+        named_ids = written(corrections.select("line_id").distinct())
+        near = in_id_range(named_ids, "line_id")
+
+        def named(sales: DataFrame) -> DataFrame:
+            return sales.where(near).join(named_ids, "line_id", "left_semi")
 
         def take_out_named(table: Table, voided: bool) -> DataFrame:
-            rows = draft.take_out(table, lambda rows: where_exists(rows, corrections, "line_id"))
-            return rows.withColumn("voided", F.lit(voided))
+            return draft.take_out(table, named).withColumn("voided", F.lit(voided))
 
         live, cancelled = side_by_side(
             spark,
@@ -42,9 +46,8 @@ def merge_corrections(warehouse: Warehouse, batch: DataFrame) -> None:
             lambda: take_out_named(VOIDED_SALES, voided=True),
         )
         sales = live.unionByName(cancelled)
-        named = where_exists(sales, corrections, "line_id")
-        corrected = written(apply_corrections(checkpointed(named), corrections))
-        merged = sales.join(corrected, "line_id", "left_anti").unionByName(corrected)
+        corrected = written(apply_corrections(checkpointed(named(sales)), corrections))
+        merged = sales.join(named_ids, "line_id", "left_anti").unionByName(corrected)
         unmatched = lookup(corrections, corrected, "line_id", "left_anti").distinct()
         side_by_side(
             spark,
