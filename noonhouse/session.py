@@ -10,11 +10,8 @@ from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-SETTINGS = {
-    # Hot join keys are split by adaptive execution; see operators.joins.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These can only be set when a session starts.
+START_SETTINGS = {
     # Spark clears its own checkpoints once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh has more generated classes than the default cache holds.
@@ -24,14 +21,31 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Hot join keys are split by adaptive execution; see operators.joins. Rows of one key compress so
+# well that Spark's own threshold of 256 MB leaves some ten million lines to a single task.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for these jobs. Results are the same on any other session."""
-    builder = SparkSession.builder.appName("noonhouse").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("noonhouse")
+    builder = builder.config(map=START_SETTINGS | dict(settings or {}))
+    return tune_for_skew((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune_for_skew(spark: SparkSession) -> SparkSession:
+    """Give a session those of the skew settings that nobody has chosen for it."""
+    for name, value in SKEW_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
