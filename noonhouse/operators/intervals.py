@@ -12,11 +12,10 @@ _WIDEST_LEVEL = 10
 
 
 def count_overlaps(periods: DataFrame, key: str, period_id: str) -> DataFrame:
-    """Add ``overlap_count``: the key's other periods that start before one ends and end after
-    it starts, both strictly. ``periods`` has the key, the id, ``started_at`` and ``ended_at``.
+    """Add ``overlap_count`` to periods with a key, an id, ``started_at`` and ``ended_at``.
 
-    A sweep over each key's starts and ends gives the count as the periods begun by one's end
-    less those finished by its start.
+    Two periods of a key overlap if each starts strictly before the other ends. A sweep over the
+    starts and ends gives the count as the periods begun by one's end less those over by its start.
     """
     # At one instant, ends come first, then periods of no length, then starts.
     events = periods.where("started_at <= ended_at").selectExpr(

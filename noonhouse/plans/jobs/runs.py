@@ -1,6 +1,6 @@
 """What the step log says about runs. A run is the rows that share a job and a ``run_ts``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import seconds_between
@@ -110,39 +110,53 @@ def step_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts.join(medians, step, "left")
 
 
-def incremental_slices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The orders that each complete run has to load: its store's since the job's previous one.
-
-    Many jobs load the same store, so joining runs to orders would multiply the orders. Instead
-    each store's orders are accumulated once, and a slice is the difference of two readings.
-    """
-    outcomes = STEP_OUTCOMES.read(spark, source_dir)
-    complete_runs = (
+def complete_runs(outcomes: DataFrame) -> DataFrame:
+    """The runs that got through their sales step without a failure."""
+    return (
         outcomes.where(f"step_id <= {SALES_STEP}")
         .groupBy(*RUN)
         .agg(F.expr(f"max(step_id) = {SALES_STEP} AND NOT bool_or({FAILED}) AS complete"))
         .where("complete")
+        .drop("complete")
     )
-    stores = JOB_DEFINITIONS.read(spark, source_dir).select("job_id", "store_code")
-    runs = lookup(complete_runs, stores, "job_id", "inner").selectExpr(
-        "store_code", "run_ts AS instant", "false AS is_order", "job_id", "0 AS orders", "0 AS paid"
-    )
-    # All orders from before the log count for every run alike, so they become one row per store.
-    eve_of_log = outcomes.selectExpr("min(run_ts) - INTERVAL 1 SECOND").scalar()
+
+
+def _orders_so_far(runs: DataFrame, headers: DataFrame, eve_of_runs: Column) -> DataFrame:
+    """For each run, the number and payments of its store's orders from strictly before it."""
+    # Orders from before all runs count for each of them alike, so they become one row per store.
     orders = (
-        ORDER_HEADERS.read(spark, source_dir)
-        .withColumn("instant", F.greatest("ordered_at", eve_of_log))
+        headers.withColumn("instant", F.greatest("ordered_at", eve_of_runs))
         .groupBy("store_code", "instant", F.lit(True).alias("is_order"))
         .agg(F.count("*").alias("orders"), total("amount_paid", MONEY).alias("paid"))
     )
-    readings = scan(
-        runs.unionByName(orders, allowMissingColumns=True),
+    readings = runs.selectExpr(
+        "store_code", "run_ts AS instant", "false AS is_order", "job_id", "0 AS orders", "0 AS paid"
+    )
+    timeline = scan(
+        readings.unionByName(orders, allowMissingColumns=True),
         ["store_code"],
         ["instant", "is_order", "job_id"],
         orders_so_far=running_sum("orders"),
         paid_so_far=running_sum("paid"),
-    ).where("NOT is_order")
-    readings = readings.selectExpr("job_id", "instant AS run_ts", "orders_so_far", "paid_so_far")
+    )
+    return timeline.where("NOT is_order").selectExpr(
+        "job_id", "instant AS run_ts", "orders_so_far", "paid_so_far"
+    )
+
+
+def incremental_slices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders that each complete run has to load: its store's since the job's previous one.
+
+    Many jobs load the same store, so joining runs to orders would multiply the orders. Instead
+    each store's orders are accumulated once, and a slice is the difference of two readings.
+    """
+    outcomes = STEP_OUTCOMES.read(spark, source_dir)
+    jobs = JOB_DEFINITIONS.read(spark, source_dir)
+    readings = _orders_so_far(
+        lookup(complete_runs(outcomes), jobs, "job_id", "inner"),
+        ORDER_HEADERS.read(spark, source_dir),
+        outcomes.selectExpr("min(run_ts) - INTERVAL 1 SECOND").scalar(),
+    )
     reading = F.struct("run_ts", "orders_so_far", "paid_so_far")
     return scan(readings, ["job_id"], ["run_ts"], before=previous(reading)).selectExpr(
         *RUN,

@@ -25,6 +25,7 @@ from noonhouse.sources.scratch import written
 PRIOR_PURCHASES = 10.0
 # Labels are never empty, so this cannot be the list of a product type.
 _ALL_TYPES = ""
+_BOTH_LISTS = f"explode(array(product_type, '{_ALL_TYPES}')) AS list"
 _PLACES_PER_TASK = 10_000
 
 
@@ -49,24 +50,8 @@ def recommend(
 
     ``purchases`` holds distinct clients and products and is read more than once.
     """
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    both_lists = f"explode(array(product_type, '{_ALL_TYPES}')) AS list"
-    sold = catalogue.join(buyers, "product_id")
-    places = written(
-        scan(
-            sold.selectExpr("*", "-buyers AS best_first", both_lists),
-            ["list"],
-            ["best_first", "product_id"],
-            place=position(),
-            list_buyers=group_sum("buyers"),
-        )
-    )
-    tastes = written(
-        lookup(purchases, catalogue, "product_id")
-        .selectExpr("client_id", both_lists)
-        .groupBy("client_id", "list")
-        .agg(F.count("*").alias("bought"))
-    )
+    places = written(_ranked_lists(purchases, catalogue))
+    tastes = written(_tastes(purchases, catalogue))
     all_buyers = places.selectExpr("max(list_buyers)").scalar()
     own_taste = f"if(list = '{_ALL_TYPES}', 0, bought / list_buyers)"
     candidates = (
@@ -99,6 +84,24 @@ def recommend(
     )
 
 
+def _ranked_lists(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each sold product's ``place`` by its ``buyers``, in its type's list and in that of all."""
+    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    return scan(
+        catalogue.join(buyers, "product_id").selectExpr("*", "-buyers AS best_first", _BOTH_LISTS),
+        ["list"],
+        ["best_first", "product_id"],
+        place=position(),
+        list_buyers=group_sum("buyers"),
+    )
+
+
+def _tastes(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """How many products each client has ``bought`` of each type, and in all."""
+    listed = lookup(purchases, catalogue, "product_id").selectExpr("client_id", _BOTH_LISTS)
+    return listed.groupBy("client_id", "list").agg(F.count("*").alias("bought"))
+
+
 def _places_to_try(tastes: DataFrame, top: int) -> DataFrame:
     """The places in a list that are sure to hold its ``top`` best products new to a client.
 

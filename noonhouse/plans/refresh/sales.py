@@ -4,7 +4,7 @@ A run reads only the lines received in its window and those that earlier runs ha
 A late sale is therefore loaded like any other, under the date of the first run that can.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import moment, run_after
@@ -45,6 +45,11 @@ def read_arrivals(
     return (lines if held is None else lines.unionByName(held)), headers
 
 
+def earliest_load_run(window: LoadWindow) -> Column:
+    """The first daily run that could have loaded a sale, or this run if it comes sooner."""
+    return F.least(run_after("ready_at"), moment(window.until))
+
+
 def refresh_sales(
     draft: Draft, source_dir: str, window: LoadWindow, backfill: bool = False
 ) -> StepCounts:
@@ -56,8 +61,7 @@ def refresh_sales(
     lines, headers = read_arrivals(draft.spark, source_dir, window, draft.read(HELD_LINES))
     unloaded = absent_rows(_loaded_in(draft, window), lines, "line_id")
     sales = keyed_sales(unloaded, headers, draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT))
-    run = moment(window.until)
-    rows = as_fact_rows(sales, F.least(run_after("ready_at"), run) if backfill else run)
+    rows = as_fact_rows(sales, earliest_load_run(window) if backfill else moment(window.until))
     added, rows_held = side_by_side(
         draft.spark,
         lambda: draft.append(FACT_SALES, rows, gather=backfill),

@@ -13,7 +13,7 @@ BY_DUE_MONTH = FACT_SALES.by_month("due_month", "due_run")
 
 
 def put_back(draft: Draft, rows: DataFrame, gather: bool = True) -> DataFrame:
-    """Append rows by day from the earliest day that is not compacted, and by month before it."""
+    """Append rows by day if their load date had a folder of its own, and by month if not."""
     previous = draft.warehouse.release(draft.number - 1)
     partitions = [partition_of(folder) for folder in previous.folders_of(FACT_SALES)]
     days = [value for column, value in partitions if column == FACT_SALES.partition]
@@ -22,6 +22,6 @@ def put_back(draft: Draft, rows: DataFrame, gather: bool = True) -> DataFrame:
         return draft.append(FACT_SALES, rows, gather)
     if not days:
         return draft.append(history, rows, gather)
-    recent = f"load_date >= DATE '{min(days)}'"
-    parts = ((FACT_SALES, recent), (history, f"NOT {recent}"))
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
+    parts = ((FACT_SALES, f"load_date IN ({dates})"), (history, f"load_date NOT IN ({dates})"))
     return union_all(draft.append(table, rows.where(part), gather) for table, part in parts)

@@ -35,16 +35,21 @@ def repair_unknown_keys(warehouse: Warehouse, clients: DataFrame, products: Data
         before = draft.take_out(FACT_SALES, repairable)
         repaired = before.where(_HAS_UNKNOWN_KEY)
         for name, members in dimensions.items():
-            key = f"{name}_key"
-            found = with_key(repaired.withColumnRenamed(key, "old"), members, f"{name}_id", key)
-            repaired = found.withColumn(key, F.expr(f"if(old = {UNKNOWN_KEY}, {key}, old)"))
-            repaired = repaired.drop("old")
+            repaired = _fill_unknown_key(repaired, members, f"{name}_id", f"{name}_key")
         # The fully keyed rows go from file to file; only the others are shuffled.
         repaired = repaired.hint("rebalance", "load_date")
         rows = before.where(f"NOT ({_HAS_UNKNOWN_KEY})").unionByName(repaired)
         after = put_back(draft, rows, gather=False)
         require_same_rows(before, after, ["line_id", "quantity", "net_amount"])
+    return _changed_keys(before, after)
 
+
+def _fill_unknown_key(fact: DataFrame, members: DataFrame, member_id: str, key: str) -> DataFrame:
+    found = with_key(fact.withColumnRenamed(key, "old"), members, member_id, key)
+    return found.withColumn(key, F.expr(f"if(old = {UNKNOWN_KEY}, {key}, old)")).drop("old")
+
+
+def _changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
     was_unknown = before.where(_HAS_UNKNOWN_KEY).selectExpr(
         "line_id", "client_key AS old_client", "product_key AS old_product"
     )

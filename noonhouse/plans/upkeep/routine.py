@@ -6,11 +6,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noonhouse.functions.calendar import moment, run_after
 from noonhouse.operators.increments import LoadWindow, advance_window, last_run
 from noonhouse.operators.sales import apply_corrections, as_fact_rows, distinct_lines, keyed_sales
 from noonhouse.plans.refresh.daily import refreshed_until, run_refresh
-from noonhouse.plans.refresh.sales import read_arrivals
+from noonhouse.plans.refresh.sales import earliest_load_run, read_arrivals
 from noonhouse.plans.refresh.star import DIM_CLIENT, DIM_PRODUCT, FACT_SALES
 from noonhouse.plans.reports.segments import labelled_fact, segment_totals
 from noonhouse.plans.upkeep.compaction import compact_fact
@@ -49,8 +48,8 @@ def reload_from_source(
     seen = LoadWindow(None, refreshed_until(release))
     lines, headers = read_arrivals(spark, source_dir, seen)
     dimensions = release.read(DIM_CLIENT), release.read(DIM_PRODUCT)
-    load_run = F.least(run_after("ready_at"), moment(seen.until))
-    fact = as_fact_rows(keyed_sales(distinct_lines(lines), headers, *dimensions), load_run)
+    sales = keyed_sales(distinct_lines(lines), headers, *dimensions)
+    fact = as_fact_rows(sales, earliest_load_run(seen))
     fact = written(fact.where(due_between(first_day, last_day)).select(*FACT_SALES.columns))
     merged = LoadWindow(None, last_run(release.progress, "upkeep") or datetime.min)
     corrections = merged.received(LINE_CORRECTIONS.read(spark, source_dir))

@@ -102,9 +102,10 @@ def test_a_reload_replaces_and_clears_exactly_its_days(warehouse, fact):
     assert files_of(warehouse, "2016-01-01") == january
 
 
-def test_rewritten_rows_return_to_their_daily_or_monthly_folders(warehouse, fact):
-    store(warehouse, fact.where("line_id = 1"))
-    store(warehouse, fact.where("line_id > 1"), FACT_SALES)
+@pytest.mark.parametrize("compacted", ["line_id = 1", "line_id = 2"])
+def test_rewritten_rows_return_to_their_daily_or_monthly_folders(warehouse, fact, compacted):
+    store(warehouse, fact.where(compacted))
+    store(warehouse, fact.where(f"NOT {compacted}"), FACT_SALES)
     before = set(warehouse.read(FACT_SALES).inputFiles())
     reload_days(warehouse, fact, date(2016, 1, 1), date(2016, 2, 11))
     after = set(warehouse.read(FACT_SALES).inputFiles())
