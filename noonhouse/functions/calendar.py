@@ -17,7 +17,6 @@ FIRST_RUN = datetime(2015, 3, 12, 12)
 OPEN_END = datetime(9999, 12, 31)
 
 _HALF_A_DAY = "INTERVAL 12 HOURS"
-_EPOCH = datetime(1970, 1, 1)
 
 
 def moment(value: datetime) -> Column:
@@ -62,11 +61,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def as_instant(timestamp: Column | str) -> Column:
-    """A wall-clock value read as UTC, for watermarks, which accept only instants."""
-    return F.timestamp_seconds(seconds_between(moment(_EPOCH), timestamp))
+def as_event_time(timestamp: Column | str) -> Column:
+    """A wall-clock value as an instant with the same time of day in UTC, for a watermark.
 
+    Watermarks accept only instants and drop all before 1970, so the year 1 is mapped to 1970.
+    """
+    return F.timestamp_seconds(seconds_between(moment(datetime.min), timestamp))
 
-def as_wall_clock(instant: Column | str) -> Column:
-    """The inverse of ``as_instant``."""
-    return moment(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+
+def as_wall_clock(event_time: Column | str) -> Column:
+    """The inverse of ``as_event_time``."""
+    return moment(datetime.min) + F.unix_micros(event_time) * F.expr("INTERVAL 1 MICROSECOND")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noonhouse.functions.calendar import as_instant, as_wall_clock
+from noonhouse.functions.calendar import as_event_time, as_wall_clock
 from noonhouse.functions.measures import AMOUNT, net_amount, total
 from noonhouse.sources.feeds import ORDER_LINES
 from noonhouse.sources.warehouse import Draft, Table, Warehouse
@@ -37,7 +37,7 @@ def close_runs(
     run_window = F.window("received", "1 day", startTime="12 hours")
     totals = (
         ORDER_LINES.stream(warehouse.spark, landing_dir)
-        .withColumn("received", as_instant("received_at"))
+        .withColumn("received", as_event_time("received_at"))
         .withWatermark("received", disorder)
         # Unlike dropDuplicates, an aggregate merges the copies of a line before the shuffle.
         .groupBy(run_window, "line_id")

@@ -8,7 +8,8 @@ WITH clients AS (
     FROM client_records
 ), arrivals AS (
     SELECT client_id,
-        least(min(3 * (epoch_us(received_at) - earliest) // (latest - earliest)), 2) AS delivery
+        least(min(3 * (epoch_us(received_at) - earliest) // greatest(latest - earliest, 1)), 2)
+            AS delivery
     FROM client_records, span GROUP BY client_id
 )
 SELECT row_number() OVER (ORDER BY delivery, client_id) AS client_key, client_id, record_id,

@@ -159,3 +159,8 @@ def test_a_run_is_closed_once_the_feed_has_moved_past_it(warehouse, land):
     assert warehouse.read(CLOSED_RUNS).isEmpty()
     close_runs(warehouse, land(ORDER_LINES, morning, line(3, 1, "2016-03-13 13:00")))
     assert rows_of(warehouse.read(CLOSED_RUNS)) == [(at("2016-03-13 12:00"), 1, 1, Decimal(10))]
+
+
+def test_a_line_from_before_1970_is_not_lost_to_the_first_watermark(warehouse, land):
+    close_runs(warehouse, land(ORDER_LINES, line(1, 1, "1900-01-01"), line(2, 1, "2016-01-01")))
+    assert rows_of(warehouse.read(CLOSED_RUNS), "run_ts") == [(at("1900-01-01 12:00"),)]
