@@ -1,21 +1,12 @@
-"""The library's operators give the counts that FIXTURES.md worked out for sf0.01."""
-
-import os
-
-import pytest
+"""Operators on the full snapshots, against counts that were worked out separately."""
 
 from noonhouse.operators.changes import classify_changes
 from noonhouse.operators.joins import absent_rows, where_not_exists
 from noonhouse.sources.feeds import CUSTOMER, LINEITEM, PART
 
 
-@pytest.fixture
-def sf_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
-
-
-def test_client_change_classes(spark, sf_dir):
-    customers = CUSTOMER.read(spark, sf_dir)
+def test_client_change_classes(spark, typical_dir):
+    customers = CUSTOMER.read(spark, typical_dir)
     earlier = customers.where("c_custkey % 10 <> 0").selectExpr(
         "c_custkey",
         "if(c_custkey % 13 = 0, NULL, c_acctbal) AS c_acctbal",
@@ -29,12 +20,13 @@ def test_client_change_classes(spark, sf_dir):
     assert counts == {"new": 150, "changed": 282, "same": 1068, "absent": 15}
 
 
-def test_missing_brand_and_type_pairs(spark, sf_dir):
-    pairs = PART.read(spark, sf_dir).select("p_brand", "p_type")
+def test_missing_brand_and_type_pairs(spark, typical_dir):
+    pairs = PART.read(spark, typical_dir).select("p_brand", "p_type")
     target = pairs.where("p_type <> 'PROMO'").distinct()
     assert absent_rows(target, pairs, pairs.columns).count() == 25
 
 
-def test_orphan_lines(spark, sf_dir):
-    parts = PART.read(spark, sf_dir).where("p_partkey % 50 <> 0").selectExpr("p_partkey l_partkey")
-    assert where_not_exists(LINEITEM.read(spark, sf_dir), parts, "l_partkey").count() == 1217
+def test_orphan_lines(spark, typical_dir):
+    parts = PART.read(spark, typical_dir).selectExpr("p_partkey AS l_partkey")
+    known = parts.where("l_partkey % 50 <> 0")
+    assert where_not_exists(LINEITEM.read(spark, typical_dir), known, "l_partkey").count() == 1217
