@@ -14,7 +14,7 @@ from noonhouse.functions.calendar import moment
 from noonhouse.functions.text import folded
 from noonhouse.operators.ordered import running_sum, scan
 from noonhouse.plans.inputs import read_products, read_sales, with_labels
-from noonhouse.sources.scratch import checkpointed
+from noonhouse.sources.scratch import checkpointed, written
 from noonhouse.sources.warehouse import Table, Warehouse
 
 # Every feature takes few values, so the training sales collapse into a small weighted table.
@@ -94,7 +94,7 @@ def predict_line_returns(
     The scores, the model's folder and its quality on them are published together.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    sales = sales_with_features(spark, source_dir)
+    sales = written(sales_with_features(spark, source_dir))
     is_past = F.col("ordered_at") < moment(cutoff)
     folder = f"_models/returns-{uuid.uuid4().hex}"
     train_return_model(sales.where(is_past)).save(f"{warehouse.root}/{folder}")
