@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # These can only be set when a session starts.
 START_SETTINGS = {
@@ -54,17 +55,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def using_shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Set the session's shuffle partitions for a block, unless ``count`` is None."""
-    if count is None:
-        yield
-        return
-    before = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+def using_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Change settings of the session for a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def using_shuffle_partitions(spark: SparkSession, count: int | None) -> AbstractContextManager:
+    """Set the session's shuffle partitions for a block, unless ``count`` is None."""
+    return using_settings(spark, {} if count is None else {_SHUFFLE_PARTITIONS: count})
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Let Spark free each action's shuffle files as it ends, for a chain of written tables."""
+    return using_settings(spark, {_RELEASE_SHUFFLES: "true"})
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
