@@ -1,10 +1,16 @@
 """Each operator applied, with its production parameters, to the whole tables of a corpus folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from noonhouse.llm.contamination.leaks import contamination_report
+from noonhouse.llm.corpus import in_fold
+from noonhouse.llm.language.scoring import score_documents, train_language_model
+from noonhouse.llm.neighbours.search import nearest_neighbours
+from noonhouse.llm.pieces.codec import encode_documents, load_piece_model
 from noonhouse.llm.repeats.dedup import remove_repeats
 from noonhouse.llm.simhash import near_duplicate_groups
-from noonhouse.llm.tables import DOCUMENTS
+from noonhouse.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS
 
 
 def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,3 +29,36 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicate_groups(DOCUMENTS.read(spark, source_dir)).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
+
+
+def sentencepiece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its piece ids and whether they decode to its text."""
+    return encode_documents(DOCUMENTS.read(spark, source_dir), load_piece_model())
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the benchmark items of which it holds a verbatim or edited copy."""
+    return contamination_report(
+        DOCUMENTS.read(spark, source_dir), BENCHMARK.read(spark, source_dir)
+    )
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other vectors with the largest inner product."""
+    vectors = EMBEDDINGS.read(spark, source_dir)
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, count=20)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a model learned from six sevenths of the corpus."""
+    docs, held_out = DOCUMENTS.read(spark, source_dir), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.total).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
