@@ -67,15 +67,19 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", extended, strides=(1,))
 
 
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight first bytes of each span, as one integer."""
+    return eight_bytes_at(data)[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes of each span, none of which may be empty."""
-    lanes = eight_bytes_at(data)
-    hashes = mix(lanes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+    hashes = mix(leading_bytes(data, starts, lengths)) + lengths.astype(np.uint64)
     longer = np.flatnonzero(lengths > 8)
     counts = (lengths[longer] - 1) // 8
     owner, place = ragged_range(counts)
     owner, skipped = longer[owner], 8 * (place + 1)
-    rest = lanes[starts[owner] + skipped] & _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
+    rest = leading_bytes(data, starts[owner] + skipped, lengths[owner] - skipped)
     rest += skipped.astype(np.uint64) * ODD_MULTIPLIER
     hashes[longer] += np.add.reduceat(mix(rest), offsets_of(counts)[:-1])
     return mix(hashes)

@@ -7,10 +7,21 @@ from noonhouse.llm.contamination.leaks import contamination_report
 from noonhouse.llm.corpus import in_fold
 from noonhouse.llm.language.scoring import score_documents, train_language_model
 from noonhouse.llm.neighbours.search import nearest_neighbours
+from noonhouse.llm.pages.extraction import extract_main_text, train_block_labeller
 from noonhouse.llm.pieces.codec import encode_documents, load_piece_model
+from noonhouse.llm.privacy.examples import made_up_examples
+from noonhouse.llm.privacy.redaction import find_personal_data, train_span_model
 from noonhouse.llm.repeats.dedup import remove_repeats
+from noonhouse.llm.secrets.examples import made_up_findings
+from noonhouse.llm.secrets.scan import scan_secrets, train_secret_model
 from noonhouse.llm.simhash import near_duplicate_groups
-from noonhouse.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS
+from noonhouse.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from noonhouse.llm.toxicity.scoring import (
+    THRESHOLD,
+    ToxicityModel,
+    score_toxicity,
+    train_toxicity_model,
+)
 
 
 def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,3 +73,56 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page, its main text and the length of that."""
+    pages = PAGES.read(spark, source_dir)
+    return extract_main_text(pages, train_block_labeller(pages)).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars"
+    )
+
+
+def corpus_toxicity_model(spark: SparkSession, source_dir: str) -> ToxicityModel:
+    """The model that the labels of two thirds of the documents give; the rest is held out."""
+    labels = LABELS.read(spark, source_dir).where(~in_fold(3, 1))
+    return train_toxicity_model(DOCUMENTS.read(spark, source_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic, and whether its label was held out."""
+    model = corpus_toxicity_model(spark, source_dir)
+    return score_toxicity(DOCUMENTS.read(spark, source_dir), model).select(
+        "doc_id",
+        in_fold(3, 1).alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def personal_data_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of its certain personal data, and all its spans."""
+    model = train_span_model(made_up_examples(spark))
+    found = find_personal_data(DOCUMENTS.read(spark, source_dir), model)
+    return _span_summary(found, ("email", "ip", "card", "phone"), "span.certain")
+
+
+def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of its certain secrets, and all its spans."""
+    model = train_secret_model(made_up_findings(spark))
+    found = scan_secrets(DOCUMENTS.read(spark, source_dir), model)
+    return _span_summary(found, ("assign", "access", "hex"), "span.kind <> 'learned'")
+
+
+def _span_summary(found: DataFrame, kinds: tuple[str, ...], is_certain: str) -> DataFrame:
+    def listed(spans: str) -> str:
+        each = "span -> concat_ws(':', span.kind, span.start, span.end)"
+        return f"array_join(transform({spans}, {each}), ',')"
+
+    certain = f"filter(spans, span -> {is_certain})"
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter({certain}, span -> span.kind = '{k}'))) AS n_{k}" for k in kinds),
+        f"sha2({listed(certain)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
