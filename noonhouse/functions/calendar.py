@@ -59,16 +59,3 @@ def date_key(timestamp: Column | str) -> Column:
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Exact seconds from start to end, to the microsecond; negative if the end comes first."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
-
-
-def as_event_time(timestamp: Column | str) -> Column:
-    """A wall-clock value as an instant with the same time of day in UTC, for a watermark.
-
-    Watermarks accept only instants and drop all before 1970, so the year 1 is mapped to 1970.
-    """
-    return F.timestamp_seconds(seconds_between(moment(datetime.min), timestamp))
-
-
-def as_wall_clock(event_time: Column | str) -> Column:
-    """The inverse of ``as_event_time``."""
-    return moment(datetime.min) + F.unix_micros(event_time) * F.expr("INTERVAL 1 MICROSECOND")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from noonhouse.functions.calendar import OPEN_END, moment
 from noonhouse.functions.text import UNKNOWN
 from noonhouse.operators.changes import RECORD_ORDER
-from noonhouse.operators.joins import lookup
+from noonhouse.operators.joins import lookup, optional_lookup
 from noonhouse.operators.ordered import position, scan
 
 # The key of the member that stands in for a null or not yet delivered id.
@@ -47,7 +47,7 @@ def with_unknown_member(
 
 def with_key(rows: DataFrame, members: DataFrame, member_id: str, key: str) -> DataFrame:
     """Add the surrogate key of each row's member, or the unknown key if it has none."""
-    keyed = lookup(rows, members.select(member_id, key), member_id)
+    keyed = optional_lookup(rows, members.select(member_id, key), member_id)
     return keyed.withColumn(key, F.expr(f"coalesce({key}, {UNKNOWN_KEY})"))
 
 
@@ -77,6 +77,14 @@ def _unchanged(attributes: Sequence[str]) -> Column:
     return F.expr(" AND ".join(["before IS NOT NULL", *same]))
 
 
+def brings_news(stored: DataFrame, records: DataFrame, member_id: str) -> bool:
+    """Whether any record is of a new member, or later than the one that is stored for it."""
+    place = f"struct({', '.join(RECORD_ORDER)})"
+    offered = records.where(f"{member_id} IS NOT NULL").selectExpr(member_id, f"{place} AS new")
+    known = stored.selectExpr(member_id, f"{place} AS old")
+    return not lookup(offered, known, member_id).where("old IS NULL OR new > old").isEmpty()
+
+
 def upsert(stored: DataFrame, incoming: DataFrame, member_id: str, key: str) -> DataFrame:
     """Merge each member's latest incoming record into a dimension without history (type 1).
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ FEW_VERSIONS = 32
 # A key is hot if a sample of this share has this many of its rows: about 10,000 rows in all.
 SAMPLE_SHARE = 0.001
 HOT_SAMPLE_ROWS = 10
+MAX_RANGES = 16
+_RANGE_BUCKETS = 1024
 
 Keys = str | Sequence[str]
 
@@ -42,6 +46,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     return routed_rows.join(routed_table, [*keys, "_route"], how).drop("_route")
 
 
+def optional_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` for a key that is often null. Rows without it go around the shuffle.
+
+    ``rows`` is read twice, so it should be a scan or a stored table.
+    """
+    matched = lookup(rows.where(F.col(key).isNotNull()), table, key)
+    return matched.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
+
+
 def where_exists(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``others``, where it may be hot as well."""
     return lookup(rows, others.select(*_names(on)).distinct(), on, "left_semi")
@@ -84,22 +97,33 @@ def insert_if_absent(target: DataFrame, incoming: DataFrame, on: Keys) -> DataFr
     return target.unionByName(absent_rows(target, incoming.dropna(subset=_names(on)), on))
 
 
-def id_ranges(rows: DataFrame, *columns: str) -> dict[str, Column]:
-    """Filters for a large table: is an integer id between the least and greatest in ``rows``?
+def id_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` closed ranges that hold all values of an integer id.
 
-    The bounds are literals, so Parquet skips row groups by their statistics. Where ids rise with
-    time, an increment then meets only the recent end of the table.
+    The widest gaps between the ids are left out, so a stray id adds a range of its own instead
+    of stretching one over all history. At most ``_RANGE_BUCKETS`` rows are collected.
     """
-    bounds = rows.selectExpr(*(f"array(min({name}), max({name}))" for name in columns)).first()
-    return {
-        name: F.expr("false" if least is None else f"{name} BETWEEN {least}L AND {greatest}L")
-        for name, (least, greatest) in zip(columns, bounds)
-    }
+    bounds = [F.min(column), F.max(column)]
+    least, greatest, count = rows.agg(*bounds, F.count(column)).first()
+    if greatest is None or greatest - least < count:
+        return [(least, greatest)] if count else []
+    width = (greatest - least) // (_RANGE_BUCKETS - 2) + 1
+    spans = sorted(row[1:] for row in rows.groupBy(F.expr(f"{column} DIV {width}")).agg(*bounds).collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
+    widest = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [least, *chain.from_iterable(widest), greatest]
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def in_ranges(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """Whether an id is in one of the ranges. Parquet skips row groups by such literal bounds."""
+    tests = [f"{column} >= {least}L AND {column} <= {greatest}L" for least, greatest in ranges]
+    return F.expr(" OR ".join(tests) or "false")
 
 
 def in_id_range(rows: DataFrame, column: str) -> Column:
-    """``id_ranges`` for a single column."""
-    return id_ranges(rows, column)[column]
+    """A filter for a large table: is its id in one of the ``id_ranges`` of an increment?"""
+    return in_ranges(column, id_ranges(rows, column))
 
 
 def as_of_join(

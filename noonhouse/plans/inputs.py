@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noonhouse.functions.text import folded, or_unknown
 from noonhouse.operators.changes import current_state
-from noonhouse.operators.joins import lookup
+from noonhouse.operators.joins import lookup, optional_lookup
 from noonhouse.operators.sales import distinct_lines, join_headers
 from noonhouse.sources.feeds import CLIENT_RECORDS, ORDER_HEADERS, ORDER_LINES, PRODUCT_RECORDS
 
@@ -32,7 +32,8 @@ def read_products(spark: SparkSession, source_dir: str, *columns: str) -> DataFr
 def with_labels(rows: DataFrame, members: DataFrame, on: str) -> DataFrame:
     """Add the members' text columns as clean labels; UNKNOWN for rows without a member."""
     labels = [name for name in members.columns if name != on]
-    labelled = lookup(rows, members.withColumns({name: folded(name) for name in labels}), on)
+    cleaned = members.withColumns({name: folded(name) for name in labels})
+    labelled = optional_lookup(rows, cleaned, on)
     return labelled.withColumns({name: or_unknown(name) for name in labels})
 
 

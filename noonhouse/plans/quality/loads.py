@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from noonhouse.functions.calendar import FIRST_RUN, moment, noon_of, run_after, run_date_after
 from noonhouse.functions.codes import decode_date
 from noonhouse.functions.measures import AMOUNT, total
-from noonhouse.operators.ordered import previous, running_sum, scan
 from noonhouse.operators.sales import (
     deciding_corrections,
     differing_groups,
@@ -36,15 +35,14 @@ def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy(run_date_after("ordered_at").alias("run_date"))
         .agg(F.count("*").alias("line_count"), total("net_amount").alias("net_amount"))
     )
-    history = scan(
-        runs, [], ["run_date"], running_net=running_sum("net_amount"), last=previous("run_date")
-    )
-    return history.select(
+    # The calendar bounds these rows at one a day, so a single window holds them.
+    in_order = Window.orderBy("run_date")
+    return runs.select(
         noon_of("run_date").alias("due_run"),
         "line_count",
         "net_amount",
-        "running_net",
-        F.datediff("run_date", "last").alias("days_since_last"),
+        F.sum("net_amount").over(in_order).alias("running_net"),
+        F.datediff("run_date", F.lag("run_date").over(in_order)).alias("days_since_last"),
     )
 
 

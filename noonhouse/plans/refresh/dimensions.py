@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from noonhouse.functions.text import clean_label, clean_name
 from noonhouse.operators.changes import latest_records
-from noonhouse.operators.dimensions import stamp_changes, upsert, with_unknown_member
+from noonhouse.operators.dimensions import brings_news, stamp_changes, upsert, with_unknown_member
 from noonhouse.operators.gates import require_unique
 from noonhouse.operators.increments import LoadWindow
 from noonhouse.operators.joins import absent_rows
@@ -67,6 +67,7 @@ def refresh_clients(draft: Draft, source_dir: str, window: LoadWindow) -> StepCo
         draft,
         DIM_CLIENT,
         ["client_id", "client_key"],
+        lambda stored: brings_news(stored, records, "client_id") or _has_moved(stored, territories),
         lambda stored: merge_clients(stored, records, territories, window.until),
         lambda: quarantine_records(draft, CLIENT_QUARANTINE, records, "client_id"),
     )
@@ -79,6 +80,7 @@ def refresh_products(draft: Draft, source_dir: str, window: LoadWindow) -> StepC
         draft,
         DIM_PRODUCT,
         ["product_id", "product_key"],
+        lambda stored: brings_news(stored, records, "product_id"),
         lambda stored: merge_products(stored, records, window.until),
         lambda: quarantine_records(draft, PRODUCT_QUARANTINE, records, "product_id"),
     )
@@ -91,20 +93,32 @@ def quarantine_records(draft: Draft, table: Table, records: DataFrame, member_id
     return draft.read(table)
 
 
+def _has_moved(clients: DataFrame, territories: DataFrame) -> bool:
+    """Whether the territories give any stored client another nation or region name."""
+    places = clients.selectExpr("nation_id", "struct(nation_name, region_name) AS stored").distinct()
+    current = with_geography(places, territories)
+    return not current.where("stored <> struct(nation_name, region_name)").isEmpty()
+
+
 def _refresh(
     draft: Draft,
     dimension: Table,
     unique: list[str],
+    is_outdated: Callable[[DataFrame], bool],
     merge: Callable[[DataFrame], DataFrame],
     quarantine: Callable[[], DataFrame],
 ) -> StepCounts:
+    """Rewrite a dimension, unless that would change nothing."""
     stored = draft.read(dimension)
 
-    def write_and_check() -> int:
+    def write_and_check() -> int | None:
+        if draft.has(dimension) and not is_outdated(stored):
+            return None
         members = draft.replace(dimension, merge(stored))
         return require_unique(members, unique, members=F.count("*"))["members"]
 
-    after, before, held = side_by_side(
+    rewritten, before, held = side_by_side(
         draft.spark, write_and_check, stored.count, lambda: quarantine().count()
     )
+    after = before if rewritten is None else rewritten
     return StepCounts(after - before, after, held)

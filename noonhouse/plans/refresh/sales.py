@@ -4,45 +4,56 @@ A run reads only the lines received in its window and those that earlier runs ha
 A late sale is therefore loaded like any other, under the date of the first run that can.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import moment, run_after
 from noonhouse.operators.dimensions import UNKNOWN_KEY
-from noonhouse.operators.gates import require_unique
+from noonhouse.operators.gates import enforce
 from noonhouse.operators.increments import LoadWindow
-from noonhouse.operators.joins import absent_rows, id_ranges, in_id_range
+from noonhouse.operators.joins import absent_rows, id_ranges, in_id_range, in_ranges
 from noonhouse.operators.sales import as_fact_rows, keyed_sales, without_header
 from noonhouse.plans.refresh.star import (
     DIM_CLIENT,
     DIM_PRODUCT,
+    EARLY_HEADERS,
     FACT_SALES,
     HELD_LINES,
+    SALE_HEADER,
     VOIDED_SALES,
     StepCounts,
 )
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import ORDER_HEADERS, ORDER_LINES
-from noonhouse.sources.warehouse import Draft
+from noonhouse.sources.scratch import written
+from noonhouse.sources.warehouse import FOLDER, Draft, Table
+
+# Where a release keeps, for each folder of the fact, its rows and its least and greatest line.
+_CENSUS = "fact_census"
 
 
 def read_arrivals(
-    spark: SparkSession, source_dir: str, window: LoadWindow, held: DataFrame | None = None
+    draft: Draft, source_dir: str, window: LoadWindow, early_headers: Table
 ) -> tuple[DataFrame, DataFrame]:
-    """The window's lines plus the held ones, and the headers that are due and received.
+    """The window's lines, and the due headers that they or lines held back earlier can match.
 
-    A held line can only match a header that became ready in this window, and a new line only
-    one in the id range of the new lines. Other headers are dropped before the shuffle.
+    A new line can match a header in the id ranges of the new lines. A held line can only match
+    one that has just been received, or one that came before it was due and has waited in
+    ``early_headers``, which is updated. So older headers are skipped by folder or row group, and
+    the increment is stored once for all its readers.
     """
-    lines = window.received(ORDER_LINES.read(spark, source_dir))
-    ready_at = F.greatest("ordered_at", "received_at")
-    headers = ORDER_HEADERS.read(spark, source_dir).where(ready_at < moment(window.until))
+    lines = window.received(ORDER_LINES.read(draft.spark, source_dir))
+    feed = ORDER_HEADERS.read(draft.spark, source_dir)
+    headers = window.received(feed).select(*SALE_HEADER)
     if window.since:
-        ranges = id_ranges(lines, "line_id", "order_id")
-        # This removes no line, but unlike the time window it lets the scan skip row groups.
-        lines = lines.where(ranges["line_id"])
-        headers = headers.where(window.covers(ready_at) | ranges["order_id"])
-    return (lines if held is None else lines.unionByName(held)), headers
+        lines = written(lines)
+        earlier, near = LoadWindow(None, window.since), in_id_range(lines, "order_id")
+        matching = earlier.received(feed).where(near).select(*SALE_HEADER)
+        waiting = earlier.received(draft.read(early_headers)).where(~near)
+        headers = written(headers.union(matching).union(waiting))
+    is_due = F.col("ordered_at") < moment(window.until)
+    draft.replace(early_headers, headers.where(~is_due))
+    return lines, headers.where(is_due)
 
 
 def earliest_load_run(window: LoadWindow) -> Column:
@@ -58,8 +69,12 @@ def refresh_sales(
     With ``backfill``, each sale goes under the daily run that would have loaded it. Use it for a
     long history, which would otherwise be one huge folder for every later repair to rewrite.
     """
-    lines, headers = read_arrivals(draft.spark, source_dir, window, draft.read(HELD_LINES))
-    unloaded = absent_rows(_loaded_in(draft, window), lines, "line_id")
+    new_lines, headers = read_arrivals(draft, source_dir, window, EARLY_HEADERS)
+    lines = new_lines.unionByName(draft.read(HELD_LINES))
+    stored = _stored_near(draft, lines)
+    # Only a repeated run offers stored lines again; any other stored id is a clash.
+    offered_again = F.col("load_run") > moment(window.since) if window.since else F.lit(True)
+    unloaded = absent_rows(stored.where(offered_again), lines, "line_id")
     sales = keyed_sales(unloaded, headers, draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT))
     rows = as_fact_rows(sales, earliest_load_run(window) if backfill else moment(window.until))
     added, rows_held = side_by_side(
@@ -67,21 +82,36 @@ def refresh_sales(
         lambda: draft.append(FACT_SALES, rows, gather=backfill),
         lambda: draft.replace(HELD_LINES, without_header(lines, headers)).count(),
     )
-    fact = draft.read(FACT_SALES)
     unknown = f"count_if({UNKNOWN_KEY} IN (client_key, product_key))"
-    (rows_added, unknown_refs), rows_total, _ = side_by_side(
+    (rows_added, ids_added, unknown_refs), clashes, census = side_by_side(
         draft.spark,
-        added.selectExpr("count(*)", unknown).first,
-        fact.count,
-        lambda: require_unique(fact.where(in_id_range(added, "line_id")), ["line_id"]),
+        added.selectExpr("count(*)", "count(DISTINCT line_id)", unknown).first,
+        stored.join(added, "line_id", "left_semi").count,
+        lambda: _census(draft),
     )
-    return StepCounts(rows_added, rows_total, rows_held, unknown_refs)
+    enforce({"repeated_line_id": rows_added - ids_added + clashes})
+    return StepCounts(rows_added, sum(rows for rows, *_ in census.values()), rows_held, unknown_refs)
 
 
-def _loaded_in(draft: Draft, window: LoadWindow) -> DataFrame:
-    """The stored lines that the window could offer again; none unless a run is repeated."""
-    stored = draft.read(FACT_SALES).unionByName(draft.read(VOIDED_SALES))
-    if window.since:
-        stored = stored.where(f"load_date >= DATE '{window.since.date()}'")
-        stored = stored.where(F.col("load_run") > moment(window.since))
-    return stored.select("line_id")
+def _census(draft: Draft) -> dict[str, list[int]]:
+    """Bring the census up to date. Folders never change, so each is read for it only once."""
+    known = draft.progress.get(_CENSUS, {})
+    if uncounted := draft.folders_of(FACT_SALES, lambda folder: folder not in known):
+        by_folder = draft.warehouse.scan(FACT_SALES, uncounted).groupBy(FOLDER)
+        counted = by_folder.agg(F.count("*"), F.min("line_id"), F.max("line_id")).collect()
+        known = known | {folder: figures for folder, *figures in counted}
+    draft.progress[_CENSUS] = {folder: known[folder] for folder in draft.folders_of(FACT_SALES)}
+    return draft.progress[_CENSUS]
+
+
+def _stored_near(draft: Draft, lines: DataFrame) -> DataFrame:
+    """The stored and cancelled sales in the id ranges of some lines; other folders stay shut."""
+    census = _census(draft)
+    ranges = id_ranges(lines, "line_id") if census or draft.has(VOIDED_SALES) else []
+    folders = [
+        folder
+        for folder, (_, first, last) in census.items()
+        if any(first <= greatest and least <= last for least, greatest in ranges)
+    ]
+    stored = draft.warehouse.scan(FACT_SALES, folders).drop(FOLDER).union(draft.read(VOIDED_SALES))
+    return stored.where(in_ranges("line_id", ranges)).select("line_id", "load_run")

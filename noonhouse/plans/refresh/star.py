@@ -3,7 +3,7 @@
 from typing import NamedTuple
 
 from noonhouse.functions.measures import AMOUNT
-from noonhouse.sources.feeds import CLIENT_RECORDS, ORDER_LINES, PRODUCT_RECORDS
+from noonhouse.sources.feeds import CLIENT_RECORDS, ORDER_HEADERS, ORDER_LINES, PRODUCT_RECORDS
 from noonhouse.sources.warehouse import Table
 
 # Members keep changed_at and record_id of their record, to be compared with late arrivals.
@@ -72,6 +72,12 @@ VOIDED_SALES = Table("voided_sales", FACT_SALES.columns)
 CLIENT_QUARANTINE = Table("client_quarantine", CLIENT_RECORDS.columns)
 PRODUCT_QUARANTINE = Table("product_quarantine", PRODUCT_RECORDS.columns)
 HELD_LINES = Table("held_lines", ORDER_LINES.columns)
+# What a sale takes from its header, and the headers that came before their order was due.
+SALE_HEADER = {
+    name: ORDER_HEADERS.columns[name]
+    for name in ("order_id", "client_id", "ordered_at", "received_at", "store_code")
+}
+EARLY_HEADERS = Table("early_headers", SALE_HEADER)
 
 STEP_LOG = Table(
     "step_log",

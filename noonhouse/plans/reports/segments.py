@@ -16,8 +16,8 @@ from noonhouse.sources.warehouse import Release
 GROUPS = ("segment", "product_type", "sale_year")
 
 
-def labelled_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All sales in the feeds with today's segment and product type, and their year.
+def _labelled_sides(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The feeds' lines with today's product type, and their headers with segment and year.
 
     The segment is looked up per order, before the join to the several times more numerous lines.
     """
@@ -25,7 +25,7 @@ def labelled_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     types = read_products(spark, source_dir, "product_type")
     headers = with_labels(ORDER_HEADERS.read(spark, source_dir), segments, "client_id")
     lines = with_labels(read_lines(spark, source_dir), types, "product_id")
-    return join_headers(lines, headers.withColumn("sale_year", F.year("ordered_at")))
+    return lines, headers.withColumn("sale_year", F.year("ordered_at"))
 
 
 def labelled_fact(release: Release) -> DataFrame:
@@ -48,14 +48,30 @@ def segment_totals(sales: DataFrame) -> DataFrame:
 
 def sales_by_segment_type_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main report: lines, orders, units and net sales by segment, product type and year."""
-    return segment_totals(labelled_sales(spark, source_dir))
+    lines, headers = _labelled_sides(spark, source_dir)
+    # With one row per order and type, no order is hot in the join, and orders are simply counted.
+    parts = lines.groupBy("order_id", "product_type").agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("units"),
+        F.sum(net_amount()).alias("net_amount"),
+    )
+    return (
+        parts.join(headers, "order_id")
+        .groupBy(*GROUPS)
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.count("*").alias("order_count"),
+            total("units", "bigint").alias("units"),
+            total("net_amount").alias("net_amount"),
+        )
+    )
 
 
 def sales_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales and distinct buyers by segment, type and year, with subtotals and a grand total."""
     # A rollup copies each row once per level, so lines are summed per buyer first.
     buyers = (
-        labelled_sales(spark, source_dir)
+        join_headers(*_labelled_sides(spark, source_dir))
         .groupBy(*GROUPS, "client_id")
         .agg(F.count("*").alias("line_count"), F.sum("net_amount").alias("net_amount"))
     )

@@ -2,16 +2,17 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import FIRST_RUN, run_after
 from noonhouse.operators.dimensions import UNKNOWN_KEY, new_members
 from noonhouse.operators.joins import lookup
 from noonhouse.operators.sales import as_fact_rows
+from noonhouse.plans.refresh.star import STEP_LOG
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import CLIENT_RECORDS, PRODUCT_RECORDS, Feed
-from noonhouse.sources.warehouse import Draft, Table
+from noonhouse.sources.warehouse import Draft, Table, Warehouse
 
 # Dimensions without attributes: each id's key and the run at which it became a member.
 CLIENT_MEMBERS = Table(
@@ -23,6 +24,17 @@ PRODUCT_MEMBERS = Table(
 )
 
 
+def unmaintained_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:
+    """A warehouse whose fact may be rebuilt. One that the refresh maintains is refused.
+
+    A rebuilt fact has keys of its own, which would not match the refresh's dimensions.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if warehouse.release().has(STEP_LOG):
+        raise ValueError(f"the daily refresh maintains {warehouse.root}; use upkeep or reload on it")
+    return warehouse
+
+
 def enrol_members(draft: Draft, source_dir: str) -> list[DataFrame]:
     """Key every client and product that has a record but no key, and return both tables."""
 

@@ -11,13 +11,14 @@ from noonhouse.functions.measures import total
 from noonhouse.operators.gates import require_same_rows
 from noonhouse.plans.inputs import read_sales
 from noonhouse.plans.refresh.star import FACT_SALES
-from noonhouse.plans.upkeep.backfill import unkeyed_fact
+from noonhouse.plans.upkeep.backfill import unkeyed_fact, unmaintained_warehouse
 from noonhouse.plans.upkeep.layout import BY_LOAD_MONTH
 from noonhouse.session import shuffle_partitions
 from noonhouse.sources.scratch import checkpointed
-from noonhouse.sources.warehouse import Warehouse, partition_of
+from noonhouse.sources.warehouse import ROWS_PER_FILE, Warehouse, partition_of
 
-ROWS_PER_FILE = 10_000_000
+# Rows are dealt by their hash, so files are planned a little short of the bound.
+_PLANNED_FILL = 0.99
 
 
 def file_inventory(fact: DataFrame) -> DataFrame:
@@ -43,9 +44,9 @@ def compact_fact(
 ) -> DataFrame:
     """Replace the daily folders from ``since`` up to ``before`` by monthly ones.
 
-    A month is left by day unless that at least halves its files. The new files are checked against
-    the old ones and then take their place in one release. Returns the lines and files that each
-    month had in daily folders.
+    No new file has more than ``rows_per_file`` rows. The new files are checked against the old
+    ones and then take their place in one release. Returns the lines and files that each month had
+    in daily folders.
     """
 
     def month_in_range(folder: str) -> date | None:
@@ -58,13 +59,13 @@ def compact_fact(
     candidates = warehouse.scan(FACT_SALES, draft.folders_of(FACT_SALES, month_in_range))
     inventory = checkpointed(file_inventory(candidates).select("load_month", "line_count", "files"))
     file_counts = {
-        month: needed
-        for month, line_count, files in inventory.collect()
-        if 2 * (needed := ceil(line_count / rows_per_file)) <= files
+        month: ceil(line_count / (rows_per_file * _PLANNED_FILL))
+        for month, line_count, _ in inventory.collect()
     }
     if file_counts:
         daily = draft.take_out_folders(FACT_SALES, lambda name: month_in_range(name) in file_counts)
-        monthly = draft.append(BY_LOAD_MONTH, _one_task_per_file(daily, file_counts), gather=False)
+        by_file = _one_task_per_file(daily, file_counts)
+        monthly = draft.append(BY_LOAD_MONTH, by_file, gather=False, rows_per_file=rows_per_file)
         require_same_rows(daily, monthly, list(FACT_SALES.columns))
         draft.publish()
     return inventory
@@ -87,7 +88,7 @@ def compact_fact_files(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store all sales by load date, compact them, and report each month's content and files."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = unmaintained_warehouse(spark, warehouse_dir)
     fact = unkeyed_fact(read_sales(spark, source_dir))
     # Hundreds of days are written at once: each task gets a few of them, or part of a large one.
     by_day = fact.repartitionByRange(shuffle_partitions(spark), "load_date", "line_id")

@@ -10,7 +10,7 @@ from noonhouse.operators.joins import in_id_range, lookup
 from noonhouse.operators.sales import apply_corrections
 from noonhouse.plans.inputs import read_sales
 from noonhouse.plans.refresh.star import FACT_SALES, VOIDED_SALES
-from noonhouse.plans.upkeep.backfill import unkeyed_fact
+from noonhouse.plans.upkeep.backfill import unkeyed_fact, unmaintained_warehouse
 from noonhouse.plans.upkeep.layout import BY_LOAD_MONTH, put_back
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import LINE_CORRECTIONS
@@ -64,7 +64,7 @@ def merge_line_corrections(
     first_cutoff: datetime = datetime(2016, 1, 1, 12),
 ) -> DataFrame:
     """Store all sales, merge the corrections in two batches, and return the remaining lines."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = unmaintained_warehouse(spark, warehouse_dir)
     with warehouse.draft() as draft:
         draft.replace(BY_LOAD_MONTH, unkeyed_fact(read_sales(spark, source_dir)))
     corrections = LINE_CORRECTIONS.read(spark, source_dir)

@@ -9,7 +9,12 @@ from noonhouse.operators.gates import require_same_rows
 from noonhouse.operators.joins import lookup, union_all
 from noonhouse.plans.inputs import read_sales
 from noonhouse.plans.refresh.star import FACT_SALES
-from noonhouse.plans.upkeep.backfill import enrol_members, keyed_as_loaded, unkeyed_fact
+from noonhouse.plans.upkeep.backfill import (
+    enrol_members,
+    keyed_as_loaded,
+    unkeyed_fact,
+    unmaintained_warehouse,
+)
 from noonhouse.plans.upkeep.layout import BY_LOAD_MONTH, put_back
 from noonhouse.sources.warehouse import Warehouse
 
@@ -70,7 +75,7 @@ def rekey_unknown_sales(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the fact as daily runs would have keyed it, repair it, and list the repairs."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = unmaintained_warehouse(spark, warehouse_dir)
     with warehouse.draft() as draft:
         clients, products = enrol_members(draft, source_dir)
         fact = unkeyed_fact(read_sales(spark, source_dir), FIRST_RUN)

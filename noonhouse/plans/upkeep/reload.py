@@ -1,19 +1,22 @@
 """Replacing a range of days in the stored fact from the current source."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noonhouse.functions.calendar import moment
+from noonhouse.functions.calendar import date_key, moment, noon_of
 from noonhouse.functions.measures import total
-from noonhouse.operators.joins import absent_rows
+from noonhouse.operators.joins import in_id_range, lookup, where_not_exists
 from noonhouse.operators.sales import distinct_lines, join_headers
-from noonhouse.plans.refresh.star import FACT_SALES, VOIDED_SALES
-from noonhouse.plans.upkeep.backfill import unkeyed_fact
+from noonhouse.plans.refresh.star import FACT_SALES, HELD_LINES, SALE_HEADER, VOIDED_SALES
+from noonhouse.plans.upkeep.backfill import unkeyed_fact, unmaintained_warehouse
 from noonhouse.plans.upkeep.layout import BY_DUE_MONTH, put_back
 from noonhouse.sources.feeds import LINE_CORRECTIONS, ORDER_HEADERS, ORDER_LINES
-from noonhouse.sources.warehouse import Warehouse
+from noonhouse.sources.scratch import written
+from noonhouse.sources.warehouse import Warehouse, partition_of
+
+_DAY = timedelta(days=1)
 
 
 def due_between(first_day: date, last_day: date, due: str = "due_run") -> Column:
@@ -21,19 +24,48 @@ def due_between(first_day: date, last_day: date, due: str = "due_run") -> Column
     return F.expr(f"date({due}) >= DATE '{first_day}' AND date({due}) <= DATE '{last_day}'")
 
 
+def due_orders(
+    lines: DataFrame, headers: DataFrame, first_day: date, last_day: date
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct lines and the headers of the orders that are due on some days.
+
+    Lines of other orders are skipped by their row groups, or dropped before copies are sought.
+    """
+    start, end = (noon_of(F.lit(day)) for day in (first_day - _DAY, last_day))
+    is_due = (F.col("ordered_at") >= start) & (F.col("ordered_at") < end)
+    headers = written(headers.where(is_due).select(*SALE_HEADER))
+    near = lines.where(in_id_range(headers, "order_id"))
+    return distinct_lines(lookup(near, headers, "order_id", "left_semi")), headers
+
+
 def reload_days(warehouse: Warehouse, fact: DataFrame, first_day: date, last_day: date) -> None:
     """Make the stored sales due on the given days equal those of ``fact``, in one release.
 
-    A day for which ``fact`` has nothing ends up empty. Folders without a sale of these days
-    keep their files; in the others, the remaining days are copied as they are. Sales that a
-    merged correction has cancelled stay cancelled.
+    A day for which ``fact`` has nothing ends up empty. Folders without a sale of these days keep
+    their files, and are not opened if their name tells; in the others, the remaining days are
+    copied as they are. Sales that a merged correction has cancelled stay cancelled, those that
+    ``fact`` marks as ``voided`` join them, and no reloaded line is held back any longer.
     """
-    in_range = due_between(first_day, last_day)
+    eve = first_day - _DAY
+    sold = F.col("date_key").between(date_key(F.lit(eve)), date_key(F.lit(last_day)))
+    in_range = sold & due_between(first_day, last_day)
+
+    def may_hold_range(folder: str) -> bool:
+        column, value = partition_of(folder)
+        if column == BY_DUE_MONTH.partition:
+            return first_day.replace(day=1) <= date.fromisoformat(value) <= last_day
+        # No sale is loaded before the day on which it was made.
+        return date.fromisoformat(value) >= (eve if column == "load_date" else eve.replace(day=1))
+
     with warehouse.draft() as draft:
-        touched = draft.take_out(FACT_SALES, lambda stored: stored.where(in_range))
-        reloaded = fact.where(in_range).selectExpr(*FACT_SALES.columns)
-        reloaded = reloaded.join(draft.read(VOIDED_SALES), "line_id", "left_anti")
-        put_back(draft, touched.where(~in_range).unionByName(reloaded))
+        touched = draft.take_out(FACT_SALES, lambda stored: stored.where(in_range), may_hold_range)
+        reloaded = fact.where(in_range).join(draft.read(VOIDED_SALES), "line_id", "left_anti")
+        if draft.has(HELD_LINES):
+            draft.replace(HELD_LINES, draft.read(HELD_LINES).join(reloaded, "line_id", "left_anti"))
+        if "voided" in fact.columns:
+            draft.append(VOIDED_SALES, reloaded.where("voided"))
+            reloaded = reloaded.where("NOT voided")
+        put_back(draft, touched.where(~in_range).unionByName(reloaded.select(*FACT_SALES.columns)))
 
 
 def reload_fact_days(
@@ -48,7 +80,7 @@ def reload_fact_days(
 
     Returns every day's stored rows before and after.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = unmaintained_warehouse(spark, warehouse_dir)
     lines, headers = ORDER_LINES.read(spark, source_dir), ORDER_HEADERS.read(spark, source_dir)
     early = F.col("received_at") < moment(first_cutoff)
     early_lines = distinct_lines(lines.where(early))
@@ -57,8 +89,9 @@ def reload_fact_days(
         before = draft.replace(BY_DUE_MONTH, first_load)
 
     voids = LINE_CORRECTIONS.read(spark, source_dir).where("voided")
-    live_lines = absent_rows(voids.select("line_id").distinct(), lines, "line_id")
-    current = unkeyed_fact(join_headers(live_lines, headers))
+    due_lines, due_headers = due_orders(lines, headers, first_day, last_day)
+    live_lines = where_not_exists(due_lines, voids, "line_id")
+    current = written(unkeyed_fact(join_headers(live_lines, due_headers)).select(*FACT_SALES.columns))
     reload_days(warehouse, current, first_day, last_day)
     reload_days(warehouse, current, first_day, last_day)
 

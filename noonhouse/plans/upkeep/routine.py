@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonhouse.operators.increments import LoadWindow, advance_window, last_run
-from noonhouse.operators.sales import apply_corrections, as_fact_rows, distinct_lines, keyed_sales
+from noonhouse.operators.sales import apply_corrections, as_fact_rows, keyed_sales
 from noonhouse.plans.refresh.daily import refreshed_until, run_refresh
-from noonhouse.plans.refresh.sales import earliest_load_run, read_arrivals
-from noonhouse.plans.refresh.star import DIM_CLIENT, DIM_PRODUCT, FACT_SALES
+from noonhouse.plans.refresh.sales import earliest_load_run
+from noonhouse.plans.refresh.star import DIM_CLIENT, DIM_PRODUCT, FACT_SALES, STEP_LOG
 from noonhouse.plans.reports.segments import labelled_fact, segment_totals
 from noonhouse.plans.upkeep.compaction import compact_fact
 from noonhouse.plans.upkeep.corrections import merge_corrections
 from noonhouse.plans.upkeep.rekey import repair_unknown_keys
-from noonhouse.plans.upkeep.reload import due_between, reload_days
+from noonhouse.plans.upkeep.reload import due_orders, reload_days
 from noonhouse.sources.feeds import LINE_CORRECTIONS
 from noonhouse.sources.scratch import written
 from noonhouse.sources.warehouse import Warehouse
@@ -30,10 +30,9 @@ def run_upkeep(warehouse: Warehouse, source_dir: str) -> None:
     window = advance_window(release.progress, "upkeep", refreshed_until(release))
     merge_corrections(warehouse, window.received(LINE_CORRECTIONS.read(release.spark, source_dir)))
     repair_unknown_keys(warehouse, release.read(DIM_CLIENT), release.read(DIM_PRODUCT))
-    since, before = (day.replace(day=1) for day in window.days)
-    if since < before:
-        compact_fact(warehouse, since, before)
+    compact_fact(warehouse, before=window.until.date().replace(day=1))
     with warehouse.draft() as draft:
+        draft.fold_log(STEP_LOG)
         advance_window(draft.progress, "upkeep", window.until)
 
 
@@ -46,15 +45,14 @@ def reload_from_source(
     """
     spark, release = warehouse.spark, warehouse.release()
     seen = LoadWindow(None, refreshed_until(release))
-    lines, headers = read_arrivals(spark, source_dir, seen)
-    dimensions = release.read(DIM_CLIENT), release.read(DIM_PRODUCT)
-    sales = keyed_sales(distinct_lines(lines), headers, *dimensions)
-    fact = as_fact_rows(sales, earliest_load_run(seen))
-    fact = written(fact.where(due_between(first_day, last_day)).select(*FACT_SALES.columns))
+    feeds = (seen.received(feed.read(spark, source_dir)) for feed in (ORDER_LINES, ORDER_HEADERS))
+    lines, headers = due_orders(*feeds, first_day, last_day)
+    sales = keyed_sales(lines, headers, release.read(DIM_CLIENT), release.read(DIM_PRODUCT))
+    fact = written(as_fact_rows(sales, earliest_load_run(seen)).select(*FACT_SALES.columns))
     merged = LoadWindow(None, last_run(release.progress, "upkeep") or datetime.min)
     corrections = merged.received(LINE_CORRECTIONS.read(spark, source_dir))
     corrected = apply_corrections(fact.withColumn("voided", F.lit(False)), corrections)
-    reload_days(warehouse, corrected.where("NOT voided"), first_day, last_day)
+    reload_days(warehouse, written(corrected), first_day, last_day)
 
 
 def sales_from_maintained_star(

@@ -13,6 +13,7 @@ from noonhouse.operators.joins import in_id_range
 from noonhouse.operators.sales import distinct_lines, join_headers, without_header
 from noonhouse.plans.refresh.daily import DEFAULT_RUNS
 from noonhouse.plans.refresh.sales import read_arrivals
+from noonhouse.plans.refresh.star import SALE_HEADER
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import ORDER_LINES
 from noonhouse.sources.scratch import checkpointed
@@ -33,6 +34,7 @@ MONTHLY_SUMMARY = Table(
 # Distinct counts do not add up, so the summary remembers which orders it has counted.
 COUNTED_ORDERS = Table("monthly_summary_orders", {"order_id": "bigint"})
 UNCOUNTED_LINES = Table("monthly_summary_held_lines", ORDER_LINES.columns)
+UNCOUNTED_HEADERS = Table("monthly_summary_early_headers", SALE_HEADER)
 
 
 def update_monthly_summary(warehouse: Warehouse, source_dir: str, run_ts: datetime) -> None:
@@ -44,7 +46,8 @@ def update_monthly_summary(warehouse: Warehouse, source_dir: str, run_ts: dateti
     if last_run(draft.progress, MONTHLY_SUMMARY.name) == run_ts:
         return
     window = advance_window(draft.progress, MONTHLY_SUMMARY.name, run_ts)
-    lines, headers = read_arrivals(draft.spark, source_dir, window, draft.read(UNCOUNTED_LINES))
+    new_lines, headers = read_arrivals(draft, source_dir, window, UNCOUNTED_HEADERS)
+    lines = new_lines.unionByName(draft.read(UNCOUNTED_LINES))
     side_by_side(
         warehouse.spark,
         lambda: _add_sales(draft, join_headers(distinct_lines(lines), headers), run_ts),

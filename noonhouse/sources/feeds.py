@@ -9,6 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A stream cuts a large delivery into batches of this size, each published on its own.
+MAX_BATCH_BYTES = 256 << 30
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -34,6 +37,7 @@ class Feed(Schema):
         """The rows of files as they land anywhere below ``<landing_dir>/<name>``."""
         # By default Spark ignores a file that was written a week before the newest it has seen.
         reader = spark.readStream.schema(self.ddl).option("maxFileAge", "36500d")
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         return reader.parquet(f"{landing_dir}/{self.name}", recursiveFileLookup=True)
 
 
@@ -190,6 +194,11 @@ STEP_OUTCOMES = Feed(
     },
 )
 
+# The same for a trial server, on which revised jobs are tried before they replace the live ones.
+TRIAL_JOBS = Feed("trial_jobs", JOB_DEFINITIONS.columns)
+TRIAL_STEPS = Feed("trial_steps", JOB_STEPS.columns)
+TRIAL_OUTCOMES = Feed("trial_outcomes", STEP_OUTCOMES.columns)
+
 # Full snapshots, for sources that keep no change feed.
 CUSTOMER = Feed(
     "customer",

@@ -22,12 +22,14 @@ from noonhouse.sources.feeds import Schema
 from noonhouse.sources.files import Folder
 from noonhouse.sources.scratch import new_folder
 
-MAX_ROWS_PER_FILE = 20_000_000
+ROWS_PER_FILE = 10_000_000
+# The column in which a scan gives the name of each row's folder.
+FOLDER = "_folder"
 
 # Enough that two days or months rarely share a bucket; Spark merges and splits them by size.
 _GATHER_BUCKETS = 1024
 _RELEASES = "_releases"
-_FOLDER = "_folder"
+_ENTRIES = "entries.json"
 
 
 class PublishConflict(RuntimeError):
@@ -139,10 +141,10 @@ class Warehouse:
             paths, table.file_format, f"{table.ddl}, write string", basePath=base
         )
         subfolder = f" || '/{partition}=' || string({partition})" if partition else ""
-        return rows.selectExpr(*table.columns, f"'write=' || write{subfolder} AS {_FOLDER}")
+        return rows.selectExpr(*table.columns, f"'write=' || write{subfolder} AS {FOLDER}")
 
     def _no_rows(self, table: Table) -> DataFrame:
-        columns = {**table.columns, _FOLDER: "string"}
+        columns = {**table.columns, FOLDER: "string"}
         nulls = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items()]
         return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
@@ -171,7 +173,7 @@ class Release:
 
     def read(self, table: Table) -> DataFrame:
         """A table with its declared schema; empty if it has not been written yet."""
-        return self.warehouse.scan(table, self.folders_of(table)).drop(_FOLDER)
+        return self.warehouse.scan(table, self.folders_of(table)).drop(FOLDER)
 
 
 class Draft(Release):
@@ -187,7 +189,9 @@ class Draft(Release):
         if error_type is None:
             self.publish()
 
-    def append(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
+    def append(
+        self, table: Table, rows: DataFrame, gather: bool = True, rows_per_file: int = ROWS_PER_FILE
+    ) -> DataFrame:
         """Add rows to a table and return them as read back from the new files.
 
         ``gather`` first brings each partition's rows together, splitting large partitions, so
@@ -201,7 +205,7 @@ class Draft(Release):
         rows = rows.selectExpr(*columns)
         if table.partition and gather:
             rows = rows.hint("rebalance", _GATHER_BUCKETS, table.partition)
-        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(
             f"{self.warehouse.root}/{table.name}/{write}", partitionBy=table.partition
         )
         folders = [write]
@@ -209,7 +213,7 @@ class Draft(Release):
             partitions = self.warehouse.files.names(f"{table.name}/{write}")
             folders = [f"{write}/{partition}" for partition in partitions]
         self._add(table, folders)
-        return self.warehouse.scan(table, folders).drop(_FOLDER)
+        return self.warehouse.scan(table, folders).drop(FOLDER)
 
     def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
         """Make the rows the whole table and return them as read back."""
@@ -220,17 +224,30 @@ class Draft(Release):
         """Add a few entries to a table of JSON lines, which takes no Spark job."""
         write = _new_write()
         lines = "".join(json.dumps(entry, default=str) + "\n" for entry in entries)
-        self.warehouse.files.write_text(f"{table.name}/{write}/entries.json", lines)
+        self.warehouse.files.write_text(f"{table.name}/{write}/{_ENTRIES}", lines)
         self._add(table, [write])
 
-    def take_out(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def fold_log(self, table: Table) -> None:
+        """Join the entries of a log in one file, so that releases do not list ever more folders."""
+        files, write = self.warehouse.files, _new_write()
+        parts = [f"{table.name}/{folder}/{_ENTRIES}" for folder in self.folders_of(table)]
+        files.write_text(f"{table.name}/{write}/{_ENTRIES}", "".join(map(files.read_text, parts)))
+        self.folders[table.name] = [write]
+
+    def take_out(
+        self,
+        table: Table,
+        select: Callable[[DataFrame], DataFrame],
+        among: Callable[[str], bool] | None = None,
+    ) -> DataFrame:
         """Unlist the folders in which ``select`` keeps a row, and return all their rows.
 
-        This is how rows are updated or deleted: append what should stay of the result. All
-        other folders are carried over unread. Only folder names are collected.
+        This is how rows are updated or deleted: append what should stay of the result. All other
+        folders are carried over, and those that ``among`` rules out by name are not even opened.
+        Only folder names are collected.
         """
-        rows = self.warehouse.scan(table, self.folders_of(table))
-        touched = {folder for (folder,) in select(rows).select(_FOLDER).distinct().collect()}
+        rows = self.warehouse.scan(table, self.folders_of(table, among))
+        touched = {folder for (folder,) in select(rows).select(FOLDER).distinct().collect()}
         return self.take_out_folders(table, lambda folder: folder in touched)
 
     def take_out_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -243,7 +260,7 @@ class Draft(Release):
         """Unlist folders by name and return their rows."""
         taken = self.folders_of(table, chosen)
         self.folders[table.name] = self.folders_of(table, lambda folder: not chosen(folder))
-        return self.warehouse.scan(table, taken).drop(_FOLDER)
+        return self.warehouse.scan(table, taken).drop(FOLDER)
 
     def publish(self) -> None:
         """Make every change of this draft visible at once."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from noonhouse.functions.text import clean_label
 from noonhouse.operators.changes import latest_records
-from noonhouse.operators.dimensions import upsert
+from noonhouse.operators.dimensions import brings_news, upsert
 from noonhouse.plans.refresh.dimensions import quarantine_records
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import CLIENT_RECORDS
@@ -33,6 +33,8 @@ def upsert_client_files(warehouse: Warehouse, landing_dir: str) -> None:
     """Merge the new client files. A record only replaces one that is earlier in the feed."""
 
     def merge_members(draft: Draft, batch: DataFrame) -> None:
+        if not brings_news(draft.read(LIVE_CLIENTS), batch, "client_id"):
+            return
         incoming = latest_records(batch, "client_id", "removed", "segment", "acct_balance")
         incoming = incoming.withColumn("segment", clean_label("segment"))
         merged = upsert(draft.read(LIVE_CLIENTS), incoming, "client_id", "client_key")

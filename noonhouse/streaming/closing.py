@@ -1,67 +1,99 @@
-"""Closing the books on each run: control totals that are written once and never change."""
+"""Closing the books on each run: control totals that never change once their run is closed.
 
+Every distinct line is accounted for: in a closed run, in one that is still open, or among the
+late lines. Totals and the ids seen so far are stored tables, so executors keep no state.
+"""
+
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noonhouse.functions.calendar import as_event_time, as_wall_clock
+from noonhouse.functions.calendar import moment, run_after
 from noonhouse.functions.measures import AMOUNT, net_amount, total
+from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import ORDER_LINES
-from noonhouse.sources.warehouse import Draft, Table, Warehouse
-from noonhouse.streaming.batches import process_available
+from noonhouse.sources.warehouse import Draft, Release, Table, Warehouse
+from noonhouse.streaming.batches import process_available, unseen_lines
 from noonhouse.streaming.replay import replay
 
-CLOSED_RUNS = Table(
-    "closed_run_deliveries",
-    {
-        "run_ts": "timestamp_ntz",
-        "line_count": "bigint",
-        "repeated_rows": "bigint",
-        "net_amount": AMOUNT,
-    },
+RUN_DELIVERIES = Table(
+    "run_deliveries",
+    {"run_ts": "timestamp_ntz", "line_count": "bigint", "row_count": "bigint", "net_amount": AMOUNT},
+)
+# Each line once. The late ones, which came after their run was closed, have folders of their own.
+DELIVERY_LEDGER = Table(
+    "delivery_ledger",
+    {"line_id": "bigint", "run_ts": "timestamp_ntz", "net_amount": AMOUNT, "late": "boolean"},
+    partition="late",
 )
+_CLOSED_UNTIL = "runs_closed_until"
 
 
 def close_runs(
-    warehouse: Warehouse,
-    landing_dir: str,
-    disorder: str = "1 hour",
-    state_partitions: int | None = None,
+    warehouse: Warehouse, landing_dir: str, disorder: timedelta = timedelta(hours=1)
 ) -> None:
-    """Append the totals of the lines received for each run that the feed has moved past.
+    """Add the new line files to the totals of the noon-to-noon runs in which they were received.
 
-    Files must land in the order of ``received_at``, give or take ``disorder``. The watermark then
-    closes each noon-to-noon window once, and frees the state that recognised its repeats.
+    A run is closed after the batch with which the feed has moved ``disorder`` past it.
     """
-    run_window = F.window("received", "1 day", startTime="12 hours")
-    totals = (
-        ORDER_LINES.stream(warehouse.spark, landing_dir)
-        .withColumn("received", as_event_time("received_at"))
-        .withWatermark("received", disorder)
-        # Unlike dropDuplicates, an aggregate merges the copies of a line before the shuffle.
-        .groupBy(run_window, "line_id")
-        .agg(F.count("*").alias("copies"), F.max(net_amount()).alias("net_amount"))
-        .groupBy("window")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.expr("sum(copies - 1) AS repeated_rows"),
-            total("net_amount").alias("net_amount"),
-        )
-        .withColumn("run_ts", as_wall_clock("window.end"))
+    stream = ORDER_LINES.stream(warehouse.spark, landing_dir)
+    process_available(stream, warehouse, "run_deliveries", partial(_count_batch, disorder=disorder))
+
+
+def _closed_until(release: Release) -> datetime:
+    return datetime.fromisoformat(release.progress.get(_CLOSED_UNTIL, datetime.min.isoformat()))
+
+
+def _is_closed(release: Release) -> Column:
+    return F.col("run_ts") <= moment(_closed_until(release))
+
+
+def _count_batch(draft: Draft, batch: DataFrame, disorder: timedelta) -> None:
+    rows = batch.select(
+        "line_id", run_after("received_at").alias("run_ts"), net_amount().alias("net_amount")
+    ).withColumn("late", _is_closed(draft))
+    unseen = unseen_lines(rows, draft.read(DELIVERY_LEDGER))
+    entered, (newest,) = side_by_side(
+        draft.spark,
+        lambda: draft.append(DELIVERY_LEDGER, unseen, gather=False),
+        batch.selectExpr("max(received_at)").first,
     )
+    figures = (
+        draft.read(RUN_DELIVERIES)
+        .union(entered.where("NOT late").selectExpr("run_ts", "1", "0", "net_amount"))
+        .union(rows.where("NOT late").selectExpr("run_ts", "0", "1", "NULL"))
+    )
+    counts = (F.sum(name).alias(name) for name in ("line_count", "row_count"))
+    totals = figures.groupBy("run_ts").agg(*counts, total("net_amount").alias("net_amount"))
+    draft.replace(RUN_DELIVERIES, totals)
+    if newest and newest - _closed_until(draft) > disorder:
+        draft.progress[_CLOSED_UNTIL] = (newest - disorder).isoformat()
 
-    def merge(draft: Draft, batch: DataFrame) -> None:
-        draft.append(CLOSED_RUNS, batch)
 
-    process_available(totals, warehouse, "closed_runs", merge, "append", state_partitions)
+def run_deliveries(release: Release) -> DataFrame:
+    """Each run's totals, whether they are final, and the lines that came too late for them."""
+    late = release.read(DELIVERY_LEDGER).where("late").groupBy("run_ts").count()
+    return (
+        release.read(RUN_DELIVERIES)
+        .join(late, "run_ts", "full")
+        .fillna(0)
+        .select(
+            "run_ts",
+            _is_closed(release).alias("closed"),
+            "line_count",
+            F.expr("row_count - line_count AS repeated_rows"),
+            "net_amount",
+            F.col("count").alias("late_lines"),
+        )
+    )
 
 
 def stream_closed_run_deliveries(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Replay the order lines through the closing job and return the totals of the closed runs."""
+    """Replay the order lines through the closing job and return the totals of all runs."""
     warehouse = Warehouse(spark, warehouse_dir)
-    job = partial(close_runs, warehouse, state_partitions=spark.sparkContext.defaultParallelism)
-    replay(spark, source_dir, [ORDER_LINES], job)
-    return warehouse.read(CLOSED_RUNS)
+    replay(spark, source_dir, [ORDER_LINES], partial(close_runs, warehouse))
+    return run_deliveries(warehouse.release())

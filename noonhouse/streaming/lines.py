@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from noonhouse.functions.calendar import run_after
 from noonhouse.operators.joins import in_id_range, union_all, where_exists
 from noonhouse.operators.sales import as_fact_rows, keyed_sales, with_member_ids, without_header
-from noonhouse.plans.refresh.star import FACT_SALES
+from noonhouse.plans.refresh.star import FACT_SALES, SALE_HEADER
 from noonhouse.plans.upkeep.backfill import enrol_members
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import ORDER_HEADERS, ORDER_LINES
+from noonhouse.sources.scratch import written
 from noonhouse.sources.warehouse import Draft, Table, Warehouse
 from noonhouse.streaming.batches import process_available, unseen_lines
 from noonhouse.streaming.replay import replay
@@ -41,12 +42,12 @@ def load_line_files(
     def merge(draft: Draft, batch: DataFrame) -> None:
         quarantined = draft.read(LINES_WITHOUT_HEADER)
         lines = unseen_lines(batch, draft.read(STREAMED_SALES), waiting=quarantined)
-        # Only the headers that these lines can match are keyed and joined.
-        near = in_id_range(batch, "order_id")
-        awaited = where_exists(headers.where(~near), quarantined, "order_id")
-        candidates = headers.where(near).unionByName(awaited)
+        offered = batch.unionByName(quarantined)
+        # Only the headers that these lines can match are read, once for both writes.
+        near = headers.where(in_id_range(offered, "order_id")).select(*SALE_HEADER)
+        candidates = written(where_exists(near, offered, "order_id"))
         sales = keyed_sales(lines, candidates, clients, products)
-        orphans = without_header(batch.unionByName(quarantined), candidates)
+        orphans = without_header(offered, candidates)
         side_by_side(
             draft.spark,
             lambda: draft.append(STREAMED_SALES, as_fact_rows(sales, run_after("ready_at"))),
