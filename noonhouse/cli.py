@@ -8,7 +8,9 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from noonhouse.catalog import find_query
+from noonhouse.plans.intake.tills import TILLS
 from noonhouse.plans.quality.loads import reconcile_stored_fact
+from noonhouse.plans.refresh.attempts import audit_attempts
 from noonhouse.plans.refresh.daily import BACKFILL_STEPS, STEPS, RefreshFailed, run_refresh
 from noonhouse.plans.refresh.star import STEP_LOG
 from noonhouse.plans.reports.segments import GROUPS, labelled_fact, segment_totals
@@ -26,6 +28,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """update clients, products and sales, in that order"""
     run_ts = options.run_ts or latest_noon(datetime.now())
     steps = BACKFILL_STEPS if options.backfill else STEPS
+    steps = (*steps, TILLS) if options.tills else steps
     log = run_refresh(spark, options.source, options.warehouse, run_ts, steps, options.rescan)
     return log.orderBy("step_id")
 
@@ -63,6 +66,12 @@ def _log(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return log.orderBy(log.attempt.desc(), "step_id")
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """show how each attempt ended and how fresh it left the fact, latest first"""
+    log = Warehouse(spark, options.warehouse).read(STEP_LOG)
+    return audit_attempts(log).orderBy("attempt", ascending=False)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """run a query on the feeds"""
     return options.name(spark, options.source)
@@ -83,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-ts", type=datetime.fromisoformat, help="default: the latest noon")
     refresh.add_argument("--rescan", action="store_true", help="read the feeds from their start")
     refresh.add_argument("--backfill", action="store_true", help="store a history day by day")
+    refresh.add_argument("--tills", action="store_true", help="also load the tills' day files")
     add(_upkeep, "source", "warehouse")
     add(_reload, "source", "warehouse").add_argument(
         "--days", nargs=2, type=date.fromisoformat, required=True, metavar=("FIRST", "LAST")
@@ -91,7 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     query = add(_query, "source")
     query.add_argument("name", type=find_query)
     reconcile = add(_reconcile, "source", "warehouse")
-    for command in (refresh, query, reconcile, add(_report, "warehouse"), add(_log, "warehouse")):
+    readers = [add(reader, "warehouse") for reader in (_report, _log, _audit)]
+    for command in (refresh, query, reconcile, *readers):
         command.add_argument("--rows", type=int, default=40, help="how many rows to print")
         command.add_argument("--output", metavar="FOLDER", help="write all rows to a new folder")
     return parser

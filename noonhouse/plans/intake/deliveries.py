@@ -10,7 +10,7 @@ from noonhouse.operators.joins import lookup
 from noonhouse.plans.intake.parsing import IS_DATA_LINE
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import TILL_EXPORTS
-from noonhouse.sources.warehouse import Table, Warehouse
+from noonhouse.sources.warehouse import Draft, Table, Warehouse
 
 DELIVERY = ["file_name", "received_at"]
 # A file's last line states its number of data lines.
@@ -27,7 +27,7 @@ MANIFEST = Table(
     },
 )
 DELIVERED_LINES = Table("delivered_lines", TILL_EXPORTS.columns)
-INCOMPLETE_DELIVERIES = Table("incomplete_deliveries", TILL_EXPORTS.columns)
+INCOMPLETE_DELIVERIES = Table("incomplete_deliveries", {**TILL_EXPORTS.columns, "reason": "string"})
 
 
 def judge_deliveries(export_lines: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -60,20 +60,27 @@ def judge_deliveries(export_lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return judged.drop("first_whole_at")
 
 
-def take_in_deliveries(warehouse: Warehouse, export_lines: DataFrame) -> None:
-    """Extend the manifest, the staged lines and the quarantine together, in one release."""
-    with warehouse.draft() as draft:
-        entries = draft.append(MANIFEST, judge_deliveries(export_lines, draft.read(MANIFEST)))
+def stage_deliveries(draft: Draft, export_lines: DataFrame) -> None:
+    """Extend a draft's manifest, staged lines and quarantine by the new deliveries."""
+    entries = draft.append(MANIFEST, judge_deliveries(export_lines, draft.read(MANIFEST)))
 
-        def lines_of(status: str) -> DataFrame:
-            chosen = entries.where(F.col("status") == status)
-            return lookup(export_lines, chosen, DELIVERY, "left_semi")
+    def lines_of(status: str) -> DataFrame:
+        return lookup(export_lines, entries.where(F.col("status") == status), DELIVERY, "inner")
 
-        side_by_side(
-            warehouse.spark,
-            lambda: draft.append(DELIVERED_LINES, lines_of("loaded").where(IS_DATA_LINE)),
-            lambda: draft.append(INCOMPLETE_DELIVERIES, lines_of("incomplete")),
-        )
+    reason = F.expr("if(declared_lines IS NULL, 'no trailer', 'wrong line count')")
+    side_by_side(
+        draft.spark,
+        lambda: draft.append(DELIVERED_LINES, lines_of("loaded").where(IS_DATA_LINE)),
+        lambda: draft.append(
+            INCOMPLETE_DELIVERIES, lines_of("incomplete").withColumn("reason", reason)
+        ),
+    )
+
+
+def take_in_deliveries(warehouse: Warehouse, export_lines: DataFrame) -> None:
+    """Stage the new deliveries, in one release."""
+    with warehouse.draft() as draft:
+        stage_deliveries(draft, export_lines)
 
 
 def load_export_files_once(

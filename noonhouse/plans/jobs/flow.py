@@ -11,7 +11,14 @@ from noonhouse.operators.joins import lookup
 from noonhouse.operators.ordered import following, position, scan
 from noonhouse.plans.jobs.registration import GO_TO_NEXT_STEP, QUIT_WITH_FAILURE, QUIT_WITH_SUCCESS
 from noonhouse.plans.jobs.runs import RUN, logged_steps
-from noonhouse.sources.feeds import JOB_DEFINITIONS, JOB_STEPS, STEP_OUTCOMES
+from noonhouse.sources.feeds import (
+    JOB_DEFINITIONS,
+    JOB_STEPS,
+    STEP_OUTCOMES,
+    TRIAL_JOBS,
+    TRIAL_OUTCOMES,
+    TRIAL_STEPS,
+)
 
 
 def step_plans(jobs: DataFrame, steps: DataFrame) -> DataFrame:
@@ -30,15 +37,17 @@ def step_plans(jobs: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def trace_runs(outcomes: DataFrame, jobs: DataFrame, steps: DataFrame) -> DataFrame:
-    """Where the path of each run of a known job ends, and how many logged steps lie off it.
+    """Where the path of each run of a known job ends, and which logged steps lie off it.
 
     ``outcome`` is succeeded or failed if an action says so; unfinished if the next step is not in
-    the log; undefined if the definition gives no way on; not_started without the start step.
+    the log; undefined if the definition lacks the start step or gives no way on; not_started if
+    the start step is not in the log. ``off_path_steps`` lists step ids in order, with commas.
     No run is walked step by step: its path ends at the least step that does not lead on.
     """
-    logged = logged_steps(lookup(outcomes, jobs, "job_id", "left_semi"))
+    logged = lookup(logged_steps(outcomes), jobs.select("job_id", "start_step_id"), "job_id", "inner")
     successors = logged.selectExpr(*RUN, "step_id AS next_step", "true AS next_is_logged")
-    planned = lookup(logged, step_plans(jobs, steps), ["job_id", "step_id"])
+    planned = lookup(logged, step_plans(jobs, steps).drop("start_step_id"), ["job_id", "step_id"])
+    planned = planned.withColumn("place", F.expr("if(step_id = start_step_id, 1, place)"))
     ending = f"""CASE if(failed, on_fail_action, on_success_action)
         WHEN {QUIT_WITH_SUCCESS} THEN 'succeeded'
         WHEN {QUIT_WITH_FAILURE} THEN 'failed'
@@ -53,17 +62,19 @@ def trace_runs(outcomes: DataFrame, jobs: DataFrame, steps: DataFrame) -> DataFr
         .withColumn("ending", F.expr(f"if(place IS NULL, NULL, {ending})"))
         .groupBy(*RUN)
         .agg(
-            F.expr("count(*) AS steps_logged"),
+            F.expr("sort_array(collect_list(struct(step_id, place))) AS steps"),
             F.expr("bool_or(step_id = start_step_id) AS started"),
             F.expr("min((place, step_id, ending)) FILTER (WHERE ending IS NOT NULL) AS first_end"),
         )
     )
+    off_path = "filter(steps, step -> (step.place <= stop.place) IS NOT TRUE).step_id"
     return runs.withColumn("stop", F.expr("if(started, first_end, NULL)")).selectExpr(
         *RUN,
         "coalesce(stop.ending, 'not_started') AS outcome",
         "stop.step_id AS last_step",
         "coalesce(stop.place, 0) AS steps_on_path",
-        "steps_logged - steps_on_path AS steps_off_path",
+        "size(steps) - steps_on_path AS steps_off_path",
+        f"array_join(CAST({off_path} AS array<string>), ',') AS off_path_steps",
     )
 
 
@@ -71,3 +82,9 @@ def trace_step_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """The result of every run by its job's own start step and step actions."""
     feeds = (STEP_OUTCOMES, JOB_DEFINITIONS, JOB_STEPS)
     return trace_runs(*(feed.read(spark, source_dir) for feed in feeds))
+
+
+def trace_trial_step_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same for the trial server, to see that revised jobs run as defined before they go live."""
+    feeds = (TRIAL_OUTCOMES, TRIAL_JOBS, TRIAL_STEPS)
+    return trace_runs(*(feed.read(spark, source_dir) for feed in feeds))

@@ -83,7 +83,8 @@ def validate_jobs(jobs: DataFrame, steps: DataFrame, schedules: DataFrame) -> Da
 def register_jobs(warehouse: Warehouse, source_dir: str) -> None:
     """Add the sound submitted jobs to the catalogue and list the others, in one release.
 
-    Jobs that are registered already are left alone; those refused earlier are judged again.
+    Those refused earlier are judged again. Registered ones are left alone: ``revise_jobs`` in
+    ``plans.jobs.revisions`` replaces them.
     """
     spark = warehouse.spark
     steps, schedules = JOB_STEPS.read(spark, source_dir), JOB_SCHEDULES.read(spark, source_dir)

@@ -1,6 +1,8 @@
 """What the step log says about runs. A run is the rows that share a job and a ``run_ts``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import seconds_between
@@ -14,12 +16,14 @@ from noonhouse.sources.scratch import checkpointed
 RUN = ["job_id", "run_ts"]
 # A logged step failed if either of its codes is set and not 0.
 FAILED = "coalesce(error_number <> 0 OR return_code <> 0, false)"
+# A failure ends a run, so whatever is logged for a later step does not count.
+EXECUTED = "first_failed_step IS NULL OR step_id <= first_failed_step"
 SALES_STEP = 3
 
 
-def logged_steps(outcomes: DataFrame) -> DataFrame:
+def logged_steps(outcomes: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
     """One row per run and step: whether any of its rows ``failed``, and when it was active."""
-    return outcomes.groupBy(*RUN, "step_id").agg(
+    return outcomes.groupBy(*run, "step_id").agg(
         F.expr(f"bool_or({FAILED}) AS failed"),
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
@@ -27,18 +31,23 @@ def logged_steps(outcomes: DataFrame) -> DataFrame:
 
 
 def mark_executed(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add the run's ``first_failed_step`` to rows of the log, and whether they were ``executed``.
-
-    A failure ends a run, so whatever is logged for a later step does not count.
-    """
+    """Add the run's ``first_failed_step`` to rows of the log, and whether they were ``executed``."""
     failures = outcomes.where(FAILED).groupBy(*RUN).agg(F.min("step_id").alias("first_failed_step"))
-    executed = F.expr("first_failed_step IS NULL OR step_id <= first_failed_step")
-    return lookup(rows, failures, RUN).withColumn("executed", executed)
+    return lookup(rows, failures, RUN).withColumn("executed", F.expr(EXECUTED))
 
 
-def audit(outcomes: DataFrame) -> DataFrame:
-    """Each run's status, first failed step, executed and ignored steps, start and end."""
-    runs = mark_executed(logged_steps(outcomes), outcomes).groupBy(*RUN)
+def audit(outcomes: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
+    """Each run's status, first failed step, executed and ignored steps, start and end.
+
+    The log is read once. The window sees one row per step of a run, however often it was logged.
+    """
+    first_failure = F.min(F.expr("if(failed, step_id, NULL)")).over(Window.partitionBy(*run))
+    runs = (
+        logged_steps(outcomes, run)
+        .withColumn("first_failed_step", first_failure)
+        .withColumn("executed", F.expr(EXECUTED))
+        .groupBy(*run)
+    )
     return runs.agg(
         F.expr("if(bool_or(failed), 'failed', 'succeeded') AS status"),
         F.expr("min(first_failed_step) AS first_failed_step"),

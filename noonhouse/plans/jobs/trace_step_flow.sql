@@ -17,15 +17,18 @@ WITH RECURSIVE log AS (
     FROM walk JOIN logged USING (job_id, run_ts, step_id) JOIN defined USING (job_id, step_id)
     WHERE if(failed, on_failure, on_success) = 3
 ), path AS (
-    SELECT job_id, run_ts, count(*) AS steps_on_path, max(step_id) AS last_step,
+    SELECT job_id, run_ts, list(step_id) AS steps, max(step_id) AS last_step,
         arg_max(CASE if(failed, on_failure, on_success) WHEN 1 THEN 'succeeded' WHEN 2 THEN 'failed'
             WHEN 3 THEN if(next_step IS NULL, 'undefined', 'unfinished') ELSE 'undefined' END,
             step_id) AS outcome
-    FROM walk JOIN logged USING (job_id, run_ts, step_id) JOIN defined USING (job_id, step_id)
+    FROM walk JOIN logged USING (job_id, run_ts, step_id) LEFT JOIN defined USING (job_id, step_id)
     GROUP BY job_id, run_ts
+), marked AS (
+    SELECT *, coalesce(list_contains(steps, step_id), false) AS on_path
+    FROM logged SEMI JOIN job_definitions USING (job_id) LEFT JOIN path USING (job_id, run_ts)
 )
 SELECT job_id, run_ts, coalesce(any_value(outcome), 'not_started') AS outcome,
-    any_value(last_step) AS last_step, coalesce(any_value(steps_on_path), 0) AS steps_on_path,
-    count(*) - coalesce(any_value(path.steps_on_path), 0) AS steps_off_path
-FROM logged SEMI JOIN job_definitions USING (job_id) LEFT JOIN path USING (job_id, run_ts)
-GROUP BY job_id, run_ts
+    any_value(last_step) AS last_step, count(*) FILTER (on_path) AS steps_on_path,
+    count(*) FILTER (NOT on_path) AS steps_off_path,
+    coalesce(string_agg(step_id, ',' ORDER BY step_id) FILTER (NOT on_path), '') AS off_path_steps
+FROM marked GROUP BY job_id, run_ts

@@ -3,6 +3,7 @@
 Run them once against the real storage before relying on it.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,7 @@ from noonhouse.operators.gates import GateClosed, require_unique
 from noonhouse.operators.increments import LoadWindow
 from noonhouse.operators.joins import union_all
 from noonhouse.operators.sales import distinct_lines
+from noonhouse.plans.refresh.attempts import audit_attempts
 from noonhouse.plans.refresh.daily import (
     CLIENTS,
     PRODUCTS,
@@ -22,7 +24,6 @@ from noonhouse.plans.refresh.daily import (
     run_refresh,
 )
 from noonhouse.plans.refresh.star import DIM_CLIENT, DIM_PRODUCT, FACT_SALES, STEP_LOG
-from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import ORDER_HEADERS, ORDER_LINES
 from noonhouse.sources.warehouse import Draft, Release, Table, Warehouse
 
@@ -44,6 +45,15 @@ def interrupted(step: Step) -> Step:
     return step._replace(work=work)
 
 
+def _attempt(warehouse: Warehouse, source_dir: str, run_ts: datetime, steps: Sequence[Step]) -> None:
+    """Run the refresh. Only a failure that the drill itself has caused is put up with."""
+    try:
+        run_refresh(warehouse.spark, source_dir, warehouse.root, run_ts, steps)
+    except RefreshFailed as failure:
+        if not isinstance(failure.__cause__, DrillStop):
+            raise
+
+
 def _row_count(release: Release, table: Table) -> Column:
     return release.read(table).selectExpr("count(*)").scalar()
 
@@ -68,11 +78,7 @@ def restart_refresh_after_failure(
     ]
     readings = []
     for at, steps in attempts:
-        try:
-            run_refresh(spark, source_dir, warehouse.root, at, steps)
-        except RefreshFailed as failure:
-            if not isinstance(failure.__cause__, DrillStop):
-                raise
+        _attempt(warehouse, source_dir, at, steps)
         release = warehouse.release()
         attempt = release.progress["attempts"] - 1
         for step, table in zip(STEPS, (DIM_CLIENT, DIM_PRODUCT, FACT_SALES)):
@@ -82,14 +88,42 @@ def restart_refresh_after_failure(
     return log.join(union_all(readings), ["attempt", "step_id"])
 
 
-def publish_orders(warehouse: Warehouse, headers: DataFrame, lines: DataFrame) -> None:
-    """Replace headers and lines together, or raise ``GateClosed`` if a line comes twice."""
+def audit_refresh_attempts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fail the refresh once in each step, with a restart in between, and audit its stored log."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    attempts = [
+        (FIRST_RUN, STEPS),
+        (datetime(2016, 6, 29, 12), (CLIENTS, interrupted(PRODUCTS), SALES)),
+        (datetime(2016, 6, 30, 12), (CLIENTS, PRODUCTS, interrupted(SALES))),
+        (datetime(2016, 6, 30, 12), STEPS),
+        (datetime(2016, 7, 1, 12), (interrupted(CLIENTS), PRODUCTS, SALES)),
+    ]
+    for run_ts, steps in attempts:
+        _attempt(warehouse, source_dir, run_ts, steps)
+    return audit_attempts(warehouse.read(STEP_LOG))
+
+
+def publish_orders(
+    warehouse: Warehouse,
+    headers: DataFrame,
+    lines: DataFrame,
+    after_headers: Callable[[], None] | None = None,
+) -> None:
+    """Replace headers and lines together, or raise ``GateClosed`` if a line comes twice.
+
+    ``after_headers`` is called between the two writes, and may raise to stop the writer there.
+    """
     with warehouse.draft() as draft:
-        side_by_side(
-            warehouse.spark,
-            lambda: draft.replace(RELEASED_HEADERS, headers),
-            lambda: require_unique(draft.replace(RELEASED_LINES, lines), ["line_id"]),
-        )
+        draft.replace(RELEASED_HEADERS, headers)
+        if after_headers:
+            after_headers()
+        require_unique(draft.replace(RELEASED_LINES, lines), ["line_id"])
+
+
+def _stop_writer() -> None:
+    raise DrillStop("writer stopped by a drill")
 
 
 def publish_all_or_nothing(
@@ -115,17 +149,18 @@ def publish_all_or_nothing(
         }
         readings.append(reading.withColumns(counts))
 
-    def offer(offered_headers: DataFrame, offered_lines: DataFrame) -> str:
+    def offer(*tables: DataFrame, **options) -> str:
         try:
-            publish_orders(warehouse, offered_headers, offered_lines)
+            publish_orders(warehouse, *tables, **options)
         except GateClosed:
             return "refused"
+        except DrillStop:
+            return "aborted"
         return "published"
 
     early = LoadWindow(None, first_cutoff)
     note(offer(early.received(headers), distinct_lines(early.received(lines))))
-    warehouse.draft().replace(RELEASED_HEADERS, headers)
-    note("aborted")
+    note(offer(headers, distinct_lines(lines), after_headers=_stop_writer))
     note(offer(headers, lines))
     earlier = warehouse.release().number
     note(offer(headers, distinct_lines(lines)))
