@@ -6,6 +6,8 @@ reads as a space, so it does not survive a round trip.
 
 import os
 from array import array
+from collections.abc import Sequence
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,7 @@ from noonhouse.llm.pieces.viterbi import Segmenter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 UNKNOWN_TEXT = " ⁇ "
-_CACHED_CHUNKS = 500_000
-_CACHED_CHUNK_BYTES = 64
+_CACHED_TEXT_BYTES = 4 << 20
 _ID_BYTES = 4
 
 
@@ -42,6 +43,7 @@ class PieceCodec:
     def __init__(self, model: PieceModel):
         self._model, self._segmenter = model, Segmenter(model)
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
         self._adjacent = np.zeros((256, 256), bool)
         self._adjacent[:, 0x80:0xC0] = True
         data, offsets = bytes_of(pa.array(list(model.ids_of(NORMAL))))
@@ -57,7 +59,7 @@ class PieceCodec:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binaries_of(data, cuts).dictionary_encode()
-        distinct = [self._known.get(c) or self._search(c) for c in chunks.dictionary.to_pylist()]
+        distinct = self._packed_ids(chunks.dictionary.to_numpy(zero_copy_only=False))
         packed, ends = bytes_of(pa.array(distinct, pa.large_binary()).take(chunks.indices))
         ids, offsets = packed.view(np.int32), ends[np.searchsorted(cuts, offsets)] // _ID_BYTES
         return pa.ListArray.from_arrays(*self._with_unknown_runs_joined(offsets, ids))
@@ -84,13 +86,14 @@ class PieceCodec:
             texts = pc.binary_join_element_wise(spaces, texts, "")
         return texts
 
-    def _search(self, chunk: bytes) -> bytes:
-        ids = array("i", self._segmenter.segment(chunk.decode())).tobytes()
-        if len(self._known) >= _CACHED_CHUNKS:
-            self._known.clear()
-        if len(chunk) <= _CACHED_CHUNK_BYTES:
-            self._known[chunk] = ids
-        return ids
+    def _packed_ids(self, chunks: Sequence[bytes]) -> list[bytes]:
+        if self._known_bytes > _CACHED_TEXT_BYTES:
+            self._known, self._known_bytes = {}, 0
+        unknown = sorted(filterfalse(self._known.__contains__, chunks))
+        for chunk, ids in zip(unknown, self._segmenter.segment(map(bytes.decode, unknown))):
+            self._known[chunk] = array("i", ids).tobytes()
+        self._known_bytes += sum(map(len, unknown))
+        return list(map(self._known.get, chunks))
 
     def _with_unknown_runs_joined(self, offsets: np.ndarray, ids: np.ndarray) -> tuple:
         unknown = np.flatnonzero(ids == self._segmenter.unknown_id)

@@ -6,6 +6,7 @@ neighbours would be merged differently, so there the same search forbids all oth
 """
 
 from collections import deque
+from collections.abc import Iterable, Iterator
 from math import inf
 
 from noonhouse.llm.pieces.model import BYTE, NORMAL, UNKNOWN, PieceModel
@@ -116,26 +117,35 @@ class Segmenter:
         self._unknown_score = min(self._scores[at] for at in normal.values()) - _UNKNOWN_PENALTY
         self._byte_ids = [by_byte[f"<0x{byte:02X}>"] for byte in range(256)] if by_byte else None
 
-    def segment(self, text: str) -> list[int]:
-        """The ids on the best path. A character without piece becomes bytes or the unknown id."""
-        automaton, rules, scores, lengths = self._automaton, self._rules, self._scores, self._lengths
-        piece_at, output = automaton.piece, automaton.output
-        best, last, state = [0.0], [NO_PIECE], 0
-        for end, char in enumerate(text, 1):
-            top = -inf if char in self._characters else best[-1] + self._unknown_score
-            chosen = NO_PIECE
-            state = automaton.step(state, char)
-            match = automaton.longest_piece(state)
-            while match:
-                piece = piece_at[match]
-                start = end - lengths[piece]
-                score = best[start] + scores[piece]
-                if score > top and (rules is None or rules[last[start], piece]):
-                    top, chosen = score, piece
-                match = output[match]
-            best.append(top)
-            last.append(chosen)
-        return self._path(text, last)
+    def segment(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """The ids on each text's best path. A character without piece becomes bytes or unknown.
+
+        What is known at a place depends only on the text before it, so the search of a text takes
+        up where it parts from the one before. Sorted texts are therefore the quickest.
+        """
+        automaton, rules, scores = self._automaton, self._rules, self._scores
+        piece_at, output, lengths = automaton.piece, automaton.output, self._lengths
+        best, last, states, before = [0.0], [NO_PIECE], [0], ""
+        for text in texts:
+            end = _common_length(before, text)
+            del best[end + 1 :], last[end + 1 :], states[end + 1 :]
+            for char in text[end:]:
+                end += 1
+                top = -inf if char in self._characters else best[-1] + self._unknown_score
+                chosen = NO_PIECE
+                states.append(automaton.step(states[-1], char))
+                match = automaton.longest_piece(states[-1])
+                while match:
+                    piece = piece_at[match]
+                    start = end - lengths[piece]
+                    score = best[start] + scores[piece]
+                    if score > top and (rules is None or rules[last[start], piece]):
+                        top, chosen = score, piece
+                    match = output[match]
+                best.append(top)
+                last.append(chosen)
+            before = text
+            yield self._path(text, last)
 
     def _path(self, text: str, last: list[int]) -> list[int]:
         ids, end = [], len(text)
@@ -150,3 +160,12 @@ class Segmenter:
             else:
                 ids.append(self.unknown_id)
         return ids[::-1]
+
+
+def _common_length(one: str, other: str) -> int:
+    length = 0
+    for mine, theirs in zip(one, other):
+        if mine != theirs:
+            break
+        length += 1
+    return length

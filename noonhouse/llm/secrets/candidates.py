@@ -45,6 +45,7 @@ def certain_spans(text: str) -> list[Span]:
     return [
         Span(kind, *match.span(pattern.groups), 1.0)
         for kind, (pattern, least) in _CERTAIN.items()
+        if kind != "assign" or ":" in text or "=" in text
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
     ]

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 
+from noonhouse.llm.arrays import ragged_range
 from noonhouse.llm.learning.layers import AttentionPooling, Dense, Pass, sigmoid
 from noonhouse.llm.learning.recurrent import BidirectionalGRU
 from noonhouse.llm.toxicity.reading import Reading
@@ -14,13 +15,16 @@ CLEAN, TOXIC, UNSEEN = 0, 1, 2
 # The prior share of features that mark toxic texts, and by how much a marker raises the odds.
 _MARKER_SHARE = 1e-3
 _MARKER_ODDS = 150
-_MIN_TEXTS = 3
+# A feature is listed if so many texts have it, or if there is so much evidence for it.
+_MIN_TEXTS = 20
+_MIN_EVIDENCE = 0.1
+_WORST_WINDOWS = 3
 _EMBEDDING_RATE = 1.0
 _WINDOWS_AT_ONCE = 1024
 
 
 class Lexicon:
-    """For the features of several training texts: a learned vector and the labels' evidence.
+    """For each frequent or telling feature: a learned vector and the labels' evidence.
 
     Evidence is the probability that the feature is a marker of toxic texts, given how many of
     either class have it. It lets the network learn from a few dozen toxic texts. A training text
@@ -30,15 +34,15 @@ class Lexicon:
 
     def __init__(self, clean: pd.Series, toxic: pd.Series, toxic_share: float):
         counts = pd.concat([clean, toxic], axis=1).fillna(0).sort_index()
-        counts = counts[counts.sum(axis=1) >= _MIN_TEXTS]
         in_clean, in_toxic = counts.to_numpy(float).T
         against = np.log(1 + (_MARKER_ODDS - 1) * toxic_share)
         favour = np.log(_MARKER_ODDS) - against
         odds = np.log(_MARKER_SHARE) + in_toxic * favour - in_clean * against
-        evidence = sigmoid(np.stack([odds + against, odds - favour, odds]))
-        self.features = counts.index.astype(np.uint64)
+        listed = (in_clean + in_toxic >= _MIN_TEXTS) | (sigmoid(odds) >= _MIN_EVIDENCE)
+        evidence = sigmoid(odds[listed] + np.array([[against], [-favour], [0]]))
+        self.features = counts.index[listed].astype(np.uint64)
         self.evidence = np.pad(evidence, ((0, 0), (0, 1))).astype(np.float32)
-        self.vectors = np.zeros((EMBEDDING_SIZE, len(counts) + 1), np.float32)
+        self.vectors = np.zeros((EMBEDDING_SIZE, len(self.features) + 1), np.float32)
 
     def __call__(self, reading: Reading, view: int) -> Pass:
         """Inputs by feature and distinct word, and then a word of zeros; backward takes a step."""
@@ -89,8 +93,11 @@ class WindowNetwork:
         return np.concatenate([self(inputs.take(part, axis=1).swapaxes(0, 1))[0] for part in parts])
 
     def text_scores(self, reading: Reading, view: int) -> np.ndarray:
-        """The score of each text's worst window."""
-        return np.maximum.reduceat(self.window_scores(reading, view), reading.window_offsets[:-1])
+        """For each text, the logarithm of the summed odds of its few worst windows."""
+        scores = self.window_scores(reading, view)
+        text, rank = ragged_range(np.diff(reading.window_offsets))
+        worst = np.where(rank < _WORST_WINDOWS, scores[np.lexsort((-scores, text))], -np.inf)
+        return np.logaddexp.reduceat(worst, reading.window_offsets[:-1])
 
     def learn(self, clean: Reading, toxic: Reading) -> None:
         """Find the gradients of the logistic loss on equally many windows of either class."""

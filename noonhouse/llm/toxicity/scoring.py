@@ -1,6 +1,6 @@
 """Training the toxicity network from labels of whole documents, and applying it.
 
-A document is as toxic as its worst window, so a slur is not diluted by a long text. Scoring reads
+A document is as toxic as its worst windows, so a slur is not diluted by a long text. Scoring reads
 nothing but the whole text, and shuffles nothing. A null or empty text is one empty window. Rows
 are independent, so ids may be null or repeated, and no rows give no rows.
 """
@@ -25,7 +25,7 @@ THRESHOLD = 0.7
 _PASSES = 2
 _STEPS_PER_PASS = 120
 _BATCH_WINDOWS = 32
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ def fit_toxicity_model(clean: list[str], toxic: list[str], seed: int = 0) -> Tox
 
 
 def _readings(texts: pa.Array):
-    return (read_texts(texts[part]) for part in text_slices(texts))
+    return (read_texts(texts[part]) for part in text_slices(texts, _SLICE_BYTES))
 
 
 def _texts_per_feature(texts: pa.Array) -> pd.Series:
