@@ -19,8 +19,8 @@ _MARKER_ODDS = 150
 _MIN_TEXTS = 20
 _MIN_EVIDENCE = 0.1
 _WORST_WINDOWS = 3
-_EMBEDDING_RATE = 1.0
-_WINDOWS_AT_ONCE = 1024
+_EMBEDDING_RATE = 0.1
+_WINDOWS_AT_ONCE = 512
 
 
 class Lexicon:

@@ -9,8 +9,8 @@ import pyarrow as pa
 from noonhouse.llm.arrays import ODD_MULTIPLIER, leading_bytes, offsets_of, ragged_range
 from noonhouse.llm.words import Words, plain_words
 
-WINDOW_WORDS = 32
-WINDOW_STRIDE = 24
+WINDOW_WORDS = 64
+WINDOW_STRIDE = 48
 _AFFIX_BYTES = (3, 4, 5, 6, 7, 8)
 _GRAM_BYTES = 4
 # A word's features in order: itself, its prefixes, its suffixes, and then all its n-grams.
