@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noonhouse.llm.arrays import ODD_MULTIPLIER, mix, offsets_of, padded, ragged_range
@@ -158,26 +158,23 @@ def _count_words(rows: pa.RecordBatch, wanted: BloomFilter) -> list:
 
 def _seeds(segments: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
     """Each ``segment`` with each rare ``gram``, by the frequencies of words in all documents."""
-    words = segments.selectExpr("segment", "grams", "posexplode(words) AS (place, word)").selectExpr(
-        "segment", "place", "word", "get(grams, place) AS gram"
-    )
+    words = segments.selectExpr("segment", "grams", "posexplode(words) AS (place, word)")
+    words = words.withColumn("gram", F.expr("get(grams, place)")).drop("grams")
     count = partial(_count_words, wanted=bloom_filter(words, "word"))
     counts = map_texts(texts.select("text"), count, "word bigint, count bigint")
     counts = written(counts.groupBy("word").agg(F.sum("count").alias("count")))
     total = counts.selectExpr(f"coalesce(max(count) FILTER (WHERE word = {_ALL_WORDS}), 0)").first()
     surprise = f"log2({total[0] + _PRIOR_WORDS} / (coalesce(count, 0) + 1))"
-    rows = "OVER (PARTITION BY segment ORDER BY place ROWS BETWEEN"
-    span = _SEED_SPACING - 1
+    in_order = Window.partitionBy("segment").orderBy("place")
+    gram, reach = in_order.rowsBetween(0, rule.seed_words - 1), _SEED_SPACING - 1
+    ahead, behind = in_order.rowsBetween(0, reach), in_order.rowsBetween(-reach, 0)
+    starts_stretch = (F.col("place") == 0) | (F.count("*").over(ahead) > reach)
     return (
         lookup(words, counts, "word")
-        .selectExpr("*", f"sum({surprise}) {rows} 0 FOLLOWING AND {rule.seed_words - 1} FOLLOWING) bits")
+        .withColumn("bits", F.sum(F.expr(surprise)).over(gram))
         .where("gram IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"CASE WHEN place = 0 OR count(*) {rows} 0 FOLLOWING AND {span} FOLLOWING) > {span}"
-            f" THEN max(bits) {rows} 0 FOLLOWING AND {span} FOLLOWING) END AS rarest_ahead",
-        )
-        .selectExpr("*", f"min(rarest_ahead) {rows} {span} PRECEDING AND CURRENT ROW) AS to_beat")
+        .withColumn("rarest_ahead", F.when(starts_stretch, F.max("bits").over(ahead)))
+        .withColumn("to_beat", F.min("rarest_ahead").over(behind))
         .where(f"bits >= least(to_beat, {rule.seed_bits})")
         .select("segment", "gram")
         .distinct()
@@ -217,6 +214,8 @@ def _align(batches):
     for batch in batches:
         for start in range(0, len(batch), _PAIRS_AT_ONCE):
             pairs = batch.slice(start, _PAIRS_AT_ONCE)
-            scores, ends = best_local_alignments(padded(pairs["item"], 0), padded(pairs["words"], 1))
+            scores, ends = best_local_alignments(
+                padded(pairs["item"], 0), padded(pairs["words"], 1)
+            )
             sizes = pairs["item"].value_lengths()
             yield [pairs["passage"], pairs["segment"], sizes, scores / MATCH, ends]

@@ -27,7 +27,8 @@ def let(body: str, **values: str) -> str:
 
 def running(function: str, numbers: str) -> str:
     """The inclusive scan of an array by a function of two numbers, in log n passes over it."""
-    combined = f"if(at < shiftleft(1, power), item, {function}(item, done[at - shiftleft(1, power)]))"
+    step = "shiftleft(1, power)"
+    combined = f"if(at < {step}, item, {function}(item, done[at - {step}]))"
     return let(
         "aggregate(sequence(0, int(log2(size(items) + 1))), items,"
         f" (done, power) -> transform(done, (item, at) -> {combined}))",

@@ -110,7 +110,9 @@ def grow_tree(
     gains, escapes, smoothed = [], [], root
     for shorter, level, kept in zip(levels, levels[1:], retained):
         parent = smoothed[level.suffixes]
-        own = (level.counts + prior_weight * parent) / (shorter.counts[level.contexts] + prior_weight)
+        own = (level.counts + prior_weight * parent) / (
+            shorter.counts[level.contexts] + prior_weight
+        )
         smoothed = np.where(kept[level.contexts], own, parent)
         gains.append(np.log10(smoothed / parent))
         escapes.append(np.log10(_rest(shorter, level, smoothed) / _rest(shorter, level, parent)))

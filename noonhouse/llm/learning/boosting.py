@@ -71,7 +71,9 @@ def _grow(
     if depth:
         cells = (features + LEVELS * np.arange(width)).ravel()
         low_error, low_curvature = (
-            np.bincount(cells, np.repeat(values, width), width * LEVELS).reshape(width, -1).cumsum(1)
+            np.bincount(
+                cells, np.repeat(values, width), width * LEVELS
+            ).reshape(width, -1).cumsum(1)
             for values in (errors, curvatures)
         )
         gains = low_error**2 / (low_curvature + _RIDGE) - error**2 / curvature

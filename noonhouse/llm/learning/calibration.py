@@ -43,7 +43,9 @@ def threshold_for_recall(probabilities: np.ndarray, labels: np.ndarray, recall:
     return min(0.5, float(np.quantile(probabilities[labels], 1 - recall, method="lower")))
 
 
-def threshold_for_precision(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
+def threshold_for_precision(
+    probabilities: np.ndarray, labels: np.ndarray, precision: float
+) -> float:
     """One half, or more if that is needed to reach ``precision``; 1 if nothing reaches it."""
     for threshold in np.unique(np.append(probabilities[probabilities > 0.5], 0.5)):
         chosen = labels[probabilities >= threshold]

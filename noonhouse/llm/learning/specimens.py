@@ -27,7 +27,9 @@ ALPHABETS = {
     "p": string.ascii_letters + string.digits * 2 + "!#$%*?^~" * 2,
 }
 OPENINGS = ("", "{A1}{w1,8} {w1,4} {w2,12} ", "{w2,12}, {w2,9} {w1,5} ", "{w1,9} {w2,12} {w2,9}.\n")
-CLOSINGS = ("", " {w1,9} {w2,12} {w2,9}", ". {A1}{w2,9} {w2,9}", "\n{A1}{w2,12} {w1,9}", ", {w2,14}")
+CLOSINGS = (
+    "", " {w1,9} {w2,12} {w2,9}", ". {A1}{w2,9} {w2,9}", "\n{A1}{w2,12} {w1,9}", ", {w2,14}"
+)
 
 _PLACEHOLDER = re.compile(r"\{([A-Za-z])(\d+)(?:,(\d+))?\}")
 # Patterns are spelled out with one private-use character for each random character to draw.
@@ -49,8 +51,8 @@ class Specimen:
 def specimen_parts(spark: SparkSession, specimens: tuple[Specimen, ...], count: int) -> DataFrame:
     """So many rows of ``kind``, ``before``, ``value`` and ``after``; the same on every call."""
     table = array_of(
-        f"named_struct('kind', {literal(specimen.kind)}, 'settings', {_patterns(specimen.settings)},"
-        f" 'values', {_patterns(specimen.values)})"
+        f"named_struct('kind', {literal(specimen.kind)},"
+        f" 'settings', {_patterns(specimen.settings)}, 'values', {_patterns(specimen.values)})"
         for specimen in specimens
     )
     setting = f"split({_pick('specimen.settings', 'setting')}, '@@')"
@@ -89,7 +91,8 @@ def _pick(options: str, purpose: str) -> str:
 
 def _drawn(pattern: str, name: str) -> str:
     """An odd mark is optional: it draws from twice its alphabet's length, half the time nothing."""
-    alphabet = f"{array_of(map(literal, ALPHABETS.values()))}[int((ascii(mark) - {_FIRST_MARK}) / 2)]"
+    alphabets = array_of(map(literal, ALPHABETS.values()))
+    alphabet = f"{alphabets}[int((ascii(mark) - {_FIRST_MARK}) / 2)]"
     place = f"pmod(hash(id, '{name}', at), length({alphabet}) * (1 + ascii(mark) % 2))"
     char = f"if(ascii(mark) < {_FIRST_MARK}, mark, substring({alphabet}, {place} + 1, 1))"
     return f"array_join(transform(split({pattern}, ''), (mark, at) -> {char}), '') AS {name}"

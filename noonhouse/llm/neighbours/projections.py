@@ -24,7 +24,9 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     for _ in range(60):
         middle = (low + high) / 2
         shapes = degrees / 2 + np.arange(int(high) + 100)
-        terms = (shape * math.log(middle / 2) - middle / 2 - math.lgamma(shape + 1) for shape in shapes)
+        terms = (
+            shape * math.log(middle / 2) - middle / 2 - math.lgamma(shape + 1) for shape in shapes
+        )
         low, high = (middle, high) if sum(map(math.exp, terms)) < probability else (low, middle)
     return high
 
@@ -44,7 +46,9 @@ class ProjectedIndex:
         self._projection = np.random.default_rng(seed).normal(size=(lifted.shape[1], dimensions))
         self._tree = KdTree(lifted @ self._projection)
 
-    def search(self, query: np.ndarray, count: int, quantile: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, count: int, quantile: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Rows and inner products of the best vectors found, best first, ties to earlier rows."""
         length = math.sqrt(squared_norms(query))
         browser = Browser(self._tree, query / length @ self._projection[:-1])

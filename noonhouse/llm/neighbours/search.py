@@ -62,7 +62,9 @@ def nearest_neighbours(
         )
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    ranked = found.select(
+        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= count)
 
 
@@ -81,7 +83,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _on_grid(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-    """Rows grouped by shard and block: in one place along their own axis, in all along the other."""
+    """Rows by shard and block: in one place along their own axis, in all along the other."""
     placed = rows.selectExpr(
         f"int(pmod(xxhash64(vec_id), {own_count})) AS {own}",
         f"explode(sequence(0, {other_count - 1})) AS {other}",
@@ -101,7 +103,13 @@ def _by_id(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _search_shard(
-    block: pa.Table, shard: pa.Table, count: int, width: int, dimensions: int, quantile: float, seed: int
+    block: pa.Table,
+    shard: pa.Table,
+    count: int,
+    width: int,
+    dimensions: int,
+    quantile: float,
+    seed: int,
 ) -> pa.Table:
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(block) and len(shard):

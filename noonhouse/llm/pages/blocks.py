@@ -8,8 +8,8 @@ from html import unescape
 # Elements that begin a new block, those among them that are empty, and those without page text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li main menu nav "
-    "ol p pre section summary table td th tr ul".split()
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr label legend li main menu "
+    "nav ol p pre section summary table td th tr ul".split()
 )
 EMPTY_TAGS = frozenset(["hr"])
 SKIPPED_TAGS = "script style title noscript template textarea select svg iframe video audio".split()
@@ -54,7 +54,7 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if "&" in text:
-            text = unescape(_ABSURD_REFERENCE.sub("�", text))
+            text = unescape(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self.pieces.append(text)
         if self.in_link:
             self.link_chars += len(text)
@@ -101,7 +101,7 @@ class _Builder:
 
 def parse_page(html: str) -> Page:
     """All blocks with any text, references decoded and white space reduced to single spaces."""
-    builder, at = _Builder(), 1 if html.startswith("﻿") else 0
+    builder, at = _Builder(), 1 if html.startswith("\N{BYTE ORDER MARK}") else 0
     for markup in _MARKUP.finditer(html):
         if at < markup.start():
             builder.add_text(html[at : markup.start()])

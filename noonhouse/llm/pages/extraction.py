@@ -38,7 +38,9 @@ def fit_block_labeller(examples: Iterable[tuple[str, str]], seed: int = 0) -> Bl
     optimiser = Adam(labeller.layers, 0.02, _STEPS)
     for centre in random.integers(len(pages), size=_STEPS):
         # Pages are in order of length, so a batch from one neighbourhood needs little padding.
-        batch = random.normal(centre, len(pages) / 20, _BATCH_PAGES).astype(int).clip(0, len(pages) - 1)
+        batch = random.normal(
+            centre, len(pages) / 20, _BATCH_PAGES
+        ).astype(int).clip(0, len(pages) - 1)
         page, place = ragged_range(features.sizes[batch])
         chosen = offsets[batch[page]] + place
         embedded, to_features = labeller.embedding(blocks[chosen].T)
@@ -55,7 +57,9 @@ def train_block_labeller(
 
     The prose is that of at most ``max_pages`` values of ``html``, with ``max_bytes`` in all.
     """
-    sample = bounded_sample(pages.select(whole_text("html").alias("html")), "html", max_pages, max_bytes)
+    sample = bounded_sample(
+        pages.select(whole_text("html").alias("html")), "html", max_pages, max_bytes
+    )
     prose = [text for row in sample for text in parse_page(row.html).texts]
     writer = PageWriter(prose + _FALLBACK_PROSE, seed=0)
     return fit_block_labeller(writer.page() for _ in range(layouts))
@@ -65,7 +69,9 @@ def main_texts(htmls: list[str], labeller: BlockLabeller) -> list[str]:
     """The main blocks of each page in page order, one to a line."""
     pages = [parse_page(html) for html in htmls]
     return [
-        "\n".join(compress(page.texts, scores > 0)) for page, scores in zip(pages, labeller.scores(pages))
+        "\n".join(compress(page.texts, scores > 0)) for page, scores in zip(
+            pages, labeller.scores(pages)
+        )
     ]
 
 

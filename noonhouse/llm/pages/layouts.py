@@ -8,7 +8,9 @@ from random import Random
 
 # Per kind of clutter: its usual tags, and the usual words in its class, id or role.
 CLUTTER = {
-    "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar skip"),
+    "menu": (
+        "nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar skip"
+    ),
     "links": ("", "share sharing social tags links related recommended popular trending more"),
     "header": ("header", "header masthead banner topbar logo brand branding hdr"),
     "footer": ("footer", "footer foot ftr copyright legal colophon contentinfo"),
@@ -24,7 +26,7 @@ CLUTTER = {
 }
 ARTICLE_TAGS = ("article", "main")
 ARTICLE_WORDS = "article content entry main post story text body prose".split()
-NEUTRAL_WORDS = "wrapper container row col inner box block page site item list left top area".split()
+NEUTRAL_WORDS = "wrapper container row col inner box block page site item list left area".split()
 _ABOVE = ("header", "menu", "menu", "notice", "advert", "form", "sidebar")
 _WITHIN = ("advert", "links", "sidebar", "notice", "form", "menu")
 _BELOW = ("comments", "links", "sidebar", "advert", "form", "notice", "menu", "footer", "footer")
@@ -63,7 +65,9 @@ class PageWriter:
             self._main.append(" ".join(words))
         words = [escape(word) for word in words]
         if len(words) > 3 and self._chance(0.2):
-            words[1], words[len(words) // 2] = f'<a href="/">{words[1]}', f"{words[len(words) // 2]}</a>"
+            words[1], words[
+                len(words) // 2
+            ] = f'<a href="/">{words[1]}', f"{words[len(words) // 2]}</a>"
         return " ".join(words)
 
     def _neutral(self, content: str) -> str:
@@ -95,7 +99,8 @@ class PageWriter:
 
     def _comment(self) -> str:
         tag = self._random.choice(["div", "li", "article"])
-        return f"<{tag}>{self._remark(3) * self._chance(0.6)}{self._several(self._remark, 2)}</{tag}>"
+        author = self._remark(3) * self._chance(0.6)
+        return f"<{tag}>{author}{self._several(self._remark, 2)}</{tag}>"
 
     def _clutter(self, kind: str) -> str:
         if kind in ("menu", "links"):
@@ -103,7 +108,8 @@ class PageWriter:
         elif kind == "comments":
             content = self._remark(3) * self._chance(0.6) + self._several(self._comment, 3)
         elif kind == "form":
-            content = f"{self._remark()}<label>{self._text(3)}</label><button>{self._text(2)}</button>"
+            content = f"{self._remark()}<label>{self._text(3)}</label>"
+            content += f"<button>{self._text(2)}</button>"
         elif kind == "header" and self._chance(0.5):
             content = f"<h1>{self._text(5)}</h1>" + self._remark(12) * self._chance(0.5)
         else:
@@ -141,10 +147,16 @@ class PageWriter:
             return self._clutter(self._random.choice(_WITHIN))
         if self._chance(0.75):
             return f"<{paragraph}>{self._text(is_main=True)}</{paragraph}>"
-        paths = ["h2", "h3", "h4", "pre", "blockquote", "blockquote p", "section p", "ul li", "ol li"]
-        *outer, tag = self._random.choice([*paths, "dl dd", "table tr td", "figure figcaption"]).split()
+        paths = [
+            "h2", "h3", "h4", "pre", "blockquote", "blockquote p", "section p", "ul li", "ol li"
+        ]
+        *outer, tag = self._random.choice(
+            [*paths, "dl dd", "table tr td", "figure figcaption"]
+        ).split()
         most_words = self._random.choice([8, 120])
-        content = self._several(lambda: f"<{tag}>{self._text(most_words, True)}</{tag}>", 1 + 2 * len(outer))
+        content = self._several(
+            lambda: f"<{tag}>{self._text(most_words, True)}</{tag}>", 1 + 2 * len(outer)
+        )
         for wrapper in reversed(outer):
             content = f"<{wrapper}>{content}</{wrapper}>"
         return content

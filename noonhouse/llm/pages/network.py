@@ -84,7 +84,9 @@ class BlockLabeller:
         page, step = ragged_range(sizes)
         blocks = np.zeros((sizes.max(), _BLOCK_SIZE, len(sizes)), embedded.dtype)
         blocks[step, :, page] = np.tanh(embedded).T
-        states, to_blocks = self.recurrent(blocks, np.arange(len(blocks))[:, None] < sizes, training)
+        states, to_blocks = self.recurrent(
+            blocks, np.arange(len(blocks))[:, None] < sizes, training
+        )
         scores, to_joined = self.output(np.concatenate([blocks, states], axis=1))
 
         def backward(gradient: np.ndarray) -> np.ndarray:

@@ -67,11 +67,15 @@ class PieceCodec:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. An id that is null or out of range counts as unknown."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        flat = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._segmenter.unknown_id)
+        flat = np.where(
+            (flat >= 0) & (flat < len(self._surfaces)), flat, self._segmenter.unknown_id
+        )
         data, ends = bytes_of(self._surfaces.take(flat))
         bounds = ends[offsets_of(ids.value_lengths().to_numpy())]
         texts = []
-        for start, end, first in zip(bounds, bounds[1:], np.searchsorted(ends, bounds, "right") - 1):
+        for start, end, first in zip(
+            bounds, bounds[1:], np.searchsorted(ends, bounds, "right") - 1
+        ):
             text = data[start:end].tobytes().decode(errors="replace")
             added = text and self._model.add_space and self._model.kinds[flat[first]] == NORMAL
             texts.append(text.removeprefix(" ") if added else text)

@@ -95,7 +95,9 @@ class MergeRules(dict):
         if piece not in self._histories:
             steps, parts = [], list(self._pieces[piece])
             while not steps or steps[-1][0] > -inf:
-                merges = [self._priority.get(a + b, -inf) for a, b in zip(parts, parts[1:])] + [-inf]
+                merges = [
+                    self._priority.get(a + b, -inf) for a, b in zip(parts, parts[1:])
+                ] + [-inf]
                 at = merges.index(max(merges))
                 steps.append((merges[at], parts[0], parts[-1]))
                 parts[at : at + 2] = ["".join(parts[at : at + 2])]

@@ -98,7 +98,9 @@ POSSIBLE = (
         r"(?iU)(?<![\w.%+-])[\w.%+-]++(?: ?(?:@|[\[(]at[\])]) ?| at )[\w-]++"
         r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++",
         needs=" OR ".join(
-            f"contains(content, '{mark}')" for mark in ("@", "at]", "at)", "AT]", "AT)", " dot ", " DOT ")
+            f"contains(content, '{mark}')" for mark in (
+                "@", "at]", "at)", "AT]", "AT)", " dot ", " DOT "
+            )
         ),
     ),
     Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])"),
@@ -129,7 +131,9 @@ FEATURES = {
     "dialling_prefix": _has("value", r"^\(?[+0]"),
     "issuer_digit": _has("value", "^[3-6]"),
     "area_code_shape": _has("value", r"^(?:1-)?\(?[0-9]{3}\D{1,2}[0-9]{3}\D[0-9]{4}$"),
-    "date_shape": _has("value", r"^(?:19|20)[0-9]{2}[./-]|^[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)"),
+    "date_shape": _has(
+        "value", r"^(?:19|20)[0-9]{2}[./-]|^[0-9]{1,2}[./-][0-9]{1,2}[./-](?:19|20)"
+    ),
     "domain_ending": _has("value", r"(?i)\W(?:com|org|net|edu|gov|info|[a-z]{2})$"),
     "spelled_dot": _has("value", r"(?i)\Wdot\W"),
     "double_colon": _has("value", "::"),
@@ -154,4 +158,6 @@ def all_spans(generators: tuple[Generator, ...]) -> str:
 
 def in_text(body: str) -> str:
     """``body`` with the column ``text`` as its ``content``; null counts as empty."""
-    return let(body, content="make_valid_utf8(coalesce(text, ''))", has_digit="content RLIKE '[0-9]'")
+    return let(
+        body, content="make_valid_utf8(coalesce(text, ''))", has_digit="content RLIKE '[0-9]'"
+    )

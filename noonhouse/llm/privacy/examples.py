@@ -29,7 +29,11 @@ SPECIMENS = (
     Specimen(
         "ip",
         (*_BARE, "host @@", "from [@@]", "IP address @@"),
-        ("2001:{h3,4}:{h1,4}:{h1,4}:{h1,4}:{h1,4}:{h1,4}:{h1,4}", "2{h3}:{h3,4}::{h1,4}", "fe80::{h4}:{h4}"),
+        (
+            "2001:{h3,4}:{h1,4}:{h1,4}:{h1,4}:{h1,4}:{h1,4}:{h1,4}",
+            "2{h3}:{h3,4}::{h1,4}",
+            "fe80::{h4}:{h4}",
+        ),
     ),
     # The check digit of a card is added afterwards.
     Specimen(
@@ -68,7 +72,12 @@ SPECIMENS = (
     Specimen(
         "iban",
         (*_BARE, *_BARE, "IBAN @@", "transfer to @@"),
-        ("DE{d20}", "GB{d2} {A4} {d4} {d4} {d4} {d2}", "NL{d2}{A4}{d10}", "ES{d2} {d4} {d4} {d4} {d4} {d4}"),
+        (
+            "DE{d20}",
+            "GB{d2} {A4} {d4} {d4} {d4} {d2}",
+            "NL{d2}{A4}{d10}",
+            "ES{d2} {d4} {d4} {d4} {d4} {d4}",
+        ),
     ),
     Specimen(
         None,
@@ -97,11 +106,20 @@ SPECIMENS = (
             "{n1}{d0,2}.{d1,3}.{d1,3}.{d2,3} 1{d15}",
         ),
     ),
-    Specimen(None, _BARE, ("{d13,19}", "{d4} {d4} {d4} {d4}", "{h32,40}", "{h8}-{d4}-{d4}-{h4}-{h12}")),
+    Specimen(
+        None, _BARE, ("{d13,19}", "{d4} {d4} {d4} {d4}", "{h32,40}", "{h8}-{d4}-{d4}-{h4}-{h12}")
+    ),
     Specimen(
         None,
         _CODES,
-        ("{d7,14}", "{d3}-{d3}-{d4}", "{d3}-{d2}-{d4}", "{d3}-{d7}-{d7}", "{A2}{d10,13}", "{A2}{d2}{U8}"),
+        (
+            "{d7,14}",
+            "{d3}-{d3}-{d4}",
+            "{d3}-{d2}-{d4}",
+            "{d3}-{d7}-{d7}",
+            "{A2}{d10,13}",
+            "{A2}{d2}{U8}",
+        ),
     ),
     Specimen(None, ("ISBN @@", *_BARE), ("978-{d1}-{d3}-{d5}-{d1}", "978{d10}", "{A2}{d10,12}")),
     Specimen(

@@ -70,7 +70,9 @@ def train_span_model(
     margins, kinds, labels = trees.margins(features[held_out]), kinds[held_out], labels[held_out]
     calibration = calibrate(margins, labels)
     thresholds = [
-        threshold_for_precision(calibration(margins[kinds == kind]), labels[kinds == kind], precision)
+        threshold_for_precision(
+            calibration(margins[kinds == kind]), labels[kinds == kind], precision
+        )
         for kind in range(len(KINDS))
     ]
     return SpanModel(trees, calibration, thresholds)
@@ -84,10 +86,13 @@ def personal_spans(model: SpanModel) -> Column:
     """
     by_kind = "span -> struct(span.kind, span.start, span.end, span.certain, span.probability)"
     named = (
-        f"span -> named_struct('kind', {array_of(map(literal, KINDS))}[span.kind], 'start', span.start,"
-        " 'end', span.end, 'certain', span.certain, 'probability', span.probability)"
+        f"span -> named_struct('kind', {array_of(map(literal, KINDS))}[span.kind],"
+        " 'start', span.start, 'end', span.end,"
+        " 'certain', span.certain, 'probability', span.probability)"
+    )
+    return F.expr(
+        in_text(f"transform(sort_array(transform({_chosen(model)}, {by_kind})), {named})")
     )
-    return F.expr(in_text(f"transform(sort_array(transform({_chosen(model)}, {by_kind})), {named})"))
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:

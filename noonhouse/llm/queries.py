@@ -25,7 +25,7 @@ from noonhouse.llm.toxicity.scoring import (
 
 
 def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per document, how much lies in 200-byte strings that occur twice, and a digest of the rest."""
+    """Per document, how much lies in repeated 200-byte strings, and a digest of the rest."""
     return remove_repeats(DOCUMENTS.read(spark, source_dir)).selectExpr(
         "doc_id",
         "n_bytes",

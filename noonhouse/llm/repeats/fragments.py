@@ -126,7 +126,9 @@ def _places_of_shared_anchors(sections: DataFrame, windows: Windows) -> DataFram
         "lead int",
         _SLICE_BYTES,
     )
-    return lookup(places, anchors.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi")
+    return lookup(
+        places, anchors.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi"
+    )
 
 
 def _fetch_distinct(places: DataFrame, sections: DataFrame) -> DataFrame:

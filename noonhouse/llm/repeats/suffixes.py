@@ -22,7 +22,7 @@ _VOID = 256
 
 @dataclass(frozen=True)
 class Occurrences:
-    """All occurrences of some maximal repeats: of which ``repeat``, in which ``fragment``, where."""
+    """For each occurrence of some maximal repeats: which one, in which fragment, and where."""
 
     repeat: np.ndarray
     fragment: np.ndarray
@@ -51,7 +51,9 @@ def maximal_repeats(fragments: pa.RecordBatch, windows: Windows) -> Iterator[Occ
         # A subtree whose suffixes all follow the same byte holds no maximal repeat.
         subtree = np.cumsum(common == 0)
         scanned = np.flatnonzero(np.isin(subtree, subtree[differs], kind="table"))
-        intervals = list(left_diverse_intervals(common[scanned].tolist(), differs[scanned].tolist()))
+        intervals = list(
+            left_diverse_intervals(common[scanned].tolist(), differs[scanned].tolist())
+        )
         if intervals:
             firsts, ends, lengths = np.array(intervals).T
             repeat, place = ragged_range(ends - firsts)
@@ -63,7 +65,9 @@ def maximal_repeats(fragments: pa.RecordBatch, windows: Windows) -> Iterator[Occ
             found += len(intervals)
 
 
-def left_diverse_intervals(common: list[int], differs: list[bool]) -> Iterator[tuple[int, int, int]]:
+def left_diverse_intervals(
+    common: list[int], differs: list[bool]
+) -> Iterator[tuple[int, int, int]]:
     """First rank, end rank and prefix length of each interval with different bytes to its left.
 
     ``common[i]`` is the length that suffix ``i`` shares with the one before it in the array, and

@@ -9,7 +9,8 @@ KINDS = ("assign", "access", "hex", "learned")
 _CERTAIN = {
     "assign": (
         re.compile(
-            r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+            r"(password|passwd|secret|token|api_?key)"
+            r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
             re.ASCII | re.IGNORECASE,
         ),
         6,

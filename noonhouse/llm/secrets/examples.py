@@ -38,7 +38,9 @@ _FIELDS = (
     "version = '@@'",
     "user=@@&{a3,6}=1",
 )
-_WORDS = ("{a6,14}", "{A1}{a5,12}", "{a3,8}_{a3,8}", "{a2,6}{A1}{a3,8}{A1}{a3,8}{A1}{a3,8}", "{w6,14}")
+_WORDS = (
+    "{a6,14}", "{A1}{a5,12}", "{a3,8}_{a3,8}", "{a2,6}{A1}{a3,8}{A1}{a3,8}{A1}{a3,8}", "{w6,14}"
+)
 
 SPECIMENS = (
     Specimen(
@@ -56,15 +58,34 @@ SPECIMENS = (
             "eyJ{u17,33}.eyJ{u24,70}.{u43}",
         ),
     ),
-    Specimen("secret", _KEY_SETTINGS, ("{m18,44}", "{b40}", "{b22,42}==", "{h16,40}", "{l20,32}", "{u24,60}")),
-    Specimen("secret", (*_BARE, "PRIVATE KEY-----\n@@\n{b20}", "{b32}\n@@\n{b20}"), ("{b64}", "{m32,48}")),
-    Specimen("secret", _PASSWORD_SETTINGS, ("{p8,18}", "{A1}{a4,8}{d2,4}!", "{a5,8}{d2,4}", "{m8,16}", "{h12,18}")),
+    Specimen(
+        "secret",
+        _KEY_SETTINGS,
+        ("{m18,44}", "{b40}", "{b22,42}==", "{h16,40}", "{l20,32}", "{u24,60}"),
+    ),
+    Specimen(
+        "secret", (*_BARE, "PRIVATE KEY-----\n@@\n{b20}", "{b32}\n@@\n{b20}"), ("{b64}", "{m32,48}")
+    ),
+    Specimen(
+        "secret",
+        _PASSWORD_SETTINGS,
+        ("{p8,18}", "{A1}{a4,8}{d2,4}!", "{a5,8}{d2,4}", "{m8,16}", "{h12,18}"),
+    ),
     Specimen(None, (*_FIELDS, *_BARE), _WORDS),
-    Specimen(None, _BARE, ("{a8,14}{A1}{a7,14}", "{A10,18}{d1,6}", "{d2,4}{a14,20}", "{A2}{d18,20}")),
+    Specimen(
+        None, _BARE, ("{a8,14}{A1}{a7,14}", "{A10,18}{d1,6}", "{d2,4}{a14,20}", "{A2}{d18,20}")
+    ),
     Specimen(
         None,
         _FIELDS,
-        ("{d6,13}", "{d1}.{d1,2}.{d1,2}-{a2,5}", "20{d2}-{d2}-{d2}", "#{h6}", "{a4,8}{d1,3}", "{d2,3}px/{d2}"),
+        (
+            "{d6,13}",
+            "{d1}.{d1,2}.{d1,2}-{a2,5}",
+            "20{d2}-{d2}-{d2}",
+            "#{h6}",
+            "{a4,8}{d1,3}",
+            "{d2,3}px/{d2}",
+        ),
     ),
     Specimen(
         None,

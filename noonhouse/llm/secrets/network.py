@@ -19,7 +19,9 @@ def views_of(text: str, start: int, end: int) -> list[str]:
     left = text[max(0, start - before) : start].rjust(before, _FILLER)
     right = text[end : end + after].ljust(after, _FILLER)
     firsts = [*range(start, end - stretch, stretch - _OVERLAP), max(start, end - stretch)]
-    return [left + text[at : min(end, at + stretch)].ljust(stretch, _FILLER) + right for at in firsts]
+    return [
+        left + text[at : min(end, at + stretch)].ljust(stretch, _FILLER) + right for at in firsts
+    ]
 
 
 def codes_of(views: list[str]) -> np.ndarray:
@@ -67,7 +69,9 @@ class PooledConvolution(Dense):
                 is_peak = zone == peak
                 by_response.append(is_peak * (part / is_peak.sum(0, dtype=part.dtype)))
             by_input = np.zeros_like(padded)
-            for shift, part in enumerate(np.split(to_stacked(np.concatenate(by_response)), _WIDTH, 1)):
+            for shift, part in enumerate(
+                np.split(to_stacked(np.concatenate(by_response)), _WIDTH, 1)
+            ):
                 by_input[shift : shift + steps] += part
             return by_input[margin:-margin]
 
@@ -79,7 +83,9 @@ class CharacterNetwork:
 
     def __init__(self, random: np.random.Generator):
         self.embedding = CharacterEmbedding(random)
-        self.convolution = PooledConvolution(random, len(self.embedding.weights["vectors"]), _FILTERS)
+        self.convolution = PooledConvolution(
+            random, len(self.embedding.weights["vectors"]), _FILTERS
+        )
         self.hidden = Dense(random, len(ZONES) * _FILTERS, _HIDDEN)
         self.output = Dense(random, _HIDDEN, 1)
         self.layers = [self.embedding, self.convolution, self.hidden, self.output]

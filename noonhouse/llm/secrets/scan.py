@@ -33,7 +33,9 @@ class SecretModel:
         places = [(row, *span) for row, text in enumerate(texts) for span in possible_spans(text)]
         views = [views_of(texts[row], start, end) for row, start, end in places]
         found = [certain_spans(text) for text in texts]
-        for (row, start, end), chance in zip(places, self.calibration(_scores(self.network, views))):
+        for (row, start, end), chance in zip(
+            places, self.calibration(_scores(self.network, views))
+        ):
             if chance >= self.threshold:
                 found[row].append(Span("learned", start, end, float(chance)))
         return [_without_covered(spans) for spans in found]
@@ -70,7 +72,9 @@ def train_secret_model(
     views, labels = _examples(rows[: len(rows) // 4] or rows)
     scores = _scores(network, views)
     calibration = calibrate(scores, labels)
-    return SecretModel(network, calibration, threshold_for_recall(calibration(scores), labels, recall))
+    return SecretModel(
+        network, calibration, threshold_for_recall(calibration(scores), labels, recall)
+    )
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -84,7 +88,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
     def of_slice(texts: pa.Array) -> pa.Array:
         types = (pa.string(), pa.int32(), pa.int32(), pa.float64())
-        return pa.array(model.scan(texts.to_pylist()), pa.list_(pa.struct(zip(Span._fields, types))))
+        return pa.array(
+            model.scan(texts.to_pylist()), pa.list_(pa.struct(zip(Span._fields, types)))
+        )
 
     spans = "array<struct<kind: string, start: int, end: int, probability: double>>"
     return docs.select("doc_id", per_text(of_slice, whole_text(), spans).alias("spans"))

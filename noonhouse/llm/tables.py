@@ -4,7 +4,13 @@ from noonhouse.sources.feeds import Feed
 
 DOCUMENTS = Feed(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
 )
 LABELS = Feed("labels", {"doc_id": "bigint", "quality": "bigint", "toxic": "bigint"})
 BENCHMARK = Feed("benchmark", {"item_id": "bigint", "text": "string"})

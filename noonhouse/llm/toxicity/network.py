@@ -103,10 +103,14 @@ class WindowNetwork:
         """Find the gradients of the logistic loss on equally many windows of either class."""
         windows = [clean.windows(), toxic.windows()]
         looked_up = [self.lexicon(clean, CLEAN), self.lexicon(toxic, TOXIC)]
-        inputs = np.concatenate([words[:, part] for (words, _), part in zip(looked_up, windows)], -1)
+        inputs = np.concatenate(
+            [words[:, part] for (words, _), part in zip(looked_up, windows)], -1
+        )
         scores, backward = self(inputs.swapaxes(0, 1), training=True)
         labels = np.repeat(np.float32([CLEAN, TOXIC]), len(scores) // 2)
-        gradients = np.split(backward((sigmoid(scores) - labels) / len(scores)).swapaxes(0, 1), 2, -1)
+        gradients = np.split(
+            backward((sigmoid(scores) - labels) / len(scores)).swapaxes(0, 1), 2, -1
+        )
         for (words, descend), part, gradient in zip(looked_up, windows, gradients):
             by_word = np.zeros_like(words)
             np.add.at(by_word, (slice(None), part), gradient)

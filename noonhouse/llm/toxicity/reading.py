@@ -51,7 +51,9 @@ class Reading:
             best = first + scores[first:end].argmax()
             chosen = slice(self.window_starts[best], self.window_ends[best])
             starts, lengths = words.starts[chosen], words.lengths[chosen]
-            found.append(words.data[starts[0] : starts[-1] + lengths[-1]].tobytes() if len(starts) else b"")
+            found.append(
+                words.data[starts[0] : starts[-1] + lengths[-1]].tobytes() if len(starts) else b""
+            )
         return found
 
     def texts_per_feature(self) -> pd.Series:
@@ -60,7 +62,9 @@ class Reading:
         texts, _ = ragged_range(self.words.counts)
         texts, numbers = _distinct_pairs(texts, self.numbers)
         pair, place = ragged_range(np.diff(self.feature_offsets)[numbers])
-        _, present = _distinct_pairs(texts[pair], local[self.feature_offsets[numbers[pair]] + place])
+        _, present = _distinct_pairs(
+            texts[pair], local[self.feature_offsets[numbers[pair]] + place]
+        )
         return pd.Series(np.bincount(present, minlength=len(distinct)), distinct)
 
 
@@ -86,7 +90,9 @@ def read_texts(texts: pa.Array) -> Reading:
     return Reading(words, numbers, features, feature_offsets, starts, ends, offsets_of(counts))
 
 
-def _spelled(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _spelled(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     counts = _FIRST_GRAM + (lengths - _GRAM_BYTES + 1).clip(0)
     word, place = ragged_range(counts)
     role, length = np.minimum(place, _FIRST_GRAM), lengths[word]

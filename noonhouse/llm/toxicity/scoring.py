@@ -91,10 +91,14 @@ def fit_toxicity_model(clean: list[str], toxic: list[str], seed: int = 0) -> Tox
         ]
         windows = [pa.array(texts, pa.string()) for texts in windows]
         for _ in range(_STEPS_PER_PASS):
-            batches = (texts.take(random.integers(len(texts), size=_BATCH_WINDOWS)) for texts in windows)
+            batches = (
+                texts.take(random.integers(len(texts), size=_BATCH_WINDOWS)) for texts in windows
+            )
             network.learn(*map(read_texts, batches))
             optimiser.step()
-    scores = [network.text_scores(part, label) for label in classes for part in _readings(classes[label])]
+    scores = [
+        network.text_scores(part, label) for label in classes for part in _readings(classes[label])
+    ]
     labels = np.repeat([False, True], [len(clean), len(toxic)])
     return ToxicityModel(network, calibrate(np.concatenate(scores), labels))
 
