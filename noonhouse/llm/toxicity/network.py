@@ -20,6 +20,9 @@ _MIN_TEXTS = 20
 _MIN_EVIDENCE = 0.1
 _WORST_WINDOWS = 3
 _EMBEDDING_RATE = 0.1
+_WORD_DROPOUT = 0.25
+# The inputs in order: the evidence of the word and of its characters, and the vectors of both.
+_IS_WORD_INPUT = np.repeat([True, False, True, False], [1, 1, EMBEDDING_SIZE, EMBEDDING_SIZE])
 _WINDOWS_AT_ONCE = 512
 
 
@@ -49,7 +52,7 @@ class Lexicon:
         entries, firsts = self.features.get_indexer(reading.features), reading.feature_offsets[:-1]
         words, sizes = entries[firsts], np.diff(reading.feature_offsets)
         entries[firsts] = -1
-        inputs = np.zeros((2 + 2 * EMBEDDING_SIZE, len(words) + 1), np.float32)
+        inputs = np.zeros((len(_IS_WORD_INPUT), len(words) + 1), np.float32)
         inputs[:, :-1] = [
             self.evidence[view][words],
             np.maximum.reduceat(self.evidence[view][entries], firsts),
@@ -74,7 +77,7 @@ class WindowNetwork:
 
     def __init__(self, lexicon: Lexicon, random: np.random.Generator):
         self.lexicon = lexicon
-        self.recurrent = BidirectionalGRU(random, 2 + 2 * EMBEDDING_SIZE, STATE_SIZE)
+        self.recurrent = BidirectionalGRU(random, len(_IS_WORD_INPUT), STATE_SIZE)
         self.pooling = AttentionPooling(random, 2 * STATE_SIZE)
         self.output = Dense(random, 2 * STATE_SIZE, 1)
         self.layers = [self.recurrent, self.pooling, self.output]
@@ -99,19 +102,19 @@ class WindowNetwork:
         worst = np.where(rank < _WORST_WINDOWS, scores[np.lexsort((-scores, text))], -np.inf)
         return np.logaddexp.reduceat(worst, reading.window_offsets[:-1])
 
-    def learn(self, clean: Reading, toxic: Reading) -> None:
-        """Find the gradients of the logistic loss on equally many windows of either class."""
+    def learn(self, clean: Reading, toxic: Reading, random: np.random.Generator) -> None:
+        """Find the gradients of the logistic loss on equally many windows of either class.
+
+        Some windows are shown by their characters alone, as words that were never seen will be.
+        """
         windows = [clean.windows(), toxic.windows()]
-        looked_up = [self.lexicon(clean, CLEAN), self.lexicon(toxic, TOXIC)]
-        inputs = np.concatenate(
-            [words[:, part] for (words, _), part in zip(looked_up, windows)], -1
-        )
-        scores, backward = self(inputs.swapaxes(0, 1), training=True)
+        tables, descents = zip(self.lexicon(clean, CLEAN), self.lexicon(toxic, TOXIC))
+        inputs = np.concatenate([table[:, part] for table, part in zip(tables, windows)], axis=-1)
+        shown = ~(_IS_WORD_INPUT[:, None] & (random.random(inputs.shape[-1]) < _WORD_DROPOUT))
+        scores, backward = self(inputs.swapaxes(0, 1) * shown, training=True)
         labels = np.repeat(np.float32([CLEAN, TOXIC]), len(scores) // 2)
-        gradients = np.split(
-            backward((sigmoid(scores) - labels) / len(scores)).swapaxes(0, 1), 2, -1
-        )
-        for (words, descend), part, gradient in zip(looked_up, windows, gradients):
-            by_word = np.zeros_like(words)
-            np.add.at(by_word, (slice(None), part), gradient)
+        by_input = (backward((sigmoid(scores) - labels) / len(scores)) * shown).swapaxes(0, 1)
+        for table, descend, part, half in zip(tables, descents, windows, np.split(by_input, 2, -1)):
+            by_word = np.zeros_like(table)
+            np.add.at(by_word, (slice(None), part), half)
             descend(by_word)

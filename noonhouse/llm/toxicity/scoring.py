@@ -94,7 +94,7 @@ def fit_toxicity_model(clean: list[str], toxic: list[str], seed: int = 0) -> Tox
             batches = (
                 texts.take(random.integers(len(texts), size=_BATCH_WINDOWS)) for texts in windows
             )
-            network.learn(*map(read_texts, batches))
+            network.learn(*map(read_texts, batches), random)
             optimiser.step()
     scores = [
         network.text_scores(part, label) for label in classes for part in _readings(classes[label])
