@@ -42,8 +42,10 @@ class PageWriter:
     def page(self) -> tuple[str, str]:
         """A new page, and its main text."""
         self._main = []
-        is_marked = self._chance(0.75)
-        above, below = (self._surroundings(kinds, is_marked) for kinds in (_ABOVE, _BELOW))
+        is_marked = self._chance(0.65)
+        above, below = (
+            self._surroundings(kinds, is_marked) * self._chance(0.8) for kinds in (_ABOVE, _BELOW)
+        )
         article = self._article(is_marked) if is_marked or self._chance(0.85) else ""
         if is_marked and self._chance(0.3):
             beside = self._clutter(self._random.choice(_BELOW))
@@ -129,7 +131,7 @@ class PageWriter:
         return "".join(map(self._neutral, parts))
 
     def _article(self, is_marked: bool) -> str:
-        title = f"<h1>{self._text(14, True)}</h1>" if self._chance(0.85) else ""
+        title = f"<h1>{self._text(14, True)}</h1>" if self._chance(0.7) else ""
         if is_marked and self._chance(0.15):
             title = f"<header>{title}</header>"
         paragraph = "p" if self._chance(0.85) else "div"
