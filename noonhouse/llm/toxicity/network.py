@@ -15,9 +15,9 @@ CLEAN, TOXIC, UNSEEN = 0, 1, 2
 # The prior share of features that mark toxic texts, and by how much a marker raises the odds.
 _MARKER_SHARE = 1e-3
 _MARKER_ODDS = 150
-# A feature is listed if so many texts have it, or if there is so much evidence for it.
+# A feature is listed if so many texts have it, or if it is a marker with this probability.
 _MIN_TEXTS = 20
-_MIN_EVIDENCE = 0.1
+_MIN_CHANCE = 0.1
 _WORST_WINDOWS = 3
 _EMBEDDING_RATE = 0.1
 _WORD_DROPOUT = 0.25
@@ -29,10 +29,10 @@ _WINDOWS_AT_ONCE = 512
 class Lexicon:
     """For each frequent or telling feature: a learned vector and the labels' evidence.
 
-    Evidence is the probability that the feature is a marker of toxic texts, given how many of
-    either class have it. It lets the network learn from a few dozen toxic texts. A training text
-    sees the evidence without its own vote, as a new text will, or the network would trust it
-    blindly. The last entry stands for all unknown features and stays zero.
+    Evidence grows slowly, from zero, with the odds that the feature is a marker of toxic texts,
+    given how many of either class have it. It lets the network learn from a few dozen toxic texts.
+    A training text sees the evidence without its own vote, as a new text will, or the network
+    would trust it blindly. The last entry stands for all unknown features and stays zero.
     """
 
     def __init__(self, clean: pd.Series, toxic: pd.Series, toxic_share: float):
@@ -41,8 +41,9 @@ class Lexicon:
         against = np.log(1 + (_MARKER_ODDS - 1) * toxic_share)
         favour = np.log(_MARKER_ODDS) - against
         odds = np.log(_MARKER_SHARE) + in_toxic * favour - in_clean * against
-        listed = (in_clean + in_toxic >= _MIN_TEXTS) | (sigmoid(odds) >= _MIN_EVIDENCE)
-        evidence = sigmoid(odds[listed] + np.array([[against], [-favour], [0]]))
+        listed = (in_clean + in_toxic >= _MIN_TEXTS) | (sigmoid(odds) >= _MIN_CHANCE)
+        odds = odds[listed] + np.array([[against], [-favour], [0]])
+        evidence = np.log1p(np.logaddexp(0, odds)) / 2
         self.features = counts.index[listed].astype(np.uint64)
         self.evidence = np.pad(evidence, ((0, 0), (0, 1))).astype(np.float32)
         self.vectors = np.zeros((EMBEDDING_SIZE, len(self.features) + 1), np.float32)
