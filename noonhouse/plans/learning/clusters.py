@@ -3,8 +3,6 @@
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,9 @@ FEATURES = ("log_orders", "log_paid", "log_idle")
 CLUSTERS = 5
 # k-means is started from each of these seeds, and the tightest result is kept.
 SEEDS = (1, 2, 3)
-# Clients are counted in cells of this many standard deviations before k-means iterates.
-CELL_WIDTH = 0.02
-CELLS_PER_TASK = 200_000
+# Passes end once one takes less than this share off the squared distances.
+TOLERANCE = 0.002
+MAX_PASSES = 100
 
 CLUSTER_MODELS = Table(
     "client_cluster_models",
@@ -69,46 +67,71 @@ def client_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def fit_clusters(clients: DataFrame) -> list[Axis]:
     """Learn the scaling and the centres, which are numbered by ascending coordinates.
 
-    Iterations run over weighted cells, whose number stops growing long before that of clients.
-    Cells are laid out by their values and figures are cut to nine digits, so the model does not
-    depend on how the clients were partitioned or in which order they were summed.
+    Passes run over the exact distinct points, weighted by their clients. Sums are decimal and
+    chance is a hash of the point, so the model does not depend on how clients are partitioned.
     """
     spreads = clients.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in FEATURES))
     axes = [Axis(name, *map(_steady, spread)) for name, spread in zip(FEATURES, spreads.first())]
-    cell = ", ".join(f"rint({axis.scaled} / {CELL_WIDTH}D) * {CELL_WIDTH}D" for axis in axes)
-    cells = checkpointed(clients.groupBy(F.expr(f"array({cell}) AS cell")).count())
-    cell_count = cells.count()
-    if not cell_count:
+    points = checkpointed(clients.groupBy(*FEATURES).count())
+    if points.isEmpty():
         return [axis._replace(centres=(0.0,)) for axis in axes]
-    points = checkpointed(
-        cells.repartition(1 + cell_count // CELLS_PER_TASK, "cell")
-        .sortWithinPartitions("cell")
-        .select(array_to_vector("cell").alias("features"), "count")
+    fits = side_by_side(
+        clients.sparkSession, *(partial(_fit, points, axes, seed) for seed in SEEDS)
     )
-    models = side_by_side(clients.sparkSession, *(partial(_fit, points, seed) for seed in SEEDS))
-    best = min(models, key=lambda model: _steady(model.summary.trainingCost))
-    centres = sorted(tuple(map(_steady, centre)) for centre in best.clusterCenters())
+    return _with_centres(axes, sorted(min(fits)[1]))
+
+
+def _with_centres(axes: list[Axis], centres: list[tuple[float, ...]]) -> list[Axis]:
     return [axis._replace(centres=along) for axis, along in zip(axes, zip(*centres))]
 
 
-def _fit(points: DataFrame, seed: int) -> KMeansModel:
-    # The block solver fails when there are fewer distinct points than clusters.
-    k_means = KMeans(k=CLUSTERS, weightCol="count", seed=seed, maxIter=50, tol=0.005, solver="row")
-    return k_means.fit(points)
+def _fit(points: DataFrame, axes: list[Axis], seed: int) -> tuple[float, list[tuple[float, ...]]]:
+    """The squared distances and the centres after Lloyd's passes from the overall mean.
+
+    While there are too few centres, also because one has lost all its points, a pass adds one: a
+    point drawn by its weight times its squared distance, as in k-means++.
+    """
+    uniform = f"(pmod(xxhash64({', '.join(FEATURES)}, {seed}), {10**9}) + 0.5D) / 1e9D"
+    point = ", ".join(axis.scaled for axis in axes)
+    sums = [f"sum(CAST(count * {axis.scaled} AS decimal(38,18)))" for axis in axes]
+    figures = (
+        f"array({', '.join(f'double({total}) / sum(count)' for total in sums)}) AS mean",
+        "double(sum(CAST(count * distance AS decimal(38,18)))) AS cost",
+        f"max(array(count * distance / -ln({uniform}), {point})) AS drawn",
+        "count(*) AS points",
+    )
+    centres, cost = [(0.0,) * len(axes)], float("inf")
+    for _ in range(MAX_PASSES):
+        assigned = _with_nearest(points, _with_centres(axes, centres))
+        clusters = sorted(assigned.groupBy("cluster_no").agg(*map(F.expr, figures)).collect())
+        cost, before = sum(cluster.cost for cluster in clusters), cost
+        drawn = [cluster.drawn for cluster in clusters if cluster.points > 1]
+        is_short = len(clusters) < CLUSTERS and drawn
+        if not is_short and cost >= before * (1 - TOLERANCE):
+            return cost, [centres[cluster.cluster_no] for cluster in clusters]
+        centres = [tuple(cluster.mean) for cluster in clusters]
+        if is_short:
+            centres.append(tuple(max(drawn)[1:]))
+    return cost, centres
 
 
 def _steady(value: float | None) -> float:
     return float(f"{value or 0:.9g}")
 
 
+def _with_nearest(clients: DataFrame, axes: list[Axis]) -> DataFrame:
+    """Centres are one array constant, so every pass runs the same generated code."""
+    points = zip(*(axis.centres for axis in axes))
+    centres = ", ".join(f"array({', '.join(f'{value!r}D' for value in point)})" for point in points)
+    distance = " + ".join(f"pow({axis.scaled} - centre[{at}], 2)" for at, axis in enumerate(axes))
+    choice = f"named_struct('distance', {distance}, 'cluster_no', number)"
+    nearest = F.expr(f"array_min(transform(array({centres}), (centre, number) -> {choice}))")
+    return clients.withColumn("nearest", nearest).select(*clients.columns, "nearest.*")
+
+
 def assign_clusters(clients: DataFrame, axes: list[Axis]) -> DataFrame:
     """Add the ``cluster_no`` of the nearest centre."""
-    distances = ", ".join(
-        " + ".join(f"pow({axis.scaled} - {axis.centres[number]!r}D, 2)" for axis in axes)
-        for number in range(len(axes[0].centres))
-    )
-    nearest = f"array_position(array({distances}), array_min(array({distances})))"
-    return clients.withColumn("cluster_no", F.expr(f"int({nearest}) - 1"))
+    return _with_nearest(clients, axes).drop("distance")
 
 
 def cluster_clients(

@@ -1,9 +1,9 @@
 """Scoring pairs of clients as the same person, without labelled pairs (Fellegi and Sunter, 1969).
 
 Agreement in a field is evidence to the extent that it is more common among pairs of one person
-than among all others. Spark finds the pairs that agree in something telling and counts them by
-pattern of agreement. There are at most 108 patterns, and expectation-maximisation on those counts
-gives the rates.
+than among all others, so agreement on a value that many hold counts for little. Spark finds the
+candidate pairs and counts them by pattern of agreement, with holders rounded to powers of four.
+That leaves few patterns, and expectation-maximisation on their counts gives the rates.
 """
 
 from collections.abc import Mapping
@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 from noonhouse.functions.text import email_address, folded, or_null, phone_digits
 from noonhouse.operators.joins import lookup
 from noonhouse.plans.inputs import read_clients
-from noonhouse.plans.members.duplicates import (
-    NAME_EDITS,
-    PLACEHOLDER_HOLDERS,
-    shared_contacts,
-    similar_names,
-)
+from noonhouse.plans.members.duplicates import NAME_EDITS, similar_names
 from noonhouse.session import side_by_side
 from noonhouse.sources.scratch import written
 from noonhouse.sources.warehouse import Table, Warehouse
@@ -34,6 +29,18 @@ LEVELS = {
     "postal_code": ("same", "different"),
 }
 FIELDS = tuple(LEVELS)
+# Records that agree in one of these sets of fields are candidates.
+BLOCKS = (
+    ("client_name", "postal_code"),
+    ("client_name", "email"),
+    ("client_name", "phone"),
+    ("email", "phone"),
+    ("email",),
+    ("phone",),
+)
+# Up to so many records of a block are compared in all pairs. A larger block of two fields is
+# compared through its first record, and one of a single field is left to the blocks of two.
+ALL_PAIRS_RECORDS = 20
 ITERATIONS = 100
 
 LINK_WEIGHTS = Table(
@@ -42,93 +49,153 @@ LINK_WEIGHTS = Table(
     file_format="json",
 )
 
-Pattern = tuple[str | None, ...]
+
+class Finding(NamedTuple):
+    """How a pair compares in a field, and about how many other records hold a value they share."""
+
+    level: str | None
+    others: int
+
+
+Pattern = tuple[Finding, ...]
 
 
 class Population(NamedTuple):
-    """Among all pairs of clients: how many there are, have each field, and are equal in it."""
+    """The pairs of clients, the ``holders`` of each field, and its values held by just two."""
 
     pairs: float
-    comparable: Mapping[str, float]
-    equal: Mapping[str, float]
+    holders: Mapping[str, int]
+    twins: Mapping[str, int]
+    neighbour_pairs: float
 
 
 class LinkModel(NamedTuple):
-    """The log2 odds that any pair is one person, and what each field and level adds to them."""
+    """The log2 odds that any pair is one person, and what each field and level adds to them.
+
+    The weight of "same" is that for a value which nobody else holds. Each other holder makes an
+    agreement by chance likelier, by ``dilution`` times what it was.
+    """
 
     prior: float
     weights: dict[tuple[str, str], float]
+    dilution: dict[str, float]
 
     def probability(self, pattern: Pattern) -> float:
         """The chance that a pair with this pattern is one person."""
-        odds = self.prior + sum(self.weights.get(finding, 0) for finding in zip(FIELDS, pattern))
+        odds = self.prior + sum(
+            self.weights.get((field, level), 0) - log2(1 + others * self.dilution[field])
+            for field, (level, others) in zip(FIELDS, pattern)
+        )
         return 1 / (1 + 2**-odds)
 
+    def evidence(self) -> str:
+        """SQL for what a compared pair's findings add to the prior."""
+        gains = (f"if({f}.level = '{level}', {w!r}D, 0)" for (f, level), w in self.weights.items())
+        losses = (f"log2(1 + {f}.others * {share!r}D)" for f, share in self.dilution.items())
+        return f"{' + '.join(gains)} - {' - '.join(losses)}"
+
 
 def comparable_clients(clients: DataFrame) -> DataFrame:
-    """Standardise the fields, and blank placeholders, which are no evidence either way.
+    """The standardised fields of each client, and the ``record_id`` that stands for it.
 
-    A name is a placeholder if too many clients have it within one postal code.
+    Clients that are equal in a name and in all else they have share a record, the least of their
+    ids. A name alone, or contacts without one, are too little for that.
     """
     spaced_name = F.regexp_replace("client_name", r"[\s\p{Z}]+", " ")
-    standard = written(
-        clients.select(
-            "client_id",
-            or_null(folded(spaced_name)).alias("client_name"),
-            email_address("email").alias("email"),
-            phone_digits("phone").alias("phone"),
-            or_null(folded("postal_code")).alias("postal_code"),
+    standard = clients.select(
+        "client_id",
+        or_null(folded(spaced_name)).alias("client_name"),
+        email_address("email").alias("email"),
+        phone_digits("phone").alias("phone"),
+        or_null(folded("postal_code")).alias("postal_code"),
+    )
+    standard = written(standard).withColumn("fields", F.to_json(F.struct(*FIELDS)))
+    records = (
+        standard.where(
+            "client_name IS NOT NULL AND coalesce(email, phone, postal_code) IS NOT NULL"
         )
+        .groupBy("fields")
+        .agg(F.min("client_id").alias("record_id"))
+    )
+    return written(
+        lookup(standard, records, "fields").selectExpr(
+            "client_id", "coalesce(record_id, client_id) AS record_id", *FIELDS
+        )
+    )
+
+
+def count_holders(records: DataFrame) -> DataFrame:
+    """For each ``field`` and ``value`` that several records have, their number."""
+    values = records.unpivot([], list(FIELDS), "field", "value").dropna()
+    return written(values.groupBy("field", "value").count().where("count > 1"))
+
+
+def candidate_pairs(records: DataFrame) -> DataFrame:
+    """The pairs of records that share a block, or a postal code and nearly a name.
+
+    Every record of a crowded block of two fields is in a pair, yet their number stays linear.
+    """
+    keys = ", ".join(f"array({', '.join(block)})" for block in BLOCKS)
+    entries = records.selectExpr("client_id", f"posexplode(array({keys})) AS (block, key)")
+    entries = entries.where("forall(key, value -> value IS NOT NULL)")
+    sizes = entries.groupBy("block", "key").agg(
+        F.expr("count(*) AS size"), F.expr("min(client_id) AS first")
     )
-    cleaned = standard
-    for field, *scope in (["email"], ["phone"], ["client_name", "postal_code"]):
-        common = standard.groupBy(field, *scope).count().where(f"count > {PLACEHOLDER_HOLDERS}")
-        cleaned = lookup(cleaned, common, [field, *scope])
-        cleaned = cleaned.withColumn(field, F.expr(f"if(count IS NULL, {field}, NULL)"))
-        cleaned = cleaned.drop("count")
-    return written(cleaned)
-
-
-def compare_candidates(clients: DataFrame) -> DataFrame:
-    """The level of each field for the pairs with a contact, or a near name and place, in common."""
-    by_contact = (
-        shared_contacts(clients)
-        .selectExpr("client_ids", "explode(client_ids) AS client_a")
-        .selectExpr("client_a", "explode(client_ids) AS client_b")
+    members = written(lookup(entries, sizes.where("size > 1"), ["block", "key"], "inner"))
+    all_pairs = (
+        members.where(f"size <= {ALL_PAIRS_RECORDS}")
+        .groupBy("block", "first")
+        .agg(F.collect_list("client_id").alias("ids"))
+        .selectExpr("ids", "explode(ids) AS client_a")
+        .selectExpr("client_a", "explode(ids) AS client_b")
         .where("client_a < client_b")
     )
-    pairs = by_contact.unionByName(similar_names(clients).drop("distance")).distinct()
-    for side in "ab":
-        fields = clients.selectExpr(f"client_id AS client_{side}", f"struct(*) AS {side}")
-        pairs = lookup(pairs, fields, f"client_{side}", "inner")
+    followers = members.where(
+        f"size > {ALL_PAIRS_RECORDS} AND size(key) > 1 AND client_id <> first"
+    )
+    namesakes = followers.where(f"block = {BLOCKS.index(('client_name', 'postal_code'))}")
+    near = similar_names(records.join(namesakes, "client_id", "left_anti")).drop("distance")
+    return all_pairs.union(followers.select("first", "client_id")).union(near).distinct()
 
-    def level(field: str) -> str:
+
+def compare_candidates(clients: DataFrame, holders: DataFrame) -> DataFrame:
+    """The finding in each field, for the candidates and for each client against its record."""
+    records = clients.where("client_id = record_id")
+    pairs = candidate_pairs(records).selectExpr("client_a", "client_b", "client_b AS record_b")
+    pairs = pairs.union(
+        clients.where("client_id <> record_id").select("record_id", "client_id", "record_id")
+    )
+    counted = records
+    for field in FIELDS:
+        counts = holders.where(f"field = '{field}'")
+        counted = lookup(
+            counted, counts.selectExpr(f"value AS {field}", f"count AS {field}_count"), field
+        )
+    pairs = lookup(pairs, counted.selectExpr("client_id AS client_a", "struct(*) AS a"), "client_a")
+    pairs = lookup(pairs, records.selectExpr("client_id AS record_b", "struct(*) AS b"), "record_b")
+
+    def finding(field: str) -> str:
         distance = f"levenshtein(a.{field}, b.{field}, {NAME_EDITS})"
         near = f"WHEN {distance} > 0 THEN 'near'" if "near" in LEVELS[field] else ""
-        return (
-            f"CASE WHEN a.{field} = b.{field} THEN 'same' {near}"
-            f" WHEN a.{field} <> b.{field} THEN 'different' END AS {field}"
-        )
+        same, others = f"a.{field} = b.{field}", f"a.{field}_count - if(client_a = record_b, 1, 2)"
+        level = f"CASE WHEN {same} THEN 'same' {near} WHEN NOT {same} THEN 'different' END"
+        rounded = f"if({same} AND {others} > 0, bigint(pow(4, rint(log(4, {others})))), 0)"
+        return f"struct({level} AS level, {rounded} AS others) AS {field}"
 
-    return pairs.selectExpr("client_a", "client_b", *map(level, FIELDS))
+    return pairs.selectExpr("client_a", "client_b", *map(finding, FIELDS))
 
 
-def count_population(clients: DataFrame) -> Population:
+def count_population(clients: DataFrame, holders: DataFrame) -> Population:
     """Count over all pairs of clients without forming them, from how many hold each value."""
-    totals = (
-        clients.unpivot([], list(FIELDS), "field", "value")
-        .groupBy("field", "value")
-        .count()
-        .where("value IS NOT NULL")
-        .groupBy("field")
-        .agg(F.sum("count").alias("holders"), F.expr("sum(count / 2 * (count - 1)) AS equal"))
-        .collect()
-    )
-    none = dict.fromkeys(FIELDS, 0)
+    count, *filled = clients.selectExpr(
+        "count(*)", *(f"count({field})" for field in FIELDS)
+    ).first()
+    neighbour_pairs, *twins = holders.selectExpr(
+        "sum(count / 2 * (count - 1)) FILTER (WHERE field = 'postal_code')",
+        *(f"count_if(field = '{field}' AND count = 2)" for field in FIELDS),
+    ).first()
     return Population(
-        comb(clients.count(), 2),
-        none | {row.field: comb(row.holders, 2) for row in totals},
-        none | {row.field: row.equal for row in totals},
+        comb(count, 2), dict(zip(FIELDS, filled)), dict(zip(FIELDS, twins)), neighbour_pairs or 0
     )
 
 
@@ -141,22 +208,27 @@ def fit_link_model(patterns: Mapping[Pattern, int], population: Population) -> L
     one_person = {pattern: count / 2 for pattern, count in patterns.items()}
     for _ in range(ITERATIONS):
         two_persons = {pattern: count - one_person[pattern] for pattern, count in patterns.items()}
-        weights = {}
-        for field, levels in LEVELS.items():
+        weights, dilution = {}, {}
+        for place, (field, levels) in enumerate(LEVELS.items()):
             matching = {level: _count(one_person, **{field: level}) for level in levels}
-            by_chance = max(population.equal[field] - matching["same"], 0)
-            rates = {"same": (by_chance + 0.5) / (population.comparable[field] + 1)}
+            alone = sum(
+                count for pattern, count in one_person.items() if pattern[place] == ("same", 0)
+            )
+            by_chance, holders = max(population.twins[field] - alone, 0), population.holders[field]
+            rates = {"same": (by_chance + 0.5) / (comb(holders, 2) + 1)}
+            dilution[field] = 1 / (rates["same"] * (holders + 1))
             if "near" in levels:
                 # Near names are only sought within postal codes, so that is where they are counted.
                 neighbours = _count(two_persons, postal_code="same", **{field: "near"})
-                near_share = (neighbours + 0.5) / (population.equal["postal_code"] + 1)
+                near_share = (neighbours + 0.5) / (population.neighbour_pairs + 1)
                 rates["near"] = near_share * (1 - rates["same"])
             rates["different"] = 1 - sum(rates.values())
             for level in levels:
                 rate = (matching[level] + 0.5) / (sum(matching.values()) + 0.5 * len(levels))
                 weights[field, level] = log2(rate / rates[level])
         matches = _count(one_person)
-        model = LinkModel(log2((matches + 0.5) / (population.pairs - matches + 0.5)), weights)
+        prior = log2((matches + 0.5) / (population.pairs - matches + 0.5))
+        model = LinkModel(prior, weights, dilution)
         one_person = {
             pattern: count * model.probability(pattern) for pattern, count in patterns.items()
         }
@@ -165,8 +237,11 @@ def fit_link_model(patterns: Mapping[Pattern, int], population: Population) -> L
 
 def _count(counts: Mapping[Pattern, float], **levels: str) -> float:
     """The sum over the patterns that have the given level in the given fields."""
+    wanted = [(FIELDS.index(field), level) for field, level in levels.items()]
     return sum(
-        count for pattern, count in counts.items() if levels.items() <= set(zip(FIELDS, pattern))
+        count
+        for pattern, count in counts.items()
+        if all(pattern[place].level == level for place, level in wanted)
     )
 
 
@@ -176,15 +251,23 @@ def link_clients_by_likelihood(
     """Learn and save the weight of each kind of agreement, and score the candidate pairs.
 
     ``match_weight`` is a pair's evidence in bits; ``match_probability`` also counts the prior.
+    Identical accounts are each paired with the first of them, which alone meets other accounts.
     """
     clients = comparable_clients(read_clients(spark, source_dir, *FIELDS))
+    holders = count_holders(clients.where("client_id = record_id"))
     pairs, population = side_by_side(
-        spark, lambda: written(compare_candidates(clients)), lambda: count_population(clients)
+        spark,
+        lambda: written(compare_candidates(clients, holders)),
+        lambda: count_population(clients, holders),
     )
-    patterns = {tuple(row[:-1]): row[-1] for row in pairs.groupBy(*FIELDS).count().collect()}
+    patterns = {
+        tuple(Finding(*found) for found in findings): count
+        for *findings, count in pairs.groupBy(*FIELDS).count().orderBy(*FIELDS).collect()
+    }
     model = fit_link_model(patterns, population)
     with Warehouse(spark, warehouse_dir).draft() as draft:
         weights = {("prior", None): model.prior} | model.weights
+        weights |= {(field, "dilution"): share for field, share in model.dilution.items()}
         draft.log(
             LINK_WEIGHTS,
             (
@@ -192,14 +275,10 @@ def link_clients_by_likelihood(
                 for (field, level), weight in weights.items()
             ),
         )
-    evidence = " + ".join(
-        f"if({field} = '{level}', {weight!r}D, 0)"
-        for (field, level), weight in model.weights.items()
-    )
     return pairs.selectExpr(
         "client_a",
         "client_b",
-        *(f"{field} AS {field}_agreement" for field in FIELDS),
-        f"{evidence} AS match_weight",
+        *(f"{field}.level AS {field}_agreement" for field in FIELDS),
+        f"{model.evidence()} AS match_weight",
         f"1 / (1 + pow(2, -(match_weight + {model.prior!r}D))) AS match_probability",
     )

@@ -61,6 +61,18 @@ def test_clusters_are_tight_and_do_not_depend_on_partitioning(
     assert saved == sorted((*axis[:3], list(axis.centres)) for axis in again)
 
 
+def test_points_that_differ_by_cents_beside_an_outlier_use_all_clusters(spark, feeds):
+    payments = [f"100.{cents:02}" for cents in range(60)] + ["50000"]
+    orders = [
+        header(n, "2016-01-01", client_id=n, amount_paid=paid) for n, paid in enumerate(payments)
+    ]
+    clients = cluster_clients(spark, feeds(order_headers=orders))
+    paid, numbers = np.array(rows_of(clients, "log_paid", "cluster_no")).T
+    assert set(numbers) == set(range(5))
+    means = np.array([paid[numbers == number].mean() for number in range(5)])
+    assert (abs(paid[:, None] - means).argmin(1) == numbers).mean() >= 0.95
+
+
 def test_clients_who_are_all_alike_form_one_cluster(spark, feeds):
     orders = [header(n, "2016-01-01", client_id=n, amount_paid=-5) for n in range(7)]
     source = feeds(order_headers=[*orders, header(9, "2016-01-03 23:00")])
@@ -228,3 +240,27 @@ def test_linking_gives_probabilities_on_awkward_records(cluster, awkward_dir):
     pairs = rows_of(link_clients_by_likelihood(cluster, awkward_dir))
     assert len({row[:2] for row in pairs}) == len(pairs) > 0
     assert all(row[0] < row[1] and 0 <= row[-1] <= 1 for row in pairs)
+
+
+@pytest.mark.parametrize("accounts", [21, 1000])
+def test_any_number_of_identical_accounts_is_linked_with_linear_output(spark, feeds, accounts):
+    # All people and their contacts are made up.
+    person = {
+        "client_name": "Ada Vale", "email": "av@x.example", "phone": "+999 1", "postal_code": "Z"
+    }
+    people = [person] * accounts + [{"email": "none@x.example"}] * 30
+    people += [{"client_name": f"{n}" * 9, "email": "none@x.example"} for n in range(30)]
+    records = [record(n, "2016-01-01", client_id=n, **fields) for n, fields in enumerate(people)]
+    pairs = link_clients_by_likelihood(spark, feeds(client_records=records))
+    found = rows_of(pairs.selectExpr("client_a", "client_b", "match_probability > 0.5"))
+    assert found == [(0, copy, True) for copy in range(1, accounts)]
+
+
+def test_many_accounts_with_the_same_contacts_meet_through_the_first(spark, feeds):
+    # The contacts are made up.
+    contacts = {"client_name": "Ada Vale", "email": "av@x.example", "phone": "+999 1"}
+    records = [
+        record(n, "2016-01-01", client_id=n, postal_code=f"Z{n}", **contacts) for n in range(40)
+    ]
+    pairs = link_clients_by_likelihood(spark, feeds(client_records=records))
+    assert rows_of(pairs, "client_a", "client_b") == [(0, other) for other in range(1, 40)]
