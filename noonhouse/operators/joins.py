@@ -108,7 +108,9 @@ def id_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
     if greatest is None or greatest - least < count:
         return [(least, greatest)] if count else []
     width = (greatest - least) // (_RANGE_BUCKETS - 2) + 1
-    spans = sorted(row[1:] for row in rows.groupBy(F.expr(f"{column} DIV {width}")).agg(*bounds).collect())
+    spans = sorted(
+        row[1:] for row in rows.groupBy(F.expr(f"{column} DIV {width}")).agg(*bounds).collect()
+    )
     gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
     widest = sorted(nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     edges = [least, *chain.from_iterable(widest), greatest]

@@ -47,9 +47,15 @@ def refresh_till_sales(draft: Draft, source_dir: str, window: LoadWindow) -> Ste
     stage_deliveries(draft, window.received(TILL_EXPORTS.read(draft.spark, source_dir)))
     staged = draft.folders_of(DELIVERED_LINES)
     folders_before, rows_before = draft.progress.get(_LOADED, (0, 0))
-    parsed = written(parse_till_lines(draft.warehouse.scan(DELIVERED_LINES, staged[folders_before:])))
+    parsed = written(
+        parse_till_lines(draft.warehouse.scan(DELIVERED_LINES, staged[folders_before:]))
+    )
     sales = parsed.where("reason IS NULL").withColumns(
-        {"date_key": date_key("sold_at"), "net_amount": gross_amount(), "load_run": moment(window.until)}
+        {
+            "date_key": date_key("sold_at"),
+            "net_amount": gross_amount(),
+            "load_run": moment(window.until),
+        }
     )
     sales = with_key(sales, draft.read(DIM_CLIENT), "client_id", "client_key")
     sales = with_key(sales, draft.read(DIM_PRODUCT), "product_id", "product_key")

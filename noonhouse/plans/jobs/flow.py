@@ -44,7 +44,9 @@ def trace_runs(outcomes: DataFrame, jobs: DataFrame, steps: DataFrame) -> DataFr
     the start step is not in the log. ``off_path_steps`` lists step ids in order, with commas.
     No run is walked step by step: its path ends at the least step that does not lead on.
     """
-    logged = lookup(logged_steps(outcomes), jobs.select("job_id", "start_step_id"), "job_id", "inner")
+    logged = lookup(
+        logged_steps(outcomes), jobs.select("job_id", "start_step_id"), "job_id", "inner"
+    )
     successors = logged.selectExpr(*RUN, "step_id AS next_step", "true AS next_is_logged")
     planned = lookup(logged, step_plans(jobs, steps).drop("start_step_id"), ["job_id", "step_id"])
     planned = planned.withColumn("place", F.expr("if(step_id = start_step_id, 1, place)"))
@@ -85,6 +87,6 @@ def trace_step_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trace_trial_step_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The same for the trial server, to see that revised jobs run as defined before they go live."""
+    """The same for the trial server, to see that revised jobs run as they are defined."""
     feeds = (TRIAL_OUTCOMES, TRIAL_JOBS, TRIAL_STEPS)
     return trace_runs(*(feed.read(spark, source_dir) for feed in feeds))

@@ -48,7 +48,9 @@ def revise_jobs(warehouse: Warehouse, jobs: DataFrame, steps: DataFrame) -> None
 
         def merge(table: Table, offered: DataFrame) -> None:
             others = lookup(draft.read(table), accepted, "job_id", "left_anti")
-            draft.replace(table, others.unionByName(lookup(offered, accepted, "job_id", "left_semi")))
+            draft.replace(
+                table, others.unionByName(lookup(offered, accepted, "job_id", "left_semi"))
+            )
 
         if not accepted.isEmpty():
             side_by_side(draft.spark, partial(merge, JOBS, jobs), partial(merge, STEPS, steps))
@@ -58,7 +60,8 @@ def revision_report(release: Release) -> DataFrame:
     """Every stored or offered job: what the latest offer did to it, and what is stored now."""
     step_counts = release.read(STEPS).groupBy("job_id").count()
     stored = release.read(JOBS).join(step_counts, "job_id", "left").fillna({"count": 0})
-    return stored.join(release.read(JOB_OFFERS).select("job_id", "outcome"), "job_id", "full").select(
+    offered = release.read(JOB_OFFERS).select("job_id", "outcome")
+    return stored.join(offered, "job_id", "full").select(
         "job_id",
         F.expr("coalesce(outcome, 'kept') AS outcome"),
         "job_name",
@@ -83,6 +86,10 @@ def update_registered_jobs(
             draft.append(STEPS, lookup(live_steps, draft.read(JOBS), "job_id", "left_semi"))
     reports = []
     for pass_no in (1, 2):
-        revise_jobs(warehouse, TRIAL_JOBS.read(spark, source_dir), TRIAL_STEPS.read(spark, source_dir))
-        reports.append(revision_report(warehouse.release()).selectExpr(f"{pass_no} AS pass_no", "*"))
+        revise_jobs(
+            warehouse, TRIAL_JOBS.read(spark, source_dir), TRIAL_STEPS.read(spark, source_dir)
+        )
+        reports.append(
+            revision_report(warehouse.release()).selectExpr(f"{pass_no} AS pass_no", "*")
+        )
     return union_all(reports)

@@ -31,7 +31,7 @@ def logged_steps(outcomes: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
 
 
 def mark_executed(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add the run's ``first_failed_step`` to rows of the log, and whether they were ``executed``."""
+    """Add the run's ``first_failed_step`` to logged rows, and whether they were ``executed``."""
     failures = outcomes.where(FAILED).groupBy(*RUN).agg(F.min("step_id").alias("first_failed_step"))
     return lookup(rows, failures, RUN).withColumn("executed", F.expr(EXECUTED))
 

@@ -95,7 +95,9 @@ def quarantine_records(draft: Draft, table: Table, records: DataFrame, member_id
 
 def _has_moved(clients: DataFrame, territories: DataFrame) -> bool:
     """Whether the territories give any stored client another nation or region name."""
-    places = clients.selectExpr("nation_id", "struct(nation_name, region_name) AS stored").distinct()
+    places = clients.selectExpr(
+        "nation_id", "struct(nation_name, region_name) AS stored"
+    ).distinct()
     current = with_geography(places, territories)
     return not current.where("stored <> struct(nation_name, region_name)").isEmpty()
 

@@ -45,7 +45,9 @@ def interrupted(step: Step) -> Step:
     return step._replace(work=work)
 
 
-def _attempt(warehouse: Warehouse, source_dir: str, run_ts: datetime, steps: Sequence[Step]) -> None:
+def _attempt(
+    warehouse: Warehouse, source_dir: str, run_ts: datetime, steps: Sequence[Step]
+) -> None:
     """Run the refresh. Only a failure that the drill itself has caused is put up with."""
     try:
         run_refresh(warehouse.spark, source_dir, warehouse.root, run_ts, steps)

@@ -90,7 +90,9 @@ def refresh_sales(
         lambda: _census(draft),
     )
     enforce({"repeated_line_id": rows_added - ids_added + clashes})
-    return StepCounts(rows_added, sum(rows for rows, *_ in census.values()), rows_held, unknown_refs)
+    return StepCounts(
+        rows_added, sum(rows for rows, *_ in census.values()), rows_held, unknown_refs
+    )
 
 
 def _census(draft: Draft) -> dict[str, list[int]]:

@@ -31,7 +31,9 @@ def unmaintained_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Wa
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if warehouse.release().has(STEP_LOG):
-        raise ValueError(f"the daily refresh maintains {warehouse.root}; use upkeep or reload on it")
+        raise ValueError(
+            f"the daily refresh maintains {warehouse.root}; use upkeep or reload on it"
+        )
     return warehouse
 
 

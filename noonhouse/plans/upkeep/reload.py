@@ -91,7 +91,9 @@ def reload_fact_days(
     voids = LINE_CORRECTIONS.read(spark, source_dir).where("voided")
     due_lines, due_headers = due_orders(lines, headers, first_day, last_day)
     live_lines = where_not_exists(due_lines, voids, "line_id")
-    current = written(unkeyed_fact(join_headers(live_lines, due_headers)).select(*FACT_SALES.columns))
+    current = written(
+        unkeyed_fact(join_headers(live_lines, due_headers)).select(*FACT_SALES.columns)
+    )
     reload_days(warehouse, current, first_day, last_day)
     reload_days(warehouse, current, first_day, last_day)
 

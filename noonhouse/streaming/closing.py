@@ -20,7 +20,12 @@ from noonhouse.streaming.replay import replay
 
 RUN_DELIVERIES = Table(
     "run_deliveries",
-    {"run_ts": "timestamp_ntz", "line_count": "bigint", "row_count": "bigint", "net_amount": AMOUNT},
+    {
+        "run_ts": "timestamp_ntz",
+        "line_count": "bigint",
+        "row_count": "bigint",
+        "net_amount": AMOUNT,
+    },
 )
 # Each line once. The late ones, which came after their run was closed, have folders of their own.
 DELIVERY_LEDGER = Table(

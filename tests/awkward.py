@@ -219,6 +219,12 @@ class AwkwardFeeds(random.Random):
             "return_code": self.mostly([0, None], [1]),
         }
 
+    def trial_jobs(self, number: int) -> dict:
+        return self.job_definitions(number + 30)
+
+    def trial_steps(self, number: int) -> dict:
+        return self.job_steps(number + 58)
+
     def customer(self, number: int) -> dict:
         nation = self.optional_key(6)
         return {"c_custkey": number, "c_nationkey": nation, "c_mktsegment": self.choice(TEXTS)}
@@ -274,6 +280,8 @@ def write_awkward_feeds(folder: Path, seed: int) -> str:
         "part": (20,),
         "orders": (40,),
         "lineitem": (300, 30),
+        "trial_jobs": (40,),
+        "trial_steps": (84, 3),
     }
     rows = {name: feeds.rows(getattr(feeds, name), *size) for name, size in sizes.items()}
     return write_feeds(folder, **rows)

@@ -57,6 +57,15 @@ def deliver(folder: Path, feed: Feed, rows: Iterable[dict]) -> None:
     pq.write_table(_table(feed.columns, list(rows)), folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def spoil_rows(folder: Path) -> None:
+    """Corrupt the rows of all files below a folder on purpose. Their statistics stay whole."""
+    for file in Path(folder).rglob("*.parquet"):
+        if file.is_file():
+            content = file.read_bytes()
+            footer = 8 + int.from_bytes(content[-8:-4], "little")
+            file.write_bytes(content[:4].ljust(len(content) - footer, b"\xff") + content[-footer:])
+
+
 def write_feeds(folder: Path, **rows: Iterable[dict]) -> str:
     """Add rows to the named feeds of a source folder; feeds that are missing start empty."""
     assert rows.keys() <= {feed.name for feed in ALL_FEEDS}
@@ -95,3 +104,23 @@ def outcome(outcome_id: int, job_id: int, run_ts: str, step_id: int, **values) -
     """A logged step that took no time and did not fail."""
     row = {"outcome_id": outcome_id, "job_id": job_id, "run_ts": run_ts, "step_id": step_id}
     return row | {"started_at": run_ts, "ended_at": run_ts} | values
+
+
+def job(job_id: int, **values) -> dict:
+    """An enabled job that starts at step 1."""
+    row = {"job_id": job_id, "job_uid": bytes(16), "job_name": "refresh", "store_code": "S1"}
+    return row | {"enabled": 1, "start_step_id": 1} | values
+
+
+def three_steps(job_id: int, on_fail_action: int = 2) -> list[dict]:
+    """Go on, go on, quit with success."""
+    shared = {"job_id": job_id, "on_fail_action": on_fail_action}
+    return [shared | {"step_id": n, "on_success_action": 3 if n < 3 else 1} for n in (1, 2, 3)]
+
+
+def at_noon(job_id: int, **values) -> dict:
+    """A schedule for every day at 12:00, without end."""
+    daily = {"enabled": 1, "freq_type": 4, "freq_interval": 1, "freq_subday_type": 1}
+    dates = {"active_start_date": 20150312, "active_end_date": 99991231}
+    times = {"active_start_time": 120000, "active_end_time": 235959}
+    return {"schedule_id": job_id, "job_id": job_id} | daily | dates | times | values

@@ -27,6 +27,7 @@ def test_upkeep_and_reloads_remove_what_reconciling_finds(spark, warehouse, feed
 
     log = printed("refresh", "--source", source, "--run-ts", "2016-03-01 12:00")
     assert log.count("succeeded") == printed("log").count("succeeded") == 3
+    assert printed("audit").count("succeeded") == 1
     assert day in printed("reconcile", "--source", source)
     printed("upkeep", "--source", source)
     assert day not in printed("reconcile", "--source", source)

@@ -5,8 +5,6 @@ from decimal import Decimal
 
 from noonhouse.functions.calendar import (
     FIRST_RUN,
-    as_event_time,
-    as_wall_clock,
     date_key,
     month_of,
     months_between,
@@ -48,7 +46,6 @@ def test_an_hour_that_daylight_saving_skips_is_an_hour_like_any_other(spark):
     ddl = "ts timestamp_ntz"
     check(spark, ddl, date_key("ts"), {skipped: 20150308})
     check(spark, ddl, month_of("ts"), {skipped: date(2015, 3, 1)})
-    check(spark, ddl, as_wall_clock(as_event_time("ts")), {skipped: at(skipped)})
     cases = {(skipped, "2015-03-08 03:30"): Decimal("3599.999999")}
     check(spark, "a timestamp_ntz, b timestamp_ntz", seconds_between("a", "b"), cases)
 

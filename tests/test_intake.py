@@ -10,8 +10,9 @@ from noonhouse.plans.intake.deliveries import (
     take_in_deliveries,
 )
 from noonhouse.plans.intake.parsing import TILL_QUARANTINE, TILL_SALES, stage_till_lines
+from noonhouse.plans.intake.tills import FACT_TILL_SALES, MALFORMED_TILL_LINES, load_till_sales
 from noonhouse.sources.feeds import TILL_EXPORTS
-from tests.builders import at
+from tests.builders import at, record
 from tests.compare import rows_of
 
 _line_ids = count()
@@ -57,3 +58,27 @@ def test_a_file_is_staged_once_and_only_when_it_is_whole(spark, warehouse, feeds
     assert statuses == ["repeat", "incomplete", "loaded"]
     assert rows_of(warehouse.read(DELIVERED_LINES), "raw_text") == [(None,), ("whole",)]
     assert rows_of(warehouse.read(INCOMPLETE_DELIVERIES), "raw_text") == [("#till",), ("cut",)]
+
+
+def test_till_sales_are_loaded_once_with_the_keys_of_their_run(spark, warehouse, feeds):
+    first, second = at("2016-03-01 12:00"), at("2016-03-02 12:00")
+    source = feeds(
+        client_records=[record(1, "2016-03-02", client_id=7)],
+        product_records=[record(1, "2016-03-01", product_id=3)],
+        till_exports=[
+            *delivery("a", "2016-03-01", "1;20160229;500;7;3;2;4,5", "garbled", "#END;2"),
+            *delivery("b", "2016-03-01", "2;20160301;0;7;4;-1;3"),
+            *delivery("a", "2016-03-02", "9;20160229;500;7;3;2;4", "#END;1"),
+            *delivery("b", first, "2;20160301;0;7;4;-1;3", "#END;1"),
+        ],
+    )
+    sales = load_till_sales(spark, source, warehouse.root, runs=(first, second, second))
+    assert rows_of(sales.drop("export_line_id")) == [
+        (1, None, 3, 20160229, 2, 9, first),
+        (2, 7, None, 20160301, -1, -3, second),
+    ]
+    assert len(warehouse.release().folders_of(FACT_TILL_SALES)) == 2
+    assert rows_of(
+        warehouse.read(MALFORMED_TILL_LINES), "raw_text", "reason"
+    ) == [("garbled", "fields")]
+    assert rows_of(warehouse.read(INCOMPLETE_DELIVERIES), "reason") == [("no trailer",)]

@@ -1,6 +1,7 @@
 """Job definitions, calendars and run audits on a three-step job that runs daily at noon."""
 
-from noonhouse.plans.jobs.flow import trace_step_flow
+from noonhouse.catalog import statement_of
+from noonhouse.plans.jobs.flow import trace_step_flow, trace_trial_step_flow
 from noonhouse.plans.jobs.registration import (
     CATEGORIES,
     JOBS,
@@ -10,28 +11,11 @@ from noonhouse.plans.jobs.registration import (
     insert_missing_categories,
     register_jobs,
 )
+from noonhouse.plans.jobs.revisions import JOB_OFFERS, update_registered_jobs
 from noonhouse.plans.jobs.runs import audit_runs
 from noonhouse.plans.jobs.schedules import missed_runs, run_calendar
-from tests.builders import at, outcome
-from tests.compare import rows_of
-
-
-def job(job_id: int, **values) -> dict:
-    row = {"job_id": job_id, "job_uid": bytes(16), "job_name": "refresh", "store_code": "S1"}
-    return row | {"enabled": 1, "start_step_id": 1} | values
-
-
-def three_steps(job_id: int, on_fail_action: int = 2) -> list[dict]:
-    """Go on, go on, quit with success."""
-    shared = {"job_id": job_id, "on_fail_action": on_fail_action}
-    return [shared | {"step_id": n, "on_success_action": 3 if n < 3 else 1} for n in (1, 2, 3)]
-
-
-def at_noon(job_id: int, **values) -> dict:
-    daily = {"enabled": 1, "freq_type": 4, "freq_interval": 1, "freq_subday_type": 1}
-    dates = {"active_start_date": 20150312, "active_end_date": 99991231}
-    times = {"active_start_time": 120000, "active_end_time": 235959}
-    return {"schedule_id": job_id, "job_id": job_id} | daily | dates | times | values
+from tests.builders import at, at_noon, job, outcome, three_steps
+from tests.compare import assert_matches_sql, rows_of
 
 
 def test_a_refused_job_leaves_no_row_and_registering_again_adds_none(warehouse, feeds):
@@ -77,7 +61,7 @@ def test_missed_runs_keep_the_phase_of_a_schedule_that_began_long_ago(spark, fee
 
 def test_a_failure_ends_a_run_unless_the_step_says_to_go_on(spark, feeds):
     noon = "2016-06-01 12:00"
-    logged = {1: (1, 2, 3), 2: (1, 2, 3), 3: (1, 3), 4: (3,)}
+    logged = {1: (1, 2, 3), 2: (1, 2, 3), 3: (1, 3), 4: (3,), 5: (1, 2, 10)}
     source = feeds(
         job_definitions=[job(job_id) for job_id in logged],
         job_steps=three_steps(1) + three_steps(2, 3) + three_steps(3) + three_steps(4),
@@ -90,8 +74,38 @@ def test_a_failure_ends_a_run_unless_the_step_says_to_go_on(spark, feeds):
     audited = audit_runs(spark, source).where("job_id = 1").drop("run_ts", "started_at", "ended_at")
     assert rows_of(audited) == [(1, "failed", 2, 2, 1)]
     assert rows_of(trace_step_flow(spark, source).drop("run_ts")) == [
-        (1, "failed", 2, 2, 1),
-        (2, "succeeded", 3, 3, 0),
-        (3, "unfinished", 1, 1, 1),
-        (4, "not_started", None, 0, 1),
+        (1, "failed", 2, 2, 1, "3"),
+        (2, "succeeded", 3, 3, 0, ""),
+        (3, "unfinished", 1, 1, 1, "3"),
+        (4, "not_started", None, 0, 1, "3"),
+        (5, "undefined", 1, 1, 2, "2,10"),
+    ]
+
+
+def test_trial_runs_are_traced_like_live_ones(spark, typical_dir):
+    sql = statement_of(trace_step_flow).replace("step_outcomes", "trial_outcomes")
+    sql = sql.replace("job_steps", "trial_steps").replace("job_definitions", "trial_jobs")
+    assert_matches_sql(trace_trial_step_flow(spark, typical_dir), sql, typical_dir)
+
+
+def test_a_revision_replaces_a_job_whole_or_leaves_it_alone(spark, warehouse, feeds):
+    source = feeds(
+        job_definitions=[job(n) for n in (1, 2, 3, 4, 5)],
+        job_steps=[step for n in (1, 2, 3, 4, 5, 5) for step in three_steps(n)],
+        trial_jobs=[job(2), job(3, start_step_id=2), job(4, job_name=" "), job(5), job(6), job(7)],
+        trial_steps=[step for n in (2, 4, 5, 6) for step in three_steps(n)] + three_steps(3)[1:],
+    )
+    report = rows_of(update_registered_jobs(spark, source, warehouse.root).drop("enabled"))
+    assert [row[1:] for row in report[:7]] == [
+        (1, "kept", "refresh", 1, 3),
+        (2, "unchanged", "refresh", 1, 3),
+        (3, "updated", "refresh", 2, 2),
+        (4, "refused", "refresh", 1, 3),
+        (5, "updated", "refresh", 1, 3),
+        (6, "added", "refresh", 1, 3),
+        (7, "refused", None, None, None),
     ]
+    assert [row[3:] for row in report[7:]] == [row[3:] for row in report[:7]]
+    assert {row[2] for row in report[7:]} == {"kept", "unchanged", "refused"}
+    refused = warehouse.read(JOB_OFFERS).where("outcome = 'refused'")
+    assert rows_of(refused, "job_id", "reason") == [(4, "name"), (7, "steps")]

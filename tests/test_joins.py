@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from noonhouse.operators.joins import (
+    MAX_RANGES,
     as_of_join,
+    id_ranges,
     in_id_range,
     insert_if_absent,
     lookup,
+    optional_lookup,
     where_exists,
     where_not_exists,
 )
+from noonhouse.session import SKEW_SETTINGS
 from tests.builders import frame
 from tests.compare import final_plan, rows_of
 
@@ -34,6 +38,33 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     assert "skew=true" in plan_of(lookup(rows, table, "key"))
 
 
+def test_a_hot_key_is_split_under_default_skew_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert not any(session.conf.get(name, None) for name in SKEW_SETTINGS)
+    # The hot third must pass Spark's threshold of 256 MB even when it is compressed.
+    payload = "transform(sequence(1, 1000), part -> xxhash64(id, part)) AS payload"
+    rows = session.range(0, 108_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", payload)
+    joined = lookup(rows, session.range(108_000).toDF("key").withColumn("one", F.lit(1)), "key")
+    assert "skew=true" in final_plan(joined.selectExpr("max(payload[one])"))
+
+
+def test_rows_without_a_key_go_around_the_shuffle(cluster):
+    rows = cluster.range(9).selectExpr("id", "if(id % 3 = 0, id, NULL) AS key")
+    joined = optional_lookup(rows, frame(cluster, "key bigint, name string", [(3, "three")]), "key")
+    assert rows_of(joined, "id", "name") == [(n, "three" if n == 3 else None) for n in range(9)]
+    assert "Exchange" not in final_plan(joined.where("key IS NULL")).split("Initial Plan")[0]
+
+
+def test_a_stray_id_gets_a_range_of_its_own(spark):
+    ids = frame(spark, "id bigint", [(7,), *((n,) for n in range(10**9, 10**9 + 50))])
+    assert id_ranges(ids, "id") == [(7, 7), (10**9, 10**9 + 49)]
+    scattered = spark.range(-500, 500).selectExpr("id * id * id AS id")
+    assert len(id_ranges(scattered, "id")) == MAX_RANGES
+    assert scattered.where(in_id_range(scattered, "id")).count() == 1000
+
+
 def test_existence_filters_neither_repeat_rows_nor_match_nulls(cluster):
     rows = frame(cluster, "key int", [(1,), (2,), (None,)])
     others = frame(cluster, "key int", [(1,), (1,), (None,)])

@@ -8,7 +8,9 @@ import pytest
 from noonhouse.operators.gates import GateClosed
 from noonhouse.operators.increments import LoadWindow, advance_window
 from noonhouse.plans.members.history import CLIENT_HISTORY, refresh_client_history
+from noonhouse.plans.refresh.attempts import audit_attempts
 from noonhouse.plans.refresh.daily import BACKFILL_STEPS, CLIENTS, SALES, RefreshFailed, run_refresh
+from noonhouse.plans.refresh.drills import interrupted
 from noonhouse.plans.refresh.star import (
     CLIENT_QUARANTINE,
     DIM_CLIENT,
@@ -17,10 +19,10 @@ from noonhouse.plans.refresh.star import (
     HELD_LINES,
     STEP_LOG,
 )
-from noonhouse.sources.feeds import ORDER_LINES
+from noonhouse.sources.feeds import ORDER_HEADERS, ORDER_LINES
 from noonhouse.sources.warehouse import Warehouse
 from tests.awkward import BOUNDARIES
-from tests.builders import at, deliver, header, line, record
+from tests.builders import at, deliver, header, line, record, spoil_rows
 from tests.compare import rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = (at(f"2016-02-0{day} 12:00") for day in (1, 2, 3))
@@ -241,3 +243,57 @@ def test_history_ignores_stale_records_and_never_rewrites_closed_versions(wareho
         (3, 1, 2, "B", TUESDAY, True),
     ]
     assert closed and set(closed) < set(warehouse.release().folders["client_history"])
+
+
+@pytest.mark.parametrize("history", [30, 300])
+def test_a_day_reads_no_row_of_the_history_even_with_a_stray_id(
+    spark, warehouse, tmp_path, history
+):
+    source = tmp_path / "source"
+
+    def receive(day: str, ids: list[int]) -> None:
+        for feed, rows in (
+            (ORDER_HEADERS, [header(n, day) for n in ids]),
+            (ORDER_LINES, [line(n, n, day) for n in ids]),
+        ):
+            deliver(source / f"{feed.name}.parquet/received_date={day}", feed, rows)
+
+    receive("2016-01-15", list(range(100, 100 + history)))
+    run_refresh(spark, str(source), warehouse.root, MONDAY, [SALES])
+    spoil_rows(source)
+    spoil_rows(tmp_path / "warehouse/fact_sales")
+    receive("2016-02-02", [1, 1000, 1001])
+    log = run_refresh(spark, str(source), warehouse.root, TUESDAY, [SALES])
+    assert rows_of(log, "rows_added", "rows_total") == [(3, history + 3)]
+
+
+def test_a_header_that_came_days_early_waits_through_repeated_runs(warehouse, feeds, refresh):
+    feeds(
+        order_headers=[header(1, "2016-02-03", received_at="2016-02-01")],
+        order_lines=[line(1, 1, "2016-02-01"), line(2, 1, "2016-02-02")],
+    )
+    added = [
+        rows_of(refresh(run, [SALES]), "rows_added")
+        for run in (MONDAY, TUESDAY, TUESDAY, WEDNESDAY)
+    ]
+    assert added == [[(0,)], [(0,)], [(0,)], [(2,)]]
+
+
+def test_a_dimension_without_news_keeps_its_files(warehouse, feeds, refresh):
+    stale = record(2, "2016-01-01", client_id=7, received_at="2016-02-02")
+    feeds(client_records=[record(1, "2016-02-01", client_id=7), stale])
+    refresh(MONDAY, [CLIENTS])
+    folders = warehouse.release().folders_of(DIM_CLIENT)
+    assert rows_of(refresh(TUESDAY, [CLIENTS]), "rows_added", "rows_total") == [(0, 2)]
+    assert warehouse.release().folders_of(DIM_CLIENT) == folders
+
+
+def test_the_audit_tells_a_failed_attempt_from_the_restart_of_its_run(warehouse, feeds, refresh):
+    feeds(order_headers=[header(1, "2016-02-01")], order_lines=[line(1, 1, "2016-02-01")])
+    with pytest.raises(RefreshFailed):
+        refresh(MONDAY, [interrupted(CLIENTS), SALES])
+    refresh(MONDAY, [CLIENTS, SALES])
+    assert rows_of(audit_attempts(warehouse.read(STEP_LOG))) == [
+        (1, MONDAY, "failed", 1, 1, 0, 1, None),
+        (2, MONDAY, "succeeded", None, 2, 2, 0, MONDAY),
+    ]

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from noonhouse.sources.feeds import CLIENT_RECORDS, ORDER_HEADERS, ORDER_LINES, STEP_OUTCOMES
 from noonhouse.sources.warehouse import Draft
 from noonhouse.streaming.clients import LIVE_CLIENT_QUARANTINE, LIVE_CLIENTS, upsert_client_files
-from noonhouse.streaming.closing import CLOSED_RUNS, close_runs
+from noonhouse.streaming.closing import DELIVERY_LEDGER, close_runs, run_deliveries
 from noonhouse.streaming.lines import (
     LINES_WITHOUT_HEADER,
     ROUTES,
@@ -29,7 +29,7 @@ from noonhouse.streaming.monitors import (
     count_order_files,
     follow_log_files,
 )
-from tests.builders import at, deliver, frame, header, line, outcome, record
+from tests.builders import at, deliver, frame, header, line, outcome, record, spoil_rows
 from tests.compare import rows_of
 
 
@@ -153,14 +153,44 @@ def test_a_run_stays_open_until_its_last_step_is_in(spark, warehouse, land):
         assert rows_of(warehouse.read(RUN_STATUS), "status", "steps_seen") == [status]
 
 
-def test_a_run_is_closed_once_the_feed_has_moved_past_it(warehouse, land):
-    morning = line(1, 1, "2016-03-13 02:30")
-    close_runs(warehouse, land(ORDER_LINES, morning, line(2, 1, "2016-03-13 12:59")))
-    assert warehouse.read(CLOSED_RUNS).isEmpty()
-    close_runs(warehouse, land(ORDER_LINES, morning, line(3, 1, "2016-03-13 13:00")))
-    assert rows_of(warehouse.read(CLOSED_RUNS)) == [(at("2016-03-13 12:00"), 1, 1, Decimal(10))]
+def test_every_line_is_in_a_closed_run_in_an_open_one_or_late(warehouse, land):
+    first, second = at("2016-03-13 12:00"), at("2016-03-14 12:00")
+    morning, straggler = line(1, 1, "2016-03-13 02:30"), line(4, 1, "2016-03-13 11:00")
 
+    def after_landing(*lines: dict) -> list[tuple]:
+        close_runs(warehouse, land(ORDER_LINES, *lines))
+        return rows_of(run_deliveries(warehouse.release()))
 
-def test_a_line_from_before_1970_is_not_lost_to_the_first_watermark(warehouse, land):
+    assert after_landing(morning, line(2, 1, "2016-03-13 12:59")) == [
+        (first, False, 1, 0, 10, 0),
+        (second, False, 1, 0, 10, 0),
+    ]
+    assert after_landing(morning, line(3, 1, "2016-03-13 13:00"))[0] == (first, True, 1, 1, 10, 0)
+    assert after_landing(morning, straggler, straggler, line(5, 1, "1900-01-01")) == [
+        (at("1900-01-01 12:00"), True, 0, 0, 0, 1),
+        (first, True, 1, 1, 10, 1),
+        (second, False, 2, 0, 20, 0),
+    ]
+    assert rows_of(warehouse.read(DELIVERY_LEDGER).where("late"), "line_id") == [(4,), (5,)]
+
+
+def test_a_line_from_before_1970_counts_in_the_first_batch(warehouse, land):
     close_runs(warehouse, land(ORDER_LINES, line(1, 1, "1900-01-01"), line(2, 1, "2016-01-01")))
-    assert rows_of(warehouse.read(CLOSED_RUNS), "run_ts") == [(at("1900-01-01 12:00"),)]
+    closed = run_deliveries(warehouse.release()).where("closed")
+    assert rows_of(closed, "run_ts", "line_count") == [(at("1900-01-01 12:00"), 1)]
+
+
+def test_a_batch_reads_only_the_headers_that_it_can_match(spark, warehouse, land, tmp_path):
+    folder = tmp_path / "source/order_headers.parquet"
+    deliver(folder, ORDER_HEADERS, [header(n, "2016-01-01") for n in range(100, 200)])
+    spoil_rows(folder)
+    deliver(folder, ORDER_HEADERS, [header(300, "2016-01-01")])
+    headers = ORDER_HEADERS.read(spark, str(folder.parent))
+    members = [
+        frame(spark, f"{kind}_id bigint, {kind}_key bigint", []) for kind in ("client", "product")
+    ]
+    for order_id in (5, 300):
+        landing = land(ORDER_LINES, line(order_id, order_id, "2016-01-01"))
+        load_line_files(warehouse, landing, headers, *members)
+    assert rows_of(warehouse.read(STREAMED_SALES), "line_id") == [(300,)]
+    assert rows_of(warehouse.read(LINES_WITHOUT_HEADER), "line_id") == [(5,)]

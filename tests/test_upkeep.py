@@ -4,19 +4,27 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from noonhouse.plans.inputs import read_sales
-from noonhouse.plans.refresh.star import FACT_SALES, VOIDED_SALES
+from noonhouse.plans.quality.loads import reconcile_stored_fact
+from noonhouse.plans.refresh.daily import SALES, run_refresh
+from noonhouse.plans.refresh.star import FACT_SALES, STEP_LOG, VOIDED_SALES
 from noonhouse.plans.upkeep.backfill import unkeyed_fact
 from noonhouse.plans.upkeep.compaction import compact_fact, compact_fact_files, file_inventory
-from noonhouse.plans.upkeep.corrections import UNMATCHED_CORRECTIONS, merge_corrections
-from noonhouse.plans.upkeep.layout import BY_LOAD_MONTH
-from noonhouse.plans.upkeep.rekey import repair_unknown_keys
-from noonhouse.plans.upkeep.reload import reload_days
+from noonhouse.plans.upkeep.corrections import (
+    UNMATCHED_CORRECTIONS,
+    merge_corrections,
+    merge_line_corrections,
+)
+from noonhouse.plans.upkeep.layout import BY_DUE_MONTH, BY_LOAD_MONTH
+from noonhouse.plans.upkeep.rekey import rekey_unknown_sales, repair_unknown_keys
+from noonhouse.plans.upkeep.reload import due_orders, reload_days, reload_fact_days
+from noonhouse.plans.upkeep.routine import reload_from_source, run_upkeep
 from noonhouse.plans.upkeep.summary import MONTHLY_SUMMARY, update_monthly_summary
-from noonhouse.sources.feeds import LINE_CORRECTIONS
-from tests.builders import at, correction, frame, header, line
+from noonhouse.sources.feeds import LINE_CORRECTIONS, ORDER_HEADERS, ORDER_LINES
+from tests.builders import at, correction, frame, header, line, spoil_rows
 from tests.compare import assert_matches_sql, rows_of
 
 DAYS = {1: "2016-01-10", 2: "2016-02-10", 3: "2016-02-11", 4: "2016-02-12"}
@@ -113,7 +121,7 @@ def test_rewritten_rows_return_to_their_daily_or_monthly_folders(warehouse, fact
     assert {Path(file).parent.name for file in after} == {Path(file).parent.name for file in before}
 
 
-def test_compaction_bounds_files_and_leaves_full_ones_and_recent_days(spark, warehouse, feeds):
+def test_compaction_bounds_files_and_leaves_recent_days(spark, warehouse, feeds):
     days = [f"2016-01-{day:02}" for day in range(1, 11)] + ["2016-02-01", "2016-02-02"]
     source = feeds(
         order_headers=[header(n, day) for n, day in enumerate(days)],
@@ -121,8 +129,6 @@ def test_compaction_bounds_files_and_leaves_full_ones_and_recent_days(spark, war
     )
     store(warehouse, unkeyed_fact(read_sales(spark, source)), FACT_SALES)
     before = warehouse.read(FACT_SALES)
-    compact_fact(warehouse, rows_per_file=10)
-    assert sorted(warehouse.read(FACT_SALES).inputFiles()) == sorted(before.inputFiles())
     compact_fact(warehouse, before=date(2016, 2, 1), rows_per_file=40)
     after = warehouse.read(FACT_SALES)
     assert rows_of(file_inventory(after), "load_month", "load_dates", "files") == [
@@ -175,3 +181,85 @@ def test_the_summary_counts_an_order_once_and_leaves_other_groups(warehouse, fee
         (date(2016, 2, 1), "S2", 1, 1, Decimal(10), first),
     ]
     assert files_of(warehouse, "2016-01-01", MONTHLY_SUMMARY) == january
+
+
+def test_a_month_is_compacted_even_if_its_files_do_not_halve(spark, warehouse, feeds):
+    days = [f"2016-01-{day:02}" for day in range(1, 32)]
+    source = feeds(
+        order_headers=[header(n, day) for n, day in enumerate(days)],
+        order_lines=[line(n, n % 31, days[n % 31]) for n in range(155)],
+    )
+    store(warehouse, unkeyed_fact(read_sales(spark, source)), FACT_SALES)
+    compact_fact(warehouse, rows_per_file=10)
+    files = warehouse.read(FACT_SALES).inputFiles()
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert all("load_month=2016-01-01" in file for file in files)
+    assert len(sizes) < 31 and max(sizes) <= 10 and sum(sizes) == 155
+
+
+def test_a_reload_opens_no_folder_of_another_month(warehouse, fact):
+    store(warehouse, fact, BY_DUE_MONTH)
+    for file in Path(warehouse.root).glob("fact_sales/*/due_month=2016-01-01/*.parquet"):
+        # Corrupted on purpose: even reading the statistics would fail.
+        file.write_text("not Parquet")
+    reload_days(warehouse, fact.where("line_id <> 3"), date(2016, 2, 1), date(2016, 2, 29))
+    february = warehouse.release().folders_of(FACT_SALES, lambda folder: "2016-02" in folder)
+    assert rows_of(warehouse.scan(FACT_SALES, february), "line_id") == [(2,), (4,)]
+
+
+def test_only_the_lines_of_the_reloaded_days_are_read(spark, feeds, tmp_path):
+    feeds(order_lines=[line(1, 1, "2016-01-01")])
+    spoil_rows(tmp_path / "source/order_lines.parquet")
+    times = {1: "2016-02-09 11:59", 2: "2016-02-09 12:00", 3: "2016-02-10 12:00"}
+    source = feeds(
+        order_headers=[header(n, when) for n, when in times.items()],
+        order_lines=[line(n, n, times[n]) for n in (2, 2, 3)],
+    )
+    tables = ORDER_LINES.read(spark, source), ORDER_HEADERS.read(spark, source)
+    lines, _ = due_orders(*tables, date(2016, 2, 10), date(2016, 2, 10))
+    assert rows_of(lines, "line_id") == [(2,)]
+
+
+def test_a_held_line_that_a_reload_brings_in_does_not_block_the_refresh(spark, warehouse, feeds):
+    day = "2016-02-01"
+    source = feeds(
+        order_headers=[header(1, day), header(9, day)],
+        order_lines=[line(1, 1, day), line(2, 5, day), line(3, 9, day)],
+    )
+    run_refresh(spark, source, warehouse.root, at("2016-02-02 12:00"), [SALES])
+    feeds(order_headers=[header(5, day)])
+    reload_from_source(warehouse, source, date(2016, 2, 1), date(2016, 2, 1))
+    later = "2016-02-03"
+    feeds(order_headers=[header(10, later)], order_lines=[line(4, 1, later), line(5, 10, later)])
+    run_refresh(spark, source, warehouse.root, at("2016-02-03 12:00"), [SALES])
+    assert warehouse.read(FACT_SALES).count() == 5
+    assert reconcile_stored_fact(warehouse.release(), source).isEmpty()
+
+
+def test_a_sale_that_is_reloaded_while_voided_returns_with_its_amendment(spark, warehouse, feeds):
+    def refresh_and_keep_up(run_ts: str) -> None:
+        run_refresh(spark, feeds(), warehouse.root, at(run_ts), [SALES])
+        run_upkeep(warehouse, feeds())
+
+    day = "2016-02-01"
+    void = correction(1, 2, day, voided=True)
+    feeds(order_headers=[header(1, day)], order_lines=[line(1, 1, day)], line_corrections=[void])
+    refresh_and_keep_up("2016-02-02 12:00")
+    source = feeds(order_lines=[line(2, 1, day)])
+    reload_from_source(warehouse, source, date(2016, 2, 1), date(2016, 2, 1))
+    feeds(line_corrections=[correction(2, 2, "2016-02-03", quantity=3, unit_price=7)])
+    refresh_and_keep_up("2016-02-03 12:00")
+    assert rows_of(warehouse.read(FACT_SALES), "line_id", "net_amount") == [(1, 10), (2, 21)]
+    assert reconcile_stored_fact(warehouse.release(), source).isEmpty()
+    assert len(warehouse.release().folders_of(STEP_LOG)) == 1
+    assert rows_of(warehouse.read(STEP_LOG), "attempt") == [(0,), (1,)]
+
+
+def test_no_rebuild_may_replace_a_fact_that_the_refresh_maintains(spark, warehouse, feeds):
+    run_refresh(spark, feeds(), warehouse.root, at("2016-02-02 12:00"), [SALES])
+    for rebuild in (
+        compact_fact_files, merge_line_corrections, rekey_unknown_sales, reload_fact_days
+    ):
+        with pytest.raises(ValueError, match="daily refresh maintains"):
+            rebuild(spark, feeds(), warehouse.root)
+    assert warehouse.release().number == 1
