@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 KINDS = ("assign", "access", "hex", "learned")
 
-# Per kind: the pattern, whose last group is the secret, and the least length of that.
+# Per kind: the pattern, and the least length of its last group.
 _CERTAIN = {
     "assign": (
         re.compile(
@@ -44,7 +44,7 @@ class Span(NamedTuple):
 def certain_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each kind that are long enough."""
     return [
-        Span(kind, *match.span(pattern.groups), 1.0)
+        Span(kind, *match.span(), 1.0)
         for kind, (pattern, least) in _CERTAIN.items()
         if kind != "assign" or ":" in text or "=" in text
         for match in pattern.finditer(text)

@@ -80,7 +80,7 @@ def train_secret_model(
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans`` of kind, start, end and probability. No shuffle.
 
-    Of an assignment, the span is the value. Spans of the fixed patterns always stay; one that the
+    An assignment is found with its name. Spans of the fixed patterns always stay; one that the
     network accepts is dropped only if it lies within another. Texts and candidates are read whole,
     and a null or empty text has no spans. Ids may be null or repeated, further columns are ignored,
     and no rows give no rows.

@@ -63,7 +63,7 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     ("query", "counts", "spans"),
     [
         (queries.personal_data_findings, (1, 1, 0, 0), "email:12:26,ip:2:11"),
-        (queries.secret_findings, (1, 0, 1), "assign:33:57,hex:33:57"),
+        (queries.secret_findings, (1, 0, 1), "assign:27:57,hex:33:57"),
     ],
 )
 def test_findings_are_counted_listed_and_digested(spark, corpus_dir, query, counts, spans):
