@@ -10,6 +10,7 @@ Texts are read whole, and null counts as empty. Items shorter than a seed match
 told apart by id and text, so ids may be null or repeated. Without items all documents are clean.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -210,7 +211,7 @@ def _passages(texts: DataFrame, seeds: BloomFilter, seed_words: int) -> DataFram
     ).withColumn("passage", F.xxhash64("words", "grams"))
 
 
-def _align(batches):
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     for batch in batches:
         for start in range(0, len(batch), _PAIRS_AT_ONCE):
             pairs = batch.slice(start, _PAIRS_AT_ONCE)

@@ -64,18 +64,17 @@ def boost(
     return BoostedTrees(grown)
 
 
+def _sums_up_to(features: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """By feature and level, the sum of the values of the rows up to that level."""
+    return np.array([np.bincount(column, values, LEVELS) for column in features.T]).cumsum(1)
+
+
 def _grow(
     features: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
 ) -> Split | float:
-    error, curvature, width = errors.sum(), curvatures.sum() + _RIDGE, features.shape[1]
+    error, curvature = errors.sum(), curvatures.sum() + _RIDGE
     if depth:
-        cells = (features + LEVELS * np.arange(width)).ravel()
-        low_error, low_curvature = (
-            np.bincount(
-                cells, np.repeat(values, width), width * LEVELS
-            ).reshape(width, -1).cumsum(1)
-            for values in (errors, curvatures)
-        )
+        low_error, low_curvature = _sums_up_to(features, errors), _sums_up_to(features, curvatures)
         gains = low_error**2 / (low_curvature + _RIDGE) - error**2 / curvature
         gains += (error - low_error) ** 2 / (curvature - low_curvature)
         if gains.max() >= _MIN_GAIN:

@@ -38,9 +38,8 @@ def fit_block_labeller(examples: Iterable[tuple[str, str]], seed: int = 0) -> Bl
     optimiser = Adam(labeller.layers, 0.02, _STEPS)
     for centre in random.integers(len(pages), size=_STEPS):
         # Pages are in order of length, so a batch from one neighbourhood needs little padding.
-        batch = random.normal(
-            centre, len(pages) / 20, _BATCH_PAGES
-        ).astype(int).clip(0, len(pages) - 1)
+        batch = random.normal(centre, len(pages) / 20, _BATCH_PAGES)
+        batch = batch.astype(int).clip(0, len(pages) - 1)
         page, place = ragged_range(features.sizes[batch])
         chosen = offsets[batch[page]] + place
         embedded, to_features = labeller.embedding(blocks[chosen].T)

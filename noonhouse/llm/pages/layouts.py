@@ -9,7 +9,8 @@ from random import Random
 # Per kind of clutter: its usual tags, and the usual words in its class, id or role.
 CLUTTER = {
     "menu": (
-        "nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar skip"
+        "nav menu",
+        "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar skip",
     ),
     "links": ("", "share sharing social tags links related recommended popular trending more"),
     "header": ("header", "header masthead banner topbar logo brand branding hdr"),
@@ -27,6 +28,9 @@ CLUTTER = {
 ARTICLE_TAGS = ("article", "main")
 ARTICLE_WORDS = "article content entry main post story text body prose".split()
 NEUTRAL_WORDS = "wrapper container row col inner box block page site item list left area".split()
+_PASSAGE_PATHS = (
+    "h2 h3 h4 pre blockquote blockquote/p section/p ul/li ol/li dl/dd table/tr/td figure/figcaption"
+).split()
 _ABOVE = ("header", "menu", "menu", "notice", "advert", "form", "sidebar")
 _WITHIN = ("advert", "links", "sidebar", "notice", "form", "menu")
 _BELOW = ("comments", "links", "sidebar", "advert", "form", "notice", "menu", "footer", "footer")
@@ -67,9 +71,8 @@ class PageWriter:
             self._main.append(" ".join(words))
         words = [escape(word) for word in words]
         if len(words) > 3 and self._chance(0.2):
-            words[1], words[
-                len(words) // 2
-            ] = f'<a href="/">{words[1]}', f"{words[len(words) // 2]}</a>"
+            words[1] = f'<a href="/">{words[1]}'
+            words[len(words) // 2] += "</a>"
         return " ".join(words)
 
     def _neutral(self, content: str) -> str:
@@ -149,12 +152,7 @@ class PageWriter:
             return self._clutter(self._random.choice(_WITHIN))
         if self._chance(0.75):
             return f"<{paragraph}>{self._text(is_main=True)}</{paragraph}>"
-        paths = [
-            "h2", "h3", "h4", "pre", "blockquote", "blockquote p", "section p", "ul li", "ol li"
-        ]
-        *outer, tag = self._random.choice(
-            [*paths, "dl dd", "table tr td", "figure figcaption"]
-        ).split()
+        *outer, tag = self._random.choice(_PASSAGE_PATHS).split("/")
         most_words = self._random.choice([8, 120])
         content = self._several(
             lambda: f"<{tag}>{self._text(most_words, True)}</{tag}>", 1 + 2 * len(outer)

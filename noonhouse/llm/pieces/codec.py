@@ -6,7 +6,7 @@ reads as a space, so it does not survive a round trip.
 
 import os
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import filterfalse
 
 import numpy as np
@@ -139,7 +139,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
     codec = PieceCodec(model)
 
-    def in_slices(batches):
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for part in slices_within(batch["ids"].value_lengths().to_numpy(), SLICE_BYTES):
                 yield [batch["doc_id"][part], codec.decode(batch["ids"][part])]

@@ -7,6 +7,7 @@ neighbours would be merged differently, so there the same search forbids all oth
 
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from math import inf
 
 from noonhouse.llm.pieces.model import BYTE, NORMAL, UNKNOWN, PieceModel
@@ -95,9 +96,7 @@ class MergeRules(dict):
         if piece not in self._histories:
             steps, parts = [], list(self._pieces[piece])
             while not steps or steps[-1][0] > -inf:
-                merges = [
-                    self._priority.get(a + b, -inf) for a, b in zip(parts, parts[1:])
-                ] + [-inf]
+                merges = [*(self._priority.get(a + b, -inf) for a, b in pairwise(parts)), -inf]
                 at = merges.index(max(merges))
                 steps.append((merges[at], parts[0], parts[-1]))
                 parts[at : at + 2] = ["".join(parts[at : at + 2])]

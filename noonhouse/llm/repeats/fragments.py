@@ -21,6 +21,7 @@ from noonhouse.llm.batches import map_texts, type_of
 from noonhouse.operators.joins import lookup, split_by_keys, union_all
 from noonhouse.sources.scratch import written
 
+# Long texts are handled in overlapping sections of so many windows.
 SECTION_BYTES = 1 << 19
 _SLICE_BYTES = 1 << 16
 _POSITION_BITS = 24
@@ -57,11 +58,9 @@ def shared_fragments(
     ``copies``, places have ``key`` and ``start``, and both have ``FRAGMENT_ID``. No bucket holds
     more than ``bucket_rows`` fragments.
     """
-    sections = texts.selectExpr(
-        "key", "text", f"explode(sequence(0, length(text), {SECTION_BYTES})) AS origin"
-    ).withColumn(
-        "text", F.expr(f"substring(text, origin + 1, {SECTION_BYTES + windows.min_length - 1})")
-    )
+    origins = F.expr(f"explode(sequence(0, length(text), {SECTION_BYTES}))")
+    section = F.expr(f"substring(text, origin + 1, {SECTION_BYTES + windows.min_length - 1})")
+    sections = texts.withColumn("origin", origins).withColumn("text", section)
     places = written(_places_of_shared_anchors(sections, windows))
     fragments = written(_fetch_distinct(places, sections))
     settled, all_places = [], [places]

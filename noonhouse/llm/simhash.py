@@ -7,6 +7,7 @@ the fingerprints are first dealt into cells, several times over, such that any t
 radius share a cell, and tiles are formed per cell. No link is lost by either step.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
 
@@ -106,7 +107,7 @@ def _tiles(distinct: DataFrame, radius: int, cells: int, tile_rows: int) -> Data
     )
 
 
-def _compare_tiles(batches, radius: int):
+def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[list]:
     for batch in batches:
         for tile, other in zip(batch["tile"], batch["other"]):
             left, right = tile.values.to_numpy(), other.values.to_numpy()
