@@ -45,9 +45,12 @@ def with_unknown_member(
     return members.unionByName(unknown, allowMissingColumns=True)
 
 
-def with_key(rows: DataFrame, members: DataFrame, member_id: str, key: str) -> DataFrame:
+def with_key(
+    rows: DataFrame, members: DataFrame, member_id: str, key: str, often_null: bool = False
+) -> DataFrame:
     """Add the surrogate key of each row's member, or the unknown key if it has none."""
-    keyed = optional_lookup(rows, members.select(member_id, key), member_id)
+    join = optional_lookup if often_null else lookup
+    keyed = join(rows, members.select(member_id, key), member_id)
     return keyed.withColumn(key, F.expr(f"coalesce({key}, {UNKNOWN_KEY})"))
 
 

@@ -57,7 +57,7 @@ def keyed_sales(
     """
     return join_headers(
         with_key(lines, products, "product_id", "product_key"),
-        with_key(headers, clients, "client_id", "client_key"),
+        with_key(headers, clients, "client_id", "client_key", often_null=True),
     )
 
 

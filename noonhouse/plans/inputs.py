@@ -29,11 +29,13 @@ def read_products(spark: SparkSession, source_dir: str, *columns: str) -> DataFr
     return current_state(PRODUCT_RECORDS.read(spark, source_dir), "product_id", *columns)
 
 
-def with_labels(rows: DataFrame, members: DataFrame, on: str) -> DataFrame:
+def with_labels(
+    rows: DataFrame, members: DataFrame, on: str, often_null: bool = False
+) -> DataFrame:
     """Add the members' text columns as clean labels; UNKNOWN for rows without a member."""
     labels = [name for name in members.columns if name != on]
     cleaned = members.withColumns({name: folded(name) for name in labels})
-    labelled = optional_lookup(rows, cleaned, on)
+    labelled = (optional_lookup if often_null else lookup)(rows, cleaned, on)
     return labelled.withColumns({name: or_unknown(name) for name in labels})
 
 

@@ -57,7 +57,7 @@ def refresh_till_sales(draft: Draft, source_dir: str, window: LoadWindow) -> Ste
             "load_run": moment(window.until),
         }
     )
-    sales = with_key(sales, draft.read(DIM_CLIENT), "client_id", "client_key")
+    sales = with_key(sales, draft.read(DIM_CLIENT), "client_id", "client_key", often_null=True)
     sales = with_key(sales, draft.read(DIM_PRODUCT), "product_id", "product_key")
     counts = F.count("*"), F.expr(f"count_if({UNKNOWN_KEY} IN (client_key, product_key))")
     (rows_added, unknown_refs), rows_held = side_by_side(

@@ -90,9 +90,8 @@ def refresh_sales(
         lambda: _census(draft),
     )
     enforce({"repeated_line_id": rows_added - ids_added + clashes})
-    return StepCounts(
-        rows_added, sum(rows for rows, *_ in census.values()), rows_held, unknown_refs
-    )
+    rows_total = sum(count for count, *_ in census.values())
+    return StepCounts(rows_added, rows_total, rows_held, unknown_refs)
 
 
 def _census(draft: Draft) -> dict[str, list[int]]:

@@ -23,7 +23,8 @@ def _labelled_sides(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Da
     """
     segments = read_clients(spark, source_dir, "segment")
     types = read_products(spark, source_dir, "product_type")
-    headers = with_labels(ORDER_HEADERS.read(spark, source_dir), segments, "client_id")
+    headers = ORDER_HEADERS.read(spark, source_dir)
+    headers = with_labels(headers, segments, "client_id", often_null=True)
     lines = with_labels(read_lines(spark, source_dir), types, "product_id")
     return lines, headers.withColumn("sale_year", F.year("ordered_at"))
 
