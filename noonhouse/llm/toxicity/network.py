@@ -36,15 +36,15 @@ class Lexicon:
     """
 
     def __init__(self, clean: pd.Series, toxic: pd.Series, toxic_share: float):
-        counts = pd.concat([clean, toxic], axis=1).fillna(0).sort_index()
-        in_clean, in_toxic = counts.to_numpy(float).T
+        clean, toxic = clean.align(toxic, fill_value=0)
+        in_clean, in_toxic = clean.to_numpy(), toxic.to_numpy()
         against = np.log(1 + (_MARKER_ODDS - 1) * toxic_share)
         favour = np.log(_MARKER_ODDS) - against
         odds = np.log(_MARKER_SHARE) + in_toxic * favour - in_clean * against
         listed = (in_clean + in_toxic >= _MIN_TEXTS) | (sigmoid(odds) >= _MIN_CHANCE)
         odds = odds[listed] + np.array([[against], [-favour], [0]])
         evidence = np.log1p(np.logaddexp(0, odds)) / 2
-        self.features = counts.index[listed].astype(np.uint64)
+        self.features = clean.index[listed].astype(np.uint64)
         self.evidence = np.pad(evidence, ((0, 0), (0, 1))).astype(np.float32)
         self.vectors = np.zeros((EMBEDDING_SIZE, len(self.features) + 1), np.float32)
 

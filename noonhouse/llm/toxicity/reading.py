@@ -13,6 +13,9 @@ WINDOW_WORDS = 64
 WINDOW_STRIDE = 48
 _AFFIX_BYTES = (3, 4, 5, 6, 7, 8)
 _GRAM_BYTES = 4
+_TEXTS_AT_ONCE = 32
+# Two numbers below this are sorted as one.
+_PAIR_BASE = 1 << 32
 # A word's features in order: itself, its prefixes, its suffixes, and then all its n-grams.
 _FEATURE_BYTES = np.array([0, *_AFFIX_BYTES, *_AFFIX_BYTES, _GRAM_BYTES])
 _FIRST_SUFFIX = 1 + len(_AFFIX_BYTES)
@@ -60,18 +63,22 @@ class Reading:
         """By feature, the number of texts that have it."""
         local, distinct = pd.factorize(self.features)
         texts, _ = ragged_range(self.words.counts)
-        texts, numbers = _distinct_pairs(texts, self.numbers)
-        pair, place = ragged_range(np.diff(self.feature_offsets)[numbers])
-        _, present = _distinct_pairs(
-            texts[pair], local[self.feature_offsets[numbers[pair]] + place]
+        texts, numbers = np.divmod(_distinct(texts * _PAIR_BASE + self.numbers), _PAIR_BASE)
+        counts, sizes = np.zeros(len(distinct), np.float32), np.diff(self.feature_offsets)[numbers]
+        edges = np.searchsorted(
+            texts, np.arange(_TEXTS_AT_ONCE, len(self.words.counts), _TEXTS_AT_ONCE)
         )
-        return pd.Series(np.bincount(present, minlength=len(distinct)), distinct)
+        for part in np.split(np.arange(len(texts)), edges):
+            pair, place = ragged_range(sizes[part])
+            features = local[self.feature_offsets[numbers[part]][pair] + place]
+            present = _distinct(texts[part][pair] * _PAIR_BASE + features) % _PAIR_BASE
+            counts += np.bincount(present, minlength=len(distinct))
+        return pd.Series(counts, distinct)
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(first << 32 | second)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers.sort()
+    return numbers[np.diff(numbers, prepend=-1) > 0]
 
 
 def read_texts(texts: pa.Array) -> Reading:

@@ -25,7 +25,7 @@ THRESHOLD = 0.7
 _PASSES = 2
 _STEPS_PER_PASS = 120
 _BATCH_WINDOWS = 32
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -104,13 +104,14 @@ def fit_toxicity_model(clean: list[str], toxic: list[str], seed: int = 0) -> Tox
 
 
 def _readings(texts: pa.Array):
-    return (read_texts(texts[part]) for part in text_slices(texts, _SLICE_BYTES))
+    return (read_texts(texts[part]) for part in text_slices(texts))
 
 
 def _texts_per_feature(texts: pa.Array) -> pd.Series:
-    none = pd.Series(np.zeros(0, int), np.zeros(0, np.uint64))
-    counts = [reading.texts_per_feature() for reading in _readings(texts)]
-    return pd.concat(counts or [none]).groupby(level=0, sort=False).sum()
+    counts = pd.Series(np.zeros(0, np.float32), np.zeros(0, np.uint64))
+    for reading in _readings(texts):
+        counts = counts.add(reading.texts_per_feature().sort_index(), fill_value=0)
+    return counts
 
 
 def toxicity(model: ToxicityModel) -> Column:
