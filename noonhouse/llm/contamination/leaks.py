@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from noonhouse.llm.arrays import ODD_MULTIPLIER, mix, offsets_of, padded, ragged_range
+from noonhouse.llm.arrays import offsets_of, padded, ragged_range
 from noonhouse.llm.batches import map_batches, map_texts, type_of
 from noonhouse.llm.contamination.alignment import MATCH, best_local_alignments
 from noonhouse.llm.contamination.bloom import BloomFilter, bloom_filter
@@ -116,14 +116,6 @@ def drop_contaminated(
     return docs.withColumn(key, row_key()).join(leaked, key, "left_anti").drop(key)
 
 
-def _grams(words: np.ndarray, size: int) -> np.ndarray:
-    """The hash of the n-gram that starts at each word; the last few are of no use."""
-    grams = words
-    for skip in range(1, size):
-        grams = grams * ODD_MULTIPLIER + np.roll(words, -skip)
-    return mix(grams).view(np.int64)
-
-
 def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     owner, place = ragged_range(sizes)
     return pa.ListArray.from_arrays(offsets_of(sizes), values.view(np.int64)[starts[owner] + place])
@@ -141,7 +133,7 @@ def _segments(benchmark: DataFrame, seed_words: int) -> DataFrame:
         return [
             rows["item_id"].take(item),
             _lists(words.hashes, starts, ends - starts),
-            _lists(_grams(words.hashes, seed_words), starts, ends - starts - seed_words + 1),
+            _lists(words.grams(seed_words), starts, ends - starts - seed_words + 1),
         ]
 
     return map_texts(
@@ -187,7 +179,7 @@ def _passages(texts: DataFrame, seeds: BloomFilter, seed_words: int) -> DataFram
 
     def of_slice(rows: pa.RecordBatch) -> list:
         words = plain_words(rows["text"])
-        grams = _grams(words.hashes, seed_words)
+        grams = words.grams(seed_words)
         hits = seeds.find(grams)
         text = np.searchsorted(words.offsets, hits, "right") - 1
         inside = hits + seed_words <= words.offsets[text + 1]

@@ -6,7 +6,7 @@ import pandas as pd
 from noonhouse.llm.arrays import ragged_range
 from noonhouse.llm.learning.layers import AttentionPooling, Dense, Pass, sigmoid
 from noonhouse.llm.learning.recurrent import BidirectionalGRU
-from noonhouse.llm.toxicity.reading import Reading
+from noonhouse.llm.toxicity.reading import GROUP_STARTS, Reading
 
 EMBEDDING_SIZE = 4
 STATE_SIZE = 8
@@ -21,8 +21,9 @@ _MIN_CHANCE = 0.1
 _WORST_WINDOWS = 3
 _EMBEDDING_RATE = 0.1
 _WORD_DROPOUT = 0.25
-# The inputs in order: the evidence of the word and of its characters, and the vectors of both.
-_IS_WORD_INPUT = np.repeat([True, False, True, False], [1, 1, EMBEDDING_SIZE, EMBEDDING_SIZE])
+# The inputs in order. Of the word itself: its vector and its evidence. Of its characters: the most
+# evidence of a prefix, of a suffix and of an n-gram, the mean evidence and the mean vector.
+_IS_WORD_INPUT = np.repeat([True, False], [EMBEDDING_SIZE + 1, 4 + EMBEDDING_SIZE])
 _WINDOWS_AT_ONCE = 512
 
 
@@ -52,18 +53,21 @@ class Lexicon:
         """Inputs by feature and distinct word, and then a word of zeros; backward takes a step."""
         entries, firsts = self.features.get_indexer(reading.features), reading.feature_offsets[:-1]
         words, sizes = entries[firsts], np.diff(reading.feature_offsets)
+        groups = (firsts[:, None] + GROUP_STARTS).ravel()
+        peaks = np.maximum.reduceat(self.evidence[view][entries], groups)
         entries[firsts] = -1
+        averaged = [self.evidence[view], *self.vectors]
         inputs = np.zeros((len(_IS_WORD_INPUT), len(words) + 1), np.float32)
         inputs[:, :-1] = [
-            self.evidence[view][words],
-            np.maximum.reduceat(self.evidence[view][entries], firsts),
             *self.vectors[:, words],
-            *(np.add.reduceat(component[entries], firsts) / sizes for component in self.vectors),
+            *peaks.reshape(-1, len(GROUP_STARTS)).T,
+            *(np.add.reduceat(values[entries], firsts) / sizes for values in averaged),
         ]
 
         def backward(gradient: np.ndarray) -> None:
             # Plain descent moves a vector only as far as its feature is frequent and telling.
-            by_word, by_characters = np.split(_EMBEDDING_RATE * gradient[2:, :-1], 2)
+            step = _EMBEDDING_RATE * gradient[:, :-1]
+            by_word, by_characters = step[:EMBEDDING_SIZE], step[-EMBEDDING_SIZE:]
             for component, of_word, of_characters in zip(self.vectors, by_word, by_characters):
                 np.subtract.at(component, words, of_word)
                 shares = (of_characters / sizes).astype(np.float32)
@@ -72,6 +76,11 @@ class Lexicon:
 
         return inputs, backward
 
+    def window_evidence(self, reading: Reading, view: int) -> np.ndarray:
+        """The sum of all evidence in each window."""
+        inputs, _ = self(reading, view)
+        return inputs[EMBEDDING_SIZE:-EMBEDDING_SIZE].sum(0)[reading.windows()].sum(0)
+
 
 class WindowNetwork:
     """Gives each window the log-odds that it is toxic."""

@@ -20,6 +20,7 @@ _PAIR_BASE = 1 << 32
 _FEATURE_BYTES = np.array([0, *_AFFIX_BYTES, *_AFFIX_BYTES, _GRAM_BYTES])
 _FIRST_SUFFIX = 1 + len(_AFFIX_BYTES)
 _FIRST_GRAM = len(_FEATURE_BYTES) - 1
+GROUP_STARTS = (0, 1, _FIRST_SUFFIX, _FIRST_GRAM)
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def read_texts(texts: pa.Array) -> Reading:
 def _spelled(
     data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    counts = _FIRST_GRAM + (lengths - _GRAM_BYTES + 1).clip(0)
+    counts = _FIRST_GRAM + (lengths - _GRAM_BYTES + 1).clip(1)
     word, place = ragged_range(counts)
     role, length = np.minimum(place, _FIRST_GRAM), lengths[word]
     size = np.minimum(_FEATURE_BYTES[role], length)

@@ -6,6 +6,8 @@ are independent, so ids may be null or repeated, and no rows give no rows.
 """
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +21,14 @@ from noonhouse.llm.corpus import bounded_sample, whole_text
 from noonhouse.llm.learning.calibration import Calibration, calibrate
 from noonhouse.llm.learning.layers import Adam
 from noonhouse.llm.toxicity.network import CLEAN, TOXIC, UNSEEN, Lexicon, WindowNetwork
-from noonhouse.llm.toxicity.reading import read_texts
+from noonhouse.llm.toxicity.reading import Reading, read_texts
+from noonhouse.llm.words import plain_words
 
 THRESHOLD = 0.7
 _PASSES = 2
 _STEPS_PER_PASS = 120
 _BATCH_WINDOWS = 32
+_SKETCH_GRAMS = 16
 _SLICE_BYTES = 2 << 20
 
 
@@ -73,18 +77,15 @@ def fit_toxicity_model(clean: list[str], toxic: list[str], seed: int = 0) -> Tox
     evidence, and later ones that which the network scores highest.
     """
     random = np.random.default_rng(seed)
+    clean, toxic = _varied(clean), _varied(toxic)
     classes = {CLEAN: pa.array(clean, pa.string()), TOXIC: pa.array(toxic, pa.string())}
     share = (len(toxic) + 1) / (len(clean) + len(toxic) + 2)
     network = WindowNetwork(Lexicon(*map(_texts_per_feature, classes.values()), share), random)
     if not clean or not toxic:
         return ToxicityModel(network, Calibration(0.0, math.log(share / (1 - share))))
 
-    def evidence(reading, label):
-        inputs, _ = network.lexicon(reading, label)
-        return inputs[:2].sum(0)[reading.windows()].sum(0)
-
     optimiser = Adam(network.layers, 0.03, _PASSES * _STEPS_PER_PASS)
-    for score in [evidence, *[network.window_scores] * (_PASSES - 1)]:
+    for score in [network.lexicon.window_evidence, *[network.window_scores] * (_PASSES - 1)]:
         windows = [
             [text for part in _readings(texts) for text in part.best_windows(score(part, label))]
             for label, texts in classes.items()
@@ -103,7 +104,21 @@ def fit_toxicity_model(clean: list[str], toxic: list[str], seed: int = 0) -> Tox
     return ToxicityModel(network, calibrate(np.concatenate(scores), labels))
 
 
-def _readings(texts: pa.Array):
+def _varied(texts: list[str]) -> list[str]:
+    """Two at most of any group of near copies, all of whose words would look like evidence.
+
+    A text is a near copy if most of its few least trigram hashes were among those of others.
+    """
+    varied, seen = [], Counter()
+    for text in texts:
+        sketch = np.sort(plain_words(pa.array([text])).grams(3))[:_SKETCH_GRAMS].tolist()
+        if 2 * sum(seen[gram] >= 2 for gram in sketch) <= len(sketch):
+            varied.append(text)
+        seen.update(set(sketch))
+    return varied
+
+
+def _readings(texts: pa.Array) -> Iterator[Reading]:
     return (read_texts(texts[part]) for part in text_slices(texts))
 
 

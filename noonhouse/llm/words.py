@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from noonhouse.llm.arrays import bytes_of, hash_spans
+from noonhouse.llm.arrays import ODD_MULTIPLIER, bytes_of, hash_spans, mix
 
 # The leading UTF-8 bytes and the length of Latin-1, general and CJK punctuation.
 _PUNCTUATION = ((b"\xc2", 2), (b"\xe2\x80", 3), (b"\xe3\x80", 3))
@@ -30,6 +30,13 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def grams(self, size: int) -> np.ndarray:
+        """The hash of the n-gram that starts at each word; a text's last few run beyond it."""
+        grams = self.hashes
+        for skip in range(1, size):
+            grams = grams * ODD_MULTIPLIER + np.roll(self.hashes, -skip)
+        return mix(grams).view(np.int64)
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """Whatever stands between ASCII white space, with A to Z in lower case."""

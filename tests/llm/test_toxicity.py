@@ -9,6 +9,7 @@ from noonhouse.llm.toxicity.reading import WINDOW_STRIDE, WINDOW_WORDS, read_tex
 from noonhouse.llm.toxicity.scoring import (
     THRESHOLD,
     drop_toxic,
+    fit_toxicity_model,
     score_toxicity,
     train_toxicity_model,
 )
@@ -49,6 +50,15 @@ def test_held_out_insults_outscore_all_clean_texts_even_in_unseen_forms(model, e
     assert (toxic >= THRESHOLD).mean() >= 0.9
 
 
+def test_the_other_words_of_a_much_copied_insult_stay_harmless():
+    copied = prose(5000, 150)
+    toxic = [insulting(seed, SYLLABLES) for seed in range(60)]
+    toxic += [f"{copied} grumbba {number}" for number in range(100)]
+    model = fit_toxicity_model([prose(seed, 100) for seed in range(100, 400)], toxic)
+    harmless, insult = model(pa.array([copied, f"{copied} grumbba"])).to_pylist()
+    assert harmless < THRESHOLD <= insult
+
+
 def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
     texts = [insulting(1, SYLLABLES), "", prose(2, 300)]
     alone = [model(pa.array([text]))[0].as_py() for text in texts]
