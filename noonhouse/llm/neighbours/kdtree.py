@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-LEAF_ROWS = 64
+LEAF_ROWS = 256
 
 
 def squared_norms(vectors: np.ndarray) -> np.ndarray:
@@ -31,7 +31,9 @@ class KdTree:
             widest = (self.high[nodes] - self.low[nodes]).argmax(axis=1)
             order = members[np.arange(len(rows)), :, widest].argsort(axis=1, kind="stable")
             rows = np.take_along_axis(rows, order, axis=1).reshape(2 * len(rows), -1)
-        self.leaf_rows, self.leaf_points = rows, members
+        self.leaf_rows = rows
+        # With its squared length beside each point, distances to a centre are one matrix product.
+        self.leaf_points = np.dstack([members, squared_norms(members)])
 
 
 class Browser:
@@ -57,9 +59,9 @@ class Browser:
         """The rows within that distance which have not been handed out before."""
         while (reached := self._node_distances <= distance).any():
             self._open(reached)
-        near = self._row_distances <= distance
-        found = self._rows[near]
-        self._rows, self._row_distances = self._rows[~near], self._row_distances[~near]
+        is_near = self._row_distances <= distance
+        found, far = self._rows.take(np.flatnonzero(is_near)), np.flatnonzero(~is_near)
+        self._rows, self._row_distances = self._rows.take(far), self._row_distances.take(far)
         return found
 
     def _nearest_node(self) -> int:
@@ -70,10 +72,12 @@ class Browser:
         tree, nodes = self._tree, self._nodes[chosen]
         leaves, inner = nodes[nodes >= tree.first_leaf], nodes[nodes < tree.first_leaf]
         if len(leaves):
-            rows = tree.leaf_rows[leaves - tree.first_leaf]
-            distances = squared_norms(tree.leaf_points[leaves - tree.first_leaf] - self._centre)
-            self._rows = np.concatenate([self._rows, rows[rows < tree.size]])
-            self._row_distances = np.concatenate([self._row_distances, distances[rows < tree.size]])
+            rows = tree.leaf_rows.take(leaves - tree.first_leaf, axis=0).ravel()
+            points = tree.leaf_points.take(leaves - tree.first_leaf, axis=0).reshape(len(rows), -1)
+            distances = points @ np.append(-2 * self._centre, 1) + self._centre @ self._centre
+            real = rows < tree.size
+            self._rows = np.concatenate([self._rows, rows[real]])
+            self._row_distances = np.concatenate([self._row_distances, distances[real]])
         children = np.concatenate([2 * inner, 2 * inner + 1])
         nearest = np.minimum(np.maximum(self._centre, tree.low[children]), tree.high[children])
         self._nodes = np.concatenate([self._nodes[~chosen], children])

@@ -6,12 +6,14 @@ distribution times the distance of the last result, a nearer vector is unlikely
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
 from noonhouse.llm.neighbours.kdtree import Browser, KdTree, squared_norms
 
-_GROWTH = 2.0
+_GROWTH = 3.0
+_VERIFIED_AT_ONCE = 512
 # Rounding must not hide a vector that ties with the last result.
 _SLACK = 1e-9
 
@@ -56,8 +58,7 @@ class ProjectedIndex:
         while True:
             found = browser.advance(reach)
             rows = np.concatenate([rows, found])
-            # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-            scores = np.concatenate([scores, np.einsum("nd,d->n", self._vectors[found], query)])
+            scores = np.concatenate([scores, *self._inner_products(found, query)])
             rows, scores = _best(rows, scores, count)
             last_distance = max(0.0, 2 - 2 * scores[-1] / (length * self._scale))
             enough = quantile * (last_distance + _SLACK)
@@ -65,6 +66,11 @@ class ProjectedIndex:
                 return rows, scores
             reach = min(enough, max(_GROWTH * reach, browser.distance_of(count)))
 
+    def _inner_products(self, rows: np.ndarray, query: np.ndarray) -> Iterator[np.ndarray]:
+        """Unlike a matrix product, this gives equal vectors equal scores wherever they stand."""
+        for start in range(0, len(rows), _VERIFIED_AT_ONCE):
+            yield np.vecdot(self._vectors.take(rows[start : start + _VERIFIED_AT_ONCE], 0), query)
+
 
 def _best(rows: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     if len(rows) > count:

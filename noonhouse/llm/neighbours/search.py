@@ -16,8 +16,8 @@ from noonhouse.llm.arrays import padded
 from noonhouse.llm.neighbours.projections import ProjectedIndex, chi_square_quantile
 from noonhouse.session import shuffle_partitions
 
-SHARD_ROWS = 8192
-BLOCK_ROWS = 8192
+SHARD_ROWS = 16_384
+BLOCK_ROWS = 2048
 
 
 def nearest_neighbours(
@@ -97,9 +97,11 @@ def _on_grid(rows: DataFrame, own: str, own_count: int, other: str, other_count:
 def _by_id(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in order, each with its least vector."""
     ids, vectors = rows["vec_id"].to_numpy(), padded(rows["embedding"].combine_chunks(), 0, width)
-    order = np.lexsort((*vectors.T[::-1], ids))
-    distinct, firsts = np.unique(ids[order], return_index=True)
-    return distinct, vectors[order[firsts]]
+    distinct, firsts, copies = np.unique(ids, return_index=True, return_counts=True)
+    for repeated in np.flatnonzero(copies > 1):
+        rivals = np.flatnonzero(ids == distinct[repeated])
+        firsts[repeated] = rivals[np.lexsort(vectors[rivals].T[::-1])[0]]
+    return distinct, vectors[firsts]
 
 
 def _search_shard(
