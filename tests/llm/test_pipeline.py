@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from noonhouse.llm import queries
+from noonhouse.llm.__main__ import main
 from noonhouse.llm.pieces.codec import decode_documents, load_piece_model
 from noonhouse.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tests.builders import deliver
@@ -55,6 +56,12 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, corpus_dir):
     assert rows_of(decoded) == [*clean, (203, redacted), (204, "")]
 
 
+def test_a_query_is_run_from_the_command_line(spark, corpus_dir, tmp_path):
+    main(["benchmark_contamination", "--source", corpus_dir, "--output", f"{tmp_path}/report"])
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert rows_of(report.where("contaminated")) == [(202, True, [0], 1)]
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, {}, {}, [])).isEmpty()
 
