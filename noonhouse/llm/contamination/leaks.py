@@ -44,6 +44,10 @@ _ALL_WORDS = 0
 class LeakRule:
     """What a seed is, and which alignments are leaks.
 
+    A seed has ``seed_words`` words whose frequencies multiply to at most ``2 ** -seed_bits``. What
+    more than ``template_items`` items share is their template, and seeds only those items that have
+    nothing more distinctive.
+
     An alignment is measured in words: a matching one counts 1, and a changed, added or missing one
     takes a half away. It is a leak from ``min_share`` of the segment's words, but no fewer than
     ``min_words`` unless the item is shorter, and always from ``sure_words``.
@@ -51,6 +55,7 @@ class LeakRule:
 
     seed_words: int = 3
     seed_bits: float = 22.0
+    template_items: int = 20
     min_share: float = 0.4
     min_words: int = 7
     sure_words: int = 13
@@ -161,11 +166,13 @@ def _seeds(segments: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
     in_order = Window.partitionBy("segment").orderBy("place")
     gram, reach = in_order.rowsBetween(0, rule.seed_words - 1), _SEED_SPACING - 1
     ahead, behind = in_order.rowsBetween(0, reach), in_order.rowsBetween(-reach, 0)
-    starts_stretch = (F.col("place") == 0) | (F.count("*").over(ahead) > reach)
+    starts_stretch = (F.row_number().over(in_order) == 1) | (F.count("*").over(ahead) > reach)
+    sharing = words.groupBy("gram").agg(F.count_distinct("segment").alias("sharing"))
     return (
-        lookup(words, counts, "word")
+        lookup(lookup(words, counts, "word"), sharing, "gram")
         .withColumn("bits", F.sum(F.expr(surprise)).over(gram))
-        .where("gram IS NOT NULL")
+        .withColumn("least_sharing", F.min("sharing").over(Window.partitionBy("segment")))
+        .where(f"sharing <= greatest(least_sharing, {rule.template_items})")
         .withColumn("rarest_ahead", F.when(starts_stretch, F.max("bits").over(ahead)))
         .withColumn("to_beat", F.min("rarest_ahead").over(behind))
         .where(f"bits >= least(to_beat, {rule.seed_bits})")

@@ -1,4 +1,4 @@
-"""Property tests that give the same cases on every run and keep no files."""
+"""Property tests that give the same cases on every run."""
 
 from hypothesis import HealthCheck, settings
 

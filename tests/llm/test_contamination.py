@@ -62,6 +62,13 @@ def test_an_item_of_common_words_is_found_in_a_third_of_all_documents(spark):
     assert rows_of(leaks, "key.doc_id", "end_word") == [(n, 9) for n in range(0, 600, 3)]
 
 
+def test_the_template_of_many_items_is_no_leak_but_a_filled_one_is(spark):
+    template = prose(3, 20)
+    items = [f"{template} question{n} answer{n}" for n in range(30)]
+    leaks = find_leaks(documents(spark, [template, items[7]]), documents(spark, items, "item_id"))
+    assert rows_of(leaks, "key.doc_id", "item_id", "similarity") == [(1, 7, 1)]
+
+
 def test_odd_rows_stay_unless_they_hold_an_item(spark):
     item = prose(7, 20)
     benchmark = documents(
