@@ -4,7 +4,7 @@ A run reads only the lines received in its window and those that earlier runs ha
 A late sale is therefore loaded like any other, under the date of the first run that can.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonhouse.functions.calendar import moment, run_after
@@ -32,28 +32,31 @@ from noonhouse.sources.warehouse import FOLDER, Draft, Table
 _CENSUS = "fact_census"
 
 
-def read_arrivals(
-    draft: Draft, source_dir: str, window: LoadWindow, early_headers: Table
-) -> tuple[DataFrame, DataFrame]:
-    """The window's lines, and the due headers that they or lines held back earlier can match.
+def read_new_lines(spark: SparkSession, source_dir: str, window: LoadWindow) -> DataFrame:
+    """The lines received in a window. An increment is stored once for all its readers."""
+    lines = window.received(ORDER_LINES.read(spark, source_dir))
+    return written(lines) if window.since else lines
+
+
+def read_due_headers(
+    draft: Draft, source_dir: str, window: LoadWindow, new_lines: DataFrame, early_headers: Table
+) -> DataFrame:
+    """The due headers that the window's lines, or lines held back earlier, can match.
 
     A new line can match a header in the id ranges of the new lines. A held line can only match
     one that has just been received, or one that came before it was due and has waited in
-    ``early_headers``, which is updated. So older headers are skipped by folder or row group, and
-    the increment is stored once for all its readers.
+    ``early_headers``, which is updated. All other headers are skipped by folder or row group.
     """
-    lines = window.received(ORDER_LINES.read(draft.spark, source_dir))
     feed = ORDER_HEADERS.read(draft.spark, source_dir)
     headers = window.received(feed).select(*SALE_HEADER)
     if window.since:
-        lines = written(lines)
-        earlier, near = LoadWindow(None, window.since), in_id_range(lines, "order_id")
+        earlier, near = LoadWindow(None, window.since), in_id_range(new_lines, "order_id")
         matching = earlier.received(feed).where(near).select(*SALE_HEADER)
         waiting = earlier.received(draft.read(early_headers)).where(~near)
         headers = written(headers.union(matching).union(waiting))
     is_due = F.col("ordered_at") < moment(window.until)
     draft.replace(early_headers, headers.where(~is_due))
-    return lines, headers.where(is_due)
+    return headers.where(is_due)
 
 
 def earliest_load_run(window: LoadWindow) -> Column:
@@ -69,9 +72,13 @@ def refresh_sales(
     With ``backfill``, each sale goes under the daily run that would have loaded it. Use it for a
     long history, which would otherwise be one huge folder for every later repair to rewrite.
     """
-    new_lines, headers = read_arrivals(draft, source_dir, window, EARLY_HEADERS)
+    new_lines = read_new_lines(draft.spark, source_dir, window)
     lines = new_lines.unionByName(draft.read(HELD_LINES))
-    stored = _stored_near(draft, lines)
+    headers, stored = side_by_side(
+        draft.spark,
+        lambda: read_due_headers(draft, source_dir, window, new_lines, EARLY_HEADERS),
+        lambda: _stored_near(draft, lines),
+    )
     # Only a repeated run offers stored lines again; any other stored id is a clash.
     offered_again = F.col("load_run") > moment(window.since) if window.since else F.lit(True)
     unloaded = absent_rows(stored.where(offered_again), lines, "line_id")

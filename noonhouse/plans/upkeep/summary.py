@@ -12,7 +12,7 @@ from noonhouse.operators.increments import advance_window, last_run
 from noonhouse.operators.joins import in_id_range
 from noonhouse.operators.sales import distinct_lines, join_headers, without_header
 from noonhouse.plans.refresh.daily import DEFAULT_RUNS
-from noonhouse.plans.refresh.sales import read_arrivals
+from noonhouse.plans.refresh.sales import read_due_headers, read_new_lines
 from noonhouse.plans.refresh.star import SALE_HEADER
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import ORDER_LINES
@@ -46,7 +46,8 @@ def update_monthly_summary(warehouse: Warehouse, source_dir: str, run_ts: dateti
     if last_run(draft.progress, MONTHLY_SUMMARY.name) == run_ts:
         return
     window = advance_window(draft.progress, MONTHLY_SUMMARY.name, run_ts)
-    new_lines, headers = read_arrivals(draft, source_dir, window, UNCOUNTED_HEADERS)
+    new_lines = read_new_lines(draft.spark, source_dir, window)
+    headers = read_due_headers(draft, source_dir, window, new_lines, UNCOUNTED_HEADERS)
     lines = new_lines.unionByName(draft.read(UNCOUNTED_LINES))
     side_by_side(
         warehouse.spark,

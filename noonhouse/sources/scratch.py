@@ -25,6 +25,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def expiring_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one, which is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """The rows, computed once and stored with their partitions as they are."""
     shared_folder(rows.sparkSession)
@@ -37,6 +47,6 @@ def written(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, which inherits the estimates of its plan, a written table has its true
     size. Loops need that: estimates multiply at every self-join until planning itself is slow.
     """
-    folder = new_folder(rows.sparkSession, "rows")
+    folder = f"{expiring_folder(rows.sparkSession, 'rows')}/table"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

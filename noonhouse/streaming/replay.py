@@ -12,7 +12,7 @@ from noonhouse.operators.joins import union_all
 from noonhouse.session import side_by_side
 from noonhouse.sources.feeds import Feed
 from noonhouse.sources.files import Folder
-from noonhouse.sources.scratch import new_folder
+from noonhouse.sources.scratch import expiring_folder
 
 
 def replay(
@@ -35,7 +35,7 @@ def replay(
     if first is None:
         return
     cutoffs = [first + (last - first) * part / deliveries for part in range(1, deliveries)]
-    files = Folder(spark, new_folder(spark, "replay"))
+    files = Folder(spark, expiring_folder(spark, "replay"))
     side_by_side(
         spark,
         *(

@@ -1,6 +1,9 @@
-"""Session defaults and overlapping actions."""
+"""Session defaults, overlapping actions and scratch space."""
 
+import subprocess
+import sys
 import threading
+from pathlib import Path
 
 import pytest
 
@@ -45,3 +48,17 @@ def test_a_failure_is_raised_only_once_the_other_actions_have_ended(spark):
     with pytest.raises(OSError):
         side_by_side(spark, fail, finish_later)
     assert ended == [3]
+
+
+def test_only_the_intermediate_tables_are_gone_when_an_application_has_ended(tmp_path):
+    (tmp_path / "unrelated").mkdir()
+    program = (
+        "from noonhouse.session import build_session;"
+        "from noonhouse.sources.scratch import written;"
+        f"spark = build_session('local[1]', {{'spark.checkpoint.dir': {str(tmp_path)!r}}});"
+        "print(*written(spark.range(1)).inputFiles())"
+    )
+    root = Path(__file__).parents[1]
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=root, text=True)
+    assert f"{tmp_path}/rows-" in printed
+    assert not list(tmp_path.glob("rows-*")) and (tmp_path / "unrelated").exists()
