@@ -39,7 +39,13 @@ def remove_repeats(
     """
     texts = _keyed_bytes(docs)
     covered = _found_at_places(texts, _covers, "", Windows(min_length), bucket_rows)
-    spans = covered.groupBy("key").agg(F.expr("collect_list(struct(start, length)) AS spans"))
+    # Spans that start within one window overlap. Joining them keeps the list short in any text.
+    spans = (
+        covered.groupBy("key", F.expr(f"start DIV {min_length}"))
+        .agg(F.expr("struct(min(start) AS start, max(start + length) AS end) AS span"))
+        .groupBy("key")
+        .agg(F.expr("sort_array(collect_list(span)) AS spans"))
+    )
     return map_texts(
         lookup(texts, spans, "key").select("key.doc_id", "text", "spans"),
         _cut,
@@ -142,9 +148,8 @@ def _cut(rows: pa.RecordBatch) -> list:
     data, offsets = bytes_of(rows["text"])
     spans = rows["spans"].flatten()
     owner = np.repeat(np.arange(len(rows)), rows["spans"].value_lengths().fill_null(0).to_numpy())
-    starts = spans.field("start").to_numpy() + offsets[owner]
-    order = np.argsort(starts)
-    starts, ends = starts[order], np.maximum.accumulate((starts + spans.field("length"))[order])
+    starts, ends = (spans.field(name).to_numpy() + offsets[owner] for name in ("start", "end"))
+    ends = np.maximum.accumulate(ends)
     opens = (starts > np.roll(ends, 1)) | (np.diff(owner, prepend=-1) > 0)
     owner, starts, ends = owner[opens], starts[opens], ends[np.roll(opens, -1)]
 
