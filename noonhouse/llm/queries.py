@@ -16,12 +16,8 @@ from noonhouse.llm.secrets.examples import made_up_findings
 from noonhouse.llm.secrets.scan import scan_secrets, train_secret_model
 from noonhouse.llm.simhash import near_duplicate_groups
 from noonhouse.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
-from noonhouse.llm.toxicity.scoring import (
-    THRESHOLD,
-    ToxicityModel,
-    score_toxicity,
-    train_toxicity_model,
-)
+from noonhouse.llm.toxicity.scoring import THRESHOLD, ToxicityModel, score_toxicity
+from noonhouse.llm.toxicity.training import train_toxicity_model
 
 
 def repeated_passage_removal(spark: SparkSession, source_dir: str) -> DataFrame:

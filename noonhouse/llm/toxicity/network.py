@@ -1,7 +1,11 @@
 """A bidirectional gated recurrent network with attention pooling, over words and characters."""
 
+import math
+from typing import TypeVar
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import Column
 
 from noonhouse.llm.arrays import ragged_range
 from noonhouse.llm.learning.layers import AttentionPooling, Dense, Pass, sigmoid
@@ -15,9 +19,6 @@ CLEAN, TOXIC, UNSEEN = 0, 1, 2
 # The prior share of features that mark toxic texts, and by how much a marker raises the odds.
 _MARKER_SHARE = 1e-3
 _MARKER_ODDS = 150
-# A feature is listed if so many texts have it, or if it is a marker with this probability.
-_MIN_TEXTS = 20
-_MIN_CHANCE = 0.1
 _WORST_WINDOWS = 3
 _EMBEDDING_RATE = 0.1
 _WORD_DROPOUT = 0.25
@@ -26,6 +27,14 @@ _WORD_DROPOUT = 0.25
 _IS_WORD_INPUT = np.repeat([True, False], [EMBEDDING_SIZE + 1, 4 + EMBEDDING_SIZE])
 _WINDOWS_AT_ONCE = 512
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
+
+def marker_odds(clean: Counts, toxic: Counts, toxic_share: float) -> Counts:
+    """The log-odds that a feature which so many clean and toxic texts have is a marker."""
+    against = math.log(1 + (_MARKER_ODDS - 1) * toxic_share)
+    return math.log(_MARKER_SHARE) + toxic * (math.log(_MARKER_ODDS) - against) - clean * against
+
 
 class Lexicon:
     """For each frequent or telling feature: a learned vector and the labels' evidence.
@@ -36,18 +45,13 @@ class Lexicon:
     would trust it blindly. The last entry stands for all unknown features and stays zero.
     """
 
-    def __init__(self, clean: pd.Series, toxic: pd.Series, toxic_share: float):
-        clean, toxic = clean.align(toxic, fill_value=0)
-        in_clean, in_toxic = clean.to_numpy(), toxic.to_numpy()
-        against = np.log(1 + (_MARKER_ODDS - 1) * toxic_share)
-        favour = np.log(_MARKER_ODDS) - against
-        odds = np.log(_MARKER_SHARE) + in_toxic * favour - in_clean * against
-        listed = (in_clean + in_toxic >= _MIN_TEXTS) | (sigmoid(odds) >= _MIN_CHANCE)
-        odds = odds[listed] + np.array([[against], [-favour], [0]])
+    def __init__(self, features: np.ndarray, clean: np.ndarray, toxic: np.ndarray, share: float):
+        views = ((clean - 1, toxic), (clean, toxic - 1), (clean, toxic))
+        odds = np.array([marker_odds(*counts, share) for counts in views])
         evidence = np.log1p(np.logaddexp(0, odds)) / 2
-        self.features = clean.index[listed].astype(np.uint64)
+        self.features = pd.Index(features.view(np.uint64))
         self.evidence = np.pad(evidence, ((0, 0), (0, 1))).astype(np.float32)
-        self.vectors = np.zeros((EMBEDDING_SIZE, len(self.features) + 1), np.float32)
+        self.vectors = np.zeros((EMBEDDING_SIZE, len(features) + 1), np.float32)
 
     def __call__(self, reading: Reading, view: int) -> Pass:
         """Inputs by feature and distinct word, and then a word of zeros; backward takes a step."""

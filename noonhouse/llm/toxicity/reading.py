@@ -48,7 +48,7 @@ class Reading:
         windows[present] = self.numbers[places[present]]
         return windows
 
-    def best_windows(self, scores: np.ndarray) -> list[bytes]:
+    def best_windows(self, scores: np.ndarray) -> np.ndarray:
         """For each text, the characters of its window with the highest score."""
         found, words = [], self.words
         for first, end in zip(self.window_offsets, self.window_offsets[1:]):
@@ -58,14 +58,14 @@ class Reading:
             found.append(
                 words.data[starts[0] : starts[-1] + lengths[-1]].tobytes() if len(starts) else b""
             )
-        return found
+        return np.array(found, object)
 
-    def texts_per_feature(self) -> pd.Series:
-        """By feature, the number of texts that have it."""
+    def texts_per_feature(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct features, and the number of texts that have each."""
         local, distinct = pd.factorize(self.features)
         texts, _ = ragged_range(self.words.counts)
         texts, numbers = np.divmod(_distinct(texts * _PAIR_BASE + self.numbers), _PAIR_BASE)
-        counts, sizes = np.zeros(len(distinct), np.float32), np.diff(self.feature_offsets)[numbers]
+        counts, sizes = np.zeros(len(distinct), int), np.diff(self.feature_offsets)[numbers]
         edges = np.searchsorted(
             texts, np.arange(_TEXTS_AT_ONCE, len(self.words.counts), _TEXTS_AT_ONCE)
         )
@@ -74,7 +74,7 @@ class Reading:
             features = local[self.feature_offsets[numbers[part]][pair] + place]
             present = _distinct(texts[part][pair] * _PAIR_BASE + features) % _PAIR_BASE
             counts += np.bincount(present, minlength=len(distinct))
-        return pd.Series(counts, distinct)
+        return distinct.view(np.int64), counts
 
 
 def _distinct(numbers: np.ndarray) -> np.ndarray:

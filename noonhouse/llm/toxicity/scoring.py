@@ -1,34 +1,22 @@
-"""Training the toxicity network from labels of whole documents, and applying it.
+"""Scoring and filtering documents with a trained toxicity network.
 
 A document is as toxic as its worst windows, so a slur is not diluted by a long text. Scoring reads
 nothing but the whole text, and shuffles nothing. A null or empty text is one empty window. Rows
 are independent, so ids may be null or repeated, and no rows give no rows.
 """
 
-import math
-from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from noonhouse.llm.batches import per_text, text_slices
-from noonhouse.llm.corpus import bounded_sample, whole_text
-from noonhouse.llm.learning.calibration import Calibration, calibrate
-from noonhouse.llm.learning.layers import Adam
-from noonhouse.llm.toxicity.network import CLEAN, TOXIC, UNSEEN, Lexicon, WindowNetwork
-from noonhouse.llm.toxicity.reading import Reading, read_texts
-from noonhouse.llm.words import plain_words
+from noonhouse.llm.batches import per_text
+from noonhouse.llm.corpus import whole_text
+from noonhouse.llm.learning.calibration import Calibration
+from noonhouse.llm.toxicity.network import UNSEEN, WindowNetwork
+from noonhouse.llm.toxicity.reading import read_texts
 
 THRESHOLD = 0.7
-_PASSES = 2
-_STEPS_PER_PASS = 120
-_BATCH_WINDOWS = 32
-_SKETCH_GRAMS = 16
 _SLICE_BYTES = 2 << 20
 
 
@@ -44,91 +32,6 @@ class ToxicityModel:
         return pa.array(self.calibration(self.network.text_scores(read_texts(texts), UNSEEN)))
 
 
-def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_toxic: int = 2000,
-    max_clean: int = 4000,
-    max_bytes: int = 24 << 20,
-) -> ToxicityModel:
-    """Learn from the documents that ``labels`` marks with 1 or 0 in ``toxic``.
-
-    The sample has at most ``max_toxic`` and ``max_clean`` whole texts of ``max_bytes`` in all,
-    chosen by hashes; copies count once. Null labels are ignored, and of conflicting ones toxic
-    wins. If a class has no text, every score is the smoothed share of toxic texts.
-    """
-    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    toxic, clean = (
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(most)
-        for label, most in ((TOXIC, max_toxic), (CLEAN, max_clean))
-    )
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    labelled = texts.join(F.broadcast(toxic.union(clean)), "doc_id").select("text", "toxic")
-    sample = bounded_sample(labelled, "text", max_toxic + max_clean, max_bytes)
-    return fit_toxicity_model(
-        *([row.text for row in sample if row.toxic == label] for label in (CLEAN, TOXIC))
-    )
-
-
-def fit_toxicity_model(clean: list[str], toxic: list[str], seed: int = 0) -> ToxicityModel:
-    """Train on each text's most suspicious window, which every pass chooses anew.
-
-    A label does not say where a text is toxic. The first pass takes the window with the most
-    evidence, and later ones that which the network scores highest.
-    """
-    random = np.random.default_rng(seed)
-    clean, toxic = _varied(clean), _varied(toxic)
-    classes = {CLEAN: pa.array(clean, pa.string()), TOXIC: pa.array(toxic, pa.string())}
-    share = (len(toxic) + 1) / (len(clean) + len(toxic) + 2)
-    network = WindowNetwork(Lexicon(*map(_texts_per_feature, classes.values()), share), random)
-    if not clean or not toxic:
-        return ToxicityModel(network, Calibration(0.0, math.log(share / (1 - share))))
-
-    optimiser = Adam(network.layers, 0.03, _PASSES * _STEPS_PER_PASS)
-    for score in [network.lexicon.window_evidence, *[network.window_scores] * (_PASSES - 1)]:
-        windows = [
-            [text for part in _readings(texts) for text in part.best_windows(score(part, label))]
-            for label, texts in classes.items()
-        ]
-        windows = [pa.array(texts, pa.string()) for texts in windows]
-        for _ in range(_STEPS_PER_PASS):
-            batches = (
-                texts.take(random.integers(len(texts), size=_BATCH_WINDOWS)) for texts in windows
-            )
-            network.learn(*map(read_texts, batches), random)
-            optimiser.step()
-    scores = [
-        network.text_scores(part, label) for label in classes for part in _readings(classes[label])
-    ]
-    labels = np.repeat([False, True], [len(clean), len(toxic)])
-    return ToxicityModel(network, calibrate(np.concatenate(scores), labels))
-
-
-def _varied(texts: list[str]) -> list[str]:
-    """Two at most of any group of near copies, all of whose words would look like evidence.
-
-    A text is a near copy if most of its few least trigram hashes were among those of others.
-    """
-    varied, seen = [], Counter()
-    for text in texts:
-        sketch = np.sort(plain_words(pa.array([text])).grams(3))[:_SKETCH_GRAMS].tolist()
-        if 2 * sum(seen[gram] >= 2 for gram in sketch) <= len(sketch):
-            varied.append(text)
-        seen.update(set(sketch))
-    return varied
-
-
-def _readings(texts: pa.Array) -> Iterator[Reading]:
-    return (read_texts(texts[part]) for part in text_slices(texts))
-
-
-def _texts_per_feature(texts: pa.Array) -> pd.Series:
-    counts = pd.Series(np.zeros(0, np.float32), np.zeros(0, np.uint64))
-    for reading in _readings(texts):
-        counts = counts.add(reading.texts_per_feature().sort_index(), fill_value=0)
-    return counts
-
-
 def toxicity(model: ToxicityModel) -> Column:
     """The probability that ``text`` is toxic."""
     return per_text(model, whole_text(), "double", _SLICE_BYTES)

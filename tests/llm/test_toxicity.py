@@ -6,13 +6,8 @@ import pyarrow as pa
 import pytest
 
 from noonhouse.llm.toxicity.reading import WINDOW_STRIDE, WINDOW_WORDS, read_texts
-from noonhouse.llm.toxicity.scoring import (
-    THRESHOLD,
-    drop_toxic,
-    fit_toxicity_model,
-    score_toxicity,
-    train_toxicity_model,
-)
+from noonhouse.llm.toxicity.scoring import THRESHOLD, drop_toxic, score_toxicity
+from noonhouse.llm.toxicity.training import train_toxicity_model
 from tests.builders import frame
 from tests.compare import rows_of
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, SYLLABLES, documents, prose
@@ -50,11 +45,13 @@ def test_held_out_insults_outscore_all_clean_texts_even_in_unseen_forms(model, e
     assert (toxic >= THRESHOLD).mean() >= 0.9
 
 
-def test_the_other_words_of_a_much_copied_insult_stay_harmless():
+def test_the_other_words_of_a_much_copied_insult_stay_harmless(spark):
     copied = prose(5000, 150)
     toxic = [insulting(seed, SYLLABLES) for seed in range(60)]
     toxic += [f"{copied} grumbba {number}" for number in range(100)]
-    model = fit_toxicity_model([prose(seed, 100) for seed in range(100, 400)], toxic)
+    docs = documents(spark, toxic + [prose(seed, 100) for seed in range(100, 400)])
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(docs.count())])
+    model = train_toxicity_model(docs, labels)
     harmless, insult = model(pa.array([copied, f"{copied} grumbba"])).to_pylist()
     assert harmless < THRESHOLD <= insult
 
