@@ -44,8 +44,9 @@ class Browser:
 
     def __init__(self, tree: KdTree, centre: np.ndarray):
         self._tree, self._centre = tree, centre
+        self._factors = np.append(-2 * centre, 1).astype(centre.dtype)
         self._nodes, self._node_distances = np.array([1]), np.zeros(1)
-        self._rows, self._row_distances = np.zeros(0, int), np.zeros(0)
+        self._rows, self._row_distances = np.zeros(0, int), np.zeros(0, centre.dtype)
 
     def distance_of(self, count: int) -> float:
         """A distance within which so many further points lie, or infinity if fewer are left."""
@@ -74,7 +75,7 @@ class Browser:
         if len(leaves):
             rows = tree.leaf_rows.take(leaves - tree.first_leaf, axis=0).ravel()
             points = tree.leaf_points.take(leaves - tree.first_leaf, axis=0).reshape(len(rows), -1)
-            distances = points @ np.append(-2 * self._centre, 1) + self._centre @ self._centre
+            distances = points @ self._factors + self._centre @ self._centre
             real = rows < tree.size
             self._rows = np.concatenate([self._rows, rows[real]])
             self._row_distances = np.concatenate([self._row_distances, distances[real]])

@@ -6,16 +6,16 @@ distribution times the distance of the last result, a nearer vector is unlikely
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 
 from noonhouse.llm.neighbours.kdtree import Browser, KdTree, squared_norms
 
 _GROWTH = 3.0
-_VERIFIED_AT_ONCE = 512
-# Rounding must not hide a vector that ties with the last result.
-_SLACK = 1e-9
+_VERIFIED_AT_ONCE = 1024
+# The tree and a first look at each candidate use single precision. This much is allowed for its
+# rounding, so that no vector is lost which beats or ties the last result in double precision.
+_SLACK = 1e-4
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -46,35 +46,30 @@ class ProjectedIndex:
         scaled = vectors / self._scale
         lifted = np.column_stack([scaled, np.sqrt((1 - squared_norms(scaled)).clip(0))])
         self._projection = np.random.default_rng(seed).normal(size=(lifted.shape[1], dimensions))
-        self._tree = KdTree(lifted @ self._projection)
+        self._scaled = scaled.astype(np.float32)
+        self._tree = KdTree((lifted @ self._projection).astype(np.float32))
 
     def search(
         self, query: np.ndarray, count: int, quantile: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """Rows and inner products of the best vectors found, best first, ties to earlier rows."""
         length = math.sqrt(squared_norms(query))
-        browser = Browser(self._tree, query / length @ self._projection[:-1])
-        rows, scores, reach = np.zeros(0, int), np.zeros(0), browser.distance_of(count)
+        direction = (query / length).astype(np.float32)
+        browser = Browser(self._tree, (direction @ self._projection[:-1]).astype(np.float32))
+        rows, nearness, reach = np.zeros(0, int), np.zeros(0), browser.distance_of(count)
         while True:
             found = browser.advance(reach)
-            rows = np.concatenate([rows, found])
-            scores = np.concatenate([scores, *self._inner_products(found, query)])
-            rows, scores = _best(rows, scores, count)
-            last_distance = max(0.0, 2 - 2 * scores[-1] / (length * self._scale))
-            enough = quantile * (last_distance + _SLACK)
+            parts = np.array_split(found, 1 + len(found) // _VERIFIED_AT_ONCE)
+            verified = [self._scaled.take(part, axis=0) @ direction for part in parts]
+            rows, nearness = np.concatenate([rows, found]), np.concatenate([nearness, *verified])
+            last = np.partition(nearness, -count)[-count] if len(rows) >= count else -1
+            best = np.flatnonzero(nearness >= last - _SLACK)
+            rows, nearness = rows[best], nearness[best]
+            enough = quantile * 2 * (1 - last + _SLACK)
             if reach >= enough:
-                return rows, scores
+                break
             reach = min(enough, max(_GROWTH * reach, browser.distance_of(count)))
-
-    def _inner_products(self, rows: np.ndarray, query: np.ndarray) -> Iterator[np.ndarray]:
-        """Unlike a matrix product, this gives equal vectors equal scores wherever they stand."""
-        for start in range(0, len(rows), _VERIFIED_AT_ONCE):
-            yield np.vecdot(self._vectors.take(rows[start : start + _VERIFIED_AT_ONCE], 0), query)
-
-
-def _best(rows: np.ndarray, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > count:
-        good = scores >= np.partition(scores, -count)[-count]
-        rows, scores = rows[good], scores[good]
-    order = np.lexsort((rows, -scores))[:count]
-    return rows[order], scores[order]
+        # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
+        scores = np.vecdot(self._vectors[rows], query)
+        order = np.lexsort((rows, -scores))[:count]
+        return rows[order], scores[order]
