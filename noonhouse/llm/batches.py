@@ -21,18 +21,13 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return slices_within(pc.binary_length(texts).to_numpy() + _ROW_BYTES, slice_bytes)
 
 
-def per_text(
-    compute: Callable[[pa.Array], pa.Array],
-    texts: Column,
-    result_type: str,
-    slice_bytes: int = SLICE_BYTES,
-) -> Column:
+def per_text(compute: Callable[[pa.Array], pa.Array], texts: Column, result_type: str) -> Column:
     """A column with one result for each of the texts, which may not be null."""
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in text_slices(batch, slice_bytes):
+            for part in text_slices(batch):
                 yield compute(batch[part])
 
     return in_slices(texts)

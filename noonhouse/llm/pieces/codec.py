@@ -128,7 +128,6 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         docs.select("doc_id", whole_text().alias("text")),
         of_slice,
         f"doc_id {type_of(docs, 'doc_id')}, ids array<int>, n_pieces bigint, round_trip boolean",
-        4 * SLICE_BYTES,
     )
 
 

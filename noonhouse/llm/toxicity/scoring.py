@@ -17,7 +17,6 @@ from noonhouse.llm.toxicity.network import UNSEEN, WindowNetwork
 from noonhouse.llm.toxicity.reading import read_texts
 
 THRESHOLD = 0.7
-_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,7 @@ class ToxicityModel:
 
 def toxicity(model: ToxicityModel) -> Column:
     """The probability that ``text`` is toxic."""
-    return per_text(model, whole_text(), "double", _SLICE_BYTES)
+    return per_text(model, whole_text(), "double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
