@@ -50,26 +50,30 @@ class ProjectedIndex:
         self._tree = KdTree((lifted @ self._projection).astype(np.float32))
 
     def search(
-        self, query: np.ndarray, count: int, quantile: float
+        self, query: np.ndarray, count: int, quantile: float, floor: float = -math.inf
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and inner products of the best vectors found, best first, ties to earlier rows."""
+        """Rows and inner products of the best vectors found, best first, ties to earlier rows.
+
+        Products below ``floor`` are not wanted, so the stopping test holds sooner the higher it is.
+        """
         length = math.sqrt(squared_norms(query))
+        last = max(-1.0, floor / length / self._scale)
+        if last >= 1 + _SLACK:
+            return np.zeros(0, int), np.zeros(0)
         direction = (query / length).astype(np.float32)
         browser = Browser(self._tree, (direction @ self._projection[:-1]).astype(np.float32))
-        rows, nearness, reach = np.zeros(0, int), np.zeros(0), browser.distance_of(count)
-        while True:
+        rows, nearness, reach = np.zeros(0, int), np.zeros(0), 0.0
+        while reach < (enough := quantile * 2 * (1 - last + _SLACK)):
+            reach = min(enough, max(_GROWTH * reach, float(browser.distance_of(count))))
             found = browser.advance(reach)
             parts = np.array_split(found, 1 + len(found) // _VERIFIED_AT_ONCE)
             verified = [self._scaled.take(part, axis=0) @ direction for part in parts]
             rows, nearness = np.concatenate([rows, found]), np.concatenate([nearness, *verified])
-            last = np.partition(nearness, -count)[-count] if len(rows) >= count else -1
+            if len(rows) >= count:
+                last = max(last, np.partition(nearness, -count)[-count])
             best = np.flatnonzero(nearness >= last - _SLACK)
             rows, nearness = rows[best], nearness[best]
-            enough = quantile * 2 * (1 - last + _SLACK)
-            if reach >= enough:
-                break
-            reach = min(enough, max(_GROWTH * reach, browser.distance_of(count)))
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
         scores = np.vecdot(self._vectors[rows], query)
-        order = np.lexsort((rows, -scores))[:count]
+        order = np.lexsort((rows, -scores))[: min(count, np.count_nonzero(scores >= floor))]
         return rows[order], scores[order]

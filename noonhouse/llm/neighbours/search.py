@@ -1,23 +1,31 @@
 """Nearest neighbours by inner product: blocks of queries against indexed shards of all rows.
 
 Shards and blocks are cut by the hash of the id, so they are even however many vectors are equal,
-and a task holds one of each.
+and a task holds one of each. Shards are searched in waves of growing size. A query takes into each
+wave the score that a vector must reach to enter its results so far. The stopping test is thus as
+strict as all earlier shards allow, and a wave yields a few results per query, not some per shard.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from noonhouse.llm.arrays import padded
 from noonhouse.llm.neighbours.projections import ProjectedIndex, chi_square_quantile
-from noonhouse.session import shuffle_partitions
+from noonhouse.operators.joins import lookup
+from noonhouse.session import releasing_shuffles, shuffle_partitions
+from noonhouse.sources.scratch import written
 
 SHARD_ROWS = 16_384
 BLOCK_ROWS = 2048
+_FIRST_WAVE = 2
+_WAVE_GROWTH = 4
+_FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 def nearest_neighbours(
@@ -53,14 +61,30 @@ def nearest_neighbours(
         dimensions=dimensions,
         quantile=chi_square_quantile(confidence, dimensions),
     )
-    found = (
-        _on_grid(queries, "block", blocks, "shard", shards)
-        .cogroup(_on_grid(vectors, "shard", shards, "block", blocks))
-        .applyInArrow(
-            lambda key, block, shard: search(block, shard, seed=key[0].as_py()),
-            "query_id bigint, vec_id bigint, score double",
-        )
-    )
+    queries = queries.withColumn("block", _part_of_id(blocks))
+    vectors = vectors.withColumn("shard", _part_of_id(shards))
+    best = vectors.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0)
+    with releasing_shuffles(vectors.sparkSession):
+        for wave in _waves(shards):
+            floors = best.where(f"rank = {count}").selectExpr("query_id AS vec_id", "score AS floor")
+            indexed = vectors.where(F.col("shard").between(wave[0], wave[-1]))
+            found = (
+                _on_grid(lookup(queries, floors, "vec_id"), "shard", wave)
+                .cogroup(_on_grid(indexed, "block", range(blocks)))
+                .applyInArrow(lambda key, block, shard: search(block, shard, key[0].as_py()), _FOUND)
+            )
+            best = written(_ranked(found.unionByName(best.drop("rank")), count))
+    return best
+
+
+def _waves(shards: int) -> Iterator[range]:
+    first, end = 0, _FIRST_WAVE
+    while first < shards:
+        yield range(first, min(end, shards))
+        first, end = end, end * _WAVE_GROWTH
+
+
+def _ranked(found: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select(
         "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
@@ -82,14 +106,14 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _on_grid(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-    """Rows by shard and block: in one place along their own axis, in all along the other."""
-    placed = rows.selectExpr(
-        f"int(pmod(xxhash64(vec_id), {own_count})) AS {own}",
-        f"explode(sequence(0, {other_count - 1})) AS {other}",
-        "vec_id",
-        "cast(embedding AS array<double>) AS embedding",
-    )
+def _part_of_id(parts: int) -> Column:
+    return F.expr(f"int(pmod(xxhash64(vec_id), {parts}))")
+
+
+def _on_grid(rows: DataFrame, axis: str, places: range) -> GroupedData:
+    """Rows by shard and block: they have one of the two, and go to all ``places`` of the other."""
+    placed = rows.withColumn(axis, F.expr(f"explode(sequence({places[0]}, {places[-1]}))"))
+    placed = placed.withColumn("embedding", F.col("embedding").cast("array<double>"))
     tasks = shuffle_partitions(rows.sparkSession)
     return placed.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
@@ -107,19 +131,20 @@ def _by_id(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _search_shard(
     block: pa.Table,
     shard: pa.Table,
+    seed: int,
     count: int,
     width: int,
     dimensions: int,
     quantile: float,
-    seed: int,
 ) -> pa.Table:
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if len(block) and len(shard):
         ids, vectors = _by_id(shard, width)
         index = ProjectedIndex(vectors, dimensions, seed)
         query_ids, queries = _by_id(block, width)
+        floors = dict(zip(block["vec_id"].to_numpy(), block["floor"].fill_null(-np.inf).to_numpy()))
         for query_id, query, is_indexed in zip(query_ids, queries, np.isin(query_ids, ids)):
-            rows, scores = index.search(query, count + int(is_indexed), quantile)
+            rows, scores = index.search(query, count + int(is_indexed), quantile, floors[query_id])
             others = ids[rows] != query_id
             parts.append((np.full(others.sum(), query_id), ids[rows[others]], scores[others]))
     return pa.table(list(map(np.concatenate, zip(*parts))), ["query_id", "vec_id", "score"])

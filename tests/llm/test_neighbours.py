@@ -1,6 +1,7 @@
 """Neighbour search against all inner products."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from noonhouse.llm.neighbours.kdtree import Browser, KdTree
@@ -29,19 +30,50 @@ def test_browsing_hands_out_each_point_once_when_the_circle_reaches_it(size):
         inner = outer
 
 
-def test_the_search_stops_early_among_clustered_vectors(monkeypatch):
+def clustered() -> np.ndarray:
+    """Unit vectors in 100 clusters of 40 consecutive rows."""
     random = np.random.default_rng(0)
-    vectors = np.repeat(
-        random.normal(size=(100, 64)), 40, axis=0
-    ) + random.normal(0, 0.2, (4000, 64))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    advance, verified = Browser.advance, []
+    centres = np.repeat(random.normal(size=(100, 64)), 40, axis=0)
+    vectors = centres + random.normal(0, 0.2, centres.shape)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.fixture
+def verified(monkeypatch) -> list[np.ndarray]:
+    """The rows that searches have been handed, as they come."""
+    advance, handed = Browser.advance, []
 
     def counting(browser: Browser, distance: float) -> np.ndarray:
-        verified.append(advance(browser, distance))
-        return verified[-1]
+        handed.append(advance(browser, distance))
+        return handed[-1]
 
     monkeypatch.setattr(Browser, "advance", counting)
+    return handed
+
+
+def test_results_from_other_shards_end_the_search_of_a_shard_without_better(verified):
+    vectors, quantile = clustered(), chi_square_quantile(0.99, 12)
+    index, floor = ProjectedIndex(vectors[40:], 12, 0), np.sort(vectors[:40] @ vectors[0])[-10]
+    assert len(index.search(vectors[0], 10, quantile, floor)[0]) == 0
+    assert sum(map(len, verified)) < 100
+    assert len(index.search(vectors[0], 10, quantile)[0]) == 10
+    assert sum(map(len, verified)) > 1000
+
+
+def test_recall_holds_over_several_waves_of_shards(spark):
+    vectors = clustered() * np.random.default_rng(1).uniform(0.8, 1.2, (4000, 1))
+    table = spark.createDataFrame(pa.table({"vec_id": range(4000), "embedding": list(vectors)}))
+    products = vectors[::20] @ vectors.T
+    products[np.arange(200), np.arange(0, 4000, 20)] = -np.inf
+    nearest = np.argsort(-products)[:, :20]
+    exact = {(20 * query, row) for query, rows in enumerate(nearest) for row in rows}
+    found = nearest_neighbours(table.where("vec_id % 20 = 0"), table, shard_rows=400)
+    pairs = rows_of(found, "query_id", "vec_id")
+    assert len(pairs) == len(exact) and len(exact.intersection(pairs)) >= 0.95 * len(exact)
+
+
+def test_the_search_stops_early_among_clustered_vectors(verified):
+    vectors = clustered()
     rows, _ = ProjectedIndex(vectors, 12, 0).search(vectors[0], 10, chi_square_quantile(0.99, 12))
     assert rows.tolist() == np.argsort(-vectors @ vectors[0])[:10].tolist()
     assert sum(map(len, verified)) < 400
