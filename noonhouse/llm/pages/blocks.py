@@ -13,6 +13,8 @@ BLOCK_TAGS = frozenset(
 )
 EMPTY_TAGS = frozenset(["hr"])
 SKIPPED_TAGS = "script style title noscript template textarea select svg iframe video audio".split()
+# Inline elements that may hide their text, or name a block that they fill.
+WRAPPING_TAGS = frozenset("a b em font i ins small span strong".split())
 # The open elements that a start tag ends by implication, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
@@ -26,7 +28,13 @@ _MARKUP = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]{2,}")
-_HIDDEN = re.compile(r"""\shidden\b|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+# Classes that tell what an element has or is about, and not what it is: "has-comments", "tag-ads".
+_MODIFIER = re.compile(
+    r"(?:--|\b(?:has|no|with|without)[_-]|(?<![\w-])(?:tag|category|topic)-)[\w-]*+", re.IGNORECASE
+)
+_QUOTED = re.compile(r"""=\s*+(?:"[^"]*+"|'[^']*+')""")
+_HIDDEN_FLAG = re.compile(r"\shidden(?![\w-])", re.IGNORECASE)
+_HIDDEN_VALUE = re.compile(r"""display\s*+:\s*+none|aria-hidden=["']?true""", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits, and no character has such a number.
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -36,8 +44,9 @@ class Page:
     """The elements and the blocks of a page, as parallel lists in page order.
 
     Element 0 is the page itself. An element's ``names`` are its tag and then, with a dot in front,
-    the words of its class, id and role. A block lies directly in the element in ``owners``, and
-    ``linked`` is the share of its text that is in links.
+    the words of its class, id, role and custom tag. A block lies directly in the element in
+    ``owners``, and ``linked`` is the share of its text that is in links. If one inline element
+    holds all of a block, its words are that block's ``inline_names``.
     """
 
     parents: list[int] = field(default_factory=lambda: [0])
@@ -45,14 +54,48 @@ class Page:
     texts: list[str] = field(default_factory=list)
     owners: list[int] = field(default_factory=list)
     linked: list[float] = field(default_factory=list)
+    inline_names: list[list[str]] = field(default_factory=list)
+
+
+def _is_hidden(attributes: str) -> bool:
+    flags = _QUOTED.sub("", attributes)
+    return bool(_HIDDEN_FLAG.search(flags) or _HIDDEN_VALUE.search(attributes))
+
+
+def _name_words(tag: str, attributes: str) -> list[str]:
+    words = tag.split("-") if "-" in tag else []
+    if attributes:
+        words += _NAME_WORD.findall(_MODIFIER.sub("", " ".join(_NAMES.findall(attributes))))
+        words += ["hidden"] if _is_hidden(attributes) else []
+    return [f".{word.lower()}" for word in words]
+
+
+@dataclass
+class _Inline:
+    """An inline element, which is open until the elements with its tag are balanced."""
+
+    tag: str = ""
+    attributes: str = ""
+    depth: int = 0
+
+    def follow(self, tag: str, is_end: bool) -> None:
+        if self.depth and tag == self.tag:
+            self.depth += -1 if is_end else 1
 
 
 class _Builder:
     def __init__(self):
         self.page, self.open, self.open_tags = Page(), [0], Counter()
         self.pieces, self.link_chars, self.in_link = [], 0, False
+        self.has_text, self.wrapper, self.hider = False, _Inline(), _Inline()
 
     def add_text(self, text: str) -> None:
+        if self.hider.depth:
+            return
+        if not text.isspace():
+            self.has_text = True
+            if not self.wrapper.depth:
+                self.wrapper.attributes = ""
         if "&" in text:
             text = unescape(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self.pieces.append(text)
@@ -62,9 +105,11 @@ class _Builder:
     def add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag == "a":
             self.in_link = not is_end and "href" in attributes.lower()
+        if tag in WRAPPING_TAGS:
+            self._add_inline(tag, is_end, attributes)
         elif tag == "br":
             self.pieces.append(" ")
-        elif tag in BLOCK_TAGS:
+        elif tag in BLOCK_TAGS or self._is_custom_block(tag, is_end, attributes):
             self.end_block()
             if is_end:
                 self._close(tag)
@@ -76,20 +121,33 @@ class _Builder:
             self.page.texts.append(text)
             self.page.owners.append(self.open[-1])
             self.page.linked.append(min(1.0, self.link_chars / len(text)))
+            self.page.inline_names.append(_name_words("", self.wrapper.attributes))
             self.in_link = False
-        self.pieces, self.link_chars = [], 0
+        self.pieces, self.link_chars, self.has_text = [], 0, False
+        self.wrapper.depth = self.hider.depth = 0
+
+    def _add_inline(self, tag: str, is_end: bool, attributes: str) -> None:
+        self.wrapper.follow(tag, is_end)
+        self.hider.follow(tag, is_end)
+        if is_end or not attributes or self.hider.depth or attributes.endswith("/"):
+            return
+        if _is_hidden(attributes):
+            self.hider = _Inline(tag, attributes, 1)
+        elif not self.has_text and not self.wrapper.depth:
+            self.wrapper = _Inline(tag, attributes, 1)
+
+    def _is_custom_block(self, tag: str, is_end: bool, attributes: str) -> bool:
+        """A custom element is a block unless it stands in a paragraph or in running text."""
+        if "-" not in tag or attributes.endswith("/"):
+            return False
+        return self.open_tags[tag] > 0 if is_end else not (self.has_text or self.open_tags["p"])
 
     def _open(self, tag: str, attributes: str) -> None:
         while (top := self.page.names[self.open[-1]][0]) == "p" or top in _ENDS.get(tag, ()):
             self._close(top)
-        names = [tag]
-        if attributes:
-            words = _NAME_WORD.findall(" ".join(_NAMES.findall(attributes)))
-            names += [f".{word.lower()}" for word in words]
-            names += [".hidden"] if _HIDDEN.search(attributes) else []
         self.page.parents.append(self.open[-1])
         self.open.append(len(self.page.names))
-        self.page.names.append(names)
+        self.page.names.append([tag, *_name_words(tag, attributes)])
         self.open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:

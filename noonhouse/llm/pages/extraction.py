@@ -16,7 +16,7 @@ from noonhouse.llm.pages.blocks import parse_page
 from noonhouse.llm.pages.layouts import PageWriter
 from noonhouse.llm.pages.network import BlockFeatures, BlockLabeller
 
-_STEPS = 500
+_STEPS = 900
 _BATCH_PAGES = 24
 _FALLBACK_PROSE = ["Few words", "This sentence stands in for prose where pages have none.", "Yes."]
 
@@ -33,7 +33,8 @@ def fit_block_labeller(examples: Iterable[tuple[str, str]], seed: int = 0) -> Bl
     random = np.random.default_rng(seed)
     labeller = BlockLabeller([name for name, _ in names.most_common()], random)
     features = BlockFeatures(pages, labeller.name_bits)
-    blocks, offsets = np.ascontiguousarray(features.matrix().T), offsets_of(features.sizes)
+    blocks = np.concatenate([part.T.astype(np.float16, order="C") for part in features.matrices()])
+    offsets = offsets_of(features.sizes)
 
     optimiser = Adam(labeller.layers, 0.02, _STEPS)
     for centre in random.integers(len(pages), size=_STEPS):
@@ -42,7 +43,7 @@ def fit_block_labeller(examples: Iterable[tuple[str, str]], seed: int = 0) -> Bl
         batch = batch.astype(int).clip(0, len(pages) - 1)
         page, place = ragged_range(features.sizes[batch])
         chosen = offsets[batch[page]] + place
-        embedded, to_features = labeller.embedding(blocks[chosen].T)
+        embedded, to_features = labeller.embedding(blocks[chosen].T.astype(np.float32))
         scores, to_embedded = labeller.in_context(embedded, features.sizes[batch], training=True)
         to_features(to_embedded((sigmoid(scores) - labels[chosen]) / len(chosen)))
         optimiser.step()
@@ -50,7 +51,7 @@ def fit_block_labeller(examples: Iterable[tuple[str, str]], seed: int = 0) -> Bl
 
 
 def train_block_labeller(
-    pages: DataFrame, max_pages: int = 400, max_bytes: int = 8 << 20, layouts: int = 2000
+    pages: DataFrame, max_pages: int = 400, max_bytes: int = 8 << 20, layouts: int = 3000
 ) -> BlockLabeller:
     """Learn without labels, from ``layouts`` generated pages that are filled with real prose.
 
@@ -67,11 +68,8 @@ def train_block_labeller(
 def main_texts(htmls: list[str], labeller: BlockLabeller) -> list[str]:
     """The main blocks of each page in page order, one to a line."""
     pages = [parse_page(html) for html in htmls]
-    return [
-        "\n".join(compress(page.texts, scores > 0)) for page, scores in zip(
-            pages, labeller.scores(pages)
-        )
-    ]
+    scored = zip(pages, labeller.scores(pages))
+    return ["\n".join(compress(page.texts, scores > 0)) for page, scores in scored]
 
 
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:

@@ -21,13 +21,31 @@ CLUTTER = {
         "cookie cookies consent gdpr notice notification alert announcement popup modal overlay "
         "dialog newsletter subscribe paywall disclaimer hidden",
     ),
-    "advert": ("", "ad ads adv advert adverts advertisement advertising sponsor sponsored promo"),
+    "advert": (
+        "",
+        "ad ads adsbygoogle adv advert adverts advertisement advertising sponsor sponsored promo",
+    ),
     "form": ("form", "form search login signup"),
     "comments": ("", "comment comments commentlist replies reply respond responses discussion"),
 }
+# Stock wording, by which some kinds of clutter are known when no name tells.
+WORDING = {
+    "footer": ("©", "© 2021", "Copyright", "Copyright ©", "All rights reserved.", "Powered by"),
+    "notice": (
+        "This site uses cookies.",
+        "We use cookies, and by continuing you agree.",
+        "Please accept our privacy policy and terms.",
+        "Subscribe to our newsletter.",
+    ),
+    "advert": ("Advertisement", "Sponsored", "Sponsored content"),
+    "comments": ("Comments", "3 comments", "Reader comments", "Leave a reply", "Replies"),
+}
 ARTICLE_TAGS = ("article", "main")
 ARTICLE_WORDS = "article content entry main post story text body prose".split()
-NEUTRAL_WORDS = "wrapper container row col inner box block page site item list left area".split()
+NEUTRAL_WORDS = (
+    "wrapper wrap container layout row col inner box block bar page site user item list unit slot "
+    "left right top bottom area section"
+).split()
 _PASSAGE_PATHS = (
     "h2 h3 h4 pre blockquote blockquote/p section/p ul/li ol/li dl/dd table/tr/td figure/figcaption"
 ).split()
@@ -85,7 +103,8 @@ class PageWriter:
     def _marked(self, tags: list[str], words: list[str], content: str) -> str:
         if tags and self._chance(0.4):
             tag = self._random.choice(tags)
-            return f"<{tag}>{content}</{tag}>"
+            name = f' class="{self._random.choice(words)}"' if self._chance(0.3) else ""
+            return f"<{tag}{name}>{content}</{tag}>"
         other = self._random.choice(NEUTRAL_WORDS + ARTICLE_WORDS) if self._chance(0.3) else ""
         tag = self._random.choice(["div", "div", "div", "section"])
         return f'<{tag} class="{other}-{self._random.choice(words)}">{content}</{tag}>'
@@ -122,11 +141,26 @@ class PageWriter:
             content += self._links(6) if self._chance(0.3) else ""
         return self._marked(*map(str.split, CLUTTER[kind]), self._neutral(content))
 
+    def _unnamed(self, kind: str) -> str:
+        heading = self._random.choice(["h2", "h3", "h4"])
+        if kind not in WORDING:
+            title = f"<{heading}>{self._text(6)}</{heading}>" * self._chance(0.4)
+            return f"<div>{title}{self._links(self._random.choice([2, 12]))}</div>"
+        wording = self._random.choice(WORDING[kind])
+        if kind == "comments":
+            return f"<div><{heading}>{wording}</{heading}>{self._several(self._comment, 3)}</div>"
+        content = f"{wording} {self._text(8)}"
+        content = f"<p>{content}</p>" if self._chance(0.4) else content
+        if self._chance(0.2):
+            return f"<table><tr><td>{content}</td></tr></table>"
+        return f"<div>{content}</div>"
+
     def _surroundings(self, kinds: tuple[str, ...], article_is_marked: bool) -> str:
-        """Clutter. Some bears no telling name: links always, and prose beside a marked article."""
-        parts = [self._clutter(kind) for kind in kinds if self._chance(0.3)]
+        """Clutter. Links, stock wording and prose beside a marked article may bear no name."""
+        write = self._unnamed if self._chance(0.15 if article_is_marked else 0.5) else self._clutter
+        parts = [write(kind) for kind in kinds if self._chance(0.3)]
         if self._chance(0.3):
-            parts.append(f"<div>{self._links(self._random.choice([2, 12]))}</div>")
+            parts.insert(0, self._unnamed("links"))
         if article_is_marked and self._chance(0.3):
             parts.append(f"<div>{self._several(self._remark, 2)}</div>")
         if self._chance(0.5):
@@ -135,8 +169,11 @@ class PageWriter:
 
     def _article(self, is_marked: bool) -> str:
         title = f"<h1>{self._text(14, True)}</h1>" if self._chance(0.7) else ""
-        if is_marked and self._chance(0.15):
-            title = f"<header>{title}</header>"
+        if is_marked and self._chance(0.25):
+            tag = self._random.choice(["header", "header", "div"])
+            word = self._random.choice(ARTICLE_WORDS)
+            name = f' class="{word}-header"' if tag == "div" or self._chance(0.5) else ""
+            title = f"<{tag}{name}>{title}</{tag}>"
         paragraph = "p" if self._chance(0.85) else "div"
         body = self._several(lambda: self._passage(paragraph), self._random.choice([2, 6, 16]))
         if self._chance(0.2):
@@ -145,6 +182,7 @@ class PageWriter:
             return f"<div>{title}{body}</div>" if self._chance(0.7) else title + body
         if title.startswith("<h1>") and self._chance(0.1):
             return title + self._marked([], ARTICLE_WORDS, body)
+        body = self._marked([], ARTICLE_WORDS, body) if self._chance(0.2) else body
         return self._marked(ARTICLE_TAGS, ARTICLE_WORDS, title + self._neutral(body))
 
     def _passage(self, paragraph: str) -> str:

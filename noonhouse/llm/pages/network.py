@@ -1,9 +1,11 @@
 """A bidirectional LSTM over all blocks of a page, each read as its tag path and hashed words."""
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from noonhouse.llm.arrays import ragged_range
 from noonhouse.llm.learning.layers import Dense, Pass
@@ -12,11 +14,15 @@ from noonhouse.llm.pages.blocks import Page
 from noonhouse.llm.words import plain_words
 
 PATH_NAMES = 256
-WORD_BUCKETS = 32
+WORD_BUCKETS = 256
 _SHAPE_FEATURES = 3
-_BLOCK_SIZE = 24
-_STATE_SIZE = 12
-_BLOCKS_AT_ONCE = 8192
+_PLACE_FEATURES = 4
+_FEATURES = PATH_NAMES + WORD_BUCKETS + _SHAPE_FEATURES + _PLACE_FEATURES
+_BLOCK_SIZE = 32
+_STATE_SIZE = 16
+_BLOCKS_AT_ONCE = 2048
+_LONGEST_NAME = 16
+_MOST_STEPS = 4
 # An element with this share of all blocks, a title or article among them, only wraps the page.
 _WRAPPER_SHARE = 0.9
 _CONTENT_TAGS = ("h1", "article", "main")
@@ -27,25 +33,33 @@ class BlockFeatures:
 
     def __init__(self, pages: list[Page], name_bits: dict[str, int]):
         self.sizes = np.array([len(page.texts) for page in pages])
-        self._texts = pa.array(chain.from_iterable(page.texts for page in pages), pa.string())
+        texts = pa.array(chain.from_iterable(page.texts for page in pages), pa.string())
+        self._texts = pc.replace_substring(texts, "©", " copyright ")
+        self._places = np.float32([place for page in pages for place in _places(page)])
         paths = (path for page in pages for path in _paths(page, name_bits))
         packed = b"".join(path.to_bytes(PATH_NAMES // 8) for path in paths)
         self._paths = np.frombuffer(packed, np.uint8).reshape(-1, PATH_NAMES // 8)
         self._linked = np.float32([share for page in pages for share in page.linked])
         self._is_sentence = np.float32([text[-1] in ".!?" for page in pages for text in page.texts])
 
-    def matrix(self, blocks: slice = slice(None)) -> np.ndarray:
-        """By feature and block: the names on the path, the share of each word hash, the shape."""
+    def matrices(self) -> Iterator[np.ndarray]:
+        """Some blocks at a time, by feature: names on the path, word hashes, shape and place."""
+        for start in range(0, self.sizes.sum(), _BLOCKS_AT_ONCE):
+            yield self._matrix(slice(start, start + _BLOCKS_AT_ONCE))
+
+    def _matrix(self, blocks: slice) -> np.ndarray:
         words = plain_words(self._texts[blocks])
         block, _ = ragged_range(words.counts)
-        cells = block * WORD_BUCKETS + (words.hashes % WORD_BUCKETS).view(np.int64)
-        bags = np.bincount(cells, minlength=len(words.counts) * WORD_BUCKETS)
+        # A word counts once, or a much repeated one would pass for stock wording with its hash.
+        bags = np.zeros((WORD_BUCKETS, len(words.counts)), np.float32)
+        bags[words.hashes % WORD_BUCKETS, block] = 3 / (words.counts[block] + 2)
         columns = [
             np.unpackbits(self._paths[blocks], axis=1).T,
-            bags.reshape(-1, WORD_BUCKETS).T / (words.counts + 4),
+            bags,
             np.log1p(words.counts.clip(max=100)) / 4,
             self._linked[blocks],
             self._is_sentence[blocks],
+            self._places[blocks].T,
         ]
         return np.vstack(columns, dtype=np.float32)
 
@@ -64,9 +78,47 @@ def _paths(page: Page, name_bits: dict[str, int]) -> list[int]:
     for element, names in enumerate(page.names):
         paths[element] = paths[page.parents[element]]
         if not has_content[element] or blocks[element] < _WRAPPER_SHARE * blocks[0]:
-            for name in names:
-                paths[element] |= name_bits.get(name, 0)
-    return [paths[owner] for owner in page.owners]
+            paths[element] |= _bits(names, name_bits)
+    inline = (_bits(names, name_bits) for names in page.inline_names)
+    return [paths[owner] | bits for owner, bits in zip(page.owners, inline)]
+
+
+def _bits(names: list[str], name_bits: dict[str, int]) -> int:
+    """An unknown word that two known ones make up, such as "sitefooter", counts as both."""
+    bits = 0
+    for name in names:
+        if name in name_bits:
+            bits |= name_bits[name]
+            continue
+        for cut in range(3, min(len(name) - 1, _LONGEST_NAME)):
+            if name[:cut] in name_bits and f".{name[cut:]}" in name_bits:
+                bits |= name_bits[name[:cut]] | name_bits[f".{name[cut:]}"]
+    return bits
+
+
+def _places(page: Page) -> Iterator[tuple[float, float, float, bool]]:
+    """Where each block stands in the tree, which tells the parts of a page without names apart.
+
+    That is the steps up and down from the block before, the share of the page's unlinked text in
+    the element around its own, and whether it is in the element around a title.
+    """
+    chars, by_title = [0.0] * len(page.names), [False] * len(page.names)
+    for owner, text, linked in zip(page.owners, page.texts, page.linked):
+        chars[owner] += len(text) * (1 - linked)
+    for element in range(len(chars) - 1, 0, -1):
+        chars[page.parents[element]] += chars[element]
+        by_title[page.parents[element]] |= page.names[element][0] == "h1"
+    for element, parent in enumerate(page.parents):
+        by_title[element] |= by_title[parent]
+    for before, owner in zip([0, *page.owners], page.owners):
+        up, down, here = 0, 0, owner
+        while before != here:
+            if before > here:
+                up, before = up + 1, page.parents[before]
+            else:
+                down, here = down + 1, page.parents[here]
+        share = chars[page.parents[owner]] / (chars[0] + 1)
+        yield min(up, _MOST_STEPS) / 2, min(down, _MOST_STEPS) / 2, share, by_title[owner]
 
 
 class BlockLabeller:
@@ -74,7 +126,7 @@ class BlockLabeller:
 
     def __init__(self, names: list[str], random: np.random.Generator):
         self.name_bits = {name: 1 << bit for bit, name in enumerate(names[:PATH_NAMES])}
-        self.embedding = Dense(random, PATH_NAMES + WORD_BUCKETS + _SHAPE_FEATURES, _BLOCK_SIZE)
+        self.embedding = Dense(random, _FEATURES, _BLOCK_SIZE)
         self.recurrent = BidirectionalLSTM(random, _BLOCK_SIZE, _STATE_SIZE)
         self.output = Dense(random, _BLOCK_SIZE + 2 * _STATE_SIZE, 1)
         self.layers = [self.embedding, self.recurrent, self.output]
@@ -103,10 +155,7 @@ class BlockLabeller:
         classes = np.array([len(page.texts).bit_length() for page in pages])
         for members in (np.flatnonzero(classes == size) for size in np.unique(classes) if size):
             features = BlockFeatures([pages[member] for member in members], self.name_bits)
-            embedded = [
-                self.embedding(features.matrix(slice(start, start + _BLOCKS_AT_ONCE)))[0]
-                for start in range(0, features.sizes.sum(), _BLOCKS_AT_ONCE)
-            ]
+            embedded = [self.embedding(matrix)[0] for matrix in features.matrices()]
             scores, _ = self.in_context(np.hstack(embedded), features.sizes)
             for member, part in zip(members, np.split(scores, features.sizes.cumsum())):
                 found[member] = part

@@ -26,6 +26,19 @@ LAYOUTS = {
     "tables": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE.replace('@@', '')}</table>",
     "wrapped": f'<form><div class="has-sidebar"><ul>{LINKS}</ul><article>'
     f"{ARTICLE.replace('@@', '')}</article><div>{CHATTER}</div></div></form>",
+    "modifiers": f'<nav><ul>{LINKS}</ul></nav><div class="layout layout--with-sidebar">'
+    f'<article class="post has-comments tag-social">{ARTICLE.replace("@@", "")}</article>'
+    f'<div class="sidebar">{CHATTER}</div></div>',
+    "compounds": f"<div id=cookiebar>{CHATTER}</div><div id=maincontent>"
+    f"{ARTICLE.replace('@@', f'<div class=adbox>{CHATTER}</div>')}</div>"
+    f"<div id=usercomments>{CHATTER}</div><div id=sitefooter>{CHATTER}</div>",
+    "custom": f"<cookie-banner>{CHATTER}</cookie-banner><article>"
+    f"{ARTICLE.replace('@@', f'<ad-slot>{CHATTER}</ad-slot>')}</article>",
+    "inline": f"<nav><ul>{LINKS}</ul></nav><article>"
+    f"{ARTICLE.replace('@@', f'<span class=ad>{prose(8, 12)}</span>')}</article>",
+    "unnamed": f"<div>We use cookies to count visits.</div><div><ul>{LINKS}</ul></div>"
+    f"<div>{ARTICLE.replace('@@', '')}</div><div><h3>Comments</h3><div>{CHATTER}</div></div>"
+    "<div>&copy; The Gazette</div>",
 }
 
 
@@ -50,8 +63,11 @@ def labeller(spark, typical_dir):
         ("a<p class='never closed", ["a"]),
         ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 50_000 + "deep" + "</p><a " * 50_000, ["deep"]),
+        ("<p>a<span hidden>b<span>c</span>d</span>e<i style='display: none'>f<p>g", ["ae", "g"]),
+        ('<p><a title="a hidden gem">a</a> <local-time>b</local-time> c', ["a b c"]),
+        ("<x-card>a <x-icon>b</x-icon> c</x-card><x-card>d</x-card>", ["a b c", "d"]),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_blocks_of_sound_and_broken_markup(html, texts):
     assert parse_page(html).texts == texts
