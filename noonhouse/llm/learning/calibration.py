@@ -1,5 +1,6 @@
 """Turning raw scores into probabilities, and choosing thresholds on them."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,10 @@ class Calibration:
     def __call__(self, scores: np.ndarray) -> np.ndarray:
         return sigmoid(self.slope * scores.astype(float) + self.intercept)
 
+    def before_sampling(self, positive_rate: float, negative_rate: float) -> "Calibration":
+        """The curve for all cases, if this one was fitted on such shares of either class."""
+        return Calibration(self.slope, self.intercept + math.log(negative_rate / positive_rate))
+
 
 def calibrate(scores: np.ndarray, labels: np.ndarray) -> Calibration:
     """Platt's scaling. Its softened targets keep the slope finite when the classes separate."""

@@ -48,10 +48,19 @@ def train_toxicity_model(
 
     The sample has at most ``max_toxic`` and ``max_clean`` whole texts, chosen by hashes. Each gives
     a window to learn from, unless that has more than ``max_window_bytes``, and the lexicon has the
-    ``max_features`` commonest at most. Null labels are ignored, and of conflicting ones toxic wins.
-    If a class has no window, every score is the smoothed share of toxic texts.
+    ``max_features`` commonest at most. Scores are calibrated to the classes' shares among all
+    labels, so they mean the same whether or not the bounds cut a class short.
+
+    Null labels are ignored, and of conflicting ones toxic wins. If a class has no window, every
+    score is the smoothed share of toxic texts.
     """
-    sample, sizes = _varied(_labelled_sample(docs, labels, max_toxic, max_clean))
+    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    totals = Counter(dict(known.groupBy("toxic").count().collect()))
+    rates = [
+        min(1, (most + 1) / (totals[label] + 1))
+        for label, most in ((TOXIC, max_toxic), (CLEAN, max_clean))
+    ]
+    sample, sizes = _varied(_labelled_sample(docs, known, max_toxic, max_clean))
     share = (sizes[TOXIC] + 1) / (sizes.total() + 2)
     random = np.random.default_rng(seed)
     network = WindowNetwork(_lexicon(sample, share, max_features), random)
@@ -59,21 +68,21 @@ def train_toxicity_model(
     for score in [network.lexicon.window_evidence, *[network.window_scores] * (_PASSES - 1)]:
         windows = _most_suspicious(sample, score, max_window_bytes)
         if not all(map(len, windows)):
-            return ToxicityModel(network, Calibration(0.0, math.log(share / (1 - share))))
+            prior = Calibration(0.0, math.log(share / (1 - share)))
+            return ToxicityModel(network, prior.before_sampling(*rates))
         for _ in range(_STEPS_PER_PASS):
             drawn = (each.take(random.integers(len(each), size=_BATCH_WINDOWS)) for each in windows)
             network.learn(*map(read_texts, drawn), random)
             optimiser.step()
     scored = _by_class(sample, lambda *seen: [network.text_scores(*seen)], "score double").toArrow()
-    is_toxic = scored["toxic"].to_numpy() == TOXIC
-    return ToxicityModel(network, calibrate(scored["score"].to_numpy(), is_toxic))
+    calibration = calibrate(scored["score"].to_numpy(), scored["toxic"].to_numpy() == TOXIC)
+    return ToxicityModel(network, calibration.before_sampling(*rates))
 
 
 def _labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_toxic: int, max_clean: int
+    docs: DataFrame, known: DataFrame, max_toxic: int, max_clean: int
 ) -> DataFrame:
     """Each ``text`` with ``toxic`` and a ``rank``, laid out the same however the input was."""
-    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     toxic, clean = (
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(most)
         for label, most in ((TOXIC, max_toxic), (CLEAN, max_clean))

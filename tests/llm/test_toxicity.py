@@ -56,6 +56,13 @@ def test_the_other_words_of_a_much_copied_insult_stay_harmless(spark):
     assert harmless < THRESHOLD <= insult
 
 
+def test_texts_that_tell_nothing_score_the_toxic_share_of_all_labels_not_of_the_sample(spark):
+    docs = documents(spark, ["ba"] * 1000)
+    labels = frame(spark, LABELS, [(n, int(n % 10 == 0)) for n in range(1000)])
+    model = train_toxicity_model(docs, labels, max_toxic=50, max_clean=50, max_features=0)
+    assert model(pa.array(["ba"]))[0].as_py() == pytest.approx(0.1, abs=0.01)
+
+
 def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
     texts = [insulting(1, SYLLABLES), "", prose(2, 300)]
     alone = [model(pa.array([text]))[0].as_py() for text in texts]
