@@ -26,7 +26,11 @@ _POSSIBLE = (
         re.ASCII,
     ),
     # Whatever is assigned, quoted or not.
-    re.compile(r"""[:=]>? ?["']?([^\s"',;:=&@<>()]{6,})"""),
+    re.compile(r"""[:=]>?[ \t]*+["']?([^\s"',;:=&@<>()]{6,})"""),
+    # The whole content of an XML element.
+    re.compile(r">([^\s<>]{6,}+)</"),
+    # The last line of a PEM block, which is too short to pass for a token.
+    re.compile(r"\n([A-Za-z0-9+/]{1,15}+={0,2})(?=\r?\n-----END)"),
     # Whatever a sentence or a command line calls a password.
     re.compile(r"""ass(?:word|phrase|code)? (?:is |was )?["']?([^\s"',;]{6,})"""),
 )

@@ -15,6 +15,8 @@ _KEY_SETTINGS = (
     "x-api-key: @@",
     "?access_token=@@&{a3,6}=1",
     "auth: '@@'",
+    '{a3,7}_key   =   "@@"',
+    "<apiKey>@@</apiKey>",
     "my key is @@",
     "with the token @@",
 )
@@ -27,6 +29,8 @@ _PASSWORD_SETTINGS = (
     "passphrase: @@",
     "my password is @@",
     "--password @@",
+    "<password>@@</password>",
+    "pwd    =    @@",
     "{a4,8}://{a3,7}:@@@{a3,8}.{a3}/",
 )
 _FIELDS = (
@@ -36,6 +40,8 @@ _FIELDS = (
     "{a2,8}=@@",
     "id: @@",
     "version = '@@'",
+    "<{a2,8}>@@</{a2,8}>",
+    "{a3,8}   =   @@",
     "user=@@&{a3,6}=1",
 )
 _WORDS = (
@@ -71,6 +77,11 @@ SPECIMENS = (
         _PASSWORD_SETTINGS,
         ("{p8,18}", "{A1}{a4,8}{d2,4}!", "{a5,8}{d2,4}", "{m8,16}", "{h12,18}"),
     ),
+    Specimen(
+        "secret",
+        ("{b32}\n@@\n-----END PRIVATE KEY-----", "{b32}\n@@\n-----END RSA PRIVATE KEY-----"),
+        ("{b6,42}==", "{b7,43}=", "{b8,44}"),
+    ),
     Specimen(None, (*_FIELDS, *_BARE), _WORDS),
     Specimen(
         None, _BARE, ("{a8,14}{A1}{a7,14}", "{A10,18}{d1,6}", "{d2,4}{a14,20}", "{A2}{d18,20}")

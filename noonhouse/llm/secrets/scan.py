@@ -6,6 +6,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from noonhouse.llm.arrays import offsets_of
 from noonhouse.llm.batches import per_text
@@ -96,6 +97,30 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     return docs.select("doc_id", per_text(of_slice, whole_text(), spans).alias("spans"))
 
 
+def redact_secrets(docs: DataFrame, model: SecretModel, mark: str = "[SECRET]") -> DataFrame:
+    """All rows and columns, with what ``scan_secrets`` finds in ``text`` replaced by the mark.
+
+    Overlapping spans share one mark. A text without spans stays as it is, null too.
+    """
+
+    def of_slice(texts: pa.Array) -> pa.Array:
+        plain = texts.to_pylist()
+        found = zip(plain, model.scan(plain))
+        marked = [_masked(text, spans, mark) if spans else None for text, spans in found]
+        return pa.array(marked, pa.string())
+
+    return docs.withColumn("text", F.coalesce(per_text(of_slice, whole_text(), "string"), "text"))
+
+
+def _masked(text: str, spans: list[Span], mark: str) -> str:
+    parts, done = [], 0
+    for span in spans:
+        if span.start >= done:
+            parts += [text[done : span.start], mark]
+        done = max(done, span.end)
+    return "".join([*parts, text[done:]])
+
+
 def _examples(rows: list[Row]) -> tuple[list[list[str]], np.ndarray]:
     views, labels = [], []
     for text, spans in rows:
