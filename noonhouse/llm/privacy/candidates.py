@@ -25,6 +25,8 @@ HARMLESS_CUES = (
     r"|population|timestamp|page|pages|id)\b\D{0,12}\z"
 )
 UNITS = r"%|€|\$|km\b|kg\b|bytes|euros|dollars|people"
+_SPELLED_DOT = r" ?[\[(]dot[\])] ?| dot "
+_EMAIL_MARKS = ("@", "at]", "at)", "AT]", "AT)", " dot ", " DOT ")
 
 
 def luhn_sum(digits: str) -> str:
@@ -95,13 +97,9 @@ CERTAIN = (
 POSSIBLE = (
     Generator(
         "email",
-        r"(?iU)(?<![\w.%+-])[\w.%+-]++(?: ?(?:@|[\[(]at[\])]) ?| at )[\w-]++"
-        r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++",
-        needs=" OR ".join(
-            f"contains(content, '{mark}')" for mark in (
-                "@", "at]", "at)", "AT]", "AT)", " dot ", " DOT "
-            )
-        ),
+        rf"(?iU)(?<![\w.%+-])[\w.%+-]++(?:(?:{_SPELLED_DOT})[\w-]++){{0,2}}"
+        rf"(?: ?(?:@|[\[(]at[\])]) ?| at )[\w-]++(?:(?:\.|{_SPELLED_DOT})[\w-]++)++",
+        needs=" OR ".join(f"contains(content, '{mark}')" for mark in _EMAIL_MARKS),
     ),
     Generator("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])"),
     Generator("card", r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4,6}){2,3})(?![0-9])"),

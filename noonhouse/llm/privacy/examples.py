@@ -23,6 +23,8 @@ SPECIMENS = (
             "{a3,8}[at]{a4,9}.de",
             "{a3,8} (at) {a4,9} (dot) org",
             "{a3,8}{d0,2} at {a4,9} dot com",
+            "{a3,8} dot {a3,8} at {a4,9} dot com",
+            "{a3,8}[dot]{a3,8}[at]{a4,9}[dot]org",
             "{a3,8}.{a2,8} AT {a4,9} DOT edu",
         ),
     ),

@@ -65,6 +65,7 @@ def test_the_trees_add_other_formats_and_leave_look_alikes(spark, model):
     redactions = {
         "ring (415) 555-0142 today": "ring [PHONE] today",
         "🙂 jo [at] example [dot] com, 🙂 jo@example.com": "🙂 [EMAIL], 🙂 [EMAIL]",
+        "mail jane dot roe at example dot com": "mail [EMAIL]",
         "SSN 219-09-9999.": "SSN [NATIONAL_ID].",
         "with 3782 822463 10005 then": "with [CARD] then",
         "to DE89 3704 0044 0532 0130 00": "to [IBAN]",
