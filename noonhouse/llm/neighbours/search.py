@@ -66,12 +66,13 @@ def nearest_neighbours(
     best = vectors.sparkSession.createDataFrame([], f"{_FOUND}, rank int").limit(0)
     with releasing_shuffles(vectors.sparkSession):
         for wave in _waves(shards):
-            floors = best.where(f"rank = {count}").selectExpr("query_id AS vec_id", "score AS floor")
+            lasts = best.where(F.col("rank") == count)
+            floors = lasts.selectExpr("query_id AS vec_id", "score AS floor")
             indexed = vectors.where(F.col("shard").between(wave[0], wave[-1]))
             found = (
                 _on_grid(lookup(queries, floors, "vec_id"), "shard", wave)
                 .cogroup(_on_grid(indexed, "block", range(blocks)))
-                .applyInArrow(lambda key, block, shard: search(block, shard, key[0].as_py()), _FOUND)
+                .applyInArrow(lambda key, asked, held: search(asked, held, key[0].as_py()), _FOUND)
             )
             best = written(_ranked(found.unionByName(best.drop("rank")), count))
     return best
