@@ -27,9 +27,12 @@ class BloomFilter:
         return places
 
 
-def bloom_filter(rows: DataFrame, column: str) -> BloomFilter:
-    """The filter of a column of hashes. At most ``MAX_SLOTS`` rows are collected."""
-    size = min(MAX_SLOTS, max(MIN_SLOTS, 4 << rows.count().bit_length()))
+def bloom_filter(rows: DataFrame, column: str, density: int = 1) -> BloomFilter:
+    """The filter of a column of hashes. At most ``MAX_SLOTS`` rows are collected.
+
+    A higher ``density`` makes the filter that many times smaller, and lets more strangers through.
+    """
+    size = min(MAX_SLOTS, max(MIN_SLOTS, 4 << (rows.count() // density).bit_length()))
     bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {at}) & 63))" for at in _BIT_FIELDS)
     used = rows.groupBy(F.expr(f"{column} & {size - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
     slots = np.zeros(size, np.int64)

@@ -1,10 +1,9 @@
 """Learning a suffix tree from a corpus, and scoring documents with it.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per
-text; they are told apart by 64-bit hashes. All counts are exact and cover all documents. The
-root's distribution is the whole vocabulary, which stays a table. The rest of the tree goes to
-every task: at most ``1 / min_share`` sequences per level can each have that share of all tokens,
-however large the corpus is.
+text; they and their sequences are told apart by 64-bit hashes. All counts are exact and cover all
+documents. The vocabulary and the tree are tables that grow with the corpus. Only their most
+frequent rows, the head, go to every task; the other rows, the tail, are reached by a join.
 """
 
 import math
@@ -12,31 +11,41 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noonhouse.llm.batches import map_texts, type_of
+from noonhouse.llm.contamination.bloom import BloomFilter, bloom_filter
 from noonhouse.llm.corpus import whole_text
-from noonhouse.llm.language.tree import Level, SuffixTree, extensions, grow_tree, walk
+from noonhouse.llm.language.tree import SuffixTree, grow_tree, sequence_keys, walk
 from noonhouse.llm.words import spaced_words
 from noonhouse.operators.joins import lookup
 from noonhouse.session import releasing_shuffles
-from noonhouse.sources.scratch import written
+from noonhouse.sources.scratch import working_tables, written
 
 END_TOKEN = 0
 _SLICE_BYTES = 4 << 20
+# Sequences are added up in buckets, one for so many tokens of the corpus.
+_BUCKET_TOKENS = 1 << 18
+# A key that passes a filter by mistake costs one shuffled entry, so the filters can be dense.
+_FILTER_DENSITY = 16
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``count`` of each ``token``, their sum and number, and the tree of contexts."""
+    """The ``count`` of each ``token``, their sum and number, and the tree of contexts.
+
+    ``tree`` has the head in memory, and ``tail`` has all other rows, with their keys ``in_tail``.
+    """
 
     vocabulary: DataFrame
     total: int
     distinct: int
     tree: SuffixTree
+    tail: DataFrame
+    in_tail: BloomFilter
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,29 +58,35 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def train_language_model(
     docs: DataFrame,
     max_context: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 4,
     prior_weight: float = 20.0,
+    head_rows: int = 1_000_000,
 ) -> LanguageModel:
     """Learn contexts of up to ``max_context`` tokens from all of ``text``; null counts as empty.
 
-    A sequence is frequent if it occurs ``min_count`` times and has ``min_share`` of all tokens.
-    Each pass counts the sequences, one token longer, both of whose parts are frequent. Without
-    any document the model gives every text the probability 1.
+    A sequence is frequent if it occurs ``min_count`` times, however large the corpus is. Each pass
+    counts the sequences, one token longer, both of whose parts may be frequent. The head has at
+    most ``head_rows`` rows, which trades memory against shuffling and changes no score.
+    Without any document the model gives every text the probability 1.
     """
     texts = docs.select(whole_text().alias("text"))
-    with releasing_shuffles(docs.sparkSession):
-        vocabulary = written(_counts(texts, []))
+    with releasing_shuffles(docs.sparkSession), working_tables(docs.sparkSession) as store:
+        vocabulary = written(_vocabulary(texts))
         total, distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-        least = max(min_count, math.ceil(min_share * total))
-        levels = [_frequent(vocabulary, least)]
-        while len(levels) <= max_context and len(levels[-1].counts):
-            levels = [*levels, _frequent(_counts(texts, levels), least)]
-    root = (levels[0].counts + 1) / (total + distinct + 1)
-    # A listed token must save what it takes to name it and to state its probability.
-    min_divergence = math.log(distinct + 1) + math.log(total + 1) / 2
-    tree = grow_tree(levels, root, prior_weight, min_divergence)
-    return LanguageModel(vocabulary, total, distinct, tree)
+        root = f"(count + 1) / {total + distinct + 1}D AS root"
+        levels = [vocabulary.selectExpr("token AS key", "count", root)]
+        buckets = total // _BUCKET_TOKENS + 1
+        while len(levels) <= max_context and not levels[-1].isEmpty():
+            frequent = levels[-1].where(F.col("count") >= min_count)
+            parts = bloom_filter(frequent, "key", _FILTER_DENSITY)
+            levels.append(store(_level(texts, len(levels), parts, buckets, min_count)))
+        # A listed token must save what it takes to name it and to state its probability.
+        min_divergence = math.log(distinct + 1) + math.log(total + 1) / 2
+        tree = written(grow_tree(levels, prior_weight, min_divergence, store))
+        in_head = F.col("count") > _highest_tail_count(tree, head_rows)
+        head, tail = SuffixTree.collect(tree.where(in_head), len(levels)), tree.where(~in_head)
+        in_tail = bloom_filter(tail, "key", _FILTER_DENSITY)
+    return LanguageModel(vocabulary, total, distinct, head, tail, in_tail)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -83,61 +98,105 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     partial_scores = map_texts(
         docs.select("doc_id", whole_text().alias("text")),
-        partial(_score_frequent, tree=model.tree),
-        f"doc_id {type_of(docs, 'doc_id')}, n_tokens bigint, log_counts double, gain double, "
-        "rare array<bigint>",
-        _SLICE_BYTES,
+        partial(_score_head, head=model.tree, in_tail=model.in_tail),
+        f"doc_id {type_of(docs, 'doc_id')}, n_tokens bigint, n_frequent bigint, "
+        "log_counts double, gain double, rare array<bigint>",
     )
     rows = written(partial_scores.withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        lookup(rows.selectExpr("row", "explode(rare) AS token"), model.vocabulary, "token")
+        lookup(rows.selectExpr("row", "explode(rare) AS key"), model.tail, "key")
         .groupBy("row")
         .agg(
-            F.expr("count_if(count IS NULL) AS n_unknown"),
-            F.expr("sum(log10(count + 1)) AS rare_log_counts"),
+            F.expr("count_if(log_count > 0) AS n_rare"),
+            F.expr("sum(log_count) AS rare_log_counts"),
+            F.expr("sum(gain + escape) AS rare_gain"),
         )
     )
     log_total = math.log10(model.total + model.distinct + 1)
     return rows.join(rare, "row", "left").selectExpr(
         "doc_id",
         "n_tokens",
-        "n_tokens - coalesce(n_unknown, 0) AS n_known",
+        "n_frequent + coalesce(n_rare, 0) AS n_known",
         f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {log_total!r}D AS base_score",
-        "base_score + gain AS score",
+        "base_score + gain + coalesce(rare_gain, 0) AS score",
     )
 
 
-def _counts(texts: DataFrame, levels: list[Level]) -> DataFrame:
-    """The counts of all candidates for the level after ``levels``."""
-
+def _vocabulary(texts: DataFrame) -> DataFrame:
     def of_slice(rows: pa.RecordBatch) -> list:
-        keys, starts = tokens_of(rows["text"])
-        if levels:
-            *_, deepest = walk(levels, keys, starts)
-            _, keys = extensions(*deepest)
-        return list(np.unique(keys, return_counts=True))
+        return list(np.unique(tokens_of(rows["text"])[0], return_counts=True))
 
     counts = map_texts(texts, of_slice, "token bigint, count bigint", _SLICE_BYTES)
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _frequent(counts: DataFrame, least: int) -> Level:
-    table = counts.where(F.col("count") >= least).toArrow().sort_by("token")
-    return Level(pd.Index(table["token"].to_numpy()), table["count"].to_numpy())
+def _level(
+    texts: DataFrame, depth: int, parts: BloomFilter, buckets: int, min_count: int
+) -> DataFrame:
+    """The frequent sequences of ``depth + 1`` tokens, given a filter of those one token shorter.
+
+    A sequence is no more frequent than its parts, so what the filter lets through by mistake falls
+    short of ``min_count``. Counts travel as one list per slice and bucket, which is much cheaper
+    than a row for each, and in which even the most common sequence is a single entry.
+    """
+
+    def of_slice(rows: pa.RecordBatch) -> list:
+        keys, inside = (levels[-1] for levels in walk(*tokens_of(rows["text"]), depth))
+        found = parts.find(keys)
+        found = found[inside[found]]
+        places = found[1:][(np.diff(found) == 1) & (keys[found[:-1]] != END_TOKEN)]
+        keys, *columns = _add_up(keys[places - 1], keys[places], np.ones(len(places), np.int64))
+        used, firsts = np.unique((keys >> 32) * buckets >> 32, return_index=True)
+        offsets = np.append(firsts, len(keys))
+        return [used, *(pa.ListArray.from_arrays(offsets, column) for column in columns)]
+
+    def of_bucket(lists: pa.Table) -> pa.Table:
+        names = ["context", "suffix", "count"]
+        sums = _add_up(*(pc.list_flatten(lists[name]).to_numpy() for name in names))
+        return pa.table([column[sums[-1] >= min_count] for column in sums], ["key", *names])
+
+    lists = "bucket bigint, context array<bigint>, suffix array<bigint>, count array<bigint>"
+    return (
+        map_texts(texts, of_slice, lists, _SLICE_BYTES)
+        .groupBy("bucket")
+        .applyInArrow(of_bucket, "key bigint, context bigint, suffix bigint, count bigint")
+    )
+
+
+def _add_up(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The key, context, suffix and total count of each distinct sequence, in the order of keys."""
+    keys = sequence_keys(contexts, suffixes)
+    order = np.argsort(keys)
+    distinct, firsts = np.unique(keys[order], return_index=True)
+    chosen = order[firsts]
+    return [distinct, contexts[chosen], suffixes[chosen], np.add.reduceat(counts[order], firsts)]
+
+
+def _highest_tail_count(tree: DataFrame, head_rows: int) -> int:
+    """The least count that at most ``head_rows`` rows exceed.
+
+    One row is collected per distinct count; their number grows as the square root of the corpus.
+    """
+    for count, rows in sorted(tree.groupBy("count").agg(F.count("*")).collect(), reverse=True):
+        head_rows -= rows
+        if head_rows < 0:
+            return count
+    return 0
 
 
-def _score_frequent(rows: pa.RecordBatch, tree: SuffixTree) -> list:
-    """All that the tree knows. Only the rare tokens, none of them hot, are left to a join."""
+def _score_head(rows: pa.RecordBatch, head: SuffixTree, in_tail: BloomFilter) -> list:
+    """All that the head knows. The rare sequences that may be in the tail are left to a join."""
     tokens, starts = tokens_of(rows["text"])
-    frequent = tree.levels[0]
-    numbers = frequent.keys.get_indexer(tokens)
-    log_counts = np.append(np.log10(frequent.counts + 1), 0)[numbers]
+    places, keys, numbers = head.find(tokens, starts)
     rare = np.flatnonzero(numbers < 0)
-    offsets = np.append(starts, len(tokens))
+    rare = rare[in_tail.find(keys[rare])]
+    offsets, firsts = np.append(starts, len(tokens)), np.searchsorted(places, starts)
+    log_counts = head.log_counts[numbers]
     return [
         rows["doc_id"],
         np.diff(offsets),
-        np.add.reduceat(log_counts, starts),
-        np.add.reduceat(tree.gain_over_root(tokens, starts), starts),
-        pa.ListArray.from_arrays(np.searchsorted(rare, offsets), tokens[rare]),
+        np.add.reduceat(log_counts > 0, firsts),
+        np.add.reduceat(log_counts, firsts),
+        np.add.reduceat(head.gains[numbers] + head.escapes[numbers], firsts),
+        pa.ListArray.from_arrays(np.searchsorted(places[rare], offsets), keys[rare]),
     ]

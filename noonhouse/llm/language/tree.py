@@ -1,134 +1,157 @@
 """A probabilistic suffix tree (Ron, Singer and Tishby, "The power of amnesia", 1996).
 
 A node is a context: the last few tokens. Its parent is the same context without the oldest token,
-and the root is the empty context. Level ``n`` numbers the frequent sequences of ``n + 1`` tokens;
-each is a context for the next level, and a context with its next token for the one before.
+and the root is the empty context. Level ``n`` is a table of the frequent sequences of ``n + 1``
+tokens; each is a context for the next level, and a context with its next token for the one before.
+
+A token's ``key`` is its hash. That of a longer sequence is a hash of two keys of the level before:
+its ``context``, which lacks the last token, and its ``suffix``, which lacks the first.
 """
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_ID_BITS = 32
-_NONE = -1
-
-
-@dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length with their counts.
-
-    A single token is keyed by its hash. A longer sequence is keyed by two numbers from the level
-    before: that of its context, and that of its suffix, which lacks the oldest token.
-    """
-
-    keys: pd.Index
-    counts: np.ndarray
-
-    @property
-    def contexts(self) -> np.ndarray:
-        """For each sequence, the number of all its tokens but the last."""
-        return self.keys.to_numpy() >> _ID_BITS
+from noonhouse.llm.arrays import ODD_MULTIPLIER, mix, ragged_range
+from noonhouse.operators.joins import lookup, union_all, where_exists
 
-    @property
-    def suffixes(self) -> np.ndarray:
-        """For each sequence, the number of all its tokens but the first."""
-        return self.keys.to_numpy() & ((1 << _ID_BITS) - 1)
+Store = Callable[[DataFrame], DataFrame]
 
 
-def walk(
-    levels: list[Level], tokens: np.ndarray, text_starts: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per level: the number of the sequence that ends before each token, and of the one at it.
-
-    Both are -1 where the sequence is not frequent or would leave its text.
-    """
-    here = levels[0].keys.get_indexer(tokens)
-    for longer in [*levels[1:], None]:
-        before = np.roll(here, 1)
-        before[text_starts] = _NONE
-        yield before, here
-        if longer is not None:
-            places, keys = extensions(before, here)
-            here = np.full(len(tokens), _NONE)
-            here[places] = longer.keys.get_indexer(keys)
+def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of the sequences that have these contexts and suffixes."""
+    return mix(contexts.view(np.uint64) * ODD_MULTIPLIER + suffixes.view(np.uint64)).view(np.int64)
 
 
-def extensions(before: np.ndarray, here: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and keys of the sequences, one token longer, whose context and suffix are frequent."""
-    places = np.flatnonzero((before != _NONE) & (here != _NONE))
-    return places, before[places] << _ID_BITS | here[places]
+def walk(tokens: np.ndarray, text_starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per level and token: the key of the sequence that ends there, and if it is within a text."""
+    keys = [tokens]
+    while len(keys) < depth:
+        keys.append(sequence_keys(np.roll(keys[-1], 1), keys[-1]))
+    _, place = ragged_range(np.diff(text_starts, append=len(tokens)))
+    return np.stack(keys), place >= np.arange(depth)[:, None]
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Next-token distributions, each stored as log10 ratios to that of the parent context.
+    """Rows of ``grow_tree`` in memory. Each array ends in a zero, for the keys that are absent."""
 
-    ``gains[n]`` has the ratio for each sequence of level ``n + 1``. All other tokens after a
-    context of level ``n`` share the ratio in ``escapes[n]``. Both are zero for a context that is
-    not ``retained``, so ratios add up to the longest retained suffix of any history.
-    """
-
-    levels: list[Level]
-    retained: list[np.ndarray]
-    gains: list[np.ndarray]
-    escapes: list[np.ndarray]
+    depth: int
+    keys: pd.Index
+    log_counts: np.ndarray
+    gains: np.ndarray
+    escapes: np.ndarray
+
+    @classmethod
+    def collect(cls, rows: DataFrame, depth: int) -> "SuffixTree":
+        """Fetch a part of a tree of ``depth`` levels; the caller bounds its size."""
+        table = rows.select("key", "log_count", "gain", "escape").toArrow()
+        keys, *terms = (column.to_numpy() for column in table.columns)
+        return cls(depth, pd.Index(keys), *(np.append(term, 0) for term in terms))
+
+    def find(self, tokens: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For all sequences in the texts, in order: where it ends, its key, and its row or -1."""
+        keys, inside = walk(tokens, text_starts, self.depth)
+        keys = keys.T[inside.T]
+        places = np.repeat(np.arange(len(tokens)), inside.sum(axis=0))
+        return places, keys, self.keys.get_indexer(keys)
 
     def gain_over_root(self, tokens: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-        """For each token, log10 of its probability in its state over that at the root."""
-        total = np.zeros(len(tokens))
-        numbers = list(walk(self.levels, tokens, text_starts))
-        for (context, _), (_, sequence), gains, escapes in zip(
-            numbers, numbers[1:], self.gains, self.escapes
-        ):
-            listed = sequence != _NONE
-            escaped = ~listed & (context != _NONE)
-            total[listed] += gains[sequence[listed]]
-            total[escaped] += escapes[context[escaped]]
-        return total
+        """For each token, what these rows add to log10 of its probability at the root."""
+        places, _, numbers = self.find(tokens, text_starts)
+        escapes = np.bincount(places + 1, self.escapes[numbers])[:-1]
+        return np.bincount(places, self.gains[numbers]) + escapes
 
 
 def grow_tree(
-    levels: list[Level], root: np.ndarray, prior_weight: float, min_divergence: float
-) -> SuffixTree:
-    """Choose and smooth the contexts, given the ``root`` probabilities of level 0.
+    levels: list[DataFrame], prior_weight: float, min_divergence: float, store: Store
+) -> DataFrame:
+    """Choose and smooth the contexts, given each ``count`` and level 0's ``root`` probabilities.
 
     A context is retained if its count times the Kullback-Leibler divergence from its parent is at
     least ``min_divergence`` nats per listed next token, or if a longer context ending in it is.
     Its counts are smoothed with ``prior_weight`` tokens drawn from the parent's distribution.
+
+    The result has the ``key`` and ``count`` of each sequence that bears on a score, and three
+    terms, zero where they do not apply. ``log_count`` is log10 of a single token's count plus one.
+    ``escape`` is the log10 ratio to the parent that a retained context gives to unlisted tokens,
+    and ``gain`` is what a listed token gets on top of that. Ratios add up to the longest retained
+    suffix of any history, so a text's score is a sum over its sequences, in any order.
+    The result reads from working tables, which ``store`` writes.
     """
-    retained, observed = [], root
-    for shorter, level in zip(levels, levels[1:]):
-        expected, observed = observed[level.suffixes], level.counts / shorter.counts[level.contexts]
-        listed = np.bincount(level.contexts, minlength=len(shorter.counts))
-        evidence = shorter.counts * _divergence(shorter, level, observed, expected)
-        retained.append((listed > 0) & (evidence >= min_divergence * listed))
-    for depth in range(len(retained) - 1, 0, -1):
-        retained[depth - 1][levels[depth].suffixes[retained[depth]]] = True
-
-    gains, escapes, smoothed = [], [], root
-    for shorter, level, kept in zip(levels, levels[1:], retained):
-        parent = smoothed[level.suffixes]
-        own = (level.counts + prior_weight * parent) / (
-            shorter.counts[level.contexts] + prior_weight
+    terms = [
+        levels[0].selectExpr(
+            "key", "count", "log10(count + 1) AS log_count", "0D AS gain", "0D AS escape"
         )
-        smoothed = np.where(kept[level.contexts], own, parent)
-        gains.append(np.log10(smoothed / parent))
-        escapes.append(np.log10(_rest(shorter, level, smoothed) / _rest(shorter, level, parent)))
-    return SuffixTree(levels, retained, gains, escapes)
-
-
-def _rest(shorter: Level, level: Level, probabilities: np.ndarray) -> np.ndarray:
-    """What each context leaves to the tokens that it does not list."""
-    listed = np.bincount(level.contexts, probabilities, minlength=len(shorter.counts))
-    return np.maximum(1 - listed, np.finfo(float).eps)
+    ]
+    shorter = levels[0].selectExpr(
+        "*", "root AS observed", "root AS smoothed", "cast(array() AS array<bigint>) AS path"
+    )
+    estimated = []
+    for level in levels[1:]:
+        shorter = store(_estimates(level, shorter, prior_weight))
+        estimated.append(shorter)
+    if estimated:
+        sequences = union_all(estimated)
+        retained = store(_retained(sequences, prior_weight, min_divergence, store))
+        listed = lookup(sequences, retained.select("context", "escape"), "context", "inner")
+        gain = "log10(smoothed / parent) - escape AS gain"
+        terms += [
+            listed.selectExpr("key", "count", "0D AS log_count", gain, "0D AS escape"),
+            retained.selectExpr(
+                "context AS key", "seen AS count", "0D AS log_count", "0D AS gain", "escape"
+            ),
+        ]
+    sums = (F.sum(name).alias(name) for name in ("log_count", "gain", "escape"))
+    return union_all(terms).groupBy("key", "count").agg(*sums)
+
+
+def _estimates(level: DataFrame, shorter: DataFrame, prior_weight: float) -> DataFrame:
+    """Each last token's probability in its context and the parent, and the ``path`` of contexts."""
+    contexts = shorter.selectExpr("key AS context", "count AS seen")
+    suffixes = shorter.selectExpr(
+        "key AS suffix", "observed AS expected", "smoothed AS parent", "path"
+    )
+    level = lookup(lookup(level, contexts, "context", "inner"), suffixes, "suffix", "inner")
+    return level.drop("suffix").withColumns(
+        {
+            "observed": F.expr("count / seen"),
+            "smoothed": F.expr(f"(count + {prior_weight}D * parent) / (seen + {prior_weight}D)"),
+            "path": F.expr("array_append(path, context)"),
+        }
+    )
+
+
+def _retained(
+    sequences: DataFrame, prior_weight: float, min_divergence: float, store: Store
+) -> DataFrame:
+    """Each retained ``context``, how often it was ``seen``, and its ``escape``."""
+    contexts = sequences.groupBy("context", "seen", "path").agg(
+        F.expr("count(*) AS listed"),
+        F.expr("seen - sum(count) AS unlisted"),
+        F.expr("sum(count * ln(observed / expected)) AS evidence"),
+        F.expr(f"{_rest('expected')} AS expected_rest"),
+        F.expr(f"{_rest('parent')} AS parent_rest"),
+    )
+    of_unlisted = "if(unlisted > 0, unlisted * ln(unlisted / seen / expected_rest), 0)"
+    ratio = f"(unlisted / parent_rest + {prior_weight}D) / (seen + {prior_weight}D)"
+    contexts = store(
+        contexts.selectExpr(
+            "context",
+            "seen",
+            f"log10({ratio}) AS escape",
+            f"if(evidence + {of_unlisted} >= {min_divergence}D * listed, path, NULL) AS retains",
+        )
+    )
+    wanted = contexts.selectExpr("explode(retains) AS context")
+    return where_exists(contexts.drop("retains"), wanted, "context")
 
 
-def _divergence(
-    shorter: Level, level: Level, observed: np.ndarray, expected: np.ndarray
-) -> np.ndarray:
-    terms = observed * np.log(observed / expected)
-    rest, expected_rest = _rest(shorter, level, observed), _rest(shorter, level, expected)
-    listed = np.bincount(level.contexts, terms, minlength=len(shorter.counts))
-    return listed + rest * np.log(rest / expected_rest)
+def _rest(probability: str) -> str:
+    """What a context leaves to the tokens that it does not list."""
+    return f"greatest(1 - sum({probability}), {sys.float_info.epsilon}D)"

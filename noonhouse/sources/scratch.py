@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,20 @@ def written(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, which inherits the estimates of its plan, a written table has its true
     size. Loops need that: estimates multiply at every self-join until planning itself is slow.
     """
-    folder = f"{expiring_folder(rows.sparkSession, 'rows')}/table"
+    return _written_to(rows, f"{expiring_folder(rows.sparkSession, 'rows')}/table")
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``written`` for one block, into a new folder of its own that goes when the block ends."""
+    folder = expiring_folder(spark, "work")
+    try:
+        yield lambda rows: _written_to(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _written_to(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -61,6 +61,27 @@ def test_held_out_text_beats_the_base_and_its_shuffle_does_not(spark, model):
     assert shuffled < base < 0.6 * base < score < 0 and same_base == pytest.approx(base)
 
 
+def test_a_phrase_seen_four_times_is_learned_among_millions_of_tokens(spark):
+    filler = spark.range(50).selectExpr("repeat('a ', 100000) AS text")
+    phrases = documents(spark, ["lone pair"] * 4 + ["too few"] * 3).select("text")
+    model = train_language_model(filler.union(phrases))
+    scored = score_documents(documents(spark, ["lone pair", "too few"]), model)
+    learned, unlearned = (score - base for *_, base, score in rows_of(scored))
+    roots = (np.array([4, 57]) + 1) / (model.total + model.distinct + 1)
+    assert learned == pytest.approx(np.log10((4 + 20 * roots) / (4 + 20) / roots).sum())
+    assert unlearned == 0
+
+
+@pytest.mark.parametrize("head_rows", [0, 12])
+def test_scores_do_not_depend_on_how_much_of_the_tree_the_tasks_hold(spark, model, head_rows):
+    training = documents(spark, [chain(seed) for seed in range(40)])
+    joined = train_language_model(training, head_rows=head_rows)
+    assert len(joined.tree.keys) <= head_rows and joined.tail.count() > model.tail.count()
+    docs = documents(spark, [chain(99), "a x q new b x", "x", None])
+    found, expected = (np.array(rows_of(score_documents(docs, m))) for m in (joined, model))
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_base_scores_of_odd_rows_equal_plain_counting(cluster):
     training, rows = ODD_ROWS[:-1], [*ODD_ROWS, (10, "BA Ör unseen\x0bba")]
     counts = Counter(token for _, text in training for token in tokens(text))
