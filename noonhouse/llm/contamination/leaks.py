@@ -36,6 +36,8 @@ REACH_WORDS = 150
 _PRIOR_WORDS = 100_000
 # The rarest of any so many consecutive n-grams is a seed, however common its words are.
 _SEED_SPACING = 8
+# The segments that share a seed are joined in tiles of about this many.
+_TILE_SEGMENTS = 16
 _PAIRS_AT_ONCE = 128
 _ALL_WORDS = 0
 
@@ -44,9 +46,8 @@ _ALL_WORDS = 0
 class LeakRule:
     """What a seed is, and which alignments are leaks.
 
-    A seed has ``seed_words`` words whose frequencies multiply to at most ``2 ** -seed_bits``. What
-    more than ``template_items`` items share is their template, and seeds only those items that have
-    nothing more distinctive.
+    A seed has ``seed_words`` words whose frequencies multiply to at most ``2 ** -seed_bits``. It
+    seeds every item that holds it, however many do.
 
     An alignment is measured in words: a matching one counts 1, and a changed, added or missing one
     takes a half away. It is a leak from ``min_share`` of the segment's words, but no fewer than
@@ -55,7 +56,6 @@ class LeakRule:
 
     seed_words: int = 3
     seed_bits: float = 22.0
-    template_items: int = 20
     min_share: float = 0.4
     min_words: int = 7
     sure_words: int = 13
@@ -75,7 +75,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     distinct = passages.select("passage", "words", "grams").dropDuplicates(["passage"])
     hits = distinct.selectExpr("passage", "explode(grams) AS gram")
-    pairs = lookup(hits, seeds, "gram", "inner").select("passage", "segment").distinct()
+    pairs = _seeded_pairs(hits, seeds)
     pairs = lookup(pairs, segments.selectExpr("segment", "words AS item"), "segment", "inner")
     aligned = map_batches(
         lookup(pairs, distinct.drop("grams"), "passage", "inner"),
@@ -167,12 +167,10 @@ def _seeds(segments: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
     gram, reach = in_order.rowsBetween(0, rule.seed_words - 1), _SEED_SPACING - 1
     ahead, behind = in_order.rowsBetween(0, reach), in_order.rowsBetween(-reach, 0)
     starts_stretch = (F.row_number().over(in_order) == 1) | (F.count("*").over(ahead) > reach)
-    sharing = words.groupBy("gram").agg(F.count_distinct("segment").alias("sharing"))
     return (
-        lookup(lookup(words, counts, "word"), sharing, "gram")
+        lookup(words, counts, "word")
         .withColumn("bits", F.sum(F.expr(surprise)).over(gram))
-        .withColumn("least_sharing", F.min("sharing").over(Window.partitionBy("segment")))
-        .where(f"sharing <= greatest(least_sharing, {rule.template_items})")
+        .where("gram IS NOT NULL")
         .withColumn("rarest_ahead", F.when(starts_stretch, F.max("bits").over(ahead)))
         .withColumn("to_beat", F.min("rarest_ahead").over(behind))
         .where(f"bits >= least(to_beat, {rule.seed_bits})")
@@ -181,6 +179,22 @@ def _seeds(segments: DataFrame, texts: DataFrame, rule: LeakRule) -> DataFrame:
     )
 
 
+def _seeded_pairs(hits: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``passage`` with each ``segment`` that has one of its grams as a seed.
+
+    A hit is repeated for each tile of its seed, so no row of the join has many partners, and a
+    seed that is hot on both sides is spread over many tasks.
+    """
+    tiles = seeds.groupBy("gram").agg(F.expr(f"ceil(count(*) / {_TILE_SEGMENTS}) AS tiles"))
+    hits = lookup(hits, tiles, "gram", "inner").selectExpr(
+        "passage", "gram", "explode(sequence(0, tiles - 1)) AS tile"
+    )
+    seeds = lookup(seeds, tiles, "gram", "inner").selectExpr(
+        "segment", "gram", "pmod(segment, tiles) AS tile"
+    )
+    return lookup(hits, seeds, ["gram", "tile"], "inner").select("passage", "segment").distinct()
+
+
 def _passages(texts: DataFrame, seeds: BloomFilter, seed_words: int) -> DataFrame:
     """The ``words`` around each cluster of possible seed ``grams``, and where they ``start``."""
 

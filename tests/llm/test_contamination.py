@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -62,11 +63,23 @@ def test_an_item_of_common_words_is_found_in_a_third_of_all_documents(spark):
     assert rows_of(leaks, "key.doc_id", "end_word") == [(n, 9) for n in range(0, 600, 3)]
 
 
-def test_the_template_of_many_items_is_no_leak_but_a_filled_one_is(spark):
+def test_a_long_template_leaks_all_its_items_and_a_filled_one_matches_its_own_best(spark):
     template = prose(3, 20)
     items = [f"{template} question{n} answer{n}" for n in range(30)]
     leaks = find_leaks(documents(spark, [template, items[7]]), documents(spark, items, "item_id"))
-    assert rows_of(leaks, "key.doc_id", "item_id", "similarity") == [(1, 7, 1)]
+    assert rows_of(leaks, "key.doc_id", "item_id", "similarity") == [
+        (doc, item, 1 if (doc, item) == (1, 7) else 20 / 22) for doc in (0, 1) for item in range(30)
+    ]
+
+
+@pytest.mark.parametrize("count", [20, 21])
+def test_a_passage_leaks_however_many_items_share_it(cluster, count):
+    passage = prose(4, 60)
+    items = [f"{passage} question{n} option{n} answer{n}" for n in range(count)]
+    texts = [passage, f"{passage} with other words", " ".join(passage.split()[:6]), prose(5, 60)]
+    report = contamination_report(documents(cluster, texts), documents(cluster, items, "item_id"))
+    everyone = list(range(count))
+    assert rows_of(report, "doc_id", "items") == [(0, everyone), (1, everyone), (2, []), (3, [])]
 
 
 def test_odd_rows_stay_unless_they_hold_an_item(spark):
