@@ -28,9 +28,10 @@ from noonhouse.llm.words import plain_words
 from noonhouse.operators.joins import lookup
 from noonhouse.sources.scratch import written
 
-# Longer items are aligned in even segments of at most this many words.
+# Long items are aligned in even segments that start at most this many words apart. They overlap by
+# at least as many, so any excerpt of that length lies whole in one of them.
 SEGMENT_WORDS = 100
-# A passage reaches this far to both sides of its seeds: a segment and room for insertions.
+# A passage reaches this far to both sides of its seeds: such an excerpt and room for insertions.
 REACH_WORDS = 150
 # Frequencies are estimated as if the corpus had this many further words, all different.
 _PRIOR_WORDS = 100_000
@@ -68,7 +69,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     is 1 for a verbatim copy, and ``end_word``, before which the copy ends in the document.
     """
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    items = written(_segments(benchmark, rule.seed_words))
+    items = written(_segments(benchmark, rule))
     segments = items.drop("item_id").dropDuplicates(["segment"])
     seeds = written(_seeds(segments, texts, rule))
     passages = written(_passages(texts, bloom_filter(seeds, "gram"), rule.seed_words))
@@ -126,15 +127,18 @@ def _lists(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Arra
     return pa.ListArray.from_arrays(offsets_of(sizes), values.view(np.int64)[starts[owner] + place])
 
 
-def _segments(benchmark: DataFrame, seed_words: int) -> DataFrame:
+def _segments(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    seed_words, overlap = rule.seed_words, max(SEGMENT_WORDS, 2 * rule.sure_words)
+
     def of_slice(rows: pa.RecordBatch) -> list:
         words = plain_words(rows["text"])
-        parts = np.where(words.counts >= seed_words, -(-words.counts // SEGMENT_WORDS), 0)
+        spread = np.maximum(words.counts - overlap, 1)
+        parts = np.where(words.counts >= seed_words, -(-spread // SEGMENT_WORDS), 0)
         item, part = ragged_range(parts)
         starts, ends = (
-            words.offsets[item] + edge * words.counts[item] // parts[item]
-            for edge in (part, part + 1)
+            words.offsets[item] + edge * spread[item] // parts[item] for edge in (part, part + 1)
         )
+        ends = np.minimum(ends + overlap, words.offsets[item + 1])
         return [
             rows["item_id"].take(item),
             _lists(words.hashes, starts, ends - starts),

@@ -82,6 +82,21 @@ def test_a_passage_leaks_however_many_items_share_it(cluster, count):
     assert rows_of(report, "doc_id", "items") == [(0, everyone), (1, everyone), (2, []), (3, [])]
 
 
+def test_an_excerpt_is_found_wherever_it_lies_in_a_long_item(spark):
+    item = [f"word{n}" for n in range(400)]
+    verbatim = [item[at : at + 13] for at in range(388)]
+    # Made-up edits of four words in seven: only all 73 together amount to 13 aligned words.
+    edited = [
+        ["changed" if n % 7 > 2 else word for n, word in enumerate(item[at : at + 73])]
+        for at in range(328)
+    ]
+    too_short = [item[at : at + 12] for at in range(389)]
+    docs = documents(spark, [" ".join(words) for words in [item, *verbatim, *edited, *too_short]])
+    report = rows_of(contamination_report(docs, documents(spark, [" ".join(item)], "item_id")))
+    assert [row[1] for row in report] == [True] * (1 + 388 + 328) + [False] * 389
+    assert report[0][3] == 1
+
+
 def test_odd_rows_stay_unless_they_hold_an_item(spark):
     item = prose(7, 20)
     benchmark = documents(
