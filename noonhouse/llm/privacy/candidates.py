@@ -26,7 +26,11 @@ HARMLESS_CUES = (
 )
 UNITS = r"%|€|\$|km\b|kg\b|bytes|euros|dollars|people"
 _SPELLED_DOT = r" ?[\[(]dot[\])] ?| dot "
-_EMAIL_MARKS = ("@", "at]", "at)", "AT]", "AT)", " dot ", " DOT ")
+# Every address has one of these between its name and its domain, however it writes its dots.
+_EMAIL_MARKS = (
+    "@",
+    *(mark for at in ("at", "At", "aT", "AT") for mark in (f"{at}]", f"{at})", f" {at} ")),
+)
 
 
 def luhn_sum(digits: str) -> str:

@@ -1,10 +1,12 @@
 """Personal data against plain regular expressions. All addresses and numbers are made up."""
 
 import re
+from itertools import product
 from random import Random
 
 import pytest
 
+from noonhouse.llm.privacy.candidates import POSSIBLE, all_spans, in_text
 from noonhouse.llm.privacy.examples import made_up_examples
 from noonhouse.llm.privacy.redaction import (
     find_personal_data,
@@ -88,6 +90,20 @@ def test_the_trees_add_other_formats_and_leave_look_alikes(spark, model):
     ]
 
 
+def test_every_spelling_of_an_address_is_a_candidate(spark):
+    ats = ["@", " at ", " At ", " aT ", " AT ", " [At] ", "(aT)", "[at)", " (AT]"]
+    dots = [".", " dot ", " Dot ", " (dot) ", "[dot]", "[DOT]"]
+    texts = [f"jane{at}example{dot}com" for at, dot in product(ats, dots)]
+    found = documents(spark, texts).selectExpr("doc_id", f"{in_text(all_spans(POSSIBLE))} AS found")
+    assert rows_of(found, "doc_id", "found.value") == [(n, [text]) for n, text in enumerate(texts)]
+
+
+def test_a_spelled_address_is_redacted_without_another_in_its_text(spark, model):
+    addresses = ["jane at example (dot) com", "jane at example[dot]com", "jane [At] example.com"]
+    docs = documents(spark, [f"mail {address}" for address in addresses])
+    assert rows_of(redact_personal_data(docs, model), "text") == [("mail [EMAIL]",)] * 3
+
+
 def test_odd_rows_and_endless_runs_stay_and_long_texts_are_read_to_their_end(spark, model):
     untouched = [*ODD_ROWS, (10, "7" * 100_000), (11, "a" * 100_000 + " @"), (12, "7 " * 50_000)]
     docs = documents(spark, [*untouched, (13, f"{LONG_TEXT} a@b.c"), (14, "é a@b.c " * 3000)])
