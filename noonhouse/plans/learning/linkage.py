@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noonhouse.functions.text import email_address, folded, or_null, phone_digits
-from noonhouse.operators.joins import lookup
+from noonhouse.operators.joins import lookup, union_all
+from noonhouse.operators.similarity import similar_pairs
 from noonhouse.plans.inputs import read_clients
-from noonhouse.plans.members.duplicates import NAME_EDITS, similar_names
+from noonhouse.plans.members.duplicates import NAME_EDITS
 from noonhouse.session import side_by_side
 from noonhouse.sources.scratch import written
 from noonhouse.sources.warehouse import Table, Warehouse
@@ -39,7 +40,7 @@ BLOCKS = (
     ("phone",),
 )
 # Up to so many records of a block are compared in all pairs. A larger block of two fields is
-# compared through its first record, and one of a single field is left to the blocks of two.
+# compared through its first record, and in one of a single field all similar names are compared.
 ALL_PAIRS_RECORDS = 20
 ITERATIONS = 100
 
@@ -131,9 +132,10 @@ def count_holders(records: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """The pairs of records that share a block, or a postal code and nearly a name.
+    """The pairs of records that share a block, or nearly a name and any other field.
 
-    Every record of a crowded block of two fields is in a pair, yet their number stays linear.
+    Every record of a crowded block of two fields is paired with its first. A crowd with the very
+    same name meets similar names through that first record alone, so its pairs stay linear.
     """
     keys = ", ".join(f"array({', '.join(block)})" for block in BLOCKS)
     entries = records.selectExpr("client_id", f"posexplode(array({keys})) AS (block, key)")
@@ -153,8 +155,19 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     followers = members.where(
         f"size > {ALL_PAIRS_RECORDS} AND size(key) > 1 AND client_id <> first"
     )
-    namesakes = followers.where(f"block = {BLOCKS.index(('client_name', 'postal_code'))}")
-    near = similar_names(records.join(namesakes, "client_id", "left_anti")).drop("distance")
+
+    def names_within(field: str) -> DataFrame:
+        namesakes = followers.where(f"block = {BLOCKS.index(('client_name', field))}")
+        named = records.join(namesakes, "client_id", "left_anti")
+        if (field,) in BLOCKS:
+            crowded = f"block = {BLOCKS.index((field,))} AND size > {ALL_PAIRS_RECORDS}"
+            named = named.join(members.where(crowded), "client_id", "left_semi")
+        return named.selectExpr(
+            "client_id AS id", f"'{field} ' || {field} AS block", "client_name AS text"
+        )
+
+    names = union_all(map(names_within, ("postal_code", "email", "phone")))
+    near = similar_pairs(names, NAME_EDITS).drop("distance")
     return all_pairs.union(followers.select("first", "client_id")).union(near).distinct()
 
 
@@ -218,7 +231,7 @@ def fit_link_model(patterns: Mapping[Pattern, int], population: Population) -> L
             rates = {"same": (by_chance + 0.5) / (comb(holders, 2) + 1)}
             dilution[field] = 1 / (rates["same"] * (holders + 1))
             if "near" in levels:
-                # Near names are only sought within postal codes, so that is where they are counted.
+                # Strangers share postal codes, so that is where chance near names are counted.
                 neighbours = _count(two_persons, postal_code="same", **{field: "near"})
                 near_share = (neighbours + 0.5) / (population.neighbour_pairs + 1)
                 rates["near"] = near_share * (1 - rates["same"])

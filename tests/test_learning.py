@@ -253,7 +253,23 @@ def test_any_number_of_identical_accounts_is_linked_with_linear_output(spark, fe
     records = [record(n, "2016-01-01", client_id=n, **fields) for n, fields in enumerate(people)]
     pairs = link_clients_by_likelihood(spark, feeds(client_records=records))
     found = rows_of(pairs.selectExpr("client_a", "client_b", "match_probability > 0.5"))
-    assert found == [(0, copy, True) for copy in range(1, accounts)]
+    # "1212..." and "2121..." are two edits apart and share the placeholder: compared, not linked.
+    look_alikes = (accounts + 30 + 12, accounts + 30 + 21, False)
+    assert found == [*((0, copy, True) for copy in range(1, accounts)), look_alikes]
+
+
+@pytest.mark.parametrize("shared", [["email"], ["phone"], ["email", "phone"]])
+def test_a_misspelt_name_is_compared_in_a_crowd_with_the_same_contacts(spark, feeds, shared):
+    # All people and their contacts are made up.
+    contacts = {field: {"email": "av@x.example", "phone": "+999 1"}[field] for field in shared}
+    names = [letter * 8 for letter in "abcdefghijklmnopqrs"] + ["Ada Vale", "Ada Vail"]
+    records = [
+        record(n, "2016-01-01", client_id=n, client_name=name, postal_code=f"Z{n}", **contacts)
+        for n, name in enumerate(names)
+    ]
+    pairs = link_clients_by_likelihood(spark, feeds(client_records=records))
+    near = pairs.where("client_name_agreement = 'near'")
+    assert rows_of(near, "client_a", "client_b") == [(19, 20)]
 
 
 def test_many_accounts_with_the_same_contacts_meet_through_the_first(spark, feeds):
