@@ -10,7 +10,9 @@ import pyarrow as pa
 import pytest
 
 from noonhouse.llm.language.scoring import score_documents, tokens_of, train_language_model
+from noonhouse.llm.language.tail import tail_sums
 from tests.compare import rows_of
+from tests.costs import task_costs
 from tests.llm.texts import ODD_ROWS, documents
 
 # After "a x" comes "p" and after "b x" comes "q"; the other words tell nothing about the next.
@@ -82,6 +84,34 @@ def test_scores_do_not_depend_on_how_much_of_the_tree_the_tasks_hold(spark, mode
     assert found == pytest.approx(expected, rel=1e-9)
 
 
+def test_rare_words_are_not_shuffled_one_row_each(cluster):
+    words = [f"w{number}" for number in range(2000)]
+    model = train_language_model(documents(cluster, [" ".join(words)]), head_rows=0)
+    docs = documents(cluster, [" ".join(Random(seed).sample(words, 1000)) for seed in range(20)])
+    scored = []
+    costs = task_costs(cluster, lambda: scored.extend(rows_of(score_documents(docs, model))))
+    assert [row[1:3] for row in scored] == [(1001, 1001)] * 20
+    assert 0 < sum(task.shuffled_rows for task in costs) < 1000
+
+
+@pytest.mark.parametrize(("bucket_rows", "group_keys"), [(1000, 10_000), (7, 10_000), (7, 20)])
+def test_tail_sums_are_exact_with_many_buckets_and_a_hot_key(cluster, bucket_rows, group_keys):
+    terms = {key: (float(key % 3), key / 4, 0.5) for key in range(-20, 20)}
+    asked = {row: [5] * 9 + Random(row).choices(range(-30, 30), k=row) for row in range(40)}
+    tail = cluster.createDataFrame(
+        [(key, *values) for key, values in terms.items()],
+        "key bigint, log_count double, gain double, escape double",
+    )
+    rows = [*asked.items(), (40, []), (41, [99])]
+    rows = cluster.createDataFrame(rows, "row bigint, rare array<bigint>")
+
+    def expected(row: int) -> tuple:
+        found = np.array([terms[key] for key in asked[row] if key in terms])
+        return row, (found[:, 0] > 0).sum(), found[:, 0].sum(), found[:, 1:].sum()
+
+    assert rows_of(tail_sums(rows, tail, bucket_rows, group_keys)) == list(map(expected, asked))
+
+
 def test_base_scores_of_odd_rows_equal_plain_counting(cluster):
     training, rows = ODD_ROWS[:-1], [*ODD_ROWS, (10, "BA Ör unseen\x0bba")]
     counts = Counter(token for _, text in training for token in tokens(text))
