@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from noonhouse.functions.calendar import month_of, seconds_between
 from noonhouse.operators.joins import union_all
 from noonhouse.plans.inputs import read_lines
+from noonhouse.session import using_small_tasks
 from noonhouse.sources.feeds import CLIENT_RECORDS, ORDER_HEADERS, ORDER_LINES, PRODUCT_RECORDS
+from noonhouse.sources.scratch import written
 
 PROFILED_FEEDS = (CLIENT_RECORDS, PRODUCT_RECORDS, ORDER_HEADERS, ORDER_LINES)
+# A task holds each distinct one of its values in memory, at some 150 bytes.
+VALUES_PER_TASK = 4_000_000
 
 # A sketch of this many ids is off by less than 0.022% of the rows. Reporting from 0.075% on
 # therefore finds every id with 0.1% of its feed, and none with under 0.05%.
@@ -37,24 +41,35 @@ def _cells(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"inline(array({', '.join(cells)}))")
 
 
-def profile(rows: DataFrame) -> DataFrame:
-    """Exact rows, nulls, distinct values, blanks and longest text of every column, in one scan."""
+def profile(rows: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+    """Exact rows, nulls, distinct values, blanks and longest text of every column.
+
+    The rows are counted and then scanned once. A larger table gets more tasks, not larger ones.
+    """
+    tasks = rows.count() * len(rows.columns) // values_per_task + 1
+    with using_small_tasks(rows.sparkSession, tasks):
+        return written(_column_figures(rows))
+
+
+def _column_figures(rows: DataFrame) -> DataFrame:
     cells = _cells(rows)
     values = cells.groupBy(*cells.columns).agg(F.count("*").alias("copies"))
-    # A row of no copies per column carries its name, and keeps an empty table in the profile.
-    described = ", ".join(
-        f"({at}, '{name}', {kind == 'string'}, 0L)" for at, (name, kind) in enumerate(rows.dtypes)
+    # A row of no copies per column keeps an empty table in the profile.
+    columns = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr(
+        "int(id) AS column_no", "0L AS copies"
     )
-    columns = rows.sparkSession.sql(f"VALUES {described} AS t(column_no, name, is_text, copies)")
+    # The names stay out of the aggregation, where a text would make Spark sort all values.
+    name = F.lit(rows.columns)[F.col("column_no")]
+    is_text = F.lit([kind == "string" for _, kind in rows.dtypes])[F.col("column_no")]
     return (
         values.unionByName(columns, allowMissingColumns=True)
         .groupBy("column_no")
         .agg(
-            F.expr("max(name) AS column_name"),
+            name.alias("column_name"),
             F.expr("sum(copies) AS row_count"),
             F.expr("sum(if(is_null, copies, 0)) AS null_count"),
             F.expr("count_if(NOT is_null) AS distinct_count"),
-            F.expr("if(max(is_text), sum(if(trim(text) = '', copies, 0)), NULL) AS blank_count"),
+            F.when(is_text, F.expr("sum(if(trim(text) = '', copies, 0))")).alias("blank_count"),
             F.expr("max(length(text)) AS max_length"),
         )
         .drop("column_no")

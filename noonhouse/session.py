@@ -75,6 +75,19 @@ def using_shuffle_partitions(spark: SparkSession, count: int | None) -> Abstract
     return using_settings(spark, {} if count is None else {_SHUFFLE_PARTITIONS: count})
 
 
+def using_small_tasks(spark: SparkSession, count: int) -> AbstractContextManager:
+    """Cut the scans and shuffles of a block into ``count`` tasks or more, where their size allows.
+
+    Spark sizes tasks by compressed bytes, which can take twenty times as much in a hash table.
+    """
+    settings = {
+        "spark.sql.files.minPartitionNum": max(count, spark.sparkContext.defaultParallelism),
+        _SHUFFLE_PARTITIONS: max(count, shuffle_partitions(spark)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    }
+    return using_settings(spark, settings if count > 1 else {})
+
+
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Let Spark free each action's shuffle files as it ends, for a chain of written tables."""
     return using_settings(spark, {_RELEASE_SHUFFLES: "true"})
