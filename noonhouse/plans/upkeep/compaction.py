@@ -1,5 +1,6 @@
 """Rewriting the small files of daily loads into few large ones per month."""
 
+from collections import defaultdict
 from datetime import date
 from math import ceil
 
@@ -13,12 +14,14 @@ from noonhouse.plans.inputs import read_sales
 from noonhouse.plans.refresh.star import FACT_SALES
 from noonhouse.plans.upkeep.backfill import unkeyed_fact, unmaintained_warehouse
 from noonhouse.plans.upkeep.layout import BY_LOAD_MONTH
-from noonhouse.session import shuffle_partitions
+from noonhouse.session import shuffle_partitions, using_settings
 from noonhouse.sources.scratch import checkpointed
 from noonhouse.sources.warehouse import ROWS_PER_FILE, Warehouse, partition_of
 
 # Rows are dealt by their hash, so files are planned a little short of the bound.
 _PLANNED_FILL = 0.99
+# Unless it may keep a second file open, a task sorts all its rows by folder, even for one folder.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 2}
 
 
 def file_inventory(fact: DataFrame) -> DataFrame:
@@ -44,44 +47,52 @@ def compact_fact(
 ) -> DataFrame:
     """Replace the daily folders from ``since`` up to ``before`` by monthly ones.
 
-    No new file has more than ``rows_per_file`` rows. The new files are checked against the old
-    ones and then take their place in one release. Returns the lines and files that each month had
-    in daily folders.
+    No new file has more than ``rows_per_file`` rows, and no task holds its file's rows in memory.
+    The new files are checked against the old ones and then take their place in one release.
+    Returns the lines and files that each month had in daily folders.
     """
 
-    def month_in_range(folder: str) -> date | None:
+    def in_range(folder: str) -> bool:
         column, day = partition_of(folder)
-        if column == FACT_SALES.partition and since <= date.fromisoformat(day) < before:
-            return date.fromisoformat(day).replace(day=1)
-        return None
+        return column == FACT_SALES.partition and since <= date.fromisoformat(day) < before
 
     draft = warehouse.draft()
-    candidates = warehouse.scan(FACT_SALES, draft.folders_of(FACT_SALES, month_in_range))
+    candidates = warehouse.scan(FACT_SALES, draft.folders_of(FACT_SALES, in_range))
     inventory = checkpointed(file_inventory(candidates).select("load_month", "line_count", "files"))
-    file_counts = {
-        month: ceil(line_count / (rows_per_file * _PLANNED_FILL))
-        for month, line_count, _ in inventory.collect()
-    }
-    if file_counts:
-        daily = draft.take_out_folders(FACT_SALES, lambda name: month_in_range(name) in file_counts)
-        by_file = _one_task_per_file(daily, file_counts)
-        monthly = draft.append(BY_LOAD_MONTH, by_file, gather=False, rows_per_file=rows_per_file)
+    if day_rows := dict(candidates.groupBy("load_date").count().collect()):
+        daily = draft.take_out_folders(FACT_SALES, in_range)
+        by_file = _one_task_per_file(daily, day_rows, rows_per_file)
+        with using_settings(warehouse.spark, _WRITE_UNSORTED):
+            monthly = draft.append(
+                BY_LOAD_MONTH, by_file, gather=False, rows_per_file=rows_per_file
+            )
         require_same_rows(daily, monthly, list(FACT_SALES.columns))
         draft.publish()
     return inventory
 
 
-def _one_task_per_file(rows: DataFrame, file_counts: dict[date, int]) -> DataFrame:
-    """Spread each month evenly over as many tasks as it needs files."""
-    shares, files = [], 0
-    for month, count in file_counts.items():
-        shares.append(f"DATE '{month}', struct({files} AS first, {count} AS count)")
-        files += count
-    load_month = month_of("load_date")
-    share = F.expr(f"map({', '.join(shares)})")[load_month]
-    file_no = share["first"] + F.pmod(F.hash("line_id"), share["count"])
-    # Sorted by load date, a reader of a few days skips the other row groups of the month.
-    return rows.repartitionById(files, file_no).sortWithinPartitions(load_month, "load_date")
+def _one_task_per_file(rows: DataFrame, day_rows: dict[date, int], rows_per_file: int) -> DataFrame:
+    """Spread each month evenly over as many tasks as it needs files, in the order of its days.
+
+    A file holds consecutive days, so a reader of a few days skips the other files of the month.
+    """
+    months, start = defaultdict(dict), min(day_rows)
+    for day, count in sorted(day_rows.items()):
+        months[day.replace(day=1)][day] = count
+    shares, files = {}, 0
+    for days in months.values():
+        month_rows, before = sum(days.values()), 0
+        month_files = ceil(month_rows / (rows_per_file * _PLANNED_FILL))
+        of_month = f"{files} AS first_file, {ceil(month_rows / month_files)}L AS file_rows"
+        for day, count in days.items():
+            shares[(day - start).days] = f"struct({of_month}, {before}L AS at, {count}L AS rows)"
+            before += count
+        files += month_files
+    by_day = ", ".join(shares.get(day_no, "NULL") for day_no in range(max(shares) + 1))
+    share = F.expr(f"array({by_day})[datediff(load_date, DATE '{start}')]")
+    place = share["at"] + F.pmod(F.xxhash64("line_id"), share["rows"])
+    file_no = share["first_file"] + F.floor(place / share["file_rows"])
+    return rows.repartitionById(files, file_no.cast("int"))
 
 
 def compact_fact_files(

@@ -26,6 +26,7 @@ from noonhouse.plans.upkeep.summary import MONTHLY_SUMMARY, update_monthly_summa
 from noonhouse.sources.feeds import LINE_CORRECTIONS, ORDER_HEADERS, ORDER_LINES
 from tests.builders import at, correction, frame, header, line, spoil_rows
 from tests.compare import assert_matches_sql, rows_of
+from tests.costs import task_costs
 
 DAYS = {1: "2016-01-10", 2: "2016-02-10", 3: "2016-02-11", 4: "2016-02-12"}
 
@@ -197,6 +198,24 @@ def test_a_month_is_compacted_even_if_its_files_do_not_halve(spark, warehouse, f
     assert len(sizes) < 31 and max(sizes) <= 10 and sum(sizes) == 155
 
 
+def test_compaction_streams_consecutive_days_into_each_file(spark, warehouse, feeds):
+    days = [f"2016-01-{day:02}" for day in (1, 2, 5, 9, 10, 20)]
+    source = feeds(
+        order_headers=[header(n, day) for n, day in enumerate(days)],
+        order_lines=[line(n, n % 6, days[n % 6]) for n in range(120)],
+    )
+    store(warehouse, unkeyed_fact(read_sales(spark, source)), FACT_SALES)
+    costs = task_costs(spark, lambda: compact_fact(warehouse, rows_per_file=50))
+    assert [task.memory_bytes for task in costs if task.written_rows] == [0, 0, 0]
+    files = warehouse.read(FACT_SALES).inputFiles()
+    dates = (pq.read_table(file)["load_date"].to_pylist() for file in files)
+    assert sorted(sorted({when.day for when in of_file}) for of_file in dates) == [
+        [1, 2],
+        [5, 9],
+        [10, 20],
+    ]
+
+
 def test_a_reload_opens_no_folder_of_another_month(warehouse, fact):
     store(warehouse, fact, BY_DUE_MONTH)
     for file in Path(warehouse.root).glob("fact_sales/*/due_month=2016-01-01/*.parquet"):
