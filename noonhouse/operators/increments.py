@@ -28,8 +28,8 @@ class LoadWindow:
         before_end = timestamp < moment(self.until)
         return before_end & (timestamp >= moment(self.since)) if self.since else before_end
 
-    def received(self, rows: DataFrame) -> DataFrame:
-        """The rows of a feed that were received in the window.
+    def opened(self, rows: DataFrame) -> DataFrame:
+        """The rows of a feed that have to be scanned to find those of the window.
 
         If the feed is kept in ``received_date=`` folders, the other days are not opened.
         """
@@ -37,7 +37,11 @@ class LoadWindow:
             first, last = self.days
             days = f"received_date BETWEEN DATE '{first}' AND DATE '{last}'"
             rows = rows.where(days).drop("received_date")
-        return rows.where(self.covers("received_at"))
+        return rows
+
+    def received(self, rows: DataFrame) -> DataFrame:
+        """The rows of a feed that were received in the window."""
+        return self.opened(rows).where(self.covers("received_at"))
 
 
 def last_run(progress: dict[str, Any], load: str) -> datetime | None:

@@ -1,6 +1,6 @@
 """From order lines and headers to sales, and from sales to rows of the fact."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,14 @@ from noonhouse.functions.calendar import date_key, run_after
 from noonhouse.functions.measures import discount_amount, gross_amount, net_amount, total
 from noonhouse.operators.changes import latest_per_key
 from noonhouse.operators.dimensions import with_key, with_member_id
-from noonhouse.operators.joins import lookup
+from noonhouse.operators.joins import lookup, sample_hot_keys, split_by_keys
 
 # Of two corrections of a line, the one that is greater in these columns decides.
 CORRECTION_ORDER = ("issued_at", "correction_id")
 CORRECTED_VALUES = ("quantity", "unit_price", "discount_rate")
 
+Join = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line once. Rows with the same ``line_id`` are copies, so any of them will do."""
@@ -32,24 +34,37 @@ def with_measures(lines: DataFrame) -> DataFrame:
     )
 
 
-def join_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _join_all(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    return lookup(lines, headers, "order_id", "inner")
+
+
+def _join_distinct(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Drop copies and join, in one shuffle and one sort. Each order is left to a single task."""
+    is_copy = F.expr("line_id = lag(line_id) OVER (PARTITION BY order_id ORDER BY line_id)")
+    firsts = lines.withColumn("_is_copy", is_copy).where("_is_copy IS NOT TRUE").drop("_is_copy")
+    return firsts.join(headers, "order_id")
+
+
+def join_headers(lines: DataFrame, headers: DataFrame, join: Join = _join_all) -> DataFrame:
     """Sales: the lines that have a header, with its columns and their amounts.
 
     ``ready_at`` is when the sale had happened and both its parts had arrived; the first run
     after that can load it.
     """
-    sales = lookup(
+    sales = join(
         lines.withColumnRenamed("received_at", "line_received_at"),
         headers.withColumnRenamed("received_at", "header_received_at"),
-        "order_id",
-        "inner",
     )
     ready_at = F.expr("greatest(ordered_at, line_received_at, header_received_at)")
     return with_measures(sales).withColumn("ready_at", ready_at)
 
 
 def keyed_sales(
-    lines: DataFrame, headers: DataFrame, clients: DataFrame, products: DataFrame
+    lines: DataFrame,
+    headers: DataFrame,
+    clients: DataFrame,
+    products: DataFrame,
+    join: Join = _join_all,
 ) -> DataFrame:
     """Sales with ``client_key`` and ``product_key``; the source's ids stay beside them.
 
@@ -58,6 +73,24 @@ def keyed_sales(
     return join_headers(
         with_key(lines, products, "product_id", "product_key"),
         with_key(headers, clients, "client_id", "client_key", often_null=True),
+        join,
+    )
+
+
+def distinct_keyed_sales(
+    lines: DataFrame, headers: DataFrame, clients: DataFrame, products: DataFrame
+) -> DataFrame:
+    """``keyed_sales`` of lines that may have copies, with each ``line_id`` of an order once.
+
+    Copies share their order, so they are dropped in the shuffle of the join. Only the lines of
+    hot orders are shuffled twice, which spreads them over many tasks.
+    """
+    hot_orders = sample_hot_keys(lines, "order_id")
+    if hot_orders.isEmpty():
+        return keyed_sales(lines, headers, clients, products, _join_distinct)
+    ordinary, hot = split_by_keys(lines, hot_orders, "order_id")
+    return keyed_sales(ordinary, headers, clients, products, _join_distinct).unionByName(
+        keyed_sales(distinct_lines(hot), headers, clients, products)
     )
 
 

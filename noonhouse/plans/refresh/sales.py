@@ -4,6 +4,8 @@ A run reads only the lines received in its window and those that earlier runs ha
 A late sale is therefore loaded like any other, under the date of the first run that can.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,12 @@ from noonhouse.operators.dimensions import UNKNOWN_KEY
 from noonhouse.operators.gates import enforce
 from noonhouse.operators.increments import LoadWindow
 from noonhouse.operators.joins import absent_rows, id_ranges, in_id_range, in_ranges
-from noonhouse.operators.sales import as_fact_rows, keyed_sales, without_header
+from noonhouse.operators.sales import (
+    as_fact_rows,
+    distinct_keyed_sales,
+    keyed_sales,
+    without_header,
+)
 from noonhouse.plans.refresh.star import (
     DIM_CLIENT,
     DIM_PRODUCT,
@@ -30,12 +37,29 @@ from noonhouse.sources.warehouse import FOLDER, Draft, Table
 
 # Where a release keeps, for each folder of the fact, its rows and its least and greatest line.
 _CENSUS = "fact_census"
+# Up to this share of the scanned lines, a copy of the new ones is cheaper than scanning again.
+_COPIED_SHARE = 0.25
+
+
+class _Added(NamedTuple):
+    """Counts of new sales. Their ids come twice in ``repeats`` and were stored in ``clashes``."""
+
+    rows: int
+    rows_total: int
+    unknown_refs: int
+    repeats: int
+    clashes: int
 
 
 def read_new_lines(spark: SparkSession, source_dir: str, window: LoadWindow) -> DataFrame:
-    """The lines received in a window. An increment is stored once for all its readers."""
-    lines = window.received(ORDER_LINES.read(spark, source_dir))
-    return written(lines) if window.since else lines
+    """The lines received in a window. A small increment is stored once for all its readers."""
+    feed = ORDER_LINES.read(spark, source_dir)
+    lines = window.received(feed)
+    if not window.since:
+        return lines
+    counts = F.count_if(window.covers("received_at")), F.count("*")
+    new, scanned = window.opened(feed).agg(*counts).first()
+    return written(lines) if new <= scanned * _COPIED_SHARE else lines
 
 
 def read_due_headers(
@@ -81,24 +105,42 @@ def refresh_sales(
     )
     # Only a repeated run offers stored lines again; any other stored id is a clash.
     offered_again = F.col("load_run") > moment(window.since) if window.since else F.lit(True)
-    unloaded = absent_rows(stored.where(offered_again), lines, "line_id")
-    sales = keyed_sales(unloaded, headers, draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT))
-    rows = as_fact_rows(sales, earliest_load_run(window) if backfill else moment(window.until))
+    loaded = stored.where(offered_again)
+    partners = headers, draft.read(DIM_CLIENT), draft.read(DIM_PRODUCT)
+    load_run = earliest_load_run(window) if backfill else moment(window.until)
+    earlier_folders = set(draft.folders_of(FACT_SALES))
+
+    def load() -> _Added:
+        if loaded.isEmpty():
+            sales = distinct_keyed_sales(lines, *partners)
+            added = _append(draft, as_fact_rows(sales, load_run), stored, gather=backfill)
+            if not added.repeats:
+                return added
+            # An id may have come under several orders, which only a shuffle by line can tell.
+            draft.take_out_folders(FACT_SALES, lambda folder: folder not in earlier_folders)
+        sales = keyed_sales(absent_rows(loaded, lines, "line_id"), *partners)
+        return _append(draft, as_fact_rows(sales, load_run), stored, gather=backfill)
+
     added, rows_held = side_by_side(
-        draft.spark,
-        lambda: draft.append(FACT_SALES, rows, gather=backfill),
-        lambda: draft.replace(HELD_LINES, without_header(lines, headers)).count(),
+        draft.spark, load, lambda: draft.replace(HELD_LINES, without_header(lines, headers)).count()
     )
+    enforce({"repeated_line_id": added.repeats + added.clashes})
+    return StepCounts(added.rows, added.rows_total, rows_held, added.unknown_refs)
+
+
+def _append(draft: Draft, rows: DataFrame, stored: DataFrame, gather: bool) -> _Added:
+    """Write rows to the draft's fact, and count them from the new files."""
+    added = draft.append(FACT_SALES, rows, gather)
     unknown = f"count_if({UNKNOWN_KEY} IN (client_key, product_key))"
     (rows_added, ids_added, unknown_refs), clashes, census = side_by_side(
         draft.spark,
         added.selectExpr("count(*)", "count(DISTINCT line_id)", unknown).first,
-        stored.join(added, "line_id", "left_semi").count,
+        # An inner join lets Spark broadcast whichever side is small.
+        stored.join(added, "line_id").count,
         lambda: _census(draft),
     )
-    enforce({"repeated_line_id": rows_added - ids_added + clashes})
     rows_total = sum(count for count, *_ in census.values())
-    return StepCounts(rows_added, rows_total, rows_held, unknown_refs)
+    return _Added(rows_added, rows_total, unknown_refs, rows_added - ids_added, clashes)
 
 
 def _census(draft: Draft) -> dict[str, list[int]]:

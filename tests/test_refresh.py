@@ -2,15 +2,18 @@
 
 from datetime import UTC, date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from noonhouse.operators.gates import GateClosed
 from noonhouse.operators.increments import LoadWindow, advance_window
+from noonhouse.operators.sales import distinct_keyed_sales
 from noonhouse.plans.members.history import CLIENT_HISTORY, refresh_client_history
 from noonhouse.plans.refresh.attempts import audit_attempts
 from noonhouse.plans.refresh.daily import BACKFILL_STEPS, CLIENTS, SALES, RefreshFailed, run_refresh
 from noonhouse.plans.refresh.drills import interrupted
+from noonhouse.plans.refresh.sales import read_new_lines
 from noonhouse.plans.refresh.star import (
     CLIENT_QUARANTINE,
     DIM_CLIENT,
@@ -24,6 +27,7 @@ from noonhouse.sources.warehouse import Warehouse
 from tests.awkward import BOUNDARIES
 from tests.builders import at, deliver, header, line, record, spoil_rows
 from tests.compare import rows_of
+from tests.costs import task_costs
 
 MONDAY, TUESDAY, WEDNESDAY = (at(f"2016-02-0{day} 12:00") for day in (1, 2, 3))
 
@@ -297,3 +301,62 @@ def test_the_audit_tells_a_failed_attempt_from_the_restart_of_its_run(warehouse,
         (1, MONDAY, "failed", 1, 1, 0, 1, None),
         (2, MONDAY, "succeeded", None, 2, 2, 0, MONDAY),
     ]
+
+
+@pytest.fixture
+def large_headers(spark):
+    """A session that broadcasts a few ids, but not the headers of some thousand orders."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    return session
+
+
+def test_a_load_shuffles_its_lines_once(large_headers, warehouse, feeds):
+    size = 30_000
+    source = feeds(
+        order_headers=[header(n, "2016-02-01") for n in range(size // 5)],
+        order_lines=[line(n, n // 5, "2016-02-01") for n in [*range(size), *range(50)]],
+    )
+    lines, headers = (feed.read(large_headers, source) for feed in (ORDER_LINES, ORDER_HEADERS))
+    members = map(Warehouse(large_headers, warehouse.root).read, (DIM_CLIENT, DIM_PRODUCT))
+    sales, found = distinct_keyed_sales(lines, headers, *members), []
+    costs = task_costs(large_headers, lambda: found.extend(rows_of(sales, "line_id", "order_id")))
+    assert found == [(n, n // 5) for n in range(size)]
+    assert size < sum(task.shuffled_rows for task in costs) < 1.5 * size
+
+
+def test_hot_orders_and_hot_copies_are_loaded_once(cluster, warehouse, feeds):
+    size = 30_000
+    source = feeds(
+        order_headers=[header(n, "2016-02-01") for n in range(3)],
+        order_lines=[
+            *(line(n, 0, "2016-02-01") for n in range(size)),
+            *[line(-1, 1, "2016-02-01")] * size,
+            *[line(-2, 2, "2016-02-01")] * 2,
+        ],
+    )
+    run_refresh(cluster, source, warehouse.root, MONDAY, [SALES])
+    assert rows_of(warehouse.read(FACT_SALES), "line_id") == [(n,) for n in range(-2, size)]
+
+
+def test_a_line_id_under_two_orders_is_loaded_once(warehouse, feeds, refresh):
+    feeds(
+        order_headers=[header(n, "2016-02-01") for n in (1, 2)],
+        order_lines=[line(1, 1, "2016-02-01"), line(2, 1, "2016-02-02"), line(2, 2, "2016-02-02")],
+    )
+    refresh(MONDAY, [SALES])
+    assert rows_of(refresh(TUESDAY, [SALES]), "rows_added", "rows_total") == [(1, 2)]
+    assert rows_of(warehouse.read(FACT_SALES), "line_id") == [(1,), (2,)]
+
+
+def test_only_a_small_increment_is_copied(spark, feeds):
+    days = ["2016-02-02"] * 9 + ["2016-02-03"]
+    source = feeds(order_lines=[line(n, n, day) for n, day in enumerate(days)])
+
+    def found_and_copied(window: LoadWindow) -> tuple[int, int]:
+        read = partial(read_new_lines, spark, source, window)
+        costs = task_costs(spark, read)
+        return read().count(), sum(task.written_rows for task in costs)
+
+    assert found_and_copied(LoadWindow(MONDAY, TUESDAY)) == (9, 0)
+    assert found_and_copied(LoadWindow(TUESDAY, WEDNESDAY)) == (1, 1)
