@@ -10,6 +10,7 @@ from noonhouse.functions.measures import discount_amount, gross_amount, net_amou
 from noonhouse.operators.changes import latest_per_key
 from noonhouse.operators.dimensions import with_key, with_member_id
 from noonhouse.operators.joins import lookup, sample_hot_keys, split_by_keys
+from noonhouse.sources.scratch import written
 
 # Of two corrections of a line, the one that is greater in these columns decides.
 CORRECTION_ORDER = ("issued_at", "correction_id")
@@ -95,8 +96,17 @@ def distinct_keyed_sales(
 
 
 def without_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each line that has no header, once. Copies are dropped from these few, not from all lines."""
-    return distinct_lines(lookup(lines, headers, "order_id", "left_anti"))
+    """Each line that has no header, once. Copies are dropped from these few, not from all lines.
+
+    The missing orders are found from the ids alone and stored. While they are few, Spark sends
+    them to the scan of the lines, and no other line is shuffled. ``lines`` is read twice.
+    """
+    orders = lines.select("order_id").distinct()
+    missing = written(orders.join(headers, "order_id", "left_anti"))
+    # In a struct, a null id matches itself.
+    order = F.struct("order_id").alias("_order")
+    orphans = lookup(lines.select("*", order), missing.select(order), "_order", "left_semi")
+    return distinct_lines(orphans.drop("_order"))
 
 
 def with_member_ids(fact: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:

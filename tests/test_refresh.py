@@ -8,7 +8,7 @@ import pytest
 
 from noonhouse.operators.gates import GateClosed
 from noonhouse.operators.increments import LoadWindow, advance_window
-from noonhouse.operators.sales import distinct_keyed_sales
+from noonhouse.operators.sales import distinct_keyed_sales, without_header
 from noonhouse.plans.members.history import CLIENT_HISTORY, refresh_client_history
 from noonhouse.plans.refresh.attempts import audit_attempts
 from noonhouse.plans.refresh.daily import BACKFILL_STEPS, CLIENTS, SALES, RefreshFailed, run_refresh
@@ -349,6 +349,22 @@ def test_a_line_id_under_two_orders_is_loaded_once(warehouse, feeds, refresh):
     assert rows_of(warehouse.read(FACT_SALES), "line_id") == [(1,), (2,)]
 
 
+def test_lines_with_a_header_are_not_shuffled_to_find_those_without(large_headers, feeds):
+    size = 60_000
+    orphans = [line(-1, -1, "2016-02-01"), line(-2, None, "2016-02-01")] * 2
+    source = feeds(
+        order_headers=[header(n, "2016-02-01") for n in range(size // 6)],
+        order_lines=[line(n, n // 6, "2016-02-01") for n in range(size)] + orphans,
+    )
+    sides = [feed.read(large_headers, source) for feed in (ORDER_LINES, ORDER_HEADERS)]
+    found = []
+    costs = task_costs(
+        large_headers, lambda: found.extend(rows_of(without_header(*sides), "line_id"))
+    )
+    assert found == [(-2,), (-1,)]
+    assert 0 < sum(task.shuffled_rows for task in costs) < size / 2
+
+
 def test_only_a_small_increment_is_copied(spark, feeds):
     days = ["2016-02-02"] * 9 + ["2016-02-03"]
     source = feeds(order_lines=[line(n, n, day) for n, day in enumerate(days)])
